@@ -1,0 +1,26 @@
+"""Starting centres for k-means, from a weighted summary of the points."""
+
+import numpy as np
+
+_MAX_PASSES = 300
+
+
+def seed_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` centres of the weighted points, found without random numbers."""
+    centres = points[[weights.argmax()]]
+    while len(centres) < count:
+        unserved = weights * _squared_distances(points, centres).min(axis=1)
+        if not unserved.any():
+            break
+        centres = np.vstack([centres, points[unserved.argmax()]])
+    for _ in range(_MAX_PASSES):
+        nearest = _squared_distances(points, centres).argmin(axis=1)
+        members = weights * (nearest == np.unique(nearest)[:, None])
+        previous, centres = centres, members @ points / members.sum(axis=1, keepdims=True)
+        if np.array_equal(previous, centres):
+            break
+    return centres
+
+
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return sum(np.subtract.outer(*axis) ** 2 for axis in zip(points.T, centres.T))
