@@ -251,12 +251,13 @@ def _development_pattern(triangle: DataFrame) -> DataFrame:
         )
         .coalesce(1)
     )
-    # The last steps are seen in one month only; they borrow the variance of the step before.
-    estimate = F.expr("IF(size(seen) > 1, squares / (size(seen) - 1), NULL)")
-    variance = F.last(estimate, ignorenulls=True).over(Window.orderBy("lag_months"))
-    to_come = Window.orderBy(F.desc("lag_months"))
+    # A step seen in one month has no variance of its own. It continues the fall of the last two.
+    so_far, to_come = Window.orderBy("lag_months"), Window.orderBy(F.desc("lag_months"))
+    continued = F.expr("estimate * least(1, try_divide(prior, estimate), try_divide(estimate, prior))")
     return (
-        steps.withColumn("variance", variance)
+        steps.withColumn("estimate", F.expr("IF(size(seen) > 1, squares / (size(seen) - 1), NULL)"))
+        .withColumn("prior", F.lag("estimate").over(so_far))
+        .withColumn("variance", F.coalesce("estimate", F.last(continued, True).over(so_far)))
         .withColumn("noise", F.expr("IF(base > 0, coalesce(variance, 0), 0) / pow(1 + growth, 2)"))
         .withColumn("development_factor", F.product(F.expr("1 + growth")).over(to_come))
         .select(

@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 
 from qxbook.session import build_session
-from tests.support import settings
+from tests.awkward_book import awkward_book
+from tests.support import settings, write_book
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +34,22 @@ def samples():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_book(tmp_path_factory.mktemp("awkward"), files=3, **awkward_book(seed=1))
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request, samples, awkward_dir):
+    """A realistic book, and one full of edge cases."""
+    return awkward_dir if request.param == "awkward" else str(samples / "sf0.001")
+
+
+@pytest.fixture
+def store_dir(tmp_path):
+    return str(tmp_path / "store")
+
+
 @pytest.fixture
 def many_slices(spark):
     """Keep small data spread over all shuffle partitions, as large data would be."""

@@ -1,6 +1,8 @@
 """Row builders and comparisons for the tests. All people and ids in them are made up."""
 
 import math
+import os
+import time
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
@@ -106,10 +108,13 @@ def frame(spark, table, rows):
 
 
 def deliver(data_dir, table, rows):
-    """Add one more file to a table of a data folder."""
+    """Add one more file to a table of a data folder, dated after the others as streams expect."""
     folder = Path(data_dir, f"{table.name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir())):03}.parquet")
+    number = len(list(folder.iterdir()))
+    path = folder / f"{number:03}.parquet"
+    pq.write_table(arrow_table(table, rows), path)
+    os.utime(path, (time.time(), time.time() + number))
 
 
 def write_book(data_dir, files=1, **rows):
@@ -140,6 +145,20 @@ def run_sql(sql, data_dir):
         return pa.table(connection.sql(sql))
 
 
+def read_frame(data_dir, name):
+    """An input table in pandas."""
+    return run_sql(f"FROM {name}", data_dir).to_pandas()
+
+
+def rated_frame(data_dir):
+    """The policies that have a rate, with that rate, in pandas."""
+    return read_frame(data_dir, "policies").merge(
+        read_frame(data_dir, "mortality_life_table"),
+        left_on=["holder_age", "holder_gender", "is_smoker"],
+        right_on=["age", "gender", "is_smoker"],
+    )
+
+
 def assert_same_table(actual, expected, slack=None):
     """Two Arrow tables have the same columns, types and rows, in any row order.
 

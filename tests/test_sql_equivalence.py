@@ -4,8 +4,7 @@ import pytest
 
 from qxbook.crosscheck import equivalent_sql
 from qxbook.jobs import all_jobs
-from tests.awkward_book import awkward_book
-from tests.support import assert_same_table, run_sql, settings, write_book
+from tests.support import assert_same_table, run_sql, settings
 
 JOBS, SQL = all_jobs(), equivalent_sql()
 
@@ -24,11 +23,6 @@ AS_IF_LARGE = {
 }
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_book(tmp_path_factory.mktemp("awkward"), files=3, **awkward_book(seed=1))
-
-
 def check(spark, name, data_dir):
     actual = JOBS[name](spark, str(data_dir)).toArrow()
     assert_same_table(actual, run_sql(SQL[name], data_dir), ROUNDED_SUMS.get(name))
