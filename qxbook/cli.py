@@ -36,12 +36,12 @@ def build_parser() -> argparse.ArgumentParser:
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
         command.set_defaults(job=job)
-        command.add_argument("--data", dest="data_dir", required=True, help="a data folder or store")
+        command.add_argument("--data", dest="data_dir", required=True, help="data folder or store")
         command.add_argument("--output", help="a new folder for the whole result, as Parquet")
         command.add_argument("--rows", type=int, default=20, help="how many rows to print")
         parameters = inspect.signature(job).parameters
         if "store_dir" in parameters:
-            command.add_argument("--store", dest="store_dir", required=True, help="the store to change")
+            command.add_argument("--store", dest="store_dir", required=True, help="store to change")
         for parameter in parameters.values():
             if parameter.name not in _OWN_ARGUMENTS:
                 command.add_argument(
@@ -54,7 +54,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _reader_for(default: object) -> Callable[[str], object]:
-    """Dates are ISO text, groups of settings a dict of those to change, all else a Python literal."""
+    """A date is ISO text, a group of settings a dict of those to change, the rest a literal."""
 
     def value(text: str) -> object:
         if isinstance(default, date):

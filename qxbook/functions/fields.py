@@ -58,8 +58,11 @@ def rule_breaches(field: Field, source_type: str) -> dict[str, str]:
     if field.money_digits and source_type != "string":
         cents = f"try_cast({name} AS {field.strict_dtype})"
         tests[REPRESENTABLE].append(f"{name} != 0 AND coalesce({cents}, 0) = 0")
+    number = f"try_cast({name} AS {field.dtype})"
     bounds = {"<": field.at_least, ">": field.at_most, "<=": field.above, ">=": field.below}
-    tests[RANGE] = [f"{value} {op} {bound}" for op, bound in bounds.items() if bound is not None]
+    if beyond := [f"{number} {op} {bound}" for op, bound in bounds.items() if bound is not None]:
+        # The bare cast comes first, so that sound rows do not match their text form a second time.
+        tests[RANGE].append(f"({' OR '.join(beyond)}) AND {value} IS NOT NULL")
     if source_type in ("float", "double"):
         # Spark orders NaN above infinity, so this catches both.
         tests[RANGE].append(f"abs({name}) >= double('inf')")

@@ -38,4 +38,6 @@ def id_number(prefix: str, identifier: Column | str) -> Column:
 
 def name_key(name: Column | str) -> Column:
     """A name without its case and surplus spaces. Accents and other white space stay."""
-    return F.lower(F.regexp_replace(F.trim(name), "  +", " "))
+    trimmed = F.trim(name)
+    squeezed = F.when(trimmed.contains("  "), F.regexp_replace(trimmed, " +", " "))
+    return F.lower(squeezed.otherwise(trimmed))

@@ -5,21 +5,22 @@ loop handles four times ``size`` rows however large the book is.
 """
 
 import logging
+from collections.abc import Mapping
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from qxbook.numerics.seeding import seed_centres
+from qxbook.numerics.centres import nearest_centres, seed_centres
 from qxbook.operators.rating import active
 
 log = logging.getLogger(__name__)
 
-COHORT = ["holder_gender", "is_smoker"]
-
 # Ten years of age are as far apart as a factor of e in cover or premium.
-AXES = {"x": "holder_age / 10", "y": "ln(sum_assured)", "z": "ln(annual_premium)"}
+POINT = ["holder_age / 10 AS x", "ln(sum_assured) AS y", "ln(annual_premium) AS z"]
+AXES = ["x", "y", "z"]
 
 MAX_PASSES = 100
 
@@ -27,6 +28,9 @@ MAX_PASSES = 100
 _BOX_WIDTH = 0.2
 _SEED_BOXES = 5_000
 
+# Per cohort number, one row of coordinates per group.
+Centres = Mapping[int, np.ndarray]
+
 
 def model_point_clusters(policies: DataFrame, size: int = 12, settled: float = 0.97) -> DataFrame:
     """Put each active policy into one of ``size`` groups of its cohort, and describe the group.
@@ -34,95 +38,87 @@ def model_point_clusters(policies: DataFrame, size: int = 12, settled: float = 0
     A cohort with fewer different policies gets a group for each. The passes end when, in every
     cohort, the share ``settled`` of the policies is nearest to the mean of its own group.
     """
-    points = active(policies).selectExpr("*", *[f"{sql} AS {axis}" for axis, sql in AXES.items()])
+    cohort = "2 * int(holder_gender = 'Male') + int(is_smoker) AS cohort"
+    points = active(policies).selectExpr("*", cohort, *POINT)
     centres = _seeds(points, size)
-    groups = _regroup(points, centres, centres)
+    groups = _regroup(points, centres)
     for _ in range(MAX_PASSES):
-        moved = _next_centres(groups, size)
-        regrouped = _regroup(points, moved, centres)
-        cohorts = regrouped.groupby(COHORT)[["stayed", "point_policies"]].sum()
+        moved = {number: _next_centres(rows, size) for number, rows in groups.groupby("cohort")}
+        regrouped = _regroup(points, moved, former=centres)
+        cohorts = regrouped.groupby("cohort")[["stayed", "point_policies"]].sum()
         is_settled = (cohorts["stayed"] >= settled * cohorts["point_policies"]).all()
-        if is_settled and len(moved) == len(groups):
+        if is_settled and _count(centres) == len(groups) == _count(moved):
             break
         centres, groups = moved, regrouped
     else:
         log.warning("model points had not settled after %d passes", MAX_PASSES)
-    groups["model_point"] = (groups.groupby(COHORT).cumcount() + 1).astype("int32")
     described = ["model_point", "point_policies", "point_age", "point_cover"]
-    summary = _broadcast(points, pa.Table.from_pandas(groups[[*COHORT, "slot", *described]]))
-    grouped = _with_nearest(points, centres, "slot").join(summary, [*COHORT, "slot"])
-    return grouped.select("policy_id", *COHORT, *described)
+    descriptions = pa.Table.from_pandas(groups[["cohort", *described]])
+    summary = points.sparkSession.createDataFrame(descriptions)
+    return (
+        points.withColumn("model_point", _nearest(centres)["model_point"])
+        .join(F.broadcast(summary), ["cohort", "model_point"], "left")
+        .select("policy_id", "holder_gender", "is_smoker", *described)
+    )
 
 
-def _seeds(points: DataFrame, size: int) -> pd.DataFrame:
-    def seed(cohort: tuple, boxes: pd.DataFrame) -> pd.DataFrame:
+def _seeds(points: DataFrame, size: int) -> Centres:
+    def seed(boxes: pd.DataFrame) -> pd.DataFrame:
         boxes = boxes.sort_values("rank")
-        centres = seed_centres(boxes[list(AXES)].to_numpy(), boxes["weight"].to_numpy(), size)
-        table = pd.DataFrame(centres, columns=list(AXES))
-        return table.assign(**dict(zip(COHORT, cohort)), slot=table.index)
-
-    box = [F.floor(F.col(axis) / _BOX_WIDTH).alias(f"box_{axis}") for axis in AXES]
-    fullest = Window.partitionBy(*COHORT).orderBy(F.desc("weight"), *[f"box_{a}" for a in AXES])
-    return (
-        points.groupBy(*COHORT, *box)
+        centres = seed_centres(boxes[AXES].to_numpy(), boxes["weight"].to_numpy(), size)
+        return pd.DataFrame(centres, columns=AXES).assign(cohort=boxes["cohort"].iloc[0])
+
+    box = {f"box_{axis}": F.floor(F.col(axis) / _BOX_WIDTH) for axis in AXES}
+    fullest_first = Window.partitionBy("cohort").orderBy(F.desc("weight"), *box)
+    seeds = (
+        points.withColumns(box)
+        .groupBy("cohort", *box)
         .agg(F.count("*").alias("weight"), *[F.avg(axis).alias(axis) for axis in AXES])
-        .withColumn("rank", F.row_number().over(fullest))
+        .withColumn("rank", F.row_number().over(fullest_first))
         .where(F.col("rank") <= _SEED_BOXES)
-        .groupBy(*COHORT)
-        .applyInPandas(
-            seed, "holder_gender string, is_smoker boolean, slot int, x double, y double, z double"
-        )
-        .toPandas()
+        .groupBy("cohort")
+        .applyInPandas(seed, "cohort int, x double, y double, z double")
     )
+    return {number: rows[AXES].to_numpy() for number, rows in seeds.toPandas().groupby("cohort")}
 
 
-def _regroup(points: DataFrame, centres: pd.DataFrame, former: pd.DataFrame) -> pd.DataFrame:
+def _regroup(points: DataFrame, centres: Centres, former: Centres | None = None) -> pd.DataFrame:
     """Per group around ``centres``: its mean, its outermost point, and who was in it before."""
-    placed = _with_nearest(_with_nearest(points, former, "former_slot"), centres, "slot")
+    placed = points.withColumns(
+        {"now": _nearest(centres), "was": _nearest(former)["model_point"] if former else F.lit(0)}
+    )
     # An average of equal numbers can be a hair off them.
     means = [f"least(greatest(avg({axis}), min({axis})), max({axis})) AS {axis}" for axis in AXES]
-    outermost = [f"max_by({axis}, distance) AS far_{axis}" for axis in AXES]
-    groups = placed.groupBy(*COHORT, "slot").agg(
+    outermost = [f"max_by({axis}, now.distance) AS outer_{axis}" for axis in AXES]
+    groups = placed.groupBy("cohort", "now.model_point").agg(
         F.expr("count(*) AS point_policies"),
         F.expr("avg(holder_age) AS point_age"),
         F.expr("sum(sum_assured) AS point_cover"),
-        F.expr("count_if(slot = former_slot) AS stayed"),
+        F.expr("count_if(now.model_point = was) AS stayed"),
         F.expr(" + ".join(f"(max({axis}) - min({axis}))" for axis in AXES)).alias("extent"),
         *map(F.expr, means + outermost),
     )
-    return groups.toPandas().sort_values([*COHORT, "slot"], ignore_index=True)
-
-
-def _next_centres(groups: pd.DataFrame, size: int) -> pd.DataFrame:
-    """The groups' means. Free slots go to the outermost points of the widest groups."""
-    centres = [groups[[*COHORT, "slot", *AXES]]]
-    for _, cohort in groups.groupby(COHORT):
-        free = sorted(set(range(size)) - set(cohort["slot"]))
-        widest = cohort[cohort["extent"] > 0].nlargest(len(free), "extent")
-        if len(widest):
-            outermost = {axis: widest[f"far_{axis}"] for axis in AXES}
-            centres.append(widest[COHORT].assign(slot=free[: len(widest)], **outermost))
-    return pd.concat(centres, ignore_index=True)
-
-
-def _with_nearest(points: DataFrame, centres: pd.DataFrame, name: str) -> DataFrame:
-    """Add the slot of the cohort's nearest centre as ``name``, and its squared ``distance``."""
-    slots = range(max(centres["slot"], default=0) + 1)
-    wide = centres.set_index([*COHORT, "slot"])[list(AXES)].unstack("slot")
-    wide = wide.reindex(columns=[(axis, slot) for axis in AXES for slot in slots]).astype(float)
-    wide.columns = [f"{axis}{slot}" for axis, slot in wide.columns]
-    distances = ", ".join(
-        " + ".join(f"({axis} - {axis}{slot}) * ({axis} - {axis}{slot})" for axis in AXES)
-        for slot in slots
-    )
-    return (
-        points.join(_broadcast(points, pa.Table.from_pandas(wide.reset_index())), COHORT)
-        .withColumn("distances", F.expr(f"array({distances})"))
-        .withColumn("distance", F.array_min("distances"))
-        .withColumn(name, F.expr("int(array_position(distances, distance)) - 1"))
-        .drop("distances", *wide.columns)
-    )
+    return groups.toPandas().sort_values(["cohort", "model_point"], ignore_index=True)
+
+
+def _next_centres(groups: pd.DataFrame, size: int) -> np.ndarray:
+    """A cohort's group means. If they are too few, the widest groups add their outermost points."""
+    widest = groups[groups["extent"] > 0].nlargest(size - len(groups), "extent")
+    return np.vstack([groups[AXES], widest[[f"outer_{axis}" for axis in AXES]]])
+
+
+def _nearest(centres: Centres) -> Column:
+    @F.pandas_udf("model_point int, distance double")
+    def nearest(cohort: pd.Series, *axes: pd.Series) -> pd.DataFrame:
+        points = np.column_stack(axes)
+        place, distance = np.zeros(len(points), "int32"), np.zeros(len(points))
+        for number, own_centres in centres.items():
+            members = np.flatnonzero(cohort == number)
+            place[members], distance[members] = nearest_centres(points[members], own_centres)
+        return pd.DataFrame({"model_point": place + 1, "distance": distance})
+
+    return nearest("cohort", *AXES)
 
 
-def _broadcast(beside: DataFrame, table: pa.Table) -> DataFrame:
-    return F.broadcast(beside.sparkSession.createDataFrame(table))
+def _count(centres: Centres) -> int:
+    return sum(map(len, centres.values()))

@@ -44,7 +44,9 @@ def mortality_law_fit(policies: DataFrame, base_age: int = DEFAULT_BASIS.base_ag
         "deaths",
     )
     # One group, of at most 252 cells.
-    fitted = cells.groupBy().applyInPandas(fit, "coefficient string, estimate double, std_error double")
+    fitted = cells.groupBy().applyInPandas(
+        fit, "coefficient string, estimate double, std_error double"
+    )
     names = policies.sparkSession.tvf.explode(F.lit(LAW_COEFFICIENTS)).toDF("coefficient")
     return names.join(F.broadcast(fitted), "coefficient", "left").withColumn(
         "factor", F.exp("estimate")
@@ -91,7 +93,8 @@ def rating_relativities(
         fitted = np.all(margins, axis=0)
         multiplier = np.zeros(len(groups))
         if fitted.any():
-            design = pd.get_dummies(groups.loc[fitted, RATING_DIMENSIONS].astype(str)).to_numpy(float)
+            values = groups.loc[fitted, RATING_DIMENSIONS].astype(str)
+            design = pd.get_dummies(values).to_numpy(float)
             logs = fit_poisson(design, deaths[fitted].to_numpy(), expected[fitted].to_numpy())
             multiplier[fitted] = np.exp(design @ logs)
         return groups.assign(fitted_deaths=expected * multiplier, multiplier=multiplier)

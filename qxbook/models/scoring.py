@@ -34,7 +34,7 @@ def claim_probability_model(
     """Each policy's chance of a claim, by logistic regression on its underwriting details.
 
     The starting point is the mortality law scaled to the training claims. The regression learns
-    corrections to it, and ``penalty`` keeps them small until the book is large enough to prove them.
+    corrections to it, and ``penalty`` keeps them small until there are claims enough to prove them.
     """
     features = [*HOLDER_CELL, "risk_class", "cover_band"]
     ceiling = basis.max_rate

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from qxbook.operators.life_table import CELL, COHORT
 from qxbook.operators.rating import HOLDER_CELL, IS_CLAIMED, attach_mortality, cell_totals
 from qxbook.operators.underwriting import rate_premiums, rule_class
-from qxbook.scaleout.ordering import OrderedGroups, before
+from qxbook.scaleout.ordering import OrderedGroups, Total
 
 # Amounts that differ by no more than half a cent count as equal.
 AMOUNT_TOLERANCE = 0.005
@@ -105,9 +105,8 @@ def claim_audit_sample(claims: DataFrame, points: int = SAMPLING_POINTS) -> Data
         return f"({2 * points:d} * ({cent}) + total - 1) div (2 * total)"
 
     return (
-        years.with_running(start=before("sum", "cents"))
-        .rows.fillna(0, ["start"])
-        .join(F.broadcast(totals), "accident_year")
+        years.with_running(start=Total("cents"))
+        .rows.join(F.broadcast(totals), "accident_year")
         .withColumn("hits", F.expr(f"{points_before('start + cents')} - {points_before('start')}"))
         .where("hits > 0")
         .selectExpr("claim_id", "accident_year", "policy_id", "claim_amount", "int(hits) AS hits")

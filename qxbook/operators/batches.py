@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qxbook.frames import union_all
-from qxbook.scaleout.joins import flag_matches
+from qxbook.scaleout.joins import flag_matches, lookup
 from qxbook.scaleout.ordering import number_rows
 from qxbook.scaleout.scratch import checkpointed, written
 
@@ -27,27 +27,38 @@ def batch_outcomes(
 
     ``rows`` are the distinct feed rows with the ``reason`` from ``constraints.with_reason``.
     """
-    keys = rows.groupBy("batch_id", "policy_id").agg(
-        F.expr("count(*) AS uses"), F.expr("count(reason) AS faults")
+    clashes = checkpointed(_clashes(rows, policies))
+    counts = rows.groupBy("batch_id").agg(
+        F.expr("count(*) AS row_count"), F.expr("count(reason) AS invalid_rows")
     )
-    keys = checkpointed(keys)
-    fault = """
-        CASE WHEN sum(faults) > 0 THEN 'invalid_row'
-             WHEN max(uses) > 1 THEN 'duplicate_in_batch'
-             WHEN bool_or(is_stored) THEN 'key_stored' END AS fault"""
-    batches = checkpointed(
-        flag_matches(keys, policies, ["policy_id"], "batch_id", "is_stored")
-        .groupBy("batch_id")
-        .agg(F.expr(fault), F.expr("sum(uses) AS row_count"), F.expr("sum(faults) AS invalid_rows"))
+    findings = clashes.groupBy("batch_id").agg(
+        F.expr("max(uses) > 1 AS repeats_key"), F.expr("bool_or(is_stored) AS has_stored_key")
     )
-    sound = keys.join(batches.where("fault IS NULL"), "batch_id").select("batch_id", "policy_id")
-    beaten = _beaten_batches(sound, bids_per_task).selectExpr("*", "'key_in_earlier_batch' AS loss")
+    fault = """
+        CASE WHEN invalid_rows > 0 THEN 'invalid_row'
+             WHEN repeats_key THEN 'duplicate_in_batch'
+             WHEN has_stored_key THEN 'key_stored' END AS fault"""
+    batches = checkpointed(counts.join(findings, "batch_id", "left").selectExpr("*", fault))
+    bids = clashes.join(batches.where("fault IS NULL"), "batch_id").select("batch_id", "policy_id")
+    beaten = _beaten_batches(bids, bids_per_task).selectExpr("*", "'key_in_earlier_batch' AS loss")
     return batches.join(beaten, "batch_id", "left").selectExpr(
         "batch_id", f"coalesce(fault, loss, '{ACCEPTED}') AS outcome", "row_count", "invalid_rows"
     )
 
 
-def _beaten_batches(keys: DataFrame, bids_per_task: int) -> DataFrame:
+def _clashes(rows: DataFrame, policies: DataFrame) -> DataFrame:
+    """Per batch, its ``uses`` of each key that is stored already or delivered more than once."""
+    keys = (
+        rows.groupBy("policy_id")
+        .count()
+        .join(policies.selectExpr("policy_id", "true AS is_stored"), "policy_id", "left")
+        .where("count > 1 OR is_stored")
+    )
+    clashing = lookup(rows, keys, ["policy_id"], "row_id").where("count IS NOT NULL")
+    return clashing.groupBy("batch_id", "policy_id", "is_stored").agg(F.count("*").alias("uses"))
+
+
+def _beaten_batches(bids: DataFrame, bids_per_task: int) -> DataFrame:
     """The batches that share a key with an earlier accepted one.
 
     Each pass accepts, all over the cluster, the batches that come first on every one of their
@@ -55,7 +66,7 @@ def _beaten_batches(keys: DataFrame, bids_per_task: int) -> DataFrame:
     settles the earliest ``bids_per_task`` bids in order.
     """
     beaten = []
-    bids = checkpointed(_contested(keys))
+    bids = checkpointed(bids)
     while bids.count() > bids_per_task:
         beaten.append(written(_outbid(bids).union(_beaten_early(bids, bids_per_task)).distinct()))
         bids = written(_contested(bids.join(beaten[-1], "batch_id", "left_anti")))

@@ -61,8 +61,8 @@ def try_conform(rows: DataFrame, table: Table, money: str = "double") -> DataFra
 def conform(rows: DataFrame, table: Table, money: str = "double") -> DataFrame:
     """The table's columns in their stored types. A value that does not convert fails the job."""
     failure = f"raise_error('a value does not convert to its type in {table.name}')"
-    checked = try_conform(rows, table, money).where(f"IF(unconvertible_fields = 0, true, {failure})")
-    return checked.select(*table.columns)
+    rows = try_conform(rows, table, money)
+    return rows.where(f"IF(unconvertible_fields = 0, true, {failure})").select(*table.columns)
 
 
 def with_reason(rows: DataFrame, table: Table) -> DataFrame:

@@ -67,10 +67,11 @@ def holder_linkage(policies: DataFrame) -> DataFrame:
         _with_name_key(policies)
         .groupBy(*IDENTITY)
         .agg(
-            F.expr("min(policy_id) AS node"),
+            F.expr("min(policy_id) AS first_policy_id"),
             F.expr("count(*) AS policies"),
             F.expr("sum(sum_assured) AS cover"),
         )
+        .withColumn("node", F.monotonically_increasing_id())
     )
     shared = checkpointed(
         spellings.join(connected_components(_one_edit_links(spellings)), "node", "left")
@@ -78,7 +79,7 @@ def holder_linkage(policies: DataFrame) -> DataFrame:
         .withColumn("component", F.coalesce("component", "node"))
     )
     totals = shared.groupBy("component").agg(
-        F.expr("min(node) AS life_id"),
+        F.expr("min(first_policy_id) AS life_id"),
         F.expr("sum(policies) AS life_policies"),
         F.expr("sum(cover) AS life_cover"),
     )
@@ -103,25 +104,22 @@ def _one_edit_links(spellings: DataFrame) -> DataFrame:
     same differ by a replacement if the gap is in the same place, and by an insertion if one is
     whole. Each is linked to one representative only. A group holds at most one name per gap and
     letter of the alphabet, however large the book.
-
-    The variants travel as 128-bit fingerprints, so a long name costs its length and not its square.
     """
-    variants = (
+    variant = "IF(gap = 0, name_key, overlay(name_key, '', gap, 1))"
+    # Nearly all variants match nothing. Hashes weed those out, so only the rest travel as text.
+    suspects = (
         spellings.selectExpr("*", "explode(sequence(0, length(name_key))) AS gap")
-        .selectExpr("*", "IF(gap = 0, name_key, overlay(name_key, '', gap, 1)) AS variant")
-        .selectExpr(
-            "xxhash64(holder_age, holder_gender, variant) AS high",
-            "xxhash64(variant, holder_age, holder_gender) AS low",
-            "gap",
-            "node",
-        )
+        .selectExpr(f"xxhash64(holder_age, holder_gender, {variant}) AS hash", "node", "gap")
+        .withColumn("sharers", F.count("*").over(Window.partitionBy("hash")))
+        .where("sharers > 1")
     )
-    alike = Window.partitionBy("high", "low").orderBy("gap", "node")
-    neighbours = variants.select(
-        "node",
-        F.coalesce(
-            F.first(F.expr("IF(gap = 0, node, NULL)")).over(alike),
-            F.when(F.lag("gap").over(alike) == F.col("gap"), F.lag("node").over(alike)),
-        ).alias("other"),
+    reading = ("hash", "holder_age", "holder_gender", "variant")
+    alike = Window.partitionBy(*reading).orderBy("gap", "node")
+    whole = F.first(F.expr("IF(gap = 0, node, NULL)")).over(alike)
+    same_gap = F.when(F.lag("gap").over(alike) == F.col("gap"), F.lag("node").over(alike))
+    return (
+        suspects.join(spellings, "node")
+        .withColumn("variant", F.expr(variant))
+        .select("node", F.coalesce(whole, same_gap).alias("other"))
+        .where("node != other")
     )
-    return neighbours.where("node != other")

@@ -18,7 +18,7 @@ from qxbook.functions.dates import month_number, month_number_of, month_start, u
 from qxbook.operators.constraints import valid_rows
 from qxbook.operators.rating import attach_mortality, with_age_cohort
 from qxbook.scaleout.joins import lookup
-from qxbook.scaleout.ordering import OrderedGroups, after, before
+from qxbook.scaleout.ordering import Nearest, OrderedGroups, Total
 from qxbook.schemas import ACTIVE, CLAIMED, EXPIRED, STATUS_CHANGES
 
 DAYS_PER_YEAR = 365.25
@@ -29,25 +29,23 @@ CHANGE = "struct(changed_at, change_id, new_status)"
 
 def status_history(changes: DataFrame, policies: DataFrame) -> DataFrame:
     """Each stored policy's successive periods in one status; ``valid_to`` is exclusive."""
-    instants = (
-        valid_rows(changes, STATUS_CHANGES)
-        .groupBy("policy_id", F.col("changed_at").alias("valid_from"))
-        .agg(F.expr("max(change_id) AS change_id"), F.expr("max_by(new_status, change_id) AS status"))
+    counted = valid_rows(changes, STATUS_CHANGES)
+    instants = counted.groupBy("policy_id", F.col("changed_at").alias("valid_from")).agg(
+        F.expr("max(change_id) AS change_id"), F.expr("max_by(new_status, change_id) AS status")
     )
-    # Each stored policy adds a row without a time, which sorts first and vouches for the rest.
-    log = union_all([instants, policies.select("policy_id")])
+    # A join would bring all changes of a policy to one task. Instead each unknown policy adds a
+    # row without a time, which sorts first and disowns the rows after it.
+    unknown = counted.select("policy_id").distinct().join(policies, "policy_id", "left_anti")
+    log = union_all([instants, unknown.selectExpr("policy_id", "true AS is_unknown")])
     periods = (
         OrderedGroups.of(log, ["policy_id"], ["valid_from"])
-        .with_running(
-            is_stored=before("max", F.isnull("valid_from")),
-            previous=before("max", F.struct("valid_from", "status")),
-        )
-        .where("is_stored AND NOT status <=> previous.status")
-        .with_running(earlier=before("sum", F.lit(1)), valid_to=after("min", "valid_from"))
+        .with_running(disowned=Nearest("is_unknown"), previous=Nearest("status"))
+        .where("disowned IS NULL AND NOT status <=> previous")
+        .with_running(earlier=Total("1"), valid_to=Nearest("valid_from", ahead=True))
     )
     return periods.rows.selectExpr(
         "policy_id",
-        "int(coalesce(earlier, 0)) + 1 AS period_no",
+        "int(earlier) + 1 AS period_no",
         "status",
         "valid_from",
         "valid_to",
@@ -117,7 +115,8 @@ def inforce_movement(
         "reinstated": f"opens != '{ACTIVE}' AND becomes = '{ACTIVE}'",
         "closing_active": f"closes = '{ACTIVE}'",
     }
-    return moves.groupBy("risk_class", month_start(F.col("month") + first).alias("month_start")).agg(
+    month = month_start(F.col("month") + first).alias("month_start")
+    return moves.groupBy("risk_class", month).agg(
         *[F.expr(f"sum(IF({test}, policies, 0)) AS {name}") for name, test in counted.items()],
         F.expr(f"sum(IF(closes = '{ACTIVE}', cover, 0)) AS closing_cover"),
     )
@@ -137,28 +136,31 @@ def exposure_experience(
     A policy is exposed on each day that it begins Active, up to and including its first claim's
     day of death. Ages do not advance.
     """
-    origin = F.lit(first_day)
-    deaths = claims.groupBy("policy_id").agg(F.min("accident_date").alias("died_on"))
-    lives = with_age_cohort(attach_mortality(policies, life), bands).join(deaths, "policy_id", "left")
-    next_day = F.datediff(utc_date("changed_at"), origin) + 1
-    exposure = (
-        _spells(lives, changes, next_day, (last_day - first_day).days + 1)
-        .withColumn("since", F.date_add(origin, "start"))
-        .withColumn("until", F.least(F.date_add(origin, F.col("stop") - 1), "died_on"))
-        .where(f"state = '{ACTIVE}' AND since <= until")
-        .selectExpr("*", "explode(sequence(year(since), year(until))) AS calendar_year")
-    )
-    days_in_year = """datediff(least(until, make_date(calendar_year, 12, 31)),
-                               greatest(since, make_date(calendar_year, 1, 1))) + 1"""
-    policy_years = exposure.groupBy("policy_id", "calendar_year", "age_cohort", "qx").agg(
-        F.expr(f"sum({days_in_year}) AS days"),
-        F.expr("count_if(died_on = until AND year(died_on) = calendar_year) AS deaths"),
+    origin, days = F.lit(first_day), (last_day - first_day).days + 1
+    death_day = F.datediff(F.min("accident_date"), origin).alias("death_day")
+    lives = with_age_cohort(attach_mortality(policies, life), bands).join(
+        claims.groupBy("policy_id").agg(death_day), "policy_id", "left"
     )
-    return policy_years.groupBy("calendar_year", "age_cohort").agg(
-        F.expr("count(*) AS policy_count"),
-        F.expr("sum(days) AS exposed_days"),
-        (F.expr("sum(qx * days)") / DAYS_PER_YEAR).alias("expected_deaths"),
-        F.expr("sum(deaths) AS actual_deaths"),
+    spells = _spells(lives, changes, F.datediff(utc_date("changed_at"), origin) + 1, days)
+    years = [
+        (year, (date(year, 1, 1) - first_day).days, (date(year + 1, 1, 1) - first_day).days)
+        for year in range(first_day.year, last_day.year + 1)
+    ]
+    each_year = f"inline(array({', '.join(map(str, years))})) AS (calendar_year, opens, closes)"
+    return (
+        spells.where(f"state = '{ACTIVE}'")
+        .selectExpr("*", each_year)
+        .withColumn("since", F.expr("greatest(start, opens)"))
+        .withColumn("until", F.expr("least(stop, closes, death_day + 1)"))
+        .where("since < until")
+        .groupBy("calendar_year", "age_cohort")
+        .agg(
+            # A policy is counted on its first exposed spell of the year.
+            F.expr("count_if(was_active_until <= greatest(opens, 0)) AS policy_count"),
+            F.expr("sum(until - since) AS exposed_days"),
+            (F.expr("sum(qx * (until - since))") / DAYS_PER_YEAR).alias("expected_deaths"),
+            F.expr("count_if(death_day + 1 = until) AS actual_deaths"),
+        )
     )
 
 
@@ -166,9 +168,11 @@ def _spells(policies: DataFrame, changes: DataFrame, shows_at: Column, steps: in
     """Cut each policy's time, seen at ``steps`` instants, into spells of one ``state``.
 
     ``shows_at`` is the first step after a change. A spell covers the steps from ``start`` to before
-    ``stop``, where ``next_state`` takes over. No policy has more spells than there are steps.
+    ``stop``, where ``next_state`` takes over, and ``was_active_until`` is the stop of the last
+    Active spell before it, or 0. No policy has more spells than there are steps.
     """
     timeline = Window.partitionBy("policy_id").orderBy("step")
+    lapse = F.expr(f"max(IF(turns_from = '{ACTIVE}', step, 0))")
     turns = (
         valid_rows(changes, STATUS_CHANGES)
         .withColumn("step", F.greatest(shows_at, F.lit(0)))
@@ -181,13 +185,19 @@ def _spells(policies: DataFrame, changes: DataFrame, shows_at: Column, steps: in
             F.lag("turns_to", default=ACTIVE).over(timeline).alias("turns_from"),
             F.lead("step").over(timeline).alias("step_after"),
         )
+        .withColumns(
+            {
+                "lapsed_before": lapse.over(timeline.rowsBetween(Window.unboundedPreceding, -1)),
+                "lapsed": lapse.over(timeline.rowsBetween(Window.unboundedPreceding, 0)),
+            }
+        )
     )
     # Each turn ends a spell. The last one also starts the final spell, the only one if none turns.
     spells = f"""
         stack(2,
-              step_before, step, turns_from, turns_to,
+              step_before, step, turns_from, turns_to, coalesce(lapsed_before, 0),
               coalesce(step, 0), IF(step_after IS NULL, {steps}, 0),
-              coalesce(turns_to, '{ACTIVE}'), NULL
-        ) AS (start, stop, state, next_state)"""
+              coalesce(turns_to, '{ACTIVE}'), NULL, coalesce(lapsed, 0)
+        ) AS (start, stop, state, next_state, was_active_until)"""
     joined = policies.join(turns, "policy_id", "left")
     return joined.selectExpr(*policies.columns, spells).where("start < stop")

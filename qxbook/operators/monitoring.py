@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qxbook.frames import union_all
-from qxbook.scaleout.ordering import OrderedGroups, after, before
+from qxbook.scaleout.ordering import Nearest, OrderedGroups, Total
 
 # An alert needs this many deaths in a week, at more than twice the weekly rate of the month before.
 ALERT_MIN_DEATHS = 5
@@ -94,15 +94,15 @@ def match_notices(events: DataFrame, hours: int = CLAIM_DUE_HOURS) -> DataFrame:
     counted = OrderedGroups.of(
         timeline.where("at IS NOT NULL"), ["policy_id"], ["at", "turn", "notice_id", "row_id"]
     ).with_running(
-        claims_before=before("sum", F.expr("int(turn = 1)")),
-        next_claim=after("min", F.expr("IF(turn = 1, struct(at, row_id), NULL)")),
+        claims_before=Total("int(turn = 1)"),
+        next_claim=Nearest("IF(turn = 1, struct(at, row_id), NULL)", ahead=True),
     )
     wait = "(unix_micros(next_claim.at) - unix_micros(at)) div 1000000"
     intervals = (
         counted.rows.where("turn != 1")
         .groupBy("notice_id", "policy_id")
         .agg(
-            F.expr("sum(IF(turn = 0, -1, 1) * coalesce(claims_before, 0)) AS match_count"),
+            F.expr("sum(IF(turn = 0, -1, 1) * claims_before) AS match_count"),
             F.expr("min_by(next_claim.row_id, turn) AS first_row_id"),
             F.expr(f"min_by({wait}, turn) AS wait_seconds"),
         )

@@ -247,13 +247,15 @@ def _development_pattern(triangle: DataFrame) -> DataFrame:
         .selectExpr(
             "*",
             """aggregate(seen, 0D, (total, month) ->
-                   total + pow(month.added_next - growth * month.base, 2) / month.base) AS squares""",
+                   total + pow(month.added_next - growth * month.base, 2) / month.base
+               ) AS squares""",
         )
         .coalesce(1)
     )
     # A step seen in one month has no variance of its own. It continues the fall of the last two.
     so_far, to_come = Window.orderBy("lag_months"), Window.orderBy(F.desc("lag_months"))
-    continued = F.expr("estimate * least(1, try_divide(prior, estimate), try_divide(estimate, prior))")
+    fall = "least(1, try_divide(prior, estimate), try_divide(estimate, prior))"
+    continued = F.expr(f"estimate * {fall}")
     return (
         steps.withColumn("estimate", F.expr("IF(size(seen) > 1, squares / (size(seen) - 1), NULL)"))
         .withColumn("prior", F.lag("estimate").over(so_far))

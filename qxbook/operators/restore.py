@@ -38,7 +38,8 @@ def restore_dump(lines: DataFrame) -> Restored:
     too_early = {"orphan": "inserted_at IS NULL OR inserted_at > line_no"}
     claims = checkpointed(admit(claims, CLAIMS, "line_no", too_early))
 
-    updates = updated_policies(parsed).groupBy("policy_id").agg(F.max("line_no").alias("updated_at"))
+    last_update = F.max("line_no").alias("updated_at")
+    updates = updated_policies(parsed).groupBy("policy_id").agg(last_update)
     status = F.expr(f"IF(updated_at > inserted_at, '{CLAIMED}', status)")
     book = book.join(updates, "policy_id", "left").withColumn("status", status)
 

@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 from qxbook.assumptions import DEFAULT_BANDS, EXPENSE, AgeBands
 from qxbook.frames import in_report_order
 from qxbook.functions.labels import ALL
-from qxbook.numerics.total_claims import LARGEST_BUCKET, STEPS_PER_STD_DEV, tail_measures
+from qxbook.numerics.total_claims import (
+    HIGHEST_LEVEL,
+    LARGEST_BUCKET,
+    STEPS_PER_STD_DEV,
+    tail_measures,
+)
 from qxbook.operators.rating import active, attach_mortality, claim_moments, with_age_cohort
-from qxbook.scaleout.ordering import OrderedGroups, after, before, number_rows
+from qxbook.scaleout.ordering import OrderedGroups, Total, number_rows
 
 # Standard deviations above the mean of a normal distribution's 99.5% quantile.
 CAPITAL_STD_DEVS = 2.576
@@ -113,7 +118,7 @@ def retention_for_target(
         )
     )
     ordered = OrderedGroups.of(sums, ["risk_class"], ["sum_assured"])
-    lines = ordered.with_running(whole=before("sum", "variance"), cut=after("sum", "weight")).rows
+    lines = ordered.with_running(whole=Total("variance"), cut=Total("weight", ahead=True)).rows
     targets = (
         ordered.rows.groupBy("risk_class")
         .agg(F.expr("sqrt(sum(variance)) AS gross_std_dev"))
@@ -121,8 +126,7 @@ def retention_for_target(
     )
     solution = "try_divide(pow(gross_std_dev * target_percent / 100, 2) - whole, weight + cut)"
     retentions = (
-        lines.fillna(0, ["whole", "cut"])
-        .join(F.broadcast(targets), "risk_class")
+        lines.join(F.broadcast(targets), "risk_class")
         .groupBy("risk_class", "target_percent", "gross_std_dev")
         .agg(F.expr(f"sqrt(coalesce(max({solution}), 0)) AS retention"))
     )
@@ -143,6 +147,8 @@ def aggregate_loss_quantiles(
     are then convolved, which stays accurate where a few large policies make the total far from
     normal, and draws no random numbers.
     """
+    if not all(0 < level / 1000 <= HIGHEST_LEVEL for level in levels_per_mille):
+        raise ValueError(f"levels lie above 0 and at most at {HIGHEST_LEVEL:.1%}")
     risks = _risks(policies, life).withColumn(
         "risk_class", F.explode(F.array("risk_class", F.lit(ALL)))
     )

@@ -6,11 +6,14 @@ alive, and nobody lapses. A policy drops out if the life table lacks a rate that
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qxbook.assumptions import EXPENSE, INTEREST, TERM_YEARS
 from qxbook.functions.mortality import annuity_due, capped, discount_factor, term_assurance
+from qxbook.numerics.break_even import break_even_factors
 from qxbook.operators.life_table import (
     CELL,
     COHORT,
@@ -26,9 +29,6 @@ RUNOFF_YEARS = 10
 INTEREST_PERCENTS = range(9)
 MORTALITY_PERCENTS = (80, 100, 115, 150, 200, 800)
 
-# Newton steps after the last rate has met its cap; the error is squared on each.
-_NEWTON_STEPS = 6
-
 
 def policy_valuation(
     policies: DataFrame,
@@ -159,29 +159,19 @@ def break_even_mortality(
 ) -> DataFrame:
     """Per active policy, the multiple of table mortality at which claims use up the income.
 
-    It is 0 if expenses alone do, and null if not even certain death does. The reserve rises with
-    the multiple and is concave in it, so Newton's method climbs from 0 to the root without passing
-    it. A fixed number of steps keeps the search inside the scan, with no Python and no shuffle.
+    It is 0 if expenses alone do, and null if not even certain death does. The search iterates, so
+    it runs in NumPy on batches of the scan; nothing is shuffled.
     """
     if interest < 0:
-        raise ValueError("the reserve need not rise with mortality at negative interest")
-    rates = horizon_rates(term)
-    # No multiple does more than make death certain in the first year that has a rate.
-    worst = [F.signum(rate) for rate in rates]
-    cells = mortality_horizon(life, term).withColumn(
-        "highest_fair_rate", term_assurance(worst, interest) / annuity_due(worst, interest)
-    )
-    rows = join_on_cell(_with_income(active(policies), expense), cells)
-    rows = rows.withColumn("factor", F.lit(0.0))
-    improved = _newton_step(F.col("factor"), rates, interest)
-    for _ in range(term + _NEWTON_STEPS):
-        rows = rows.withColumn("factor", improved)
-    return rows.selectExpr(
-        "policy_id",
-        "risk_class",
-        """CASE WHEN income_rate <= 0 THEN 0
-                WHEN income_rate <= highest_fair_rate THEN factor END AS break_even_factor""",
-    )
+        raise ValueError("claims need not cost more with heavier mortality at negative interest")
+
+    @F.pandas_udf("double")
+    def factor(income_rate: pd.Series, *rates: pd.Series) -> pd.Series:
+        return pd.Series(break_even_factors(income_rate.to_numpy(), np.array(rates), interest))
+
+    rated = join_on_cell(_with_income(active(policies), expense), mortality_horizon(life, term))
+    found = factor("income_rate", *horizon_rates(term))
+    return rated.select("policy_id", "risk_class", found.alias("break_even_factor"))
 
 
 def _with_income(policies: DataFrame, expense: float) -> DataFrame:
@@ -197,14 +187,3 @@ def _with_rung(rows: DataFrame, ladder_size: int) -> DataFrame:
         climb = f"IF(get(ladder, {higher} - 1) <= income_rate, {higher}, rung)"
         rows = rows.withColumn("rung", F.expr(climb))
     return rows
-
-
-def _newton_step(factor: Column, rates: list[Column], interest: float) -> Column:
-    """Roll the reserve per unit of cover and its slope back from expiry, and follow the tangent."""
-    reserve = slope = F.lit(0.0)
-    for rate in reversed(rates):
-        dies = F.least(factor * rate, F.lit(1.0))
-        growth = F.when(dies < 1, rate).otherwise(0.0)
-        slope = (growth * (1 - reserve) + (1 - dies) * slope) / (1 + interest)
-        reserve = (dies + (1 - dies) * reserve) / (1 + interest) - F.col("income_rate")
-    return F.coalesce(factor - F.try_divide(reserve, slope), factor)

@@ -3,8 +3,10 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from qxbook.assumptions import DEFAULT_BASIS, MortalityBasis
+from qxbook.frames import union_all
 from qxbook.operators import changes, constraints, underwriting
 from qxbook.operators import claims as claiming
 from qxbook.operators.life_table import CELL, build_life_table
@@ -91,9 +93,7 @@ def issue_policies(
         "policy_id",
         "sum_assured",
         "risk_class",
-        "net_premium",
-        "expense_loading",
-        "profit_loading",
+        *underwriting.PREMIUM_PARTS,
         "annual_premium",
         "status",
     )
@@ -111,7 +111,7 @@ def register_claims(spark: SparkSession, data_dir: str, store_dir: str | None =
     """
     store = Store.open(spark, store_dir, data_dir)
     (notices,) = load(spark, data_dir, DEATH_NOTICES)
-    policies = store.read(POLICIES.name)
+    policies = checkpointed(claiming.named_in(store.read(POLICIES.name), notices))
     new = claiming.register_claims(notices, policies, store.read(CLAIMS.name))
     store.commit(
         Append(CLAIMS.name, new.select(*CLAIMS.columns)),
@@ -133,7 +133,7 @@ def mark_claimed(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     """Set every policy that has a claim to Claimed, and list all statuses before and after."""
     store = Store.open(spark, store_dir, data_dir)
     policies, claims = store.read(POLICIES.name), store.read(CLAIMS.name)
-    stale = claiming.newly_claimed(claiming.with_a_claim(policies, claims))
+    stale = claiming.newly_claimed(claiming.named_in(policies, claims))
     store.commit(Merge(POLICIES.name, POLICIES.key, stale))
     marked = claiming.mark_claimed(policies, claims)
     return marked.select("policy_id", "previous_status", "status", "changed")
@@ -143,7 +143,8 @@ def cascade_delete(spark: SparkSession, data_dir: str, store_dir: str | None = N
     """Delete the requested policies together with their claims, and list what remains."""
     store = Store.open(spark, store_dir, data_dir)
     (requests,) = load(spark, data_dir, POLICY_REMOVALS)
-    deleted = checkpointed(changes.requested_policies(store.read(POLICIES.name), requests))
+    stored_ids = store.read(POLICIES.name).select("policy_id")
+    deleted = checkpointed(claiming.named_in(stored_ids, requests))
     their_claims = changes.claims_of(store.read(CLAIMS.name), deleted)
     store = store.commit(
         Merge(POLICIES.name, POLICIES.key, deletions=deleted),
@@ -156,6 +157,21 @@ def cascade_delete(spark: SparkSession, data_dir: str, store_dir: str | None = N
     return policies.union(claims)
 
 
+def compact_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Rewrite each scattered table as one Parquet folder of the store's own, and count its rows.
+
+    Appends and patches keep writes cheap at the expense of reads, so run this now and then.
+    Afterwards the store no longer needs the files that it was seeded from.
+    """
+    store = Store.open(spark, store_dir, data_dir)
+    scattered = [name for name in store.tables if not store.is_compact(name)]
+    store = store.commit(*[Replace(name, store.read(name)) for name in scattered])
+    return union_all(
+        store.read(name).select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name in sorted({*scattered, *[table.name for table in STORED_TABLES]})
+    )
+
+
 def _require_sound(store: Store) -> None:
     tables = [store.read(table.name) for table in STORED_TABLES]
     constraints.require_none(constraints.check_store(*tables))

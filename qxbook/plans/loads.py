@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from qxbook.frames import union_all
 from qxbook.operators import changes, constraints, intake
 from qxbook.operators.batches import ACCEPTED, batch_outcomes
-from qxbook.operators.claims import newly_claimed, with_a_claim
+from qxbook.operators.claims import named_in, newly_claimed
 from qxbook.operators.restore import restore_dump
 from qxbook.plans.writes import not_yet_in, quarantine, quarantine_name
-from qxbook.scaleout.joins import flag_matches, lookup
+from qxbook.scaleout.joins import flag_matches
 from qxbook.scaleout.parallel import side_by_side
-from qxbook.scaleout.scratch import checkpointed
+from qxbook.scaleout.scratch import checkpointed, written
 from qxbook.schemas import (
     CLAIM_FEED,
     CLAIMS,
@@ -74,8 +74,9 @@ def append_policy_batches(
         rows = flag_matches(rows, store.read(BATCH_OUTCOMES), ["batch_id"], "row_id", "decided")
         rows = rows.where("NOT decided").select(*feed.columns)
     rows = checkpointed(constraints.with_reason(rows, POLICIES))
-    batches = checkpointed(batch_outcomes(rows, store.read(POLICIES.name)))
-    rows = lookup(rows, batches.select("batch_id", "outcome"), ["batch_id"], "row_id")
+    # As a table of known size the outcomes are broadcast if few; if not, Spark splits a huge batch.
+    batches = written(batch_outcomes(rows, store.read(POLICIES.name)))
+    rows = rows.join(batches.select("batch_id", "outcome"), "batch_id")
     is_accepted = F.col("outcome") == ACCEPTED
     accepted = constraints.try_conform(rows.where(is_accepted), POLICIES)
     return store.commit(
@@ -92,7 +93,8 @@ def append_claims(spark: SparkSession, data_dir: str, store_dir: str | None = No
     """
     store = Store.open(spark, store_dir, data_dir)
     (feed,) = load(spark, data_dir, CLAIM_FEED)
-    policies, claims = store.read(POLICIES.name), store.read(CLAIMS.name)
+    policies = checkpointed(named_in(store.read(POLICIES.name), feed))
+    claims = store.read(CLAIMS.name)
     rows = not_yet_in(store, CLAIM_OUTCOMES, feed.distinct(), "row_id")
     admitted = checkpointed(intake.admit_claims(rows, policies, claims, intake.APPENDED))
     appended = intake.accepted_rows(admitted, CLAIMS, "row_id", "outcome")
@@ -100,7 +102,7 @@ def append_claims(spark: SparkSession, data_dir: str, store_dir: str | None = No
     outcomes = union_all([refused.select("row_id", "outcome", "claim_id", "policy_id"), appended])
     return store.commit(
         Append(CLAIMS.name, appended.select(*CLAIMS.columns)),
-        Merge(POLICIES.name, POLICIES.key, newly_claimed(with_a_claim(policies, appended))),
+        Merge(POLICIES.name, POLICIES.key, newly_claimed(named_in(policies, appended))),
         Append(CLAIM_OUTCOMES, outcomes),
         quarantine("append_claims", CLAIM_FEED, refused),
     ).read(CLAIM_OUTCOMES)

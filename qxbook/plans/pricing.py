@@ -4,8 +4,16 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from qxbook.assumptions import EXPENSE, INTEREST, SPECIMEN_COVER, TERM_YEARS
-from qxbook.operators import pricing, valuation
+from qxbook.assumptions import (
+    DEFAULT_BASIS,
+    EXPENSE,
+    INTEREST,
+    PROFIT_RATE,
+    SPECIMEN_COVER,
+    TERM_YEARS,
+    MortalityBasis,
+)
+from qxbook.operators import pricing, underwriting, valuation
 from qxbook.operators.changes import revise_rates
 from qxbook.operators.rating import attach_mortality
 from qxbook.schemas import APPLICANTS, LIFE_TABLE, POLICIES, RATE_FEED
@@ -33,6 +41,26 @@ def term_quotes(
     return pricing.term_quotes(*load(spark, data_dir, APPLICANTS, LIFE_TABLE), terms, interest)
 
 
+def office_premiums(
+    spark: SparkSession,
+    data_dir: str,
+    basis: MortalityBasis = DEFAULT_BASIS,
+    expense: float = EXPENSE,
+    profit_rate: float = PROFIT_RATE,
+) -> DataFrame:
+    """The class and premium that each policy would get as new business, beside those it has."""
+    (policies,) = load(spark, data_dir, POLICIES)
+    as_stored = {"risk_class": "stored_class", "annual_premium": "charged_premium"}
+    classified = underwriting.classify_risk(policies.withColumnsRenamed(as_stored))
+    return underwriting.rate_premiums(classified, basis, expense, profit_rate).select(
+        "policy_id",
+        *as_stored.values(),
+        "risk_class",
+        *underwriting.PREMIUM_PARTS,
+        "annual_premium",
+    )
+
+
 def policy_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each policy's office premium, pure premium, loading and margin."""
     rated = attach_mortality(*load(spark, data_dir, POLICIES, LIFE_TABLE))

@@ -54,8 +54,8 @@ def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_at_death(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each claim's policy was in force on the day of death."""
-    claims = lifecycle.with_status_at_death(*load(spark, data_dir, CLAIMS, POLICIES, STATUS_CHANGES))
-    return claims.select(
+    claims, policies, changes = load(spark, data_dir, CLAIMS, POLICIES, STATUS_CHANGES)
+    return lifecycle.with_status_at_death(claims, policies, changes).select(
         "claim_id", "policy_id", "status_at_death", "change_id", "days_since_change", "in_force"
     )
 

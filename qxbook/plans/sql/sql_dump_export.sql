@@ -1,4 +1,4 @@
--- Numbers go through their shortest text, so that a half rounds as it reads.
+-- Numbers go through their shortest text, so that a half is rounded as it reads.
 WITH script AS (
     SELECT 1 AS section, age AS size, if(gender = 'Male', 'a', 'b') AS id, is_smoker::INT AS step,
            'mortality_life_table' AS table_name,

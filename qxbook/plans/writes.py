@@ -1,4 +1,4 @@
-"""Ways of writing to a store that jobs share: under its constraints, once only, or to quarantine."""
+"""Shared ways of writing to a store: under its constraints, once only, or to quarantine."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ def append_table(store: Store, table: Table, rows: DataFrame) -> Store:
 
 
 def replace_table(store: Store, table: Table, rows: DataFrame) -> Store:
-    """Replace a table's contents, unless that would break a constraint or leave a claim orphaned."""
+    """Replace a table's contents, unless that would break a constraint or orphan a claim."""
     staged = store.stage(Replace(table.name, _checked(rows, table)))
     violations = [constraints.check_unique(staged.read(table.name), table)]
     if table in (POLICIES, CLAIMS) and staged.has(CLAIMS.name):

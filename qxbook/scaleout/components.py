@@ -6,7 +6,7 @@ See Bögeholz, Brand and Todor, "In-database connected component analysis" (2020
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qxbook.scaleout.scratch import written
+from qxbook.scaleout.scratch import checkpointed, written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,11 +17,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     passes, each smaller than the last. Neighbours are chosen by an aggregate, and both sides of
     every join are plain tables, which lets adaptive execution split the rows of a hub.
     """
-    both_ways = links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
-    links = written(both_ways)
+    links = written(links.selectExpr("stack(2, node, other, other, node) AS (node, other)"))
     passes: list[DataFrame] = []
     while not passes or not links.isEmpty():
-        passes.append(written(_merges(links, seed=len(passes))))
+        passes.append(checkpointed(_merges(links, seed=len(passes))))
         links = written(_contract(links, passes[-1]))
     labels = passes.pop()
     for merges in reversed(passes):
@@ -33,8 +32,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _merges(links: DataFrame, seed: int) -> DataFrame:
-    ranked = [f"named_struct('rank', xxhash64({seed}, {end}), 'id', {end})" for end in links.columns]
-    return links.groupBy("node").agg(F.expr(f"min(least({', '.join(ranked)})).id AS component"))
+    lower = f"IF(xxhash64({seed}, other) < xxhash64({seed}, node), other, node) AS lower"
+    choices = links.selectExpr("node", lower).groupBy("node")
+    return choices.agg(F.expr(f"min_by(lower, xxhash64({seed}, lower)) AS component"))
 
 
 def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ cuts a large group wherever it has to, and each slice only needs a summary of th
 Those summaries have a row or two per slice, whatever the size of the data, and are broadcast.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,13 +22,6 @@ _SLICE, _PLACE = "_slice", "_place"
 # monotonically_increasing_id counts a partition's rows from 0 in its lower 33 bits.
 _PLACE_MASK = (1 << 33) - 1
 
-# How each aggregate joins the results of two stretches of rows; null means "no rows".
-_COMBINE = {
-    "sum": lambda one, other: F.coalesce(one + other, one, other),
-    "min": F.least,
-    "max": F.greatest,
-}
-
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add ``name``: the row's position in a total order, from 1 and without gaps.
@@ -46,83 +39,91 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     )
 
 
-@dataclass(frozen=True, eq=False)
-class Running:
-    """A ``sum``, ``min`` or ``max`` over the rows of a group on one side of the current row."""
+@dataclass(frozen=True)
+class Total:
+    """The sum of a SQL expression over the group's earlier rows, or its later ones; 0 if none."""
+
+    value: str
+    ahead: bool = False
 
-    aggregate: str
-    value: Column | str
-    looks_ahead: bool
+    def of_slice(self) -> Column:
+        """What one slice of a group passes on to the others."""
+        return F.expr(f"sum({self.value})")
 
-    def over(self, partition: Sequence[str], order: Sequence[str]) -> Column:
-        """The aggregate as a window expression."""
+    def along(self, partition: Sequence[str], order: str, carried: Column) -> Column:
+        """The running value within a partition, on top of what was carried into it."""
         # Spark recomputes a frame that reaches forward for every row, so the order is reversed.
-        direction = F.desc if self.looks_ahead else F.asc
-        window = Window.partitionBy(*partition).orderBy(*map(direction, order))
-        return self.total().over(window.rowsBetween(Window.unboundedPreceding, -1))
+        window = Window.partitionBy(*partition).orderBy(F.desc(order) if self.ahead else order)
+        own = self.of_slice().over(window.rowsBetween(Window.unboundedPreceding, -1))
+        return F.zeroifnull(own) + F.zeroifnull(carried)
 
-    def total(self) -> Column:
-        """The aggregate over a whole stretch of rows."""
-        return F.call_function(self.aggregate, self.value)
 
+@dataclass(frozen=True)
+class Nearest:
+    """The group's last value of a SQL expression before the row, or its next; nulls are skipped."""
 
-def before(aggregate: str, value: Column | str) -> Running:
-    """The aggregate over the group's earlier rows; null on its first row."""
-    return Running(aggregate, value, looks_ahead=False)
+    value: str
+    ahead: bool = False
 
+    def of_slice(self) -> Column:
+        """What one slice of a group passes on to the others."""
+        place = f"IF({self.value} IS NULL, NULL, {_PLACE})"
+        return F.expr(f"{'min_by' if self.ahead else 'max_by'}({self.value}, {place})")
 
-def after(aggregate: str, value: Column | str) -> Running:
-    """The aggregate over the group's later rows; null on its last row."""
-    return Running(aggregate, value, looks_ahead=True)
+    def along(self, partition: Sequence[str], order: str, carried: Column) -> Column:
+        """The running value within a partition, or else what was carried into it."""
+        window = f"PARTITION BY {', '.join(partition)} ORDER BY {order}"
+        own = f"{'lead' if self.ahead else 'lag'}({self.value}) IGNORE NULLS OVER ({window})"
+        return F.coalesce(F.expr(own), carried)
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in order within their groups, where one group may fill any number of slices."""
+    """Rows in order within their groups, where one group may fill any number of slices.
+
+    ``spanning`` repeats the rows of the few groups that touch a slice boundary. Only they have
+    anything to carry from slice to slice.
+    """
 
     sliced: DataFrame
+    spanning: DataFrame
     group: Sequence[str]
-    order: Sequence[str]
-    edge_groups: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Sort the rows. ``group`` has no nulls and ``order`` has no ties within a group."""
         sliced = _slice(rows, [*group, *order])
-        # A group that spans slices is the first group of all of them but one.
-        return cls(sliced, group, order, sliced.where(f"{_PLACE} = 0").select(*group))
+        first_groups = F.broadcast(sliced.where(f"{_PLACE} = 0 AND {_SLICE} > 0").select(*group))
+        return cls(sliced, sliced.join(first_groups, list(group), "left_semi"), group)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
         return self.sliced.drop(_SLICE, _PLACE)
 
-    def where(self, condition: Column | str) -> "OrderedGroups":
+    def where(self, condition: str) -> "OrderedGroups":
         """Drop rows; the rest need no new sort."""
-        return replace(self, sliced=self.sliced.where(condition))
+        return self._transform(lambda rows: rows.where(condition))
 
-    def with_running(self, **columns: Running) -> "OrderedGroups":
-        """Add a column for each ``before`` or ``after`` aggregate."""
+    def with_running(self, **columns: Total | Nearest) -> "OrderedGroups":
+        """Add a column for each running value."""
         stretch = [_SLICE, *self.group]
-        carried = {name: f"_carried_{name}" for name in columns}
-        totals = (
-            self.sliced.join(F.broadcast(self.edge_groups), list(self.group), "left_semi")
-            .groupBy(*stretch)
-            .agg(*[running.total().alias(name) for name, running in columns.items()])
+        summaries, carried, running = [], {}, {}
+        for name, column in columns.items():
+            summaries.append(column.of_slice().alias(name))
+            across = replace(column, value=name).along(self.group, _SLICE, F.lit(None))
+            carried[name] = across.alias(f"_carried_{name}")
+            running[name] = column.along(stretch, _PLACE, F.col(f"_carried_{name}"))
+        per_slice = self.spanning.groupBy(*stretch).agg(*summaries)
+        carries = per_slice.select(*stretch, *carried.values())
+        return self._transform(
+            lambda rows: rows.join(F.broadcast(carries), stretch, "left")
+            .withColumns(running)
+            .select(*rows.columns, *running)
         )
-        from_other_slices = totals.coalesce(1).select(
-            *stretch,
-            *[
-                replace(running, value=name).over(self.group, [_SLICE]).alias(carried[name])
-                for name, running in columns.items()
-            ],
-        )
-        combined = {
-            name: _COMBINE[running.aggregate](running.over(stretch, self.order), F.col(carried[name]))
-            for name, running in columns.items()
-        }
-        joined = self.sliced.join(F.broadcast(from_other_slices), stretch, "left")
-        return replace(self, sliced=joined.withColumns(combined).drop(*carried.values()))
+
+    def _transform(self, step: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
+        return replace(self, sliced=step(self.sliced), spanning=step(self.spanning))
 
 
 def _slice(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -8,9 +8,13 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._new_path(location)
+        self._path = self._new_path(str(location))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def full_path(self) -> str:
+        """The location in a form that means the same from any working directory."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a folder, rather than a file or nothing, at the location."""
         return self._files.isDirectory(self._path)

@@ -36,7 +36,9 @@ def dump_statements(life: DataFrame, policies: DataFrame, claims: DataFrame) ->
     sections = union_all(
         [
             life.selectExpr("*", "0 AS section", "age AS major", "gender != 'Male' AS minor"),
-            policies.selectExpr("*", "1 AS section", "length(policy_id) AS major", "policy_id AS id"),
+            policies.selectExpr(
+                "*", "1 AS section", "length(policy_id) AS major", "policy_id AS id"
+            ),
             claims.selectExpr(
                 "*",
                 "2 AS section",
@@ -47,7 +49,8 @@ def dump_statements(life: DataFrame, policies: DataFrame, claims: DataFrame) ->
         ]
     )
     # The text is far longer than the rows, so it is made after the sort.
-    numbered = number_rows(sections, ["section", "major", "id", "minor", "is_smoker"], "statement_no")
+    order = ["section", "major", "id", "minor", "is_smoker"]
+    numbered = number_rows(sections, order, "statement_no")
     update = F.concat(F.lit(UPDATE_PREFIX), _quoted(F.col("policy_id")), F.lit(";"))
     statement = (
         F.when(F.col("section") == 0, _insert(LIFE_TABLE))
@@ -62,12 +65,12 @@ def dump_statements(life: DataFrame, policies: DataFrame, claims: DataFrame) ->
 
 
 def save_script(statements: DataFrame, folder: str) -> None:
-    """Write ``dump_statements`` as UTF-8 text files that form the script when read in name order."""
+    """Write ``dump_statements`` as UTF-8 text files that form the script, read in name order."""
     statements.select("statement").write.text(folder)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are neither blank nor comments, with their ``target`` and ``literals``.
+    """The lines that are neither blank nor comments, with their ``target`` and text ``fields``.
 
     The target is the table of an insert, ``update``, or null for a line in neither form.
     """
@@ -75,30 +78,26 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     target = F.when(text.rlike(rf"\A{UPDATE_PREFIX}{_QUOTED};\z"), UPDATE)
     for table in STORED_TABLES:
         target = target.when(text.rlike(_insert_form(table)), table.name)
-    values = F.substring(
-        text,
-        F.when(F.col("target") == UPDATE, len(UPDATE_PREFIX)).otherwise(
-            F.instr(text, "VALUES") + len("VALUES")
-        ),
-        F.length(text),
-    )
-    return (
-        lines.where("line_text != '' AND NOT startswith(line_text, '--')")
-        .withColumn("target", target)
-        .withColumn("literals", F.regexp_extract_all(values, F.lit(f"{_QUOTED}|{_BARE}"), 0))
-    )
+    start = F.when(text.startswith(UPDATE_PREFIX), len(UPDATE_PREFIX))
+    start = start.otherwise(F.instr(text, "VALUES") + len("VALUES"))
+    literals = F.regexp_extract_all(F.substr(text, start), F.lit(f"{_QUOTED}|{_BARE}"), 0)
+    statements = lines.where("line_text != '' AND NOT startswith(line_text, '--')")
+    return statements.withColumns({"target": target, "fields": F.transform(literals, _unquoted)})
 
 
 def inserted_rows(parsed: DataFrame, table: Table) -> DataFrame:
     """The inserts into one table as text rows. A column left out is empty: not supplied."""
-    values = [f"{_value(place)} AS {name}" for place, name in enumerate(table.columns)]
+    values = [
+        f"IF(size(fields) > {place}, get(fields, {place}), '') AS {name}"
+        for place, name in enumerate(table.columns)
+    ]
     return parsed.where(F.col("target") == table.name).selectExpr("line_no", *values)
 
 
 def updated_policies(parsed: DataFrame) -> DataFrame:
     """The ``line_no`` and ``policy_id`` of each update."""
     updates = parsed.where(F.col("target") == UPDATE)
-    return updates.selectExpr("line_no", f"{_value(0)} AS policy_id")
+    return updates.selectExpr("line_no", "get(fields, 0) AS policy_id")
 
 
 def _is_quoted(field: Field) -> bool:
@@ -109,6 +108,11 @@ def _quoted(text: Column) -> Column:
     return F.concat(F.lit("'"), F.replace(text, F.lit("'"), F.lit("''")), F.lit("'"))
 
 
+def _unquoted(literal: Column) -> Column:
+    inner = F.replace(F.substring(literal, 2, F.length(literal) - 2), F.lit("''"), F.lit("'"))
+    return F.when(literal.startswith("'"), inner).when(literal != "NULL", literal)
+
+
 def _literal(field: Field) -> Column:
     value = F.col(field.name)
     if _is_quoted(field):
@@ -132,15 +136,6 @@ def _insert_form(table: Table) -> str:
     forms = []
     for fields in {table.fields, tuple(field for field in table.fields if not field.default)}:
         columns = ", ".join(field.name for field in fields)
-        values = ", ".join(f"(?:{_QUOTED}|NULL)" if _is_quoted(field) else _BARE for field in fields)
+        values = ", ".join(f"(?:{_QUOTED}|NULL)" if _is_quoted(each) else _BARE for each in fields)
         forms.append(re.escape(INSERT_PREFIX.format(table=table.name, columns=columns)) + values)
     return rf"\A(?:{'|'.join(sorted(forms))})\);\z"
-
-
-def _value(place: int) -> str:
-    """SQL for the text that a literal stands for."""
-    literal = f"get(literals, {place})"
-    unquoted = rf"replace(substring({literal}, 2, length({literal}) - 2), '\'\'', '\'')"
-    return rf"""CASE WHEN {literal} IS NULL THEN ''
-                     WHEN startswith({literal}, '\'') THEN {unquoted}
-                     ELSE nullif({literal}, 'NULL') END"""

@@ -147,7 +147,7 @@ class Store:
         A new store starts as a copy of the life table, policies and claims in ``seed_dir``. The
         copy is made by listing their files, which are read in place and never changed.
         """
-        root = str(root or new_folder(spark, "store"))
+        root = Folder(spark, root or new_folder(spark, "store")).full_path()
         versions = Folder(spark, f"{root}/versions")
         if version := _latest_version(versions):
             manifest = json.loads(versions.read_text(_manifest_name(version)))
@@ -155,6 +155,11 @@ class Store:
             return cls(spark, root, version, tables, manifest["progress"])
         return cls(spark, root, tables=_seed(spark, seed_dir) if seed_dir else {})
 
+    def refreshed(self) -> "Store":
+        """The latest version, which is this one unless another job has published since."""
+        latest = Store.open(self.spark, self.root)
+        return latest if latest.version > self.version else self
+
     def has(self, name: str) -> bool:
         """Whether this version holds the table."""
         return name in self.tables
@@ -163,10 +168,16 @@ class Store:
         """A table as of this version."""
         return self.tables[name].read(self.spark)
 
+    def is_compact(self, name: str) -> bool:
+        """Whether the table is a single folder within the store."""
+        first, *others = (*self.tables[name].folders, *self.tables[name].patches)
+        return not others and first.startswith(f"{self.root}/{name}/")
+
     def location(self, name: str) -> str:
-        """The folder of a study or an export, for readers that do not use this library."""
-        (folder,) = self.tables[name].folders
-        return folder
+        """The folder of a study, an export or a compact table, for readers without this library."""
+        if not self.is_compact(name):
+            raise ValueError(f"{name} is not a single folder of the store; compact it first")
+        return self.tables[name].folders[0]
 
     def stage(self, *changes: Change) -> "Store":
         """Write the changes, one per table, without publishing them. Only the result sees them."""
@@ -216,9 +227,9 @@ def load(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
 
 
 def _seed(spark: SparkSession, seed_dir: str) -> dict[str, Listing]:
-    published = Store.open(spark, seed_dir).tables
+    seed = Store.open(spark, seed_dir)
     return {
-        table.name: published.get(table.name, Listing(table.ddl, [table_path(seed_dir, table)]))
+        table.name: seed.tables.get(table.name, Listing(table.ddl, [table_path(seed.root, table)]))
         for table in STORED_TABLES
     }
 

@@ -43,7 +43,7 @@ def stream_claim_registration(
 
 def register_notices(store: Store, notices: DataFrame) -> list[Change]:
     """Open or correct the claims of the policies in a micro-batch of new notices."""
-    policies = store.read(POLICIES.name)
+    policies = checkpointed(claiming.named_in(store.read(POLICIES.name), notices))
     opened = claiming.register_claims(notices, policies, store.read(CLAIMS.name))
     entries = opened.select(*_REGISTER_COLUMNS)
     if store.has(REGISTERED_CLAIMS):
@@ -97,7 +97,7 @@ def _renotified(register: DataFrame, notices: DataFrame) -> DataFrame:
 
 
 def _within_reach(logged: DataFrame, events: DataFrame) -> DataFrame:
-    """The logged notices whose interval may hold a new event, and all claims that those may hold."""
+    """The logged notices whose interval may hold a new event, and all the claims they may hold."""
     due = f"INTERVAL {CLAIM_DUE_HOURS} HOURS"
     spans = events.groupBy("policy_id").agg(
         F.expr(f"min(at) - {due} AS since"), F.expr("max(at) AS until")

@@ -33,7 +33,8 @@ def stream_experience_monitor(
 
 def update_experience(store: Store, claims: DataFrame) -> list[Change]:
     """Count a micro-batch of claims into the experience monitor."""
-    rated = with_age_cohort(attach_mortality(store.read(POLICIES.name), store.read(LIFE_TABLE.name)))
+    policies, life = store.read(POLICIES.name), store.read(LIFE_TABLE.name)
+    rated = with_age_cohort(attach_mortality(policies, life))
     lives = rated.select("policy_id", "sum_assured", "age_cohort")
     by = [F.year("died_on").alias("accident_year"), "age_cohort"]
     totals, changes = _track_deaths(store, EXPERIENCE_MONITOR, claims, lives, by)

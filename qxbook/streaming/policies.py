@@ -7,6 +7,7 @@ from qxbook.frames import union_all
 from qxbook.functions.dates import utc_date
 from qxbook.operators import constraints
 from qxbook.operators.changes import claims_of
+from qxbook.operators.claims import named_in
 from qxbook.operators.lifecycle import CHANGE
 from qxbook.operators.underwriting import acceptable_applications, underwrite
 from qxbook.plans.writes import not_yet_in, quarantine
@@ -49,8 +50,7 @@ def load_policies(store: Store, batch: DataFrame) -> list[Change]:
     version = ["sent_at", "row_id", *POLICIES.columns]
     rows = constraints.try_conform(fresh, POLICIES).selectExpr(*version, "1L AS versions")
     if store.has(LOADED_POLICIES):
-        named = batch.select("policy_id").distinct()
-        rows = rows.unionByName(store.read(LOADED_POLICIES).join(named, "policy_id", "left_semi"))
+        rows = rows.unionByName(named_in(store.read(LOADED_POLICIES), batch))
     latest = rows.groupBy("policy_id").agg(
         F.max(F.struct(*version)).alias("latest"), F.sum("versions").alias("versions")
     )
@@ -69,12 +69,12 @@ def stream_policy_updates(
     The result is each remaining policy's status, and the change that set it. The stream's state
     holds each policy's latest change, so an older one that comes late overwrites nothing.
     """
-    changes = constraints.with_reason(follow(spark, data_dir, STATUS_CHANGES, pacing), STATUS_CHANGES)
+    changes = follow(spark, data_dir, STATUS_CHANGES, pacing)
     removals = follow(spark, data_dir, POLICY_REMOVALS, pacing)
     # A change that does not count forms a group of its own, and so reaches the quarantine.
     messages = union_all(
         [
-            changes.selectExpr(
+            constraints.with_reason(changes, STATUS_CHANGES).selectExpr(
                 "policy_id", f"{CHANGE} AS change", "IF(reason IS NULL, NULL, struct(*)) AS refused"
             ),
             removals.selectExpr("policy_id", "true AS removal"),

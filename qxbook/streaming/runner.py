@@ -1,5 +1,6 @@
 """Running a stream into a store, with every micro-batch applied exactly once."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -55,10 +56,12 @@ def run_stream(name: str, rows: DataFrame, store: Store, step: Step, pacing: Pac
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         nonlocal store
+        store = store.refreshed()
         # Even a batch that is skipped must be computed, once, for Spark to save the stream's state.
         batch = checkpointed(batch)
         if batch_id > store.progress.get(name, -1):
-            store = store.with_progress(name, batch_id).commit(*step(store, batch))
+            changes = step(store, _moved_to(store.spark, batch))
+            store = store.with_progress(name, batch_id).commit(*changes)
 
     trigger = {"processingTime": pacing.interval} if pacing.interval else {"availableNow": True}
     query = (
@@ -75,3 +78,13 @@ def run_stream(name: str, rows: DataFrame, store: Store, step: Step, pacing: Pac
         return store
     # No file has arrived yet; an empty batch creates the job's tables.
     return store.commit(*step(store, store.spark.createDataFrame([], rows.schema)))
+
+
+def _moved_to(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """The batch in the caller's session. A stateful stream's own has adaptive execution off."""
+    view = f"batch_{uuid.uuid4().hex}"
+    batch.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

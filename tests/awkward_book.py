@@ -7,6 +7,7 @@ the messages, times fall on midnights and on each other, and values sit on both
 import math
 import random
 from datetime import date, datetime, timedelta, timezone
+from itertools import product
 
 from qxbook.schemas import CLAIMS, GENDERS, LIFE_TABLE, POLICIES, RISK_CLASSES, STATUSES
 from tests.support import application, change, claim, delivered, notice, policy, rate
@@ -14,9 +15,10 @@ from tests.support import application, change, claim, delivered, notice, policy,
 NAMES = [
     *["Ana Lëe", " ana  LËE ", "Ana Lee", "Ana Le", "Anna Lee", "Aan Lee", "Ana\tLee", "a", "b"],
     *["", "  ", "O'Neil, \"Jo\"", "back\\slash\\", "two\nlines", "cr\r\nlf\r", "NULL", "\\N", "''"],
-    *["# hash", "x'); --", "😀" * 100, "😀" * 99 + "é", "n" * 101, "long " * 240, '""', "﻿bom"],
+    *["# hash", "x'); --", "😀" * 100, "😀" * 99 + "é", "n" * 101, "long " * 240, '""'],
+    *["\ufeffbyte order mark", "\u00a0no-break space", "line\u2028separator\x85", "\x01\x1a"],
 ]
-ODD_IDS = ["POL-0007", "pol-1001", " POL-1002", "POL-" + "9" * 19, "POL-9999\n", "P'1", "x" * 51, ""]
+ODD_IDS = ["POL-007", "pol-1001", " POL-1002", "POL-" + "9" * 19, "POL-9999\n", "P'1", "x" * 51, ""]
 SUMS = [0.004, 0.005, 1234.565, 25_000.0, 200_000.0, 200_000.0, 1e7, 9_999_999_999.99, 1e10]
 PREMIUMS = [0.001, 55.075, 120.0, 120.01, 480.0, 2500.5, 99_999_999.995]
 BAD_TEXT = [None, "", " 7", "7\n", "+7", "-0", "0", "2", "17", "81", "007", "1e5", "NaN", "TRUE"]
@@ -34,7 +36,8 @@ def awkward_book(seed, size=300):
         return pick([ids[0], pick(ids), pick([*ids, None, "POL-0", "pol-995"])])
 
     def day():
-        return date(2022, 12, 1) + timedelta(pick([30, 31, 396, 1126, 1127, *rng.sample(range(1160), 9)]))
+        turns_of_the_year = [30, 31, 396, 1126, 1127]
+        return date(2022, 12, 1) + timedelta(pick(turns_of_the_year + rng.sample(range(1160), 9)))
 
     def instant():
         midnight = datetime.combine(day(), datetime.min.time(), timezone.utc)
@@ -98,11 +101,12 @@ def awkward_book(seed, size=300):
                 f"UPDATE policies SET status = 'Claimed' WHERE policy_id = '{literal}';",
             ]
         )
-        broken = [None, "", f"-- {line}", line[:-9], f"{line}\n", f" {line}", line.replace("''", "'")]
+        unescaped = line.replace("''", "'")
+        broken = [None, "", f"-- {line}", line[:-9], f"{line}\n", f" {line}", unescaped]
         return line if rng.random() < 0.85 else pick(broken)
 
     policies = [a_policy(policy_id) for policy_id in ids]
-    cells = [(age, g, smoker) for age in range(16, 104) for g in GENDERS for smoker in (False, True)]
+    cells = list(product(range(16, 104), GENDERS, (False, True)))
     fed = [
         pick(policies) if rng.random() < 0.1 else deliverable(f"NEW-{rng.randrange(size // 2)}")
         for _ in range(2 * size)
@@ -122,7 +126,11 @@ def awkward_book(seed, size=300):
     ]
     notices = [
         notice(
-            n, some_id(), accident_date=day(), report_delay_days=pick([-1, 0, 9]), notified_at=instant()
+            n,
+            some_id(),
+            accident_date=day(),
+            report_delay_days=pick([-1, 0, 9]),
+            notified_at=instant(),
         )
         for n in range(size)
     ]
@@ -131,7 +139,8 @@ def awkward_book(seed, size=300):
         for n in range(4 * size)
     ]
     removals = [
-        {"request_id": n, "policy_id": some_id(), "requested_at": instant()} for n in range(size // 4)
+        {"request_id": n, "policy_id": some_id(), "requested_at": instant()}
+        for n in range(size // 4)
     ]
     messages = {
         "applicants": applicants,
@@ -144,7 +153,9 @@ def awkward_book(seed, size=300):
         for n in range(size)
     ]
     feeds = {
-        "policy_feed": [delivered(n, row, rng.randrange(size), instant()) for n, row in enumerate(fed)],
+        "policy_feed": [
+            delivered(n, row, rng.randrange(size), instant()) for n, row in enumerate(fed)
+        ],
         "claim_feed": [delivered(n, row, sent_at=instant()) for n, row in enumerate(fed_claims)],
         "rate_feed": [
             delivered(n, a_rate(*pick(cells)), is_smoker=pick(["0", "1", "true", "false"]))

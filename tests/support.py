@@ -170,11 +170,8 @@ def assert_same_table(actual, expected, slack=None):
     exact = [(field.name, "ascending") for field in actual.schema if field.type != pa.float64()]
     for got, wanted in zip(actual.sort_by(exact).to_pylist(), expected.sort_by(exact).to_pylist()):
         for name, value in got.items():
-            if isinstance(value, float) and wanted[name] is not None:
-                margin = 1e-7 + (slack or {}).get(name, 0)
-                assert math.isclose(value, wanted[name], rel_tol=1e-9, abs_tol=margin), (got, wanted)
-            else:
-                assert value == wanted[name], (got, wanted)
+            margin = 1e-7 + (slack or {}).get(name, 0)
+            assert _agree(value, wanted[name], margin), (got, wanted)
 
 
 @contextmanager
@@ -192,6 +189,12 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+def _agree(value, wanted, margin):
+    if isinstance(value, float) and wanted is not None:
+        return math.isclose(value, wanted, rel_tol=1e-9, abs_tol=margin)
+    return value == wanted
+
+
 def _without_zones(table):
     types = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]
     return table.cast(pa.schema(zip(table.column_names, types)))

@@ -14,6 +14,7 @@ JOBS = all_jobs()
 # The results that have rows even when there is no data.
 FIXED_ROWS = {
     "life_table_build": 252,
+    "compact_store": 3,
     "publish_studies": 4,
     "mortality_law_fit": 4,
     "unreported_backlog": 1096,
@@ -39,10 +40,19 @@ def test_a_job_takes_an_empty_book_and_plans_no_all_pairs_work(spark, empty_dir,
 
 @pytest.mark.parametrize(
     "name",
-    ["experience_study", "loading_analysis", "policy_valuation", "sensitivity_grid", "reserve_runoff"],
+    [
+        "experience_study",
+        "loading_analysis",
+        "policy_valuation",
+        "sensitivity_grid",
+        "reserve_runoff",
+    ],
 )
 def test_rates_travel_to_the_policies_which_are_scanned_once(spark, awkward_dir, capsys, name):
-    values = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    values = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "999",
+    }
     with settings(spark, values):
         plan = plan_of(JOBS[name](spark, awkward_dir), capsys)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
@@ -56,11 +66,12 @@ def test_the_command_line_prints_a_study(spark, tmp_path, capsys, monkeypatch):
     assert re.search(r"\|50-64 *\|1 *\|250\.0 *\|", capsys.readouterr().out)
 
 
-def test_the_command_line_changes_a_store_and_saves_the_result(spark, empty_dir, tmp_path, monkeypatch):
+def test_the_command_line_changes_a_store(spark, empty_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     store, output = str(tmp_path / "store"), str(tmp_path / "output")
     basis = "{'base_rate': 2, 'max_rate': 0.5}"
-    cli.main(["life_table_build", "--data", empty_dir, "--store", store, "--output", output, "--basis", basis])
+    folders = ["--data", empty_dir, "--store", store, "--output", output]
+    cli.main(["life_table_build", *folders, "--basis", basis])
     assert set(tuples(spark.read.parquet(output), "qx")) == {(0.5,)}
     assert Store.open(spark, store).read("mortality_life_table").count() == 252
 

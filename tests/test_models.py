@@ -36,9 +36,8 @@ def test_the_mortality_law_is_at_the_likelihood_maximum(spark, data_dir):
     book = read_frame(data_dir, "policies")
     fit = modelling.mortality_law_fit(spark, data_dir).toPandas().set_index("coefficient")
     fit = fit.loc[["intercept", "age_slope", "male", "smoker"]]
-    design = np.c_[
-        np.ones(len(book)), book["holder_age"] - 18, book["holder_gender"] == "Male", book["is_smoker"]
-    ]
+    is_male = book["holder_gender"] == "Male"
+    design = np.c_[np.ones(len(book)), book["holder_age"] - 18, is_male, book["is_smoker"]]
     modelled = np.exp(design @ fit["estimate"])
     assert design.T @ ((book["status"] == "Claimed") - modelled) == pytest.approx(0, abs=1e-6)
     covariance = np.linalg.inv((design.T * modelled) @ design)
@@ -77,8 +76,10 @@ def test_a_law_without_a_finite_maximum_is_null(spark, dies, has_maximum):
 
 
 def test_a_law_needs_both_genders(spark):
-    book = [policy(str(n), holder_age=20 + n, is_smoker=n % 2 == 0, status="Claimed") for n in range(9)]
-    assert tuples(mortality.mortality_law_fit(frame(spark, POLICIES, book)), "estimate") == [(None,)] * 4
+    ages = range(20, 29)
+    book = [policy(str(n), holder_age=n, is_smoker=n % 2 == 0, status="Claimed") for n in ages]
+    fit = mortality.mortality_law_fit(frame(spark, POLICIES, book))
+    assert tuples(fit, "estimate") == [(None,)] * 4
 
 
 def test_graduated_rates_solve_the_least_squares_problem(spark, data_dir):
@@ -102,7 +103,7 @@ def test_a_cohort_of_one_age_is_not_graduated(spark):
 def assert_balanced(groups):
     for dimension in mortality.RATING_DIMENSIONS:
         margins = groups.groupby(dimension)[["fitted_deaths", "actual_deaths"]].sum()
-        assert margins["fitted_deaths"].to_numpy() == pytest.approx(margins["actual_deaths"], abs=1e-6)
+        assert (margins["fitted_deaths"] - margins["actual_deaths"]).abs().max() < 1e-6
 
 
 def test_relativities_are_multiplicative_and_match_every_margin(spark, data_dir):
@@ -176,9 +177,11 @@ def test_the_premium_formula_is_the_least_squares_fit(spark, data_dir):
 
 
 def test_an_exact_tariff_is_recovered_and_one_pure_premium_is_not_enough(spark):
-    book = [policy(str(s), sum_assured=s, annual_premium=90 + 1.3 * s / 100) for s in (1e3, 7e3, 9e4)]
+    sums = (1e3, 7e3, 9e4)
+    book = [policy(str(s), sum_assured=s, annual_premium=90 + 1.3 * s / 100) for s in sums]
     book += [policy(str(g), risk_class="Preferred", annual_premium=g) for g in (100.0, 300.0)]
-    fit = tariff.premium_formula_fit(frame(spark, POLICIES, book), frame(spark, LIFE_TABLE, [rate(60, 0.01)]))
+    life = frame(spark, LIFE_TABLE, [rate(60, 0.01)])
+    fit = tariff.premium_formula_fit(frame(spark, POLICIES, book), life)
     assert tuples(fit) == [
         ("Preferred", 2, None, None, None),
         ("Substandard", 3, pytest.approx(90), pytest.approx(0.3), pytest.approx(0, abs=1e-12)),
@@ -237,7 +240,8 @@ def assert_well_clustered(policies):
     found = model_points.model_point_clusters(policies).toPandas()
     assert sorted(found["policy_id"]) == sorted(book["policy_id"])
     for _, cohort in book.merge(found).groupby(["holder_gender", "is_smoker"]):
-        points = np.log(cohort[["sum_assured", "annual_premium"]]).assign(age=cohort["holder_age"] / 10)
+        points = np.log(cohort[["sum_assured", "annual_premium"]])
+        points["age"] = cohort["holder_age"] / 10
         means = points.groupby(cohort["model_point"]).mean()
         assert list(means.index) == list(range(1, min(12, len(points.drop_duplicates())) + 1))
         nearest = ((points.values[:, None] - means.values) ** 2).sum(axis=2).argmin(axis=1) + 1
@@ -302,8 +306,8 @@ def test_reserve_errors_match_the_published_example(spark):
         died = date(2025, month, 1)
         for lag, amount in enumerate(amounts):
             delay = (date(2025, month + lag, 1) - died) // timedelta(1)
-            fields = {"claim_amount": float(amount), "accident_date": died, "report_delay_days": delay}
-            claims.append(claim(f"{month}-{lag}", "A", **fields))
+            reported = {"accident_date": died, "report_delay_days": delay}
+            claims.append(claim(f"{month}-{lag}", "A", claim_amount=float(amount), **reported))
     found = ibnr_uncertainty(frame(spark, CLAIMS, claims)).toPandas().set_index("accident_month")
     assert round(found.loc["ALL", "ibnr"] / 1000) == 18_681
     percentages = (100 * found["std_error"] / found["ibnr"]).round()

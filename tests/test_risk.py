@@ -65,7 +65,8 @@ def test_retentions(spark, data_dir, many_slices):
         retention = lowest_where(lambda r, goal=target: kept_std_dev(r) >= goal, sums.max())
         assert row["gross_std_dev"] == pytest.approx(kept_std_dev(math.inf), 1e-9)
         assert row["retention"] == pytest.approx(retention, 1e-9)
-        assert row["ceded_expected_claims"] == pytest.approx((sums - retention).clip(0) @ rates, 1e-9)
+        ceded = (sums - retention).clip(0) @ rates
+        assert row["ceded_expected_claims"] == pytest.approx(ceded, 1e-9)
 
 
 def test_a_book_without_variance_needs_no_retention(spark):
@@ -104,8 +105,8 @@ def test_loss_quantiles_match_the_exact_distribution(spark, kinds):
         for kind, (count, size, _) in enumerate(kinds)
         for n in range(count)
     ]
-    found = risk.aggregate_loss_quantiles(frame(spark, POLICIES, book), frame(spark, LIFE_TABLE, life))
-    found = records(found)
+    tables = frame(spark, POLICIES, book), frame(spark, LIFE_TABLE, life)
+    found = records(risk.aggregate_loss_quantiles(*tables))
     assert len(found) == 8 and {row["risk_class"] for row in found} == {"Substandard", "ALL"}
     for row in found:
         level = row["level_per_mille"] / 1000
@@ -125,7 +126,8 @@ def assert_near_its_rank(value, values, percentile):
 
 
 def test_margin_percentiles(spark, data_dir):
-    book = rated_frame(data_dir).eval("margin = (annual_premium - qx * sum_assured) / annual_premium")
+    book = rated_frame(data_dir)
+    book["margin"] = book.eval("(annual_premium - qx * sum_assured) / annual_premium")
     groups = book.groupby(["risk_class", "is_smoker"])["margin"]
     found = records(pricing_jobs.margin_quantiles(spark, data_dir))
     assert len(found) == 7 * len(groups)
@@ -159,7 +161,8 @@ def test_distinct_lives(spark, samples, awkward_dir):
         for row in found:
             group = book
             for dimension in ("risk_class", "age_cohort"):
-                group = group if row[dimension] == "ALL" else group[group[dimension] == row[dimension]]
+                if row[dimension] != "ALL":
+                    group = group[group[dimension] == row[dimension]]
             lives = len(group.drop_duplicates(["name", "holder_age", "holder_gender"]))
             assert row["policy_count"] == len(group)
             assert row["approx_lives"] == pytest.approx(lives, rel=0.02)

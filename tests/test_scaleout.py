@@ -11,7 +11,7 @@ from qxbook.operators.batches import batch_outcomes
 from qxbook.scaleout import scratch
 from qxbook.scaleout.components import connected_components
 from qxbook.scaleout.joins import lookup
-from qxbook.scaleout.ordering import OrderedGroups, after, before, number_rows
+from qxbook.scaleout.ordering import Nearest, OrderedGroups, Total, number_rows
 from tests.support import settings, tuples
 
 pytestmark = pytest.mark.usefixtures("many_slices")
@@ -20,7 +20,7 @@ pytestmark = pytest.mark.usefixtures("many_slices")
 @pytest.fixture
 def skewed():
     rng = random.Random(3)
-    return [(50 if n % 3 == 0 else rng.randrange(100), n, rng.randrange(-9, 9)) for n in range(3000)]
+    return [(rng.randrange(100) if n % 3 else 50, n, rng.randrange(-9, 9)) for n in range(3000)]
 
 
 def largest_share(rows):
@@ -37,18 +37,21 @@ def test_rows_are_numbered_and_left_in_order(spark, skewed):
 
 
 def test_running_aggregates_carry_across_slices_and_filters(spark, skewed):
-    groups = OrderedGroups.of(spark.createDataFrame(skewed, "key int, id int, value int"), ["key"], ["id"])
+    rows = spark.createDataFrame(skewed, "key int, id int, value int")
+    rare = "IF(id % 70 = 0, id, NULL)"
     # The filter empties whole slices of the hot group.
-    result = groups.where("id NOT BETWEEN 300 AND 2700").with_running(
-        total=before("sum", "value"), previous=before("max", "id"), lowest=after("min", "value")
-    )
+    groups = OrderedGroups.of(rows, ["key"], ["id"]).where("id NOT BETWEEN 300 AND 2700")
+    result = groups.with_running(before=Total("value"), after=Total("value", ahead=True))
+    result = result.with_running(last_rare=Nearest(rare), next_rare=Nearest(rare, ahead=True))
     expected = []
     kept = sorted(row for row in skewed if not 300 <= row[1] <= 2700)
     for key, members in groupby(kept, lambda row: row[0]):
         _, ids, values = zip(*members)
         for at, (row_id, value) in enumerate(zip(ids, values)):
-            earlier = (sum(values[:at]), ids[at - 1]) if at else (None, None)
-            expected.append((key, row_id, value, *earlier, min(values[at + 1 :], default=None)))
+            totals = sum(values[:at]), sum(values[at + 1 :])
+            last_rare = max((n for n in ids[:at] if n % 70 == 0), default=None)
+            next_rare = min((n for n in ids[at + 1 :] if n % 70 == 0), default=None)
+            expected.append((key, row_id, value, *totals, last_rare, next_rare))
     assert tuples(result.rows) == expected
 
 
@@ -67,7 +70,8 @@ def test_lookup_spreads_a_hot_key(spark, skewed):
 
 def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
     chain = random.Random(1).sample(range(400), 400)
-    links = [*zip(chain, chain[1:]), *[(1000, n) for n in range(1001, 1200)], (7000, 7001), (7001, 7000)]
+    hub = [(1000, n) for n in range(1001, 1200)]
+    links = [*zip(chain, chain[1:]), *hub, (7000, 7001), (7001, 7000)]
     labels = tuples(connected_components(spark.createDataFrame(links, "node int, other int")))
     members = {}
     for node, component in labels:
@@ -80,14 +84,18 @@ def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
 def test_batches_end_as_if_offered_one_by_one(spark, bids_per_task):
     rng = random.Random(5)
     wanted = {n: {f"chain{n}", f"chain{n + 2}"} for n in range(0, 60, 2)}
-    wanted |= {n: {f"k{rng.randrange(60)}", rng.choice(["hot", f"own{n}"])} for n in range(1, 200, 2)}
+    for n in range(1, 200, 2):
+        wanted[n] = {f"k{rng.randrange(60)}", rng.choice(["hot", f"own{n}"])}
     wanted[45] = {f"k{n}" for n in range(60)}
     taken, expected = set(), {}
     for batch_id, keys in sorted(wanted.items()):
         expected[batch_id] = "key_in_earlier_batch" if keys & taken else "accepted"
         taken |= set() if keys & taken else keys
-    rows = [(batch_id, key, None) for batch_id, keys in wanted.items() for key in keys]
-    rows = spark.createDataFrame(rows, "batch_id bigint, policy_id string, reason string")
+    bids = [(batch_id, key) for batch_id, keys in wanted.items() for key in sorted(keys)]
+    rows = spark.createDataFrame(
+        [(row_id, *bid, None) for row_id, bid in enumerate(bids)],
+        "row_id bigint, batch_id bigint, policy_id string, reason string",
+    )
     outcomes = batch_outcomes(rows, rows.limit(0), bids_per_task)
     assert dict(tuples(outcomes, "batch_id", "outcome")) == expected
 

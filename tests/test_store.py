@@ -17,7 +17,8 @@ from tests.support import claim, delivered, frame, policy, tuples, write_book
 
 @pytest.fixture
 def seed_dir(tmp_path):
-    return write_book(tmp_path / "seed", policies=[policy("A"), policy("B")], claims=[claim("1", "A")])
+    policies = [policy("A"), policy("B")]
+    return write_book(tmp_path / "seed", policies=policies, claims=[claim("1", "A")])
 
 
 @pytest.fixture
@@ -118,4 +119,5 @@ def test_claims_are_deleted_only_with_their_policy(spark):
     claims = frame(spark, CLAIMS, [claim("1", "A"), claim("2", "B"), claim("3", "gone")])
     requests = frame(spark, POLICIES, map(policy, ["A", "A", "gone", None]))
     policies, claims = delete_policies(policies, claims, requests)
-    assert (tuples(policies, "policy_id"), tuples(claims, "claim_id")) == ([("B",)], [("2",), ("3",)])
+    assert tuples(policies, "policy_id") == [("B",)]
+    assert tuples(claims, "claim_id") == [("2",), ("3",)]

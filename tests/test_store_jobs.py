@@ -1,9 +1,10 @@
 """What the writing jobs leave in the store, and that stops and reruns do no harm."""
 
 import logging
-import sqlite3
 from pathlib import Path
+from urllib.parse import urlparse
 
+import duckdb
 import pytest
 
 from qxbook.operators.constraints import ConstraintViolation, check_store
@@ -60,8 +61,12 @@ def quarantined(store, job, *columns):
     return tuples(store.read(quarantine_name(job)), *columns)
 
 
+def part_files(location):
+    return sorted(Path(urlparse(location).path).glob("part-*"))
+
+
 def script(store):
-    files = sorted(Path(store.location(exports.SQL_DUMP)).glob("part-*"))
+    files = part_files(store.location(exports.SQL_DUMP))
     return len(files), b"".join(path.read_bytes() for path in files).decode()
 
 
@@ -73,7 +78,7 @@ def test_a_job_publishes_once_and_a_rerun_changes_nothing(spark, awkward_dir, st
     assert first.version == 1
     assert contents(Store.open(spark, store_dir)) == contents(first)
     for table in STORED_TABLES:
-        assert first.read(table.name).dtypes == [(field.name, field.dtype) for field in table.fields]
+        assert first.read(table.name).dtypes == [(each.name, each.dtype) for each in table.fields]
 
 
 def test_a_stop_before_publishing_leaves_no_trace(spark, run, store_dir, monkeypatch):
@@ -152,7 +157,8 @@ def test_appended_claims_mark_their_policies(run):
         claim_feed=[delivered(n, row) for n, row in enumerate(offered)],
     )
     assert tuples(store.read("claims"), "policy_id", "claim_amount") == [("A", 1000.0), ("B", 5.0)]
-    assert tuples(store.read("policies"), "policy_id", "status") == [("A", "Claimed"), ("B", "Active")]
+    statuses = tuples(store.read("policies"), "policy_id", "status")
+    assert statuses == [("A", "Claimed"), ("B", "Active")]
     assert quarantined(store, "append_claims", "row_id", "outcome") == [
         (0, "key_stored"),
         (1, "orphan"),
@@ -172,6 +178,17 @@ def test_a_merge_returns_the_table_that_it_stores(spark, awkward_dir, store_dir,
     assert set(tuples(job(spark, awkward_dir, store_dir), "outcome")) == {("unchanged",)}
 
 
+def test_compaction_keeps_the_rows_and_frees_the_store_of_its_seed(spark, run):
+    rows = {"policies": [policy("A"), policy("B")], "death_notices": [notice(1, "A")]}
+    before = run(book.register_claims, **rows)
+    with pytest.raises(ValueError, match="compact it first"):
+        before.location("policies")
+    after = run(book.compact_store)
+    assert contents(after) == contents(before)
+    for name in after.tables:
+        assert tuples(spark.read.parquet(after.location(name))) == tuples(before.read(name))
+
+
 def test_a_reload_is_sound_and_accounts_for_every_row(spark, awkward_dir, store_dir):
     loads.reload_store(spark, awkward_dir, store_dir)
     store = Store.open(spark, store_dir)
@@ -188,7 +205,8 @@ def test_a_rebuild_replaces_tables_dump_and_studies(spark, run, caplog):
     with caplog.at_level(logging.INFO, "qxbook"):
         store = run(book.rebuild_and_analyse, policies=holders, death_notices=[notice(1, "B")])
     assert "252 rates, 2 policies and 1 claims" in caplog.text
-    assert tuples(store.read("policies"), "policy_id", "annual_premium", "risk_class", "status") == [
+    rebuilt = store.read("policies")
+    assert tuples(rebuilt, "policy_id", "annual_premium", "risk_class", "status") == [
         ("A", 254.0, "Preferred", "Active"),
         ("B", 129.0, "Substandard", "Claimed"),
     ]
@@ -210,7 +228,7 @@ def test_a_failed_study_is_reported_and_the_others_are_published(
     spark, awkward_dir, store_dir, monkeypatch
 ):
     studies.publish_studies(spark, awkward_dir, store_dir)
-    monkeypatch.setitem(studies.CORE_STUDIES, "experience_study", lambda book, _: book.select("typo"))
+    monkeypatch.setitem(studies.CORE_STUDIES, "experience_study", lambda rows, _: rows.select("x"))
     report = studies.publish_studies(spark, awkward_dir, store_dir)
     assert tuples(report.where("NOT succeeded")) == [("experience_study", False, None, None)]
     assert report.count() == 4 and not spark.catalog.tableExists("experience_study")
@@ -218,16 +236,15 @@ def test_a_failed_study_is_reported_and_the_others_are_published(
     assert published == studies.loading_analysis(spark, awkward_dir).collect()
 
 
-def test_dump_files_form_a_script_that_a_database_can_run(spark, awkward_dir, store_dir, many_slices):
+def test_dump_files_form_a_script_that_runs(spark, awkward_dir, store_dir, many_slices):
     statements = tuples(exports.sql_dump_export(spark, awkward_dir, store_dir))
     files, text = script(Store.open(spark, store_dir))
     assert files > 1 and text == "".join(f"{statement}\n" for _, _, statement in statements)
-    database = sqlite3.connect(":memory:")
-    for table in STORED_TABLES:
-        database.execute(f"CREATE TABLE {table.name} ({', '.join(table.columns)})")
-    database.executescript(text)
-    names = sorted(database.execute("SELECT policy_id, holder_name FROM policies"))
-    database.close()
+    with duckdb.connect() as connection:
+        for table in STORED_TABLES:
+            connection.execute(f"CREATE TABLE {table.name} ({table.ddl})")
+        connection.execute(text)
+        names = sorted(connection.sql("SELECT policy_id, holder_name FROM policies").fetchall())
     assert names == tuples(*load(spark, awkward_dir, POLICIES), "policy_id", "holder_name")
 
 
@@ -242,8 +259,9 @@ def test_a_dump_restores_to_the_same_store(spark, run, tmp_path):
     }
     statements = tuples(exports.sql_dump_export(spark, write_book(tmp_path / "source", **tables)))
     # Damaged lines, made up for the test, go before and after the script.
-    lines = [statements[-2][2], *[row[2] for row in statements], statements[1][2], "DROP TABLE claims;"]
-    lines += [statements[1][2].replace("two", "o''" * 20_000), "-- a comment", "", None]
+    texts = [text for _, _, text in statements]
+    lines = [texts[-2], *texts, texts[1], "DROP TABLE claims;"]
+    lines += [texts[1].replace("two", "o''" * 20_000), "-- a comment", "", None]
     numbered = [{"line_no": n, "line_text": line} for n, line in enumerate(lines)]
     store = run(loads.sql_dump_restore, dump_lines=numbered)
     for name, rows in tables.items():
@@ -265,7 +283,7 @@ def test_a_new_snapshot_replaces_the_last_and_keeps_every_column(spark, awkward_
         folder = store.location(f"csv/{table.name}")
         assert tuples(read_export(spark, table, folder)) == tuples(store.read(table.name))
         header = ",".join(table.columns).encode() + b"\n"
-        assert all(path.read_bytes().startswith(header) for path in Path(folder).glob("part-*"))
+        assert {path.read_bytes()[: len(header)] for path in part_files(folder)} == {header}
 
 
 def test_migrated_tables_keep_the_strict_rules(spark, awkward_dir, store_dir):

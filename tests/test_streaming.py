@@ -105,7 +105,8 @@ def test_a_late_first_notice_corrects_the_claim_but_not_its_id(spark, tmp_path,
         ("CLM-2002", "A", 5, 1),
     ]
     store = Store.open(spark, store_dir)
-    assert tuples(store.read("claims"), "claim_id", "accident_date")[0] == ("CLM-2001", date(2023, 5, 5))
+    booked = dict(tuples(store.read("claims"), "claim_id", "accident_date"))
+    assert booked["CLM-2001"] == date(2023, 5, 5)
     assert tuples(store.read(quarantine_name("claim_registration")), "notice_id") == [(2,)]
 
 
@@ -114,7 +115,10 @@ def test_a_removed_policy_takes_its_claims_and_never_returns(spark, tmp_path, st
         tmp_path,
         policies=[policy("A"), policy("B")],
         claims=[claim("1", "A"), claim("2", "B"), claim("3", "nobody")],
-        policy_removals=[{"request_id": 1, "policy_id": "A"}, {"request_id": 2, "policy_id": "nobody"}],
+        policy_removals=[
+            {"request_id": 1, "policy_id": "A"},
+            {"request_id": 2, "policy_id": "nobody"},
+        ],
         status_changes=[change(1, "B", "Expired", hours=5), change(2, "B", "Lapsed", hours=9)],
     )
     policies.stream_policy_updates(spark, book, store_dir)
