@@ -54,9 +54,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _reader_for(default: object) -> Callable[[str], object]:
-    """A date is ISO text, a group of settings a dict of those to change, the rest a literal."""
+    """A date is ISO text, a group of settings a dict of those to change, a number a literal."""
 
     def value(text: str) -> object:
+        if isinstance(default, str):
+            return text
         if isinstance(default, date):
             return date.fromisoformat(text)
         try:

@@ -53,11 +53,8 @@ def rule_breaches(field: Field, source_type: str) -> dict[str, str]:
     if source_type != field.dtype:
         rule = DOMAIN if field.dtype == "boolean" else REPRESENTABLE
         tests[rule].append(f"{name} IS NOT NULL AND {value} IS NULL")
-    if field.max_length:
-        tests[REPRESENTABLE].append(f"length({name}) > {field.max_length}")
-    if field.money_digits and source_type != "string":
-        cents = f"try_cast({name} AS {field.strict_dtype})"
-        tests[REPRESENTABLE].append(f"{name} != 0 AND coalesce({cents}, 0) = 0")
+    if field.max_length or (field.money_digits and source_type != "string"):
+        tests[REPRESENTABLE].append(beyond_capacity(field))
     number = f"try_cast({name} AS {field.dtype})"
     bounds = {"<": field.at_least, ">": field.at_most, "<=": field.above, ">=": field.below}
     if beyond := [f"{number} {op} {bound}" for op, bound in bounds.items() if bound is not None]:
@@ -69,6 +66,15 @@ def rule_breaches(field: Field, source_type: str) -> dict[str, str]:
     return {rule: " OR ".join(found) for rule, found in tests.items() if found}
 
 
+def beyond_capacity(field: Field) -> str:
+    """The condition under which text, or an amount taken to the cent, misfits the strict schema."""
+    if field.max_length:
+        return f"length({field.name}) > {field.max_length}"
+    # Halves go up, so these are the least amounts that come to a cent and that overflow.
+    size, overflow = f"abs({field.name})", f"{'9' * field.money_digits}.995D"
+    return f"({size} > 0 AND {size} < 0.005D OR {size} >= {overflow})"
+
+
 def _text_form(field: Field) -> str | None:
     if field.money_digits:
         return MONEY_FORM.format(digits=field.money_digits)

@@ -23,4 +23,6 @@ def fixed_point(value: Column, decimals: int) -> Column:
 
 def money_text(amount: Column) -> Column:
     """Text to the cent, without the decimals of a whole amount."""
-    return F.replace(fixed_point(amount, 2), F.lit(".00"))
+    whole = amount.try_cast("int")
+    with_cents = F.replace(fixed_point(amount, 2), F.lit(".00"))
+    return F.when(whole == amount, whole.cast("string")).otherwise(with_cents)

@@ -53,13 +53,15 @@ def _deviations(book: pd.DataFrame, step: float) -> tuple[np.ndarray, np.ndarray
     reach = 12 * STEPS_PER_STD_DEV + 3 * int(book["bucket"].max())
     length = 2 ** (2 * reach).bit_length()
     spectrum = np.ones(length // 2 + 1, dtype=complex)
-    drift, unexplained = 0.0, book["variance"].sum()
-    for _, bucket in book[(book["bucket"] > 0) & (book["variance"] > 0)].groupby("bucket"):
+    drift, unexplained = 0.0, book.loc[book["bucket"] == 0, "variance"].sum()
+    for number, bucket in book[(book["bucket"] > 0) & (book["variance"] > 0)].groupby("bucket"):
         rates, lives = bucket["qx"].to_numpy(), bucket["lives"].to_numpy()
-        spread = rates * (1 - rates)
-        size = (bucket["cover"].to_numpy() @ spread) / (lives @ spread)
-        unexplained -= size * size * (lives @ spread)
-        steps = min(size / step, LARGEST_BUCKET)
+        steps = LARGEST_BUCKET
+        if number < LARGEST_BUCKET:
+            spread = rates * (1 - rates)
+            size = (bucket["cover"].to_numpy() @ spread) / (lives @ spread)
+            unexplained += bucket["variance"].sum() - size * size * (lives @ spread)
+            steps = size / step
         usual, more, chances = _deaths(rates, lives)
         drift += (usual - lives @ rates) * steps
         spectrum *= np.fft.rfft(_on_lattice(more * steps, chances, length))

@@ -2,7 +2,7 @@
 
 Most faults show within a batch or against the store. What remains is sequential by nature: a batch
 loses a key only to an earlier batch that was itself accepted. That question involves just the
-*bids*, the (batch, key) pairs whose key several otherwise sound batches want.
+*bids*: an otherwise sound batch with one of its keys that another batch delivers too.
 """
 
 import pandas as pd

@@ -171,8 +171,7 @@ def _spells(policies: DataFrame, changes: DataFrame, shows_at: Column, steps: in
     ``stop``, where ``next_state`` takes over, and ``was_active_until`` is the stop of the last
     Active spell before it, or 0. No policy has more spells than there are steps.
     """
-    timeline = Window.partitionBy("policy_id").orderBy("step")
-    lapse = F.expr(f"max(IF(turns_from = '{ACTIVE}', step, 0))")
+    by_step = Window.partitionBy("policy_id").orderBy("step")
     turns = (
         valid_rows(changes, STATUS_CHANGES)
         .withColumn("step", F.greatest(shows_at, F.lit(0)))
@@ -181,23 +180,21 @@ def _spells(policies: DataFrame, changes: DataFrame, shows_at: Column, steps: in
         .agg(F.expr(f"max({CHANGE}).new_status AS turns_to"))
         .select(
             "*",
-            F.lag("step", default=0).over(timeline).alias("step_before"),
-            F.lag("turns_to", default=ACTIVE).over(timeline).alias("turns_from"),
-            F.lead("step").over(timeline).alias("step_after"),
-        )
-        .withColumns(
-            {
-                "lapsed_before": lapse.over(timeline.rowsBetween(Window.unboundedPreceding, -1)),
-                "lapsed": lapse.over(timeline.rowsBetween(Window.unboundedPreceding, 0)),
-            }
+            (F.row_number().over(by_step) == 1).alias("is_first"),
+            F.lead("step", default=steps).over(by_step).alias("next_step"),
+            F.lead("turns_to").over(by_step).alias("turns_next_to"),
         )
     )
-    # Each turn ends a spell. The last one also starts the final spell, the only one if none turns.
-    spells = f"""
-        stack(2,
-              step_before, step, turns_from, turns_to, coalesce(lapsed_before, 0),
-              coalesce(step, 0), IF(step_after IS NULL, {steps}, 0),
-              coalesce(turns_to, '{ACTIVE}'), NULL, coalesce(lapsed, 0)
-        ) AS (start, stop, state, next_state, was_active_until)"""
-    joined = policies.join(turns, "policy_id", "left")
-    return joined.selectExpr(*policies.columns, spells).where("start < stop")
+    # Each turn starts a spell, and the first also ends the Active spell that a policy begins with.
+    opening = f"0, IF(is_first, step, 0), '{ACTIVE}', turns_to"
+    started = "step, next_step, turns_to, turns_next_to"
+    stacked = f"stack(2, {opening}, {started}) AS (start, stop, state, next_state)"
+    earlier = by_step.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    last_active_stop = F.expr(f"max(IF(state = '{ACTIVE}', stop, 0))")
+    spells = (
+        turns.selectExpr("policy_id", stacked)
+        .where("start < stop")
+        .withColumn("was_active_until", last_active_stop.over(earlier))
+    )
+    never_changed = {"start": 0, "stop": steps, "state": ACTIVE, "was_active_until": 0}
+    return policies.join(spells, "policy_id", "left").fillna(never_changed)

@@ -25,6 +25,7 @@ from qxbook.schemas import (
     RATE_FEED,
     Table,
 )
+from qxbook.sources.sql_dump import read_script
 from qxbook.sources.store import Append, Merge, Replace, Store, load
 
 BATCH_OUTCOMES = "batch_outcomes"
@@ -142,9 +143,18 @@ def revise_life_table(
     return revised
 
 
-def sql_dump_restore(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Replace the store by the book in an SQL dump, and list its policies with their claims."""
-    restored = restore_dump(*load(spark, data_dir, DUMP_LINES))
+def sql_dump_restore(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, script: str = ""
+) -> DataFrame:
+    """Replace the store by the book in an SQL dump, and list its policies with their claims.
+
+    The dump is the table of dump lines, or else the text file or folder ``script`` in ``data_dir``.
+    """
+    if script:
+        lines = read_script(spark, f"{data_dir}/{script}")
+    else:
+        (lines,) = load(spark, data_dir, DUMP_LINES)
+    restored = restore_dump(lines)
     store = Store.open(spark, store_dir).commit(
         Replace(LIFE_TABLE.name, restored.life),
         Replace(POLICIES.name, restored.policies),

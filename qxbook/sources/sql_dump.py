@@ -6,7 +6,7 @@ policy. Lines are only ever matched against those forms, never executed.
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qxbook.frames import union_all
@@ -69,6 +69,20 @@ def save_script(statements: DataFrame, folder: str) -> None:
     statements.select("statement").write.text(folder)
 
 
+def read_script(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a text file, or of a folder of them in name order, as a table of dump lines.
+
+    A statement with a line break inside its text arrives in pieces, which a restore rejects.
+    """
+    places = {
+        "file": F.col("_metadata.file_path"),
+        "block": F.col("_metadata.file_block_start"),
+        "place": F.monotonically_increasing_id(),
+    }
+    lines = spark.read.text(path).withColumns(places)
+    return number_rows(lines, list(places), "line_no").selectExpr("line_no", "value AS line_text")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither blank nor comments, with their ``target`` and text ``fields``.
 

@@ -107,6 +107,7 @@ def awkward_book(seed, size=300):
 
     policies = [a_policy(policy_id) for policy_id in ids]
     cells = list(product(range(16, 104), GENDERS, (False, True)))
+    unrated = {(65, "Male", False), *rng.sample(cells, 9)}
     fed = [
         pick(policies) if rng.random() < 0.1 else deliverable(f"NEW-{rng.randrange(size // 2)}")
         for _ in range(2 * size)
@@ -163,7 +164,7 @@ def awkward_book(seed, size=300):
         ],
     }
     return {
-        "mortality_life_table": [a_rate(*cell) for cell in cells if rng.random() < 0.97],
+        "mortality_life_table": [a_rate(*cell) for cell in cells if cell not in unrated],
         "policies": policies,
         "claims": [a_claim(950 + n, some_id()) for n in range(2 * size // 3)],
         **{name: resent([damaged(row, [None]) for row in rows]) for name, rows in messages.items()},

@@ -1,11 +1,35 @@
+"""The shared session and books, and a marker that runs a test's cases side by side."""
+
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from qxbook.session import build_session
 from tests.awkward_book import awkward_book
-from tests.support import settings, write_book
+from tests.support import write_book
+
+OUTCOME = pytest.StashKey[Future]()
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """Run all selected cases of a ``concurrent`` test when the first comes up, and report each.
+
+    A job on a tiny book spends its time planning on one core. The cases share their fixtures.
+    """
+    if not pyfuncitem.get_closest_marker("concurrent"):
+        return None
+    if OUTCOME not in pyfuncitem.stash:
+        test = pyfuncitem.function
+        shared = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        with ThreadPoolExecutor(os.cpu_count()) as pool:
+            for case in pyfuncitem.session.items:
+                if case.function is test:
+                    case.stash[OUTCOME] = pool.submit(test, **{**shared, **case.callspec.params})
+    pyfuncitem.stash[OUTCOME].result()
+    return True
 
 
 @pytest.fixture(scope="session")
@@ -15,9 +39,11 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            "spark.sql.maxMetadataStringLength": "999",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and with summer time: no result may depend on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -51,7 +77,14 @@ def store_dir(tmp_path):
 
 
 @pytest.fixture
-def many_slices(spark):
-    """Keep small data spread over all shuffle partitions, as large data would be."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        yield
+def as_if_large(spark):
+    """Treat no table as small: nothing is broadcast unasked, and no partitions are merged."""
+    values = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    yield
+    for name in values:
+        spark.conf.unset(name)

@@ -3,7 +3,6 @@
 import math
 import os
 import time
-from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
@@ -174,19 +173,9 @@ def assert_same_table(actual, expected, slack=None):
             assert _agree(value, wanted[name], margin), (got, wanted)
 
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def plan_of(rows):
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def _agree(value, wanted, margin):

@@ -7,7 +7,7 @@ import pytest
 from qxbook import cli
 from qxbook.jobs import all_jobs
 from qxbook.sources.store import Store
-from tests.support import policy, rate, settings, tuples, write_book
+from tests.support import plan_of, policy, rate, tuples, write_book
 
 JOBS = all_jobs()
 
@@ -26,15 +26,11 @@ def empty_dir(tmp_path_factory):
     return write_book(tmp_path_factory.mktemp("empty"))
 
 
-def plan_of(rows, capsys):
-    rows.explain()
-    return capsys.readouterr().out
-
-
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", JOBS)
-def test_a_job_takes_an_empty_book_and_plans_no_all_pairs_work(spark, empty_dir, capsys, name):
+def test_a_job_takes_an_empty_book_and_plans_no_all_pairs_work(spark, empty_dir, name):
     result = JOBS[name](spark, empty_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result, capsys))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
     assert len(result.collect()) == FIXED_ROWS.get(name, 0)
 
 
@@ -48,13 +44,8 @@ def test_a_job_takes_an_empty_book_and_plans_no_all_pairs_work(spark, empty_dir,
         "reserve_runoff",
     ],
 )
-def test_rates_travel_to_the_policies_which_are_scanned_once(spark, awkward_dir, capsys, name):
-    values = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.maxMetadataStringLength": "999",
-    }
-    with settings(spark, values):
-        plan = plan_of(JOBS[name](spark, awkward_dir), capsys)
+def test_rates_travel_to_policies_that_are_scanned_once(spark, awkward_dir, as_if_large, name):
+    plan = plan_of(JOBS[name](spark, awkward_dir))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert plan.count("policies.parquet") == 1 and "holder_name" not in plan
 

@@ -51,7 +51,7 @@ def test_break_even_factors(spark, data_dir, term, interest):
     assert dict(tuples(found, "policy_id", "break_even_factor")) == expected
 
 
-def test_retentions(spark, data_dir, many_slices):
+def test_retentions(spark, data_dir, as_if_large):
     book = rated_frame(data_dir).query("status == 'Active'")
     found = records(risk_jobs.retention_for_target(spark, data_dir))
     assert len(found) == 4 * book["risk_class"].nunique()
@@ -82,6 +82,7 @@ SKEWED_BOOKS = {
     "a coin toss": [(1, 1000, 0.5)],
     "certain outcomes": [(2, 700, 1.0), (3, 900, 0.0)],
     "a rare giant": [(1, 900_000, 0.0003), (300, 10, 0.02), (50, 35, 0.1)],
+    "giants of different sizes": [(1, 4000, 0.00005), (1, 9600, 0.00001), (2, 100, 0.009)],
     "a giant just inside the tail": [(1, 50_000, 0.00501), (2000, 3, 0.05)],
     "a giant just outside the tail": [(1, 50_000, 0.00499), (2000, 7, 0.3)],
     "giants on both sides": [(1, 40_000, 0.9995), (2, 30_011, 0.0004), (20, 97, 0.5)],
@@ -91,6 +92,7 @@ SKEWED_BOOKS = {
 }
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("kinds", SKEWED_BOOKS.values(), ids=SKEWED_BOOKS)
 def test_loss_quantiles_match_the_exact_distribution(spark, kinds):
     chances = np.ones(1)

@@ -12,9 +12,9 @@ from qxbook.scaleout import scratch
 from qxbook.scaleout.components import connected_components
 from qxbook.scaleout.joins import lookup
 from qxbook.scaleout.ordering import Nearest, OrderedGroups, Total, number_rows
-from tests.support import settings, tuples
+from tests.support import tuples
 
-pytestmark = pytest.mark.usefixtures("many_slices")
+pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
 @pytest.fixture
@@ -24,7 +24,8 @@ def skewed():
 
 
 def largest_share(rows):
-    sizes = Counter(tuples(rows.select(F.spark_partition_id(), F.hash("*") * 0)))
+    """The part of the rows that is in the fullest partition."""
+    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
     return max(sizes.values()) / sizes.total()
 
 
@@ -58,14 +59,12 @@ def test_running_aggregates_carry_across_slices_and_filters(spark, skewed):
 def test_lookup_spreads_a_hot_key(spark, skewed):
     rows = spark.createDataFrame([*skewed, (None, -1, 0)], "key int, id int, value int")
     details = spark.range(0, 100, 2).selectExpr("int(id) AS key", "id * 10 AS detail")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        found = lookup(rows, details, ["key"], "id")
-        assert dict(tuples(found, "id", "detail")) == {
-            -1: None,
-            **{row_id: None if key % 2 else key * 10 for key, row_id, _ in skewed},
-        }
-        assert found.count() == rows.count()
-        assert largest_share(found) < 0.25 < largest_share(rows.join(details, "key", "left"))
+    found = lookup(rows, details, ["key"], "id")
+    assert tuples(found, "id", "detail") == [
+        (-1, None),
+        *[(row_id, None if key % 2 else key * 10) for key, row_id, _ in skewed],
+    ]
+    assert largest_share(found) < 0.25 < largest_share(rows.join(details, "key", "left"))
 
 
 def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
@@ -80,6 +79,7 @@ def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
     assert all(component in nodes for component, nodes in members.items())
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("bids_per_task", [25, 100_000])
 def test_batches_end_as_if_offered_one_by_one(spark, bids_per_task):
     rng = random.Random(5)

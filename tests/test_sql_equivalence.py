@@ -4,7 +4,7 @@ import pytest
 
 from qxbook.crosscheck import equivalent_sql
 from qxbook.jobs import all_jobs
-from tests.support import assert_same_table, run_sql, settings
+from tests.support import assert_same_table, run_sql
 
 JOBS, SQL = all_jobs(), equivalent_sql()
 
@@ -16,12 +16,6 @@ ROUNDED_SUMS = {
     "report_delay_profile": {"claim_total": 0.01},
 }
 
-# No table counts as small, so that joins and sorts run the way they do on a large book.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
 
 def check(spark, name, data_dir):
     actual = JOBS[name](spark, str(data_dir)).toArrow()
@@ -33,12 +27,13 @@ def test_every_statement_belongs_to_a_job():
     assert set(SQL) <= set(JOBS)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", SQL)
 def test_on_the_sample_book(spark, samples, name):
     assert check(spark, name, samples / "sf0.001").num_rows > 0
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", SQL)
-def test_on_an_awkward_book(spark, awkward_dir, name):
-    with settings(spark, AS_IF_LARGE):
-        assert check(spark, name, awkward_dir).num_rows > 0
+def test_on_an_awkward_book(spark, awkward_dir, as_if_large, name):
+    assert check(spark, name, awkward_dir).num_rows > 0

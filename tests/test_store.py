@@ -12,6 +12,7 @@ from qxbook.plans.writes import append_table, replace_table
 from qxbook.schemas import CLAIMS, POLICIES, POLICY_FEED
 from qxbook.sources import store as store_module
 from qxbook.sources.store import Append, Merge, Replace, Store, StoreConflict, load
+from qxbook.sources.tables import read_table
 from tests.support import claim, delivered, frame, policy, tuples, write_book
 
 
@@ -30,6 +31,14 @@ def ids(store):
     return [policy_id for (policy_id,) in tuples(store.read("policies"), "policy_id")]
 
 
+@pytest.mark.parametrize("fmt", ["parquet", "orc", "json", "csv"])
+def test_tables_are_read_from_any_format_in_their_declared_types(spark, tmp_path, fmt):
+    claims = frame(spark, CLAIMS, [claim("007", "1e5")])
+    claims.write.save(str(tmp_path / fmt), format=fmt)
+    found = read_table(spark, CLAIMS, str(tmp_path / fmt), fmt)
+    assert (found.dtypes, tuples(found)) == (claims.dtypes, tuples(claims))
+
+
 def test_a_store_starts_as_a_copy_and_leaves_its_seed_alone(spark, store, seed_dir):
     def contents():
         return {path: path.read_bytes() for path in Path(seed_dir).rglob("*") if path.is_file()}

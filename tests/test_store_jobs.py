@@ -70,8 +70,10 @@ def script(store):
     return len(files), b"".join(path.read_bytes() for path in files).decode()
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("job", CHANGING_JOBS, ids=lambda job: job.__name__)
-def test_a_job_publishes_once_and_a_rerun_changes_nothing(spark, awkward_dir, store_dir, job):
+def test_a_job_publishes_once_and_a_rerun_changes_nothing(spark, awkward_dir, tmp_path, job):
+    store_dir = str(tmp_path / job.__name__)
     job(spark, awkward_dir, store_dir)
     first = Store.open(spark, store_dir)
     job(spark, awkward_dir, store_dir)
@@ -236,7 +238,7 @@ def test_a_failed_study_is_reported_and_the_others_are_published(
     assert published == studies.loading_analysis(spark, awkward_dir).collect()
 
 
-def test_dump_files_form_a_script_that_runs(spark, awkward_dir, store_dir, many_slices):
+def test_dump_files_form_a_script_that_runs(spark, awkward_dir, store_dir, as_if_large):
     statements = tuples(exports.sql_dump_export(spark, awkward_dir, store_dir))
     files, text = script(Store.open(spark, store_dir))
     assert files > 1 and text == "".join(f"{statement}\n" for _, _, statement in statements)
@@ -274,6 +276,17 @@ def test_a_dump_restores_to_the_same_store(spark, run, tmp_path):
     ]
 
 
+def test_a_dump_restores_from_its_text_files(spark, tmp_path, store_dir, as_if_large):
+    policies = [policy(f"POL-{n}", holder_name=f"Zoë {n}", status="Claimed") for n in range(300)]
+    claims = [claim(f"CLM-{n}", f"POL-{n}") for n in range(300)]
+    source = write_book(tmp_path / "source", policies=policies, claims=claims)
+    exports.sql_dump_export(spark, source, store_dir)
+    folder, _, name = Store.open(spark, store_dir).location(exports.SQL_DUMP).rpartition("/")
+    loads.sql_dump_restore(spark, folder, store_dir, script=name)
+    for table in (POLICIES, CLAIMS):
+        assert tuples(*load(spark, store_dir, table)) == tuples(*load(spark, source, table))
+
+
 def test_a_new_snapshot_replaces_the_last_and_keeps_every_column(spark, awkward_dir, store_dir):
     exports.csv_snapshot_export(spark, awkward_dir, store_dir)
     book.cascade_delete(spark, awkward_dir, store_dir)

@@ -46,42 +46,47 @@ STREAMED_TABLES = {
 
 
 @pytest.fixture
-def run_with_stops(spark, tmp_path, store_dir, monkeypatch):
+def run_with_stops(spark, tmp_path, monkeypatch):
     """Deliver a book in parts, stopping the job once before and once just after it publishes."""
-    publish = Store.publish
+    publish, planned_stops = Store.publish, {}
 
-    def stop_before(store):
-        raise InterruptedError
-
-    def stop_after(store):
-        publish(store)
-        raise InterruptedError
+    def publish_or_stop(store):
+        stop = planned_stops.pop(store.root, None)
+        if stop != "before":
+            store = publish(store)
+        if stop:
+            raise InterruptedError
+        return store
 
     def run(job, streamed):
         rows = awkward_book(seed=2)
         arrivals = {table: rows.pop(table.name) for table in streamed}
-        data_dir = write_book(tmp_path / "in", **rows)
-        for part, stop in enumerate([stop_before, stop_after, None]):
+        data_dir = write_book(tmp_path / job.__name__ / "in", **rows)
+        store = Store.open(spark, str(tmp_path / job.__name__ / "store"))
+        for part, stop in enumerate(["before", "after", None]):
             for table, messages in arrivals.items():
                 deliver(data_dir, table, messages[part::3])
             if stop:
-                with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-                    patched.setattr(Store, "publish", stop)
-                    job(spark, data_dir, store_dir)
-            result = job(spark, data_dir, store_dir)
-        return data_dir, result
+                planned_stops[store.root] = stop
+                with pytest.raises(StreamingQueryException, match="InterruptedError"):
+                    job(spark, data_dir, store.root)
+            result = job(spark, data_dir, store.root)
+        return data_dir, store.refreshed(), result
 
+    monkeypatch.setattr(Store, "publish", publish_or_stop)
     return run
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
 def test_stops_and_late_rows_do_not_change_the_result(run_with_stops, job):
-    data_dir, result = run_with_stops(job, STREAMED_TABLES[job])
+    data_dir, store, result = run_with_stops(job, STREAMED_TABLES[job])
+    assert store.version == 3
     assert_same_table(result.toArrow(), run_sql(SQL[job.__name__], data_dir))
 
 
-def test_streamed_claims_are_those_of_the_batch_job(spark, run_with_stops, store_dir):
-    data_dir, result = run_with_stops(claims.stream_claim_registration, [DEATH_NOTICES])
+def test_streamed_claims_are_those_of_the_batch_job(run_with_stops):
+    data_dir, store, result = run_with_stops(claims.stream_claim_registration, [DEATH_NOTICES])
     expected = f"""
         SELECT policy_id, notice_id, claim_amount, accident_date, report_delay_days,
                (SELECT count(DISTINCT n.notice_id) FROM death_notices n
@@ -89,7 +94,6 @@ def test_streamed_claims_are_those_of_the_batch_job(spark, run_with_stops, store
                   AND n.report_delay_days >= 0) AS notice_count
         FROM ({SQL["register_claims"]}) c"""
     assert_same_table(result.drop("claim_id").toArrow(), run_sql(expected, data_dir))
-    store = Store.open(spark, store_dir)
     all_ids = f"SELECT claim_id FROM claims UNION SELECT claim_id FROM ({SQL['register_claims']})"
     assert_same_table(store.read("claims").select("claim_id").toArrow(), run_sql(all_ids, data_dir))
     assert set(tuples(store.read("policies").join(result, "policy_id"), "status")) == {("Claimed",)}
