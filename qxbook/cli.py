@@ -24,7 +24,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if output:
         result.write.parquet(output)
     else:
-        result.show(rows, truncate=False)
+        # Unlike DataFrame.show, this prints amounts in the millions without an exponent.
+        print(result.limit(rows).toPandas().to_string(index=False, float_format="{:.14g}".format))
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -111,7 +111,7 @@ def register_claims(spark: SparkSession, data_dir: str, store_dir: str | None =
     """
     store = Store.open(spark, store_dir, data_dir)
     (notices,) = load(spark, data_dir, DEATH_NOTICES)
-    policies = checkpointed(claiming.named_in(store.read(POLICIES.name), notices))
+    policies = checkpointed(changes.named_in(store.read(POLICIES.name), notices))
     new = claiming.register_claims(notices, policies, store.read(CLAIMS.name))
     store.commit(
         Append(CLAIMS.name, new.select(*CLAIMS.columns)),
@@ -133,7 +133,7 @@ def mark_claimed(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     """Set every policy that has a claim to Claimed, and list all statuses before and after."""
     store = Store.open(spark, store_dir, data_dir)
     policies, claims = store.read(POLICIES.name), store.read(CLAIMS.name)
-    stale = claiming.newly_claimed(claiming.named_in(policies, claims))
+    stale = claiming.newly_claimed(changes.named_in(policies, claims))
     store.commit(Merge(POLICIES.name, POLICIES.key, stale))
     marked = claiming.mark_claimed(policies, claims)
     return marked.select("policy_id", "previous_status", "status", "changed")
@@ -144,7 +144,7 @@ def cascade_delete(spark: SparkSession, data_dir: str, store_dir: str | None = N
     store = Store.open(spark, store_dir, data_dir)
     (requests,) = load(spark, data_dir, POLICY_REMOVALS)
     stored_ids = store.read(POLICIES.name).select("policy_id")
-    deleted = checkpointed(claiming.named_in(stored_ids, requests))
+    deleted = checkpointed(changes.named_in(stored_ids, requests))
     their_claims = changes.claims_of(store.read(CLAIMS.name), deleted)
     store = store.commit(
         Merge(POLICIES.name, POLICIES.key, deletions=deleted),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from qxbook.frames import union_all
 from qxbook.operators import changes, constraints, intake
 from qxbook.operators.batches import ACCEPTED, batch_outcomes
-from qxbook.operators.claims import named_in, newly_claimed
+from qxbook.operators.claims import newly_claimed
 from qxbook.operators.restore import restore_dump
 from qxbook.plans.writes import not_yet_in, quarantine, quarantine_name
 from qxbook.scaleout.joins import flag_matches
@@ -94,7 +94,7 @@ def append_claims(spark: SparkSession, data_dir: str, store_dir: str | None = No
     """
     store = Store.open(spark, store_dir, data_dir)
     (feed,) = load(spark, data_dir, CLAIM_FEED)
-    policies = checkpointed(named_in(store.read(POLICIES.name), feed))
+    policies = checkpointed(changes.named_in(store.read(POLICIES.name), feed))
     claims = store.read(CLAIMS.name)
     rows = not_yet_in(store, CLAIM_OUTCOMES, feed.distinct(), "row_id")
     admitted = checkpointed(intake.admit_claims(rows, policies, claims, intake.APPENDED))
@@ -103,7 +103,7 @@ def append_claims(spark: SparkSession, data_dir: str, store_dir: str | None = No
     outcomes = union_all([refused.select("row_id", "outcome", "claim_id", "policy_id"), appended])
     return store.commit(
         Append(CLAIMS.name, appended.select(*CLAIMS.columns)),
-        Merge(POLICIES.name, POLICIES.key, newly_claimed(named_in(policies, appended))),
+        Merge(POLICIES.name, POLICIES.key, newly_claimed(changes.named_in(policies, appended))),
         Append(CLAIM_OUTCOMES, outcomes),
         quarantine("append_claims", CLAIM_FEED, refused),
     ).read(CLAIM_OUTCOMES)

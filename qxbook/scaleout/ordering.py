@@ -88,6 +88,7 @@ class OrderedGroups:
     sliced: DataFrame
     spanning: DataFrame
     group: Sequence[str]
+    is_dealt: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
@@ -116,12 +117,20 @@ class OrderedGroups:
             running[name] = column.along(stretch, _PLACE, F.col(f"_carried_{name}"))
         per_slice = self.spanning.groupBy(*stretch).agg(*summaries)
         carries = per_slice.select(*stretch, *carried.values())
-        return self._transform(
+        return self._dealt()._transform(
             lambda rows: rows.join(F.broadcast(carries), stretch, "left")
             .withColumns(running)
             .select(*rows.columns, *running)
         )
 
+    def _dealt(self) -> "OrderedGroups":
+        """One slice per task. A window's own shuffle would hash several into the same task."""
+        if self.is_dealt:
+            return self
+        slices = max(self.sliced.rdd.getNumPartitions(), 1)
+        dealt = self._transform(lambda rows: rows.repartitionById(slices, _SLICE))
+        return replace(dealt, is_dealt=True)
+
     def _transform(self, step: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
         return replace(self, sliced=step(self.sliced), spanning=step(self.spanning))
 

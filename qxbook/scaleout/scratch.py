@@ -5,6 +5,7 @@ import shutil
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _first_use:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use or _temporary(context.master)
-        if in_use is None:
+        if in_use is None or urlparse(folder).path not in in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -226,6 +226,12 @@ def load(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     ]
 
 
+def create_views(spark: SparkSession, data_dir: str) -> None:
+    """Open the life table, policies and claims of a data folder or store to ``spark.sql``."""
+    for table, rows in zip(STORED_TABLES, load(spark, data_dir, *STORED_TABLES)):
+        rows.createOrReplaceTempView(table.name)
+
+
 def _seed(spark: SparkSession, seed_dir: str) -> dict[str, Listing]:
     seed = Store.open(spark, seed_dir)
     return {

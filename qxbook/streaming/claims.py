@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qxbook.operators import claims as claiming
+from qxbook.operators.changes import named_in
 from qxbook.operators.monitoring import CLAIM_DUE_HOURS, match_notices, notice_and_claim_events
 from qxbook.plans.writes import quarantine
 from qxbook.scaleout.scratch import checkpointed
@@ -43,7 +44,7 @@ def stream_claim_registration(
 
 def register_notices(store: Store, notices: DataFrame) -> list[Change]:
     """Open or correct the claims of the policies in a micro-batch of new notices."""
-    policies = checkpointed(claiming.named_in(store.read(POLICIES.name), notices))
+    policies = checkpointed(named_in(store.read(POLICIES.name), notices))
     opened = claiming.register_claims(notices, policies, store.read(CLAIMS.name))
     entries = opened.select(*_REGISTER_COLUMNS)
     if store.has(REGISTERED_CLAIMS):

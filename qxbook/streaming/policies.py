@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from qxbook.frames import union_all
 from qxbook.functions.dates import utc_date
 from qxbook.operators import constraints
-from qxbook.operators.changes import claims_of
-from qxbook.operators.claims import named_in
+from qxbook.operators.changes import claims_of, named_in
 from qxbook.operators.lifecycle import CHANGE
 from qxbook.operators.underwriting import acceptable_applications, underwrite
 from qxbook.plans.writes import not_yet_in, quarantine

@@ -54,7 +54,7 @@ def test_the_command_line_prints_a_study(spark, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     book = write_book(tmp_path, mortality_life_table=[rate(60, 0.1)], policies=[policy("A")])
     cli.main(["stressed_experience", "--data", book, "--factor", "2.5"])
-    assert re.search(r"\|50-64 *\|1 *\|250\.0 *\|", capsys.readouterr().out)
+    assert re.search("50-64 +1 +250 ", capsys.readouterr().out)
 
 
 def test_the_command_line_changes_a_store(spark, empty_dir, tmp_path, monkeypatch):

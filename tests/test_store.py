@@ -11,7 +11,7 @@ from qxbook.operators.constraints import ConstraintViolation
 from qxbook.plans.writes import append_table, replace_table
 from qxbook.schemas import CLAIMS, POLICIES, POLICY_FEED
 from qxbook.sources import store as store_module
-from qxbook.sources.store import Append, Merge, Replace, Store, StoreConflict, load
+from qxbook.sources.store import Append, Merge, Replace, Store, StoreConflict, create_views, load
 from qxbook.sources.tables import read_table
 from tests.support import claim, delivered, frame, policy, tuples, write_book
 
@@ -53,6 +53,9 @@ def test_a_store_starts_as_a_copy_and_leaves_its_seed_alone(spark, store, seed_d
 def test_a_store_serves_as_a_data_folder_and_as_a_seed(spark, store):
     store.commit(Append("policies", frame(spark, POLICIES, [policy("C")])))
     assert load(spark, store.root, POLICIES)[0].count() == 3
+    create_views(spark, store.root)
+    unclaimed = spark.sql("SELECT policy_id FROM policies ANTI JOIN claims USING (policy_id)")
+    assert tuples(unclaimed) == [("B",), ("C",)]
     assert ids(Store.open(spark, None, seed_dir=store.root)) == ["A", "B", "C"]
 
 
