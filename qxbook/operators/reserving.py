@@ -83,7 +83,8 @@ def ibnr_uncertainty(claims: DataFrame, as_of: date = STUDY_END) -> DataFrame:
 
     The error is that of Mack (1993): the randomness of the claims to come, plus the error in the
     factors. Months share factors, so the total's error includes their covariance. The range is
-    that of a lognormal with the same mean and variance, and so is never negative.
+    the normal one, cut off at 0. The customary lognormal range never reaches 0, and so misses the
+    usual outcome of an older month: that nothing more is reported.
     """
     months = _projection(_triangle(checkpointed(_development_cells(claims, as_of)), as_of))
     younger = Window.orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
@@ -108,14 +109,8 @@ def ibnr_uncertainty(claims: DataFrame, as_of: date = STUDY_END) -> DataFrame:
         )
         .withColumn("std_error", F.hypot("process_error", "estimation_error"))
     )
-    log_variance = F.expr("log1p(pow(try_divide(std_error, ibnr), 2))")
-    median = F.col("ibnr") * F.exp(-log_variance / 2)
-    spread = F.exp(Z_95 * F.sqrt(log_variance))
-    # No lognormal has a mean of 0; there the range is the normal one, cut off at 0.
-    ranges = {
-        "lower_95": F.coalesce(median / spread, F.lit(0.0)),
-        "upper_95": F.coalesce(median * spread, Z_95 * F.col("std_error")),
-    }
+    reserve, margin = F.col("ibnr"), Z_95 * F.col("std_error")
+    ranges = {"lower_95": F.greatest(reserve - margin, F.lit(0.0)), "upper_95": reserve + margin}
     return in_report_order(errors.withColumns(ranges), "accident_month")
 
 

@@ -130,7 +130,11 @@ def register_claims(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 
 def mark_claimed(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Set every policy that has a claim to Claimed, and list all statuses before and after."""
+    """Set every policy that has a claim to Claimed, and list all statuses before and after.
+
+    Whatever the status was, a claim overrides it. No other column changes, and a Claimed policy
+    without a claim stays as it is.
+    """
     store = Store.open(spark, store_dir, data_dir)
     policies, claims = store.read(POLICIES.name), store.read(CLAIMS.name)
     stale = claiming.newly_claimed(changes.named_in(policies, claims))
@@ -140,7 +144,11 @@ def mark_claimed(spark: SparkSession, data_dir: str, store_dir: str | None = Non
 
 
 def cascade_delete(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Delete the requested policies together with their claims, and list what remains."""
+    """Delete the requested policies together with their claims, and list what remains.
+
+    Both tables change in one version. Requests for unknown policies do nothing, so a claim that had
+    no policy stays.
+    """
     store = Store.open(spark, store_dir, data_dir)
     (requests,) = load(spark, data_dir, POLICY_REMOVALS)
     stored_ids = store.read(POLICIES.name).select("policy_id")

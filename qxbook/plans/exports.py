@@ -32,7 +32,11 @@ _MIGRATED_AMOUNTS = {
 
 
 def sql_dump_export(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Write the store as one ordered SQL script, and return its numbered statements."""
+    """Write the store as one ordered SQL script, and return its numbered statements.
+
+    The script inserts the rates, the policies and the claims, and marks each claim's policy. Its
+    text files replace the last dump, and the row counts go to the log.
+    """
     store = Store.open(spark, store_dir, data_dir)
     statements, _ = side_by_side(spark, [lambda: _statements(store), lambda: log_row_counts(store)])
     store.commit(Replace(SQL_DUMP, statements, save_script))
@@ -53,7 +57,11 @@ def log_row_counts(store: Store) -> None:
 def csv_snapshot_export(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Write each table as CSV, and return the main columns as they read back from the files."""
+    """Write each table as CSV, and return the main columns as they read back from the files.
+
+    Rates are rounded to their published decimals. Everything else survives exactly, line breaks,
+    outer spaces and the difference between null and empty text included.
+    """
     store = Store.open(spark, store_dir, data_dir)
     names = {table: f"csv/{table.name}" for table in STORED_TABLES}
     store = store.commit(

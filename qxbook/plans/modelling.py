@@ -11,46 +11,82 @@ from qxbook.sources.store import load
 
 
 def mortality_law_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The constants of the mortality law that best explain the book's deaths."""
+    """The constants of the mortality law that best explain the book's deaths.
+
+    One row each for the rate at the base age, its growth per year, and the loadings of men and of
+    smokers: as a logarithm with its standard error, and as a factor.
+    """
     return mortality.mortality_law_fit(*load(spark, data_dir, POLICIES))
 
 
 def graduated_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A smooth life table from the book's own deaths."""
+    """A smooth life table from the book's own deaths.
+
+    One row per cohort and insurable age. The smoothing keeps each cohort's total deaths, and
+    bridges ages that have few policies or none.
+    """
     return mortality.graduated_rates(*load(spark, data_dir, POLICIES))
 
 
 def rating_relativities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Multipliers that bring the life table in line with the deaths in every rating dimension."""
+    """Multipliers that bring the life table in line with the deaths in every rating dimension.
+
+    One row per combination of age band, gender, smoker flag and risk class. Fitting them together
+    avoids counting twice what they share, such as smokers being Substandard.
+    """
     return mortality.rating_relativities(*load(spark, data_dir, POLICIES, LIFE_TABLE))
 
 
 def delay_law_fit(spark: SparkSession, data_dir: str, as_of: date = STUDY_END) -> DataFrame:
-    """The mean reporting delay per accident year, allowing for the claims not yet seen."""
+    """The mean reporting delay per accident year, allowing for the claims not yet seen.
+
+    It also estimates how many claims of the year are still to come, which is a check on the chain
+    ladder that rests on counts and not on amounts.
+    """
     return delays.delay_law_fit(*load(spark, data_dir, CLAIMS), as_of)
 
 
 def premium_formula_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The expense and profit loadings that each risk class has really been charged."""
+    """The expense and profit loadings that each risk class has really been charged.
+
+    The fit minimises relative errors, so that a few huge premiums do not decide it. The error that
+    remains shows how far a class is from any one tariff.
+    """
     return tariff.premium_formula_fit(*load(spark, data_dir, POLICIES, LIFE_TABLE))
 
 
 def claim_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each policy's learned chance of a claim, with a held-out part to test it on."""
+    """Each policy's learned chance of a claim, with a held-out part to test it on.
+
+    Policies whose id ends in 0 or 5 are scored but not learned from. The score uses age, gender,
+    smoker flag, cover and risk class.
+    """
     return scoring.claim_probability_model(*load(spark, data_dir, POLICIES))
 
 
 def risk_class_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The class underwriters usually give each policy, beside its own and the fixed rule's."""
+    """The class underwriters usually give each policy, beside its own and the fixed rule's.
+
+    A policy whose own class differs from the usual one was an odd decision. Policies whose id ends
+    in 0 or 5 are scored but not learned from.
+    """
     return scoring.risk_class_model(*load(spark, data_dir, POLICIES))
 
 
 def model_point_clusters(spark: SparkSession, data_dir: str, size: int = 12) -> DataFrame:
-    """The active book grouped into a few model points per cohort, for fast projections."""
+    """The active book grouped into a few model points per cohort, for fast projections.
+
+    Policies are alike if their age, cover and premium are. Each row names a policy's group, with
+    that group's size, mean age and total cover.
+    """
     return model_points.model_point_clusters(*load(spark, data_dir, POLICIES), size)
 
 
 def unusual_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All claims in the order in which they deserve a second look."""
+    """All claims in the order in which they deserve a second look.
+
+    Six signals count: a large amount, an amount unlike the sum assured, a late report, a holder
+    unlikely to die, a status change shortly before death, and a policy not in force.
+    """
     tables = load(spark, data_dir, CLAIMS, POLICIES, LIFE_TABLE, STATUS_CHANGES)
     return anomalies.unusual_claims(*tables)

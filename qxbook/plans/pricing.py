@@ -27,7 +27,11 @@ def term_rate_book(
     interest: float = INTEREST,
     sum_assured: float = SPECIMEN_COVER,
 ) -> DataFrame:
-    """Single and level annual net premiums at every issue age and term."""
+    """Single and level annual net premiums at every issue age and term.
+
+    One unrounded row per cell and term that the life table covers, with the annuity factor that
+    turns the single premium into the annual one.
+    """
     return pricing.term_rate_book(*load(spark, data_dir, LIFE_TABLE), terms, interest, sum_assured)
 
 
@@ -37,7 +41,11 @@ def term_quotes(
     terms: Iterable[int] = pricing.QUOTED_TERMS,
     interest: float = INTEREST,
 ) -> DataFrame:
-    """Quotes over several terms for every acceptable applicant."""
+    """Quotes over several terms for every acceptable applicant.
+
+    Net premiums come from the stored life table. The office premium adds the tariff's profit and
+    expense, in whole units. An application that arrives twice is quoted once.
+    """
     return pricing.term_quotes(*load(spark, data_dir, APPLICANTS, LIFE_TABLE), terms, interest)
 
 
@@ -48,7 +56,10 @@ def office_premiums(
     expense: float = EXPENSE,
     profit_rate: float = PROFIT_RATE,
 ) -> DataFrame:
-    """The class and premium that each policy would get as new business, beside those it has."""
+    """The class and premium that each policy would get as new business, beside those it has.
+
+    This is the detail behind the underwriting audit, and shows whom a new tariff would affect.
+    """
     (policies,) = load(spark, data_dir, POLICIES)
     as_stored = {"risk_class": "stored_class", "annual_premium": "charged_premium"}
     classified = underwriting.classify_risk(policies.withColumnsRenamed(as_stored))
@@ -62,7 +73,11 @@ def office_premiums(
 
 
 def policy_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each policy's office premium, pure premium, loading and margin."""
+    """Each policy's office premium, pure premium, loading and margin.
+
+    This is the detail behind the loading analysis: one unrounded row per policy that has a rate,
+    with the margin as a fraction.
+    """
     rated = attach_mortality(*load(spark, data_dir, POLICIES, LIFE_TABLE))
     return pricing.policy_loadings(rated).select(
         "policy_id", "risk_class", "office_premium", "net_pure_premium", "loading", "margin"
@@ -70,17 +85,29 @@ def policy_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def premium_split(spark: SparkSession, data_dir: str, expense: float = EXPENSE) -> DataFrame:
-    """Where premium income goes: mortality cost, expenses and profit."""
+    """Where premium income goes: mortality cost, expenses and profit.
+
+    One row per risk class and age band. Profit is what remains after the expected claim and the
+    flat expense; policies on which it is negative are counted as loss-making.
+    """
     return pricing.premium_split(*load(spark, data_dir, POLICIES, LIFE_TABLE), expense)
 
 
 def margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of the policies' loading margins per risk class and smoker status."""
+    """Percentiles of the policies' loading margins per risk class and smoker status.
+
+    They show the underpriced tail that an average hides. Each is a margin that occurs in the group,
+    very near the exact rank.
+    """
     return pricing.margin_quantiles(*load(spark, data_dir, POLICIES, LIFE_TABLE))
 
 
 def rate_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What adopting the delivered mortality rates would do to expected claims and margins."""
+    """What adopting the delivered mortality rates would do to expected claims and margins.
+
+    One row per risk class and age band of the active book, counting the policies whose premium
+    would stop covering their expected claim. Nothing is stored.
+    """
     policies, life, feed = load(spark, data_dir, POLICIES, LIFE_TABLE, RATE_FEED)
     return pricing.rate_revision_impact(policies, revise_rates(life, feed))
 
@@ -92,7 +119,10 @@ def policy_valuation(
     interest: float = INTEREST,
     expense: float = EXPENSE,
 ) -> DataFrame:
-    """Present values and the reserve of each active policy, as a term assurance."""
+    """Present values and the reserve of each active policy, as a term assurance.
+
+    The reserve is claims plus expenses less premiums, so a profitable policy has a negative one.
+    """
     policies, life = load(spark, data_dir, POLICIES, LIFE_TABLE)
     return valuation.policy_valuation(policies, life, term, interest, expense)
 
@@ -103,22 +133,38 @@ def reserve_runoff(
     term: int = valuation.RUNOFF_YEARS,
     interest: float = INTEREST,
 ) -> DataFrame:
-    """Each active policy's net premium reserve, anniversary by anniversary."""
+    """Each active policy's net premium reserve, anniversary by anniversary.
+
+    The policy is taken as newly issued at the level premium that just pays for its cover. What it
+    is really charged plays no part.
+    """
     return valuation.reserve_runoff(*load(spark, data_dir, POLICIES, LIFE_TABLE), term, interest)
 
 
 def cash_flow_projection(
     spark: SparkSession, data_dir: str, interest: float = INTEREST
 ) -> DataFrame:
-    """The active book's expected cash flows, year by year until it has run off."""
+    """The active book's expected cash flows, year by year until it has run off.
+
+    One row per risk class and year, with its present value. A policy is followed through age 80, or
+    up to the first age that has no rate.
+    """
     return valuation.cash_flow_projection(*load(spark, data_dir, POLICIES, LIFE_TABLE), interest)
 
 
 def sensitivity_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The active book revalued under each pair of an interest rate and a mortality stress."""
+    """The active book revalued under each pair of an interest rate and a mortality stress.
+
+    One row per scenario and risk class: the value of claims and of premiums net of expenses, and
+    how many policies make a loss, and how much, over three years.
+    """
     return valuation.sensitivity_grid(*load(spark, data_dir, POLICIES, LIFE_TABLE))
 
 
 def break_even_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much worse than the table mortality may be before each active policy makes a loss."""
+    """How much worse than the table mortality may be before each active policy makes a loss.
+
+    A factor below 1 means that the policy loses money already over three years. It is 0 if the
+    premium does not exceed the expense, and null if no mortality could cause a loss.
+    """
     return valuation.break_even_mortality(*load(spark, data_dir, POLICIES, LIFE_TABLE))

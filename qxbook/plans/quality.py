@@ -20,24 +20,40 @@ from qxbook.sources.store import load
 
 
 def conform_policy_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered policy rows in the stored types, each with a count of the values that were lost."""
+    """Delivered policy rows in the stored types, each with a count of the values that were lost.
+
+    No row is dropped and no rule is checked. A malformed number or flag becomes null, and an empty
+    status becomes Active.
+    """
     (feed,) = load(spark, data_dir, POLICY_FEED)
     return constraints.try_conform(feed.select("row_id", *POLICIES.columns).distinct(), POLICIES)
 
 
 def policy_row_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every faulty field of the delivered policy rows, with the rule it breaks."""
+    """Every faulty field of the delivered policy rows, with the rule it breaks.
+
+    A field is listed once, under the first that applies of ``required``, ``domain``,
+    ``representable`` and ``range``, with its value as delivered.
+    """
     return _feed_faults(spark, data_dir, POLICY_FEED)
 
 
 def claim_and_rate_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every faulty field of the delivered claims and mortality rates, with the rule it breaks."""
+    """Every faulty field of the delivered claims and mortality rates, with the rule it breaks.
+
+    The rules are those of single rows, impossible dates included. Repeated keys and unknown
+    policies are left to the loads.
+    """
     feeds = (CLAIM_FEED, RATE_FEED)
     return union_all(_named(_feed_faults(spark, data_dir, feed), feed) for feed in feeds)
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Primary keys that a feed delivers more than once, and whether their rows agree."""
+    """Primary keys that a feed delivers more than once, and whether their rows agree.
+
+    A row that is merely sent again counts once. More than one version of a key means that the rows
+    conflict. The store is not consulted.
+    """
     return union_all(
         _named(intake.duplicate_keys(*load(spark, data_dir, feed), table), feed)
         for feed, table in FED_TABLES.items()
@@ -45,39 +61,64 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored row that breaks a row rule, a key, the foreign key or a strict capacity."""
+    """Every stored row that breaks a row rule, a key, the foreign key or a strict capacity.
+
+    Parquet enforces none of these, so run it on tables that were written by other means.
+    """
     return constraints.check_store(*load(spark, data_dir, *STORED_TABLES), capacities=True)
 
 
 def orphan_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored claims whose policy does not exist."""
+    """Stored claims whose policy does not exist.
+
+    Ids must match exactly, and a policy of any status counts.
+    """
     return constraints.orphan_claims(*load(spark, data_dir, CLAIMS, POLICIES))
 
 
 def unrated_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The business that the studies leave out because the life table has no rate for it."""
+    """The business that the studies leave out because the life table has no rate for it.
+
+    One row per missing cell, with its policies, cover, premiums and deaths.
+    """
     return audits.unrated_policies(*load(spark, data_dir, POLICIES, LIFE_TABLE))
 
 
 def claim_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Policies whose status or sum assured disagrees with the claims log."""
+    """Policies whose status or sum assured disagrees with the claims log.
+
+    One row per finding: ``no_claim`` for a Claimed policy without one, ``not_marked`` for the
+    reverse, ``several_claims``, and ``amount_differs`` by over half a cent.
+    """
     return audits.claim_audit(*load(spark, data_dir, POLICIES, CLAIMS))
 
 
 def claim_audit_sample(
     spark: SparkSession, data_dir: str, points: int = audits.SAMPLING_POINTS
 ) -> DataFrame:
-    """A repeatable sample of each year's claims for the auditors, weighted by amount."""
+    """A repeatable sample of each year's claims for the auditors, weighted by amount.
+
+    The year's claims are laid end to end in cents and hit at equal distances, so a very large claim
+    cannot be missed.
+    """
     return audits.claim_audit_sample(*load(spark, data_dir, CLAIMS), points)
 
 
 def underwriting_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored risk classes and premiums against today's rule and tariff."""
+    """Stored risk classes and premiums against today's rule and tariff.
+
+    One row per pair of stored and rule class, with the policies charged less than the tariff and
+    the premium forgone on them.
+    """
     return audits.underwriting_audit(*load(spark, data_dir, POLICIES))
 
 
 def life_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gaps and implausible rates in the life table, and the policies that rest on them."""
+    """Gaps and implausible rates in the life table, and the policies that rest on them.
+
+    One row per finding: ``gap_after`` a cell, a rate that ``falls_with_age``, and
+    ``smoker_lighter`` than the non-smoker of the same age.
+    """
     return audits.life_table_audit(*load(spark, data_dir, LIFE_TABLE, POLICIES))
 
 

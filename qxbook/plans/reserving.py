@@ -11,49 +11,84 @@ from qxbook.sources.store import load
 
 
 def report_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Claims and how long they took to be reported, per accident year."""
+    """Claims and how long they took to be reported, per accident year.
+
+    Every booked claim counts, also one without a policy and a policy's second.
+    """
     return reserving.report_delay_profile(*load(spark, data_dir, CLAIMS))
 
 
 def delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of the reporting delay per accident quarter and overall."""
+    """Percentiles of the reporting delay per accident quarter and overall.
+
+    Each is a delay that occurs in the group, very near the exact rank. The quarter ``ALL`` holds
+    every claim.
+    """
     return reserving.delay_quantiles(*load(spark, data_dir, CLAIMS))
 
 
 def report_triangle(spark: SparkSession, data_dir: str, as_of: date = STUDY_END) -> DataFrame:
-    """The monthly run-off triangle of reported claims."""
+    """The monthly run-off triangle of reported claims.
+
+    One row per month of death and number of months until the report, as known on the valuation
+    date, with running totals. Empty cells are included.
+    """
     return reserving.report_triangle(*load(spark, data_dir, CLAIMS), as_of)
 
 
 def chain_ladder_ibnr(spark: SparkSession, data_dir: str, as_of: date = STUDY_END) -> DataFrame:
-    """The reserve for claims incurred but not reported, beside what did come in later."""
+    """The reserve for claims incurred but not reported, beside what did come in later.
+
+    Each accident month's known claims are grown by the factors by which older months grew. The
+    later reports are the test of that estimate, and play no part in it.
+    """
     return reserving.chain_ladder_ibnr(*load(spark, data_dir, CLAIMS), as_of)
 
 
 def ibnr_uncertainty(spark: SparkSession, data_dir: str, as_of: date = STUDY_END) -> DataFrame:
-    """The standard error and a 95% range of the reserve for unreported claims."""
+    """The standard error and a 95% range of the reserve for unreported claims.
+
+    One row per accident month, and ``ALL`` for the total. The error is split into the randomness of
+    the claims to come and the uncertainty of the development factors.
+    """
     return reserving.ibnr_uncertainty(*load(spark, data_dir, CLAIMS), as_of)
 
 
 def unreported_backlog(
     spark: SparkSession, data_dir: str, first_day: date = STUDY_START, last_day: date = STUDY_END
 ) -> DataFrame:
-    """With hindsight, the deaths that the office did not yet know of on each day."""
+    """With hindsight, the deaths that the office did not yet know of on each day.
+
+    A claim is open from the day of death to the day before its report. Every day has a row, with
+    the number, the amount and the longest wait so far.
+    """
     return reserving.unreported_backlog(*load(spark, data_dir, CLAIMS), first_day, last_day)
 
 
 def loss_ratio_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly claim cost and the moving twelve-month loss ratio per risk class."""
+    """Monthly claim cost and the moving twelve-month loss ratio per risk class.
+
+    The ratio sets twelve months of claims against the annual premiums of all the class's policies,
+    so it starts in the twelfth month. Months without claims are included.
+    """
     return reserving.loss_ratio_trend(*load(spark, data_dir, CLAIMS, POLICIES))
 
 
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each policy's periods in one status, from the log of changes."""
+    """Each policy's periods in one status, from the log of changes.
+
+    A change that only restates the status opens no period, and the last period has no end. Changes
+    without a time, a known status or a stored policy are ignored.
+    """
     return lifecycle.status_history(*load(spark, data_dir, STATUS_CHANGES, POLICIES))
 
 
 def status_at_death(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each claim's policy was in force on the day of death."""
+    """Whether each claim's policy was in force on the day of death.
+
+    The last status change before that day decides, and a policy without one was Active. A claim
+    that has no policy is not in force.
+    """
     claims, policies, changes = load(spark, data_dir, CLAIMS, POLICIES, STATUS_CHANGES)
     return lifecycle.with_status_at_death(claims, policies, changes).select(
         "claim_id", "policy_id", "status_at_death", "change_id", "days_since_change", "in_force"
@@ -66,6 +101,10 @@ def inforce_movement(
     first_month: date = STUDY_START,
     last_month: date = STUDY_END,
 ) -> DataFrame:
-    """Month by month, the policies in force and the lapses, claims and reinstatements between."""
+    """Month by month, the policies in force and the lapses, claims and reinstatements between.
+
+    One row per risk class and month, whose movements lead exactly from the opening to the closing
+    count. A lapse that is reversed within the month does not show.
+    """
     policies, changes = load(spark, data_dir, POLICIES, STATUS_CHANGES)
     return lifecycle.inforce_movement(policies, changes, first_month, last_month)

@@ -8,40 +8,72 @@ from qxbook.sources.store import load
 
 
 def risk_capital_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each active policy's share of the one-year risk capital, and its return on that."""
+    """Each active policy's share of the one-year risk capital, and its return on that.
+
+    The capital covers the book's claims at 99.5% by the normal approximation, and is shared in
+    proportion to variance. Large policies therefore need much more per unit of cover.
+    """
     return risk.risk_capital_allocation(*load(spark, data_dir, POLICIES, LIFE_TABLE))
 
 
 def largest_risks(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
-    """The active policies that add most to the variance of claims in each age band."""
+    """The active policies that add most to the variance of claims in each age band.
+
+    These are the candidates for reinsurance. Each row shows how much of the band's variance lies in
+    the policies up to its rank; ties go to the lower id.
+    """
     return risk.largest_risks(*load(spark, data_dir, POLICIES, LIFE_TABLE), top)
 
 
 def cover_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the cover and the expected claims sits in each percentile of policy size."""
+    """How much of the cover and the expected claims sits in each percentile of policy size.
+
+    The active, rated policies are ranked exactly, by sum assured and then id, and cut into a
+    hundred parts of equal number.
+    """
     return risk.cover_concentration(*load(spark, data_dir, POLICIES, LIFE_TABLE))
 
 
 def retention_for_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reinsurance retentions that cut the spread of claims to set targets, and their cost."""
+    """The reinsurance retentions that cut the spread of claims to set targets, and their cost.
+
+    A retention is the most that the office keeps of any one policy. One row per risk class and
+    target, with the expected claims that pass to the reinsurer.
+    """
     return risk.retention_for_target(*load(spark, data_dir, POLICIES, LIFE_TABLE))
 
 
 def aggregate_loss_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value at risk and tail mean of a year's total claims, per risk class and overall."""
+    """Value at risk and tail mean of a year's total claims, per risk class and overall.
+
+    They come from the distribution of the active book's total and not from a normal curve, so they
+    hold for small and lopsided books too, to about a hundredth of a standard deviation.
+    """
     return risk.aggregate_loss_quantiles(*load(spark, data_dir, POLICIES, LIFE_TABLE))
 
 
 def holder_accumulation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lives with several active policies, and what one death would cost."""
+    """Lives with several active policies, and what one death would cost.
+
+    A life is a name, without regard to case and spacing, with an age and a gender. Lives recorded
+    as both smoker and non-smoker are flagged.
+    """
     return holders.holder_accumulation(*load(spark, data_dir, POLICIES))
 
 
 def holder_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A person key for every policy, which survives misspelt names."""
+    """A person key for every policy, which survives misspelt names.
+
+    Policies of one age and gender belong to one life if their names are equal, one character apart,
+    or joined by a chain of such steps. Each row gives the life's id, policies and cover.
+    """
     return holders.holder_linkage(*load(spark, data_dir, POLICIES))
 
 
 def distinct_lives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different people hold the policies, per risk class and age band."""
+    """About how many different people hold the policies, per risk class and age band.
+
+    ``ALL`` marks a total, in which a person counts once however many classes they are in. The
+    estimate is typically within half a percent.
+    """
     return holders.distinct_lives(*load(spark, data_dir, POLICIES))

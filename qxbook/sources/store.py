@@ -144,8 +144,8 @@ class Store:
     def open(cls, spark: SparkSession, root: str | None, seed_dir: str | None = None) -> "Store":
         """The latest version at ``root``; without a root, a new store in the shared folder.
 
-        A new store starts as a copy of the life table, policies and claims in ``seed_dir``. The
-        copy is made by listing their files, which are read in place and never changed.
+        A new store starts as a copy of the life table, policies and claims in ``seed_dir``. It
+        is a copy on write: the files are read in place, and must stay as they are until compaction.
         """
         root = Folder(spark, root or new_folder(spark, "store")).full_path()
         versions = Folder(spark, f"{root}/versions")

@@ -48,7 +48,10 @@ def register_notices(store: Store, notices: DataFrame) -> list[Change]:
     opened = claiming.register_claims(notices, policies, store.read(CLAIMS.name))
     entries = opened.select(*_REGISTER_COLUMNS)
     if store.has(REGISTERED_CLAIMS):
-        entries = checkpointed(entries.union(_renotified(store.read(REGISTERED_CLAIMS), notices)))
+        # Another job may have deleted a registered claim since; a notice must not bring it back.
+        claimed = policies.join(opened, "policy_id", "left_anti")
+        standing = named_in(store.read(REGISTERED_CLAIMS), claimed)
+        entries = checkpointed(entries.union(_renotified(standing, notices)))
     unusable = claiming.unusable_notices(notices, policies)
     return [
         Merge(REGISTERED_CLAIMS, POLICIES.key, entries),

@@ -24,7 +24,11 @@ MORTALITY_ALERTS = "mortality_alerts"
 def stream_experience_monitor(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pacing: Pacing = CATCH_UP
 ) -> DataFrame:
-    """Keep actual against expected deaths per accident year and age band as claims are booked."""
+    """Keep actual against expected deaths per accident year and age band as claims are booked.
+
+    A policy dies once, in the year of its earliest claim. The expected deaths are one year's for
+    all rated policies of the band.
+    """
     claims = follow(spark, data_dir, CLAIMS, pacing).select("policy_id", "accident_date")
     store = Store.open(spark, store_dir, data_dir)
     store = run_stream(EXPERIENCE_MONITOR, claims, store, update_experience, pacing)
@@ -53,7 +57,11 @@ def update_experience(store: Store, claims: DataFrame) -> list[Change]:
 def stream_mortality_alerts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pacing: Pacing = CATCH_UP
 ) -> DataFrame:
-    """Watch death notices for an epidemic or disaster: each week against the four before."""
+    """Watch death notices for an epidemic or disaster: each week against the four before.
+
+    One row per day that ends a week with a death. The alert is raised from five deaths up, if the
+    week has more than twice the weekly average of the four before.
+    """
     notices = follow(spark, data_dir, DEATH_NOTICES, pacing).select("policy_id", "accident_date")
     store = Store.open(spark, store_dir, data_dir)
     store = run_stream(MORTALITY_ALERTS, notices, store, update_alerts, pacing)

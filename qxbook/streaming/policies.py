@@ -31,7 +31,11 @@ NEW_BUSINESS = "new_business"
 def stream_policy_load(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pacing: Pacing = CATCH_UP
 ) -> DataFrame:
-    """Keep a typed table of the latest valid version of each delivered policy."""
+    """Keep a typed table of the latest valid version of each delivered policy.
+
+    Latest means by the time of sending, so an older row that arrives late overwrites nothing.
+    ``versions`` counts a policy's valid rows; invalid ones are quarantined.
+    """
     feed = follow(spark, data_dir, POLICY_FEED, pacing)
     store = Store.open(spark, store_dir, data_dir)
     checked = constraints.with_reason(feed, POLICIES)
@@ -106,7 +110,11 @@ def update_policies(store: Store, verdicts: DataFrame) -> list[Change]:
 def stream_new_business(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pacing: Pacing = CATCH_UP
 ) -> DataFrame:
-    """Price applications as they arrive, and keep their totals per UTC day and risk class."""
+    """Price applications as they arrive, and keep their totals per UTC day and risk class.
+
+    An application counts once however often it is sent, and only if it is dated and could be
+    insured. No policy is issued.
+    """
     applications = acceptable_applications(follow(spark, data_dir, APPLICANTS, pacing))
     priced = underwrite(applications.where("submitted_at IS NOT NULL")).select(
         "application_id",

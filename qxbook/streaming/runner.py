@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from qxbook.scaleout.scratch import checkpointed
 from qxbook.schemas import Table
+from qxbook.sources.files import Folder
 from qxbook.sources.store import Change, Store
 from qxbook.sources.tables import stream_table, table_path
 
@@ -53,6 +54,9 @@ def run_stream(name: str, rows: DataFrame, store: Store, step: Step, pacing: Pac
     A micro-batch's changes and its number are published as one version. After a stop Spark replays
     the batch that was in flight, and the number tells whether that one had got through.
     """
+    checkpoint = f"{store.root}/streams/{name}"
+    if name in store.progress and not Folder(store.spark, checkpoint).exists():
+        raise FileNotFoundError(f"{checkpoint} is gone, so new batches would pass for replays")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         nonlocal store
@@ -68,7 +72,7 @@ def run_stream(name: str, rows: DataFrame, store: Store, step: Step, pacing: Pac
         rows.writeStream.outputMode("update")
         .foreachBatch(apply)
         .trigger(**trigger)
-        .start(checkpointLocation=f"{store.root}/streams/{name}")
+        .start(checkpointLocation=checkpoint)
     )
     try:
         query.awaitTermination()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from qxbook.models import delays, model_points, mortality, scoring, tariff
 from qxbook.operators.life_table import build_life_table
-from qxbook.operators.reserving import ibnr_uncertainty
+from qxbook.operators.reserving import chain_ladder_ibnr, ibnr_uncertainty
 from qxbook.plans import modelling
 from qxbook.schemas import CLAIMS, LIFE_TABLE, POLICIES
 from qxbook.sources.store import load
@@ -132,11 +132,10 @@ def test_relativities_reach_a_fit_that_exists_only_as_a_limit(spark):
 
 
 def test_the_delay_law_is_at_the_likelihood_maximum(spark, data_dir):
-    claims = read_frame(
-        data_dir,
-        """(SELECT year(accident_date) AS year, report_delay_days AS delay,
-                   DATE '2025-12-31' - accident_date AS wait FROM claims WHERE delay <= wait)""",
-    )
+    claims = read_frame(data_dir, "claims").rename(columns={"report_delay_days": "delay"})
+    died = pd.to_datetime(claims["accident_date"])
+    claims = claims.assign(year=died.dt.year, wait=(pd.Timestamp("2025-12-31") - died).dt.days)
+    claims = claims.query("delay <= wait")
     found = records(modelling.delay_law_fit(spark, data_dir))
     assert len(found) == claims["year"].nunique()
     for row in found:
@@ -315,3 +314,14 @@ def test_reserve_errors_match_the_published_example(spark):
     assert round(found.loc["ALL", "std_error"] / 1000) == 2_447
     assert found["lower_95"].between(0, found["ibnr"]).all()
     assert (found["upper_95"] >= found["ibnr"]).all()
+
+
+def test_reserve_ranges_hold_what_was_reported_later(spark, samples):
+    (claims,) = load(spark, str(samples / "sf0.1"), CLAIMS)
+    inside = []
+    for as_of in (date(2024, 6, 30), date(2024, 12, 31), date(2025, 6, 30), date(2025, 12, 31)):
+        later = chain_ladder_ibnr(claims, as_of).toPandas().sort_values("accident_month")
+        outcomes = [*later["reported_later"], later["reported_later"].sum()]
+        ranges = ibnr_uncertainty(claims, as_of).toPandas()
+        inside.extend(pd.Series(outcomes).between(ranges["lower_95"], ranges["upper_95"]))
+    assert np.mean(inside) >= 0.9

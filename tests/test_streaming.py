@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from qxbook.crosscheck import equivalent_sql
+from qxbook.plans.book import cascade_delete
 from qxbook.plans.writes import quarantine_name
 from qxbook.schemas import (
     APPLICANTS,
@@ -87,15 +88,16 @@ def test_stops_and_late_rows_do_not_change_the_result(run_with_stops, job):
 
 def test_streamed_claims_are_those_of_the_batch_job(run_with_stops):
     data_dir, store, result = run_with_stops(claims.stream_claim_registration, [DEATH_NOTICES])
-    expected = f"""
-        SELECT policy_id, notice_id, claim_amount, accident_date, report_delay_days,
-               (SELECT count(DISTINCT n.notice_id) FROM death_notices n
-                WHERE n.policy_id = c.policy_id AND n.accident_date IS NOT NULL
-                  AND n.report_delay_days >= 0) AS notice_count
-        FROM ({SQL["register_claims"]}) c"""
-    assert_same_table(result.drop("claim_id").toArrow(), run_sql(expected, data_dir))
-    all_ids = f"SELECT claim_id FROM claims UNION SELECT claim_id FROM ({SQL['register_claims']})"
-    assert_same_table(store.read("claims").select("claim_id").toArrow(), run_sql(all_ids, data_dir))
+    in_one_go = run_sql(SQL["register_claims"], data_dir)
+    assert_same_table(
+        result.drop("claim_id", "notice_count").toArrow(),
+        in_one_go.select(result.drop("claim_id", "notice_count").columns),
+    )
+    notices = read_frame(data_dir, "death_notices").dropna(subset="accident_date")
+    counts = notices.query("report_delay_days >= 0").groupby("policy_id")["notice_id"].nunique()
+    assert all(counts[name] == count for name, count in tuples(result, "policy_id", "notice_count"))
+    all_ids = [*read_frame(data_dir, "claims")["claim_id"], *in_one_go["claim_id"].to_pylist()]
+    assert tuples(store.read("claims"), "claim_id") == sorted(zip(all_ids))
     assert set(tuples(store.read("policies").join(result, "policy_id"), "status")) == {("Claimed",)}
 
 
@@ -114,6 +116,26 @@ def test_a_late_first_notice_corrects_the_claim_but_not_its_id(spark, tmp_path,
     assert tuples(store.read(quarantine_name("claim_registration")), "notice_id") == [(2,)]
 
 
+def test_a_notice_does_not_revive_the_claim_of_a_deleted_policy(spark, tmp_path, store_dir):
+    book = write_book(
+        tmp_path,
+        policies=[policy("A")],
+        death_notices=[notice(2, "A")],
+        policy_removals=[{"request_id": 1, "policy_id": "A"}],
+    )
+    claims.stream_claim_registration(spark, book, store_dir)
+    cascade_delete(spark, book, store_dir)
+    deliver(book, DEATH_NOTICES, [notice(1, "A")])
+    claims.stream_claim_registration(spark, book, store_dir)
+    assert Store.open(spark, store_dir).read("claims").isEmpty()
+
+
+def test_a_stream_that_lost_its_checkpoint_refuses_to_run(spark, awkward_dir, store_dir):
+    Store.open(spark, store_dir).with_progress("new_business", 0).publish()
+    with pytest.raises(FileNotFoundError, match="streams/new_business"):
+        policies.stream_new_business(spark, awkward_dir, store_dir)
+
+
 def test_a_removed_policy_takes_its_claims_and_never_returns(spark, tmp_path, store_dir):
     book = write_book(
         tmp_path,
