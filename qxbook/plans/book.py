@@ -51,6 +51,7 @@ def rebuild_and_analyse(
         Replace(POLICIES.name, policies.select(*POLICIES.columns)),
         Replace(CLAIMS.name, claims.select(*CLAIMS.columns)),
     )
+    # All four only read the staged tables. A failed check raises here, so nothing is published.
     steps = (_require_sound, log_row_counts, stage_dump, stage_studies)
     _, _, dumped, studies = side_by_side(spark, [partial(step, staged) for step in steps])
     return publish_with_studies(dumped, studies).read("experience_study")

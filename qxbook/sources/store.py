@@ -166,6 +166,8 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """A table as of this version."""
+        if not self.has(name):
+            raise KeyError(f"{self.root} has no table {name}, only {sorted(self.tables)}")
         return self.tables[name].read(self.spark)
 
     def is_compact(self, name: str) -> bool:

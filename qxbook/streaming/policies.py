@@ -49,7 +49,8 @@ def load_policies(store: Store, batch: DataFrame) -> list[Change]:
     Feed rows are wide, so repeats are recognised by a ledger of row numbers. Stream state would
     hold a second copy of the whole feed.
     """
-    fresh = not_yet_in(store, LOADED_ROWS, batch.where("reason IS NULL").distinct(), "row_id")
+    valid = batch.where("reason IS NULL").dropDuplicates(["row_id"])
+    fresh = not_yet_in(store, LOADED_ROWS, valid, "row_id")
     version = ["sent_at", "row_id", *POLICIES.columns]
     rows = constraints.try_conform(fresh, POLICIES).selectExpr(*version, "1L AS versions")
     if store.has(LOADED_POLICIES):

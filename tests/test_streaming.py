@@ -29,6 +29,7 @@ from tests.support import (
     delivered,
     notice,
     policy,
+    read_frame,
     run_sql,
     tuples,
     write_book,
