@@ -33,11 +33,11 @@ COHORT = ("gender", "is_smoker")
 CELL = ("age", *COHORT)
 
 
-def rating_grid(spark: SparkSession, ages: range = HOLDER_AGES) -> DataFrame:
+def rating_grid(spark: SparkSession, ages: Iterable[int] = HOLDER_AGES) -> DataFrame:
     """Every cell of the given ages."""
     return (
-        spark.range(ages.start, ages.stop, ages.step, numPartitions=1)
-        .selectExpr("int(id) AS age")
+        spark.tvf.explode(F.lit(sorted(set(ages))).cast("array<int>"))
+        .toDF("age")
         .withColumn("gender", F.explode(F.lit(list(GENDERS))))
         .withColumn("is_smoker", F.explode(F.lit([False, True])))
     )
@@ -45,7 +45,7 @@ def rating_grid(spark: SparkSession, ages: range = HOLDER_AGES) -> DataFrame:
 
 def build_life_table(
     spark: SparkSession,
-    ages: range = HOLDER_AGES,
+    ages: Iterable[int] = HOLDER_AGES,
     basis: MortalityBasis = DEFAULT_BASIS,
     decimals: int | None = None,
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs that change the book: new business, deaths, deletions, and the rebuild from scratch."""
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,7 +62,7 @@ def life_table_build(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    ages: range = HOLDER_AGES,
+    ages: Iterable[int] = HOLDER_AGES,
     basis: MortalityBasis = DEFAULT_BASIS,
 ) -> DataFrame:
     """Replace the stored life table by one built from a mortality basis.

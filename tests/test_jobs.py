@@ -65,6 +65,8 @@ def test_the_command_line_changes_a_store(spark, empty_dir, tmp_path, monkeypatc
     cli.main(["life_table_build", *folders, "--basis", basis])
     assert set(tuples(spark.read.parquet(output), "qx")) == {(0.5,)}
     assert Store.open(spark, store).read("mortality_life_table").count() == 252
+    cli.main(["life_table_build", "--data", empty_dir, "--store", store, "--ages", "[30, 45]"])
+    assert Store.open(spark, store).read("mortality_life_table").count() == 8
 
 
 def test_the_help_lists_every_job():
