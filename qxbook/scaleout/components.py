@@ -3,45 +3,76 @@
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
 """
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qxbook.scaleout.scratch import checkpointed, written
+from qxbook.numerics.graphs import lowest_connected
+from qxbook.scaleout.joins import hot_keys, lookup
+from qxbook.scaleout.scratch import discard, written, written_and_counted
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = 250_000) -> DataFrame:
     """Label each end of the links ``(node, other)`` with a ``component``: one of its nodes.
 
-    On each pass every node merges into the neighbour, or itself, that a fresh hash ranks lowest.
-    A fixed share of the nodes goes each time, so even a chain takes only logarithmically many
-    passes, each smaller than the last. Neighbours are chosen by an aggregate, and both sides of
-    every join are plain tables, which lets adaptive execution split the rows of a hub.
+    On each pass the links are dealt evenly to tasks, whatever their ends, and each task joins up
+    what it holds. Every node then merges into the node that a fresh hash ranks lowest among those
+    it was joined to. A fixed share of the nodes goes each time, so even a chain takes only
+    logarithmically many passes, each smaller than the last. All joins are salted for hubs and for
+    components that hold much of the graph.
     """
-    links = written(links.selectExpr("stack(2, node, other, other, node) AS (node, other)"))
+    links, count = written_and_counted(links.select("node", "other"))
     passes: list[DataFrame] = []
-    while not passes or not links.isEmpty():
-        passes.append(checkpointed(_merges(links, seed=len(passes))))
-        links = written(_contract(links, passes[-1]))
+    while not passes or count:
+        dealt = links.repartition(max(1, math.ceil(count / links_per_task)))
+        passes.append(written(_merges(dealt, seed=len(passes))))
+        spent, (links, count) = links, written_and_counted(_contract(links, passes[-1]))
+        discard(spent)
+    discard(links)
     labels = passes.pop()
     for merges in reversed(passes):
         onward = labels.selectExpr("node AS component", "component AS final")
-        labels = merges.join(onward, "component", "left").selectExpr(
+        labels = lookup(merges, onward, ["component"], "node").selectExpr(
             "node", "coalesce(final, component) AS component"
         )
     return labels
 
 
 def _merges(links: DataFrame, seed: int) -> DataFrame:
-    lower = f"IF(xxhash64({seed}, other) < xxhash64({seed}, node), other, node) AS lower"
-    choices = links.selectExpr("node", lower).groupBy("node")
-    return choices.agg(F.expr(f"min_by(lower, xxhash64({seed}, lower)) AS component"))
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            ends, ranks = (
+                pa.concat_arrays([batch[name] for name in names for batch in held])
+                for names in (("node", "other"), ("node_rank", "other_rank"))
+            )
+            order = np.argsort(ranks.to_numpy())
+            ranked = ends.take(order).dictionary_encode()
+            numbers = np.empty_like(order)
+            numbers[order] = ranked.indices.to_numpy()
+            nodes = ranked.dictionary
+            roots = lowest_connected(len(nodes), *np.split(numbers, 2))
+            yield pa.record_batch({"node": nodes, "other": nodes.take(roots)})
+
+    ranked = links.selectExpr(
+        "*", f"xxhash64({seed}, node) AS node_rank", f"xxhash64({seed}, other) AS other_rank"
+    )
+    choices = ranked.mapInArrow(join_up, links.schema).groupBy("node")
+    return choices.agg(F.expr(f"min_by(other, xxhash64({seed}, other)) AS component"))
 
 
 def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
+    hubs = hot_keys(links.selectExpr("explode(array(node, other)) AS node"), ["node"])
+    others = merges.selectExpr("node AS other", "component AS other_component")
+    moved = lookup(lookup(links, merges, ["node"], "other", hubs), others, ["other"], "node", hubs)
     return (
-        links.join(merges, "node")
-        .join(merges.selectExpr("node AS other", "component AS other_component"), "other")
-        .where("component != other_component")
-        .selectExpr("component AS node", "other_component AS other")
+        moved.where("component != other_component")
+        .selectExpr(
+            "least(component, other_component) AS node",
+            "greatest(component, other_component) AS other",
+        )
         .distinct()
     )

@@ -1,32 +1,94 @@
 """Joins whose left side may hold one key on a large share of its rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qxbook.scaleout.parallel import shuffle_width
 
-_SALT = "_salt"
-_SALTS_PER_PARTITION = 4
+_SALT, _SALTS, _KEY = "_salt", "_salts", "_hot_key"
 
+# Key frequencies are estimated from this share of the rows. A key seen fewer times is never hot.
+_PROBED_SHARE = 1 / 16
+_LEAST_SIGHTINGS = 8
 
-def lookup(rows: DataFrame, details: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
-    """Left-join ``details``, which has one row per key, without sending a hot key to one task.
+# Salts are hashed to tasks, so a task's fair share is cut into several to even out collisions.
+_SALTS_PER_SHARE = 4
 
-    Rows are salted by ``spread_by``, a column that varies within a key. A detail row is copied only
-    for the salts that its key really has, so ordinary keys are not multiplied. The salt is a hash
-    and not a random number: a retried task must route its rows as the lost one did.
+
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """The hashes of the keys that would overfill a task, with salts in proportion to their rows.
+
+    A key is hot if it has more rows than an average shuffle partition, so there are fewer hot keys
+    than partitions. The estimate only shapes a plan; no result depends on it.
     """
-    salts = _SALTS_PER_PARTITION * shuffle_width(rows.sparkSession)
-    salted = rows.withColumn(_SALT, F.expr(f"pmod(xxhash64({spread_by}), {salts})"))
-    wanted = salted.select(*on, _SALT).distinct()
-    return salted.join(wanted.join(details, list(on)), [*on, _SALT], "left").drop(_SALT)
+    width = shuffle_width(rows.sparkSession)
+    seen = rows.select(F.xxhash64(*on).alias(_KEY)).sample(_PROBED_SHARE, seed=0)
+    counts = seen.rollup(_KEY).count().where(F.col("count") >= _LEAST_SIGHTINGS)
+    largest = dict(counts.orderBy(F.desc("count"), _KEY).limit(width + 1).collect())
+    total = largest.pop(None, 0)
+    return {
+        key: _SALTS_PER_SHARE * width * count // total
+        for key, count in largest.items()
+        if count * width > total
+    }
+
+
+def salted_join(
+    rows: DataFrame,
+    details: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str,
+    hot: Mapping[int, int] | None = None,
+) -> DataFrame:
+    """Join ``details``, which has few rows per key, without sending a hot key to one task.
+
+    ``how`` is inner, left, left_semi or left_anti. The rows of a hot key are salted by
+    ``spread_by``, SQL for values that vary within a key, and its details are copied once per salt;
+    all other keys join as usual. The salt is a hash and not a random number: a retried task must
+    route its rows as the lost one did.
+
+    ``hot`` is the result of ``hot_keys``, which otherwise runs now. Where ``rows`` is costly to
+    compute, take it from a cheaper table with the same keys.
+    """
+    hot = hot_keys(rows, on) if hot is None else hot
+    if not hot:
+        return rows.join(details, list(on), how)
+    table = pa.table({_KEY: list(hot), _SALTS: list(hot.values())})
+    salts = F.broadcast(rows.sparkSession.createDataFrame(table))
+    key = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        counted = side.join(salts, key == F.col(_KEY), "left")
+        return counted.withColumn(_SALT, F.expr(salt)).drop(_KEY, _SALTS)
+
+    spread = salted(rows, f"pmod(xxhash64({spread_by}), coalesce({_SALTS}, 1))")
+    copied = salted(details, f"explode(sequence(0, coalesce({_SALTS}, 1) - 1))")
+    return spread.join(copied, [*on, _SALT], how).drop(_SALT)
+
+
+def lookup(
+    rows: DataFrame,
+    details: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    hot: Mapping[int, int] | None = None,
+) -> DataFrame:
+    """Left-join ``details``, which has one row per key, by a ``salted_join``."""
+    return salted_join(rows, details, on, spread_by, "left", hot)
 
 
 def flag_matches(
-    rows: DataFrame, others: DataFrame, on: Sequence[str], spread_by: str, flag: str
+    rows: DataFrame,
+    others: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    flag: str,
+    hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Add ``flag``: whether ``others``, which has one row per key, holds the row's key."""
     present = others.selectExpr(*on, f"true AS {flag}")
-    return lookup(rows, present, on, spread_by).withColumn(flag, F.isnotnull(flag))
+    return lookup(rows, present, on, spread_by, hot).withColumn(flag, F.isnotnull(flag))

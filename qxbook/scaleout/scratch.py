@@ -1,24 +1,35 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import atexit
+import contextlib
+import logging
 import shutil
 import tempfile
 import threading
 import uuid
 from urllib.parse import urlparse
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JError
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from qxbook.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+log = logging.getLogger(__name__)
+
 _first_use = threading.Lock()
+_table_roots: dict[str, str] = {}
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 
-    A local session that names none gets a temporary folder for the life of the process. A cluster
-    must name one: a folder on one machine would be invisible to the others.
+    A session in a single process that names none gets a temporary folder for the life of the
+    process. A cluster must name one: a folder on one machine would be invisible to the others.
     """
     context = spark.sparkContext
     with _first_use:
@@ -41,18 +52,55 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a Parquet table.
+    """Compute the rows once into a Parquet table, which lasts until ``discard`` or process exit.
 
     Loops use this rather than ``checkpointed``: a checkpoint inherits the size estimate of its
     plan, which joins multiply on every pass, while files have a true size.
     """
-    folder = new_folder(rows.sparkSession, "table")
+    folder = f"{_table_root(rows.sparkSession)}/{uuid.uuid4().hex}"
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _table_folders[table] = folder
+    return table
+
+
+def written_and_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """``written``, and how many rows meet an SQL condition, counted while they are written."""
+    seen = Observation()
+    table = written(rows.observe(seen, F.count_if(F.expr(condition)).alias("rows")))
+    return table, seen.get["rows"]
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the storage of results of ``written`` that nothing will read again."""
+    for table in tables:
+        Folder(table.sparkSession, _table_folders.pop(table)).remove()
+
+
+def _table_root(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    with _first_use:
+        if shared not in _table_roots:
+            _table_roots[shared] = f"{shared}/tables-{uuid.uuid4().hex}"
+            root = Folder(spark, _table_roots[shared])
+            atexit.register(_remove_at_exit, root)
+            if root.full_path().startswith("file:") and _is_cluster(spark.sparkContext.master):
+                log.warning("%s is a local path: every executor must have it mounted", shared)
+    return _table_roots[shared]
+
+
+def _remove_at_exit(folder: Folder) -> None:
+    # The JVM may have gone first.
+    with contextlib.suppress(Py4JError, ConnectionError):
+        folder.remove()
+
+
+def _is_cluster(master: str) -> bool:
+    return master.partition("[")[0] != "local"
 
 
 def _temporary(master: str) -> str:
-    if not master.startswith("local"):
+    if _is_cluster(master):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     folder = tempfile.mkdtemp(prefix="qxbook-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

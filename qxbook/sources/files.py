@@ -43,3 +43,7 @@ class Folder:
         """Rename a file unless the new name is taken, and tell whether that happened."""
         source, target = (self._new_path(self._path, each) for each in (name, new_name))
         return not self._files.exists(target) and self._files.rename(source, target)
+
+    def remove(self) -> None:
+        """Delete the folder with its contents. Only for a scratch folder that this process made."""
+        self._files.delete(self._path, True)
