@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qxbook.llm.selection import keep_rows, row_key
 from qxbook.scaleout.joins import lookup
 from qxbook.scaleout.parallel import shuffle_width
-from qxbook.scaleout.scratch import discard, new_folder, written
+from qxbook.scaleout.scratch import new_folder, written
 from qxbook.sources.files import Folder
 
 _LAYOUT_FILE = "_layout.json"
@@ -65,7 +66,8 @@ class DigestIndex:
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The entries that rows of ``doc_id`` and ``digest`` would add, by sort-merge anti-join."""
         firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id"))
-        bucketed = firsts.repartition(self.buckets, "digest")
+        # The metric keeps Spark from moving the join below this shuffle, and so off the buckets.
+        bucketed = firsts.repartition(self.buckets, "digest").observe("offered", F.count("*"))
         return bucketed.join(self.entries().hint("merge"), "digest", "left_anti")
 
     def admit(self, digests: DataFrame) -> None:
@@ -84,36 +86,26 @@ def deduplicate(docs: DataFrame, index: DigestIndex, increments: int = 2) -> Dat
     A null text is the empty text, and a text of any length is hashed whole. A null id comes after
     all others. Repeated rows are all counted and reported alike; no rows give no rows.
     """
-    digests = _admitted(docs, index, increments)
-    sizes = digests.groupBy("digest").agg(F.count("*").alias("group_size"))
-    groups = sizes.join(index.entries().hint("merge"), "digest")
-    return lookup(digests, groups, ["digest"], "doc_id").selectExpr(
-        "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "digest"
-    )
+    return _report(docs, index, increments).drop("row_key")
 
 
 def drop_copies(docs: DataFrame, index: DigestIndex, increments: int = 2) -> DataFrame:
     """The rows that ``deduplicate`` keeps, with all their columns; of repeated rows, one."""
-    discard(_admitted(docs, index, increments))
-    # Inside an array, a null id equals a null id.
-    keyed = docs.select(
-        text_digest(F.col("text")).alias("digest"),
-        F.array(F.col("doc_id").cast("long")).alias("id"),
-        F.struct("*").alias("doc"),
-    )
-    keepers = index.entries().selectExpr("digest", "array(keep_id) AS id")
-    key = ["digest", "id"]
-    return keyed.join(keepers, key, "left_semi").dropDuplicates(key).select("doc.*")
+    kept = _report(docs, index, increments).where("kept")
+    return keep_rows(docs, kept.groupBy("digest").agg(F.min("row_key").alias("row_key")))
 
 
-def _admitted(docs: DataFrame, index: DigestIndex, increments: int) -> DataFrame:
-    doc_id = F.col("doc_id")
-    digests = written(docs.select(doc_id.cast("long"), text_digest(F.col("text")).alias("digest")))
+def _report(docs: DataFrame, index: DigestIndex, increments: int) -> DataFrame:
+    doc_id, digest = F.col("doc_id"), text_digest(F.col("text")).alias("digest")
+    rest = digests = written(docs.select(doc_id.cast("long"), digest, row_key()))
     low, high = digests.agg(F.zeroifnull(F.min(doc_id)), F.zeroifnull(F.max(doc_id))).first()
-    rest = digests
     for step in range(1, increments):
         bound = low + (high - low) * step // increments
         index.admit(rest.where(doc_id <= bound))
         rest = digests.where((doc_id > bound) | doc_id.isNull())
     index.admit(rest)
-    return digests
+    sizes = digests.groupBy("digest").agg(F.count("*").alias("group_size"))
+    groups = sizes.join(index.entries().hint("merge"), "digest")
+    return lookup(digests, groups, ["digest"], "doc_id").selectExpr(
+        "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "digest", "row_key"
+    )

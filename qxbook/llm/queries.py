@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 
 from qxbook.llm import bpe
 from qxbook.llm.exact_dedup import DigestIndex, deduplicate
+from qxbook.llm.jaccard import similarity_classes
+from qxbook.llm.kneser_ney import fit_ngrams
 from qxbook.llm.language import fit_languages, identify_languages
 from qxbook.llm.licenses import scan_licenses
 from qxbook.llm.packing import pack
+from qxbook.llm.quality import assess_quality
+from qxbook.llm.site_templates import extract_text, learn_templates
 
 EXACT_COPIES_SQL = r"""
 WITH digests AS (
@@ -81,3 +85,22 @@ def exact_copies(spark: SparkSession, data_dir: str, index_dir: str | None = Non
     """For each document, the one that stays for its text. Name ``index_dir`` to keep the index."""
     report = deduplicate(read_documents(spark, data_dir), DigestIndex.open(spark, index_dir))
     return report.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a Jaccard similarity of 0.8 on five words."""
+    return similarity_classes(read_documents(spark, data_dir))
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, perplexity and verdict, under a model of the whole corpus."""
+    docs = read_documents(spark, data_dir)
+    return assess_quality(docs, fit_ngrams(docs))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, without what recurs across the pages of its host."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    return extract_text(pages, learn_templates(pages)).selectExpr(
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_template_subtrees"
+    )

@@ -30,6 +30,18 @@ def slices(batches: Batches, column: str = "text", size: int = _SLICE_BYTES) ->
             yield batch.slice(start, end - start)
 
 
+def whole_groups(batches: Batches, key: str) -> Batches:
+    """Recut batches that are sorted by a number, so that no run of one number is split."""
+    held = []
+    for batch in batches:
+        batch = pa.concat_batches([*held, batch])
+        last_run = run_bounds(batch[key].to_numpy())[-2]
+        held = [batch.slice(last_run)]
+        if last_run:
+            yield batch.slice(0, last_run)
+    yield from held
+
+
 def run_bounds(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values starts, followed by the end of the last."""
     changes = np.ones(len(values) + 1, bool)
@@ -100,3 +112,8 @@ def decompress(packed: Iterable[pa.Scalar]) -> pa.Array:
     """The texts that ``compress`` was given."""
     decompressor = zstandard.ZstdDecompressor()
     return pa.array([decompressor.decompress(value.as_py()) for value in packed], pa.string())
+
+
+def compressed(text: Column) -> Column:
+    """``compress`` as a column; the text must not be null."""
+    return F.arrow_udf(compress, "binary")(text)
