@@ -14,7 +14,7 @@ _ENDLESS = 1 << 61
 
 
 def topological_levels(nodes: DataFrame) -> DataFrame:
-    """Order rows of a unique ``node``, the ``needs`` that must precede it, and its own ``due`` time.
+    """Order rows of a unique ``node``, the ``needs`` that must precede it, and its ``due`` time.
 
     Returns ``node``; ``level``, the length of its longest chain of needs; ``due``, the latest due
     time of itself and all that it needs; and ``dangling``, whether one of its own needs is unknown
@@ -41,7 +41,9 @@ def topological_levels(nodes: DataFrame) -> DataFrame:
 def _advance(waiting: DataFrame, known: DataFrame, may_bypass: bool) -> DataFrame:
     """The first pass only drops unknown needs, so that no bypass leads to one."""
     edges = waiting.selectExpr("node", "level", "due", "dangling", "inline(waits)")
-    needs = known.selectExpr("node AS need", "level AS need_level", "due AS need_due", "waits AS onward")
+    needs = known.selectExpr(
+        "node AS need", "level AS need_level", "due AS need_due", "waits AS onward"
+    )
     remaining = f"""CASE
         WHEN {may_bypass} AND size(onward) = 1
             THEN struct(onward[0].need AS need, least(gap + onward[0].gap, {_ENDLESS}) AS gap)

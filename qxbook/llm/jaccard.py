@@ -45,7 +45,7 @@ def similarity_classes(
 def drop_near_copies(
     docs: DataFrame, width: int = SHINGLE_WORDS, forest: Forest = Forest()
 ) -> DataFrame:
-    """Of each class of ``similarity_classes``, the row with the smallest id, with all its columns."""
+    """Of each class of ``similarity_classes``, the whole row with the smallest id."""
     rows, classes = _classes(docs, width, forest)
     found = lookup(rows.select("doc_id", "digest", "node", "row_key"), classes, ["digest"], "node")
     firsts = found.where("doc_id <=> class_id").groupBy("component")
@@ -100,7 +100,7 @@ def _signed(docs: DataFrame, width: int, forest: Forest) -> DataFrame:
 
 
 def _verified(tiles: DataFrame, width: int, threshold: float) -> DataFrame:
-    """For each linked ``node`` of a tile: its ``links`` there, and the lowest node it connects to."""
+    """For each linked ``node`` of a tile: its ``links``, and the lowest node it connects to."""
     least = Fraction(str(threshold))
 
     def verify(batches: Batches) -> Batches:
@@ -111,7 +111,8 @@ def _verified(tiles: DataFrame, width: int, threshold: float) -> DataFrame:
 
     # A repeated row has joined more than once.
     rows = tiles.select("tile", "place", "node", "copies", "partners", "text")
-    dealt = rows.dropDuplicates(["tile", "place"]).repartition("tile").sortWithinPartitions("tile", "place")
+    once = rows.dropDuplicates(["tile", "place"])
+    dealt = once.repartition("tile").sortWithinPartitions("tile", "place")
     return dealt.mapInArrow(verify, "node long, other long, links long")
 
 
@@ -119,10 +120,15 @@ def _links(tile: pa.RecordBatch, width: int, least: Fraction) -> np.ndarray:
     sets = shingle_sets(tile["text"], width)
     sizes = np.array([each.bit_count() for each in sets])
     places, nodes, copies = (tile[name].to_numpy() for name in ("place", "node", "copies"))
-    gaps = [np.flatnonzero(np.unpackbits(np.frombuffer(b, np.uint8))) for b in tile["partners"].to_pylist()]
+    gaps = [
+        np.flatnonzero(np.unpackbits(np.frombuffer(b, np.uint8)))
+        for b in tile["partners"].to_pylist()
+    ]
     left = np.repeat(np.arange(len(tile)), list(map(len, gaps)))
     right = np.searchsorted(places, places[left] + np.concatenate(gaps))
-    shared = np.array([(sets[a] & sets[b]).bit_count() for a, b in zip(left.tolist(), right.tolist())])
+    shared = np.array(
+        [(sets[a] & sets[b]).bit_count() for a, b in zip(left.tolist(), right.tolist())]
+    )
     linked = shared * least.denominator >= least.numerator * (sizes[left] + sizes[right] - shared)
     left, right = left[linked], right[linked]
     links = np.zeros(len(tile), np.int64)

@@ -22,7 +22,9 @@ _CHECKED = {"type", "enum", "pattern", "required", "properties", "additionalProp
 _ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
 
 # The first character of each type's JSON text; a number starts with any other.
-_FIRST_CHARACTERS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+_FIRST_CHARACTERS = {
+    "{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"
+}
 
 
 def violations(
@@ -63,8 +65,14 @@ def violations(
         broken[f".{name}: required"] = ~F.map_contains_key(members, name)
     properties = schema.get("properties", {})
     if schema.get("additionalProperties") is False:
-        broken[": additionalProperties"] = F.exists(F.map_keys(members), lambda key: ~key.isin(list(properties)))
-    found = [F.array(*[F.when(failed, F.concat(path, F.lit(rule))) for rule, failed in broken.items()]).cast("array<string>")]
+        broken[": additionalProperties"] = F.exists(
+            F.map_keys(members), lambda key: ~key.isin(list(properties))
+        )
+    found = [
+        F.array(
+            *[F.when(failed, F.concat(path, F.lit(rule))) for rule, failed in broken.items()]
+        ).cast("array<string>")
+    ]
     for name, inner in properties.items():
         found.append(violations(members[name], inner, exempt, F.concat(path, F.lit(f".{name}"))))
     if "items" in schema:

@@ -87,7 +87,9 @@ def fit_ngrams(docs: DataFrame, order: int = 4, ngrams_per_shard: int = 1 << 18)
                 columns = [np.full(len(grams), language), grams.astype(np.int64), numbers]
                 yield pa.record_batch(columns, ["language", "gram", "count"])
 
-    seen = docs.select(_language(), whole_text()).mapInArrow(count, "language long, gram long, count long")
+    seen = docs.select(_language(), whole_text()).mapInArrow(
+        count, "language long, gram long, count long"
+    )
     counts, size = written_and_counted(_adjusted_counts(seen, order))
     bits = max(1, math.ceil(math.log2(size / ngrams_per_shard + 1)))
     shards = written(_as_hash_arrays(_estimates(counts), bits))
@@ -109,7 +111,9 @@ def cross_entropies(
     """
     order, shard_bits = model.order, model.shard_bits
     total = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _SEGMENT_BYTES)).first()[0] or 0
-    block_count = max(math.ceil(total / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    block_count = max(
+        math.ceil(total / block_bytes), docs.sparkSession.sparkContext.defaultParallelism
+    )
     rows = docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(block_count)).alias("block"),
         _language(),
@@ -129,11 +133,15 @@ def cross_entropies(
         hashes = np.sort(pd.unique(np.concatenate(wanted)))
         bounds = run_bounds(shards := hashes >> 64 - shard_bits)
         lists = pa.ListArray.from_arrays(bounds.astype(np.int32), hashes)
-        return pa.table({"block": pa.repeat(key[0], len(lists)), "shard": shards[bounds[:-1]], "hashes": lists})
+        return pa.table(
+            {"block": pa.repeat(key[0], len(lists)), "shard": shards[bounds[:-1]], "hashes": lists}
+        )
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("shard")
-        hashes, values = (pc.list_flatten(answers[name]).to_numpy() for name in ("hashes", "values"))
+        hashes, values = (
+            pc.list_flatten(answers[name]).to_numpy() for name in ("hashes", "values")
+        )
         parts = []
         for language, part, texts in _unpacked(block):
             grams, bounds = _ngrams(texts, order)
@@ -145,7 +153,9 @@ def cross_entropies(
 
     blocks = rows.groupBy("block")
     questions = blocks.applyInArrow(ask, "block long, shard long, hashes array<long>")
-    answers = _answers(questions, model, lanes=math.ceil(block_count / (_BLOCKS_PER_LOOKUP << shard_bits)))
+    answers = _answers(
+        questions, model, lanes=math.ceil(block_count / (_BLOCKS_PER_LOOKUP << shard_bits))
+    )
     result = rows.select("carry").schema.add("bits", "double").add("bits_error", "double")
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, result)
 
@@ -170,18 +180,26 @@ def _adjusted_counts(seen: DataFrame, order: int) -> DataFrame:
 def _estimates(counts: DataFrame) -> DataFrame:
     """``language``, the ``code`` of each entry (its bytes after one for its kind) and ``value``."""
     level = ["language", "n"]
-    tallies = counts.groupBy(*level).agg(*[F.expr(f"count_if(count = {k}) AS n{k}") for k in (1, 2, 3, 4)])
-    estimated = [f"{k} - {k + 1} * try_divide(n1, n1 + 2 * n2) * try_divide(n{k + 1}, n{k})" for k in (1, 2, 3)]
+    tallies = counts.groupBy(*level).agg(
+        *[F.expr(f"count_if(count = {k}) AS n{k}") for k in (1, 2, 3, 4)]
+    )
+    estimated = [
+        f"{k} - {k + 1} * try_divide(n1, n1 + 2 * n2) * try_divide(n{k + 1}, n{k})"
+        for k in (1, 2, 3)
+    ]
     usable = " AND ".join(f"{each} > 0 AND {each} < {k}" for k, each in enumerate(estimated, 1))
     discounts = tallies.selectExpr(
-        *level, f"IF({usable}, array({', '.join(estimated)}), array{_FALLBACK_DISCOUNTS}) AS discounts"
+        *level,
+        f"IF({usable}, array({', '.join(estimated)}), array{_FALLBACK_DISCOUNTS}) AS discounts",
     )
     # A context has at most 256 continuations.
     context = Window.partitionBy(*level, "context")
     total = F.sum("count").over(context)
     weighed = (
         lookup(counts, discounts, level, "gram", hot_keys(counts, level))
-        .selectExpr("*", "discounts[int(least(count, 3)) - 1] AS cut", "shiftright(gram, 8) AS context")
+        .selectExpr(
+            "*", "discounts[int(least(count, 3)) - 1] AS cut", "shiftright(gram, 8) AS context"
+        )
         .withColumn("share", (F.col("count") - F.col("cut")) / total)
         .withColumn("backoff", F.sum("cut").over(context) / total)
         .withColumn("is_first", F.col("gram") == F.min("gram").over(context))
@@ -212,7 +230,9 @@ def _answers(questions: DataFrame, model: NgramModel, lanes: int) -> DataFrame:
         places, found = _search(hashes, wanted.flatten().to_numpy())
         bounds = offsets_of(found)[wanted.offsets.to_numpy()].astype(np.int32)
         lists = [pa.ListArray.from_arrays(bounds, each[places[found]]) for each in (hashes, values)]
-        return pa.table([asked["block"], asked["shard"], *lists], ["block", "shard", "hashes", "values"])
+        return pa.table(
+            [asked["block"], asked["shard"], *lists], ["block", "shard", "hashes", "values"]
+        )
 
     asked = questions.withColumn("lane", F.col("block") % lanes).groupBy("shard", "lane")
     copies = model.shards.selectExpr("*", f"explode(sequence(0L, {lanes - 1}L)) AS lane")
@@ -284,7 +304,9 @@ def _probabilities(
     return probabilities
 
 
-def _per_letter(costs: np.ndarray, letters: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+def _per_letter(
+    costs: np.ndarray, letters: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """Each text's ratio of cost to letters, and the standard error of that ratio."""
     segments = -(-np.diff(bounds) // _SEGMENT_BYTES)
     text = np.repeat(np.arange(len(segments)), segments)

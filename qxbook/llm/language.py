@@ -23,7 +23,7 @@ _BUCKET_BITS = 18
 
 # Every language borrows this share of the others' n-grams, so that a rare one decides nothing.
 _POOLED_SHARE = 0.01
-# No word is less likely than this in one language, relative to another: names and code turn up in all.
+# A word's least likelihood in one language relative to another: names and code turn up in all.
 _LEAST_LIKELIHOOD = 0.02
 
 _VERDICT_TYPE = "struct<lang_pred: string, score: double, mixture: map<string, double>>"
@@ -60,7 +60,9 @@ def fit_languages(docs: DataFrame, max_languages: int = 200) -> LanguageModel:
         _count_ngrams, "lang string, bucket long, count long"
     )
     totals = partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count"))
-    per_language = totals.groupBy("lang").agg(F.collect_list(F.struct("bucket", "count")).alias("seen"))
+    per_language = totals.groupBy("lang").agg(
+        F.collect_list(F.struct("bucket", "count")).alias("seen")
+    )
     counts = np.zeros((len(languages), 1 << _BUCKET_BITS), np.float32)
     for lang, seen in zip(*per_language.toArrow().columns):
         buckets, numbers = seen.values.flatten()
@@ -164,15 +166,17 @@ def _count_ngrams(batches: Batches) -> Batches:
     for lang, numbers in counts.items():
         numbers[_blank_buckets()] = 0
         seen = np.flatnonzero(numbers)
-        yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "bucket": seen, "count": numbers[seen]})
+        yield pa.record_batch(
+            {"lang": pa.repeat(lang, len(seen)), "bucket": seen, "count": numbers[seen]}
+        )
 
 
 def _word_log_likelihoods(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """By language and word, and each text's number of words; a text without any gets a blank one."""
+    """By language and word, and each text's number of words; an empty text has a blank one."""
     letters, bounds = _letters(texts)
     blank = letters == ord(" ")
     starts = np.flatnonzero(blank[:-1] & ~blank[1:])
-    # A text's first word also takes the padding before it, so that no n-gram counts for a neighbour.
+    # A text's first word also takes its padding, so that no n-gram counts for a neighbour.
     begins = np.zeros(len(letters), bool)
     begins[starts] = True
     firsts = np.searchsorted(starts, bounds[:-1])

@@ -47,8 +47,12 @@ def scan_licenses(
     repeated; no rows give no rows.
     """
     templates = [*markers, *notices]
-    folded = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    worded = docs.select("doc_id", F.regexp_extract_all(folded, F.lit(WORD_PATTERN), 0).alias("words"))
+    folded = F.translate(
+        F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase
+    )
+    worded = docs.select(
+        "doc_id", F.regexp_extract_all(folded, F.lit(WORD_PATTERN), 0).alias("words")
+    )
     idf = _inverse_frequencies(worded, {w for each in templates for w in _words(each.wording)})
     entries = [_entry(each, idf, n < len(markers)) for n, each in enumerate(templates)]
     table = _constant(entries, _TEMPLATES_TYPE)
@@ -61,7 +65,9 @@ def scan_licenses(
 
     candidates = _candidates(words, _postings(entries), count)
     matches = F.array_compact(F.transform(candidates, examine))
-    return worded.select("doc_id", F.size(words).cast("long").alias("n_words"), matches.alias("matches"))
+    return worded.select(
+        "doc_id", F.size(words).cast("long").alias("n_words"), matches.alias("matches")
+    )
 
 
 def _words(text: str) -> list[str]:
@@ -108,7 +114,7 @@ def _constant(value: object, data_type: str) -> Column:
 
 
 def _candidates(words: Column, postings: Mapping[str, list], count: int) -> Column:
-    """Each as ``start * count + template``: Spark removes repeats in linear time only from numbers."""
+    """Each as ``start * count + template``: only numbers lose their repeats in linear time."""
     index = _constant(postings, _POSTINGS_TYPE)
 
     def look_up(word: Column, at: Column) -> Column:
@@ -123,7 +129,9 @@ def _candidates(words: Column, postings: Mapping[str, list], count: int) -> Colu
 def _match(words: Column, template: Column, start: Column) -> Column:
     def around(first: Column, length: Column | int) -> Column:
         low = F.greatest(first - template["slack"], F.lit(0))
-        return F.slice(words, low + 1, F.greatest(first + length + template["slack"] - low, F.lit(0)))
+        return F.slice(
+            words, low + 1, F.greatest(first + length + template["slack"] - low, F.lit(0))
+        )
 
     def earned(word: Column, position: Column) -> Column:
         in_place = F.array_contains(around(start + position, 1), word)
@@ -131,7 +139,9 @@ def _match(words: Column, template: Column, start: Column) -> Column:
 
     weight = F.aggregate(F.transform(template["words"], earned), F.lit(0.0), lambda a, b: a + b)
     score = F.round(weight, _SCORE_DECIMALS)
-    passage = F.concat(F.lit(" "), F.array_join(around(start, F.size(template["words"])), " "), F.lit(" "))
+    passage = F.concat(
+        F.lit(" "), F.array_join(around(start, F.size(template["words"])), " "), F.lit(" ")
+    )
     has_phrases = F.forall(template["phrases"], lambda phrase: passage.contains(phrase))
     return F.when(
         has_phrases & (score >= template["min_score"]),

@@ -50,7 +50,11 @@ class Forest:
 
     def depth_for(self, links: float) -> int:
         """The longest prefix that finds so many links at the threshold, all with the recall."""
-        enough = (d for d in range(DEPTH, 0, -1) if links * self.miss(self.threshold, d) <= 1 - self.recall)
+        enough = (
+            d
+            for d in range(DEPTH, 0, -1)
+            if links * self.miss(self.threshold, d) <= 1 - self.recall
+        )
         if depth := next(enough, None):
             return depth
         raise ValueError("this threshold and recall need more trees")
@@ -77,7 +81,9 @@ def find_candidates(signatures: DataFrame, sets: int, forest: Forest) -> DataFra
     leaves = written(_sorted_tries(signatures).where(F.col("shared") >= last))
     found, searching = [], None
     for depth in range(first, last - 1, -1):
-        tiles = _tiles(leaves, depth, searching, forest).join(signatures.select("node", "paths"), "node")
+        tiles = _tiles(leaves, depth, searching, forest).join(
+            signatures.select("node", "paths"), "node"
+        )
         found.append(written(_screened(tiles, depth, depth == first, forest)))
         doubts = union_all(found).groupBy("node").agg(F.sum("doubt").alias("doubt"))
         at_risk = (1 + F.col("doubt")) * forest.miss(forest.threshold, depth) > 1 - forest.recall
@@ -104,7 +110,7 @@ def _sorted_tries(signatures: DataFrame) -> DataFrame:
 
 
 def _tiles(leaves: DataFrame, depth: int, searching: DataFrame | None, forest: Forest) -> DataFrame:
-    """Cut the leaves under each node into chunks, and pair every searching chunk with every chunk."""
+    """Cut the leaves under each node into chunks, and pair each searching chunk with all."""
     branch = ["tree", "prefix"]
     level = leaves.where(F.col("shared") >= depth).selectExpr(
         "tree",
@@ -128,7 +134,9 @@ def _tiles(leaves: DataFrame, depth: int, searching: DataFrame | None, forest: F
     branches = written(branches.where("leaves > 1 AND active > 0"))
     return (
         salted_join(level, branches, branch, "node", "inner", crowded)
-        .selectExpr("*", "IF(searches, 0, active) + pmod(xxhash64(node), IF(searches, active, idle)) AS own")
+        .selectExpr(
+            "*", "IF(searches, 0, active) + pmod(xxhash64(node), IF(searches, active, idle)) AS own"
+        )
         .selectExpr("*", "explode(sequence(0, active + IF(searches, idle, 0) - 1)) AS met")
         .selectExpr(
             f"xxhash64({depth}, tree, prefix, least(own, met), greatest(own, met)) AS tile",
@@ -147,7 +155,8 @@ def _screened(tiles: DataFrame, depth: int, is_first: bool, forest: Forest) -> D
         for batch in whole_groups(batches, "tile"):
             yield _mark_candidates(batch, depth, is_first, forest, least_agreement)
 
-    return tiles.repartition("tile").sortWithinPartitions("tile", "node").mapInArrow(screen, _CANDIDATES)
+    dealt = tiles.repartition("tile").sortWithinPartitions("tile", "node")
+    return dealt.mapInArrow(screen, _CANDIDATES)
 
 
 def _mark_candidates(
@@ -184,5 +193,11 @@ def _mark_candidates(
             doubt[ends] += weight
     places = np.flatnonzero(involved)
     bitmaps = [row.tobytes().rstrip(b"\0") for row in np.packbits(marks[places], axis=1)]
-    columns = [tile[places], batch["node"].take(places), places, pa.array(bitmaps, pa.binary()), doubt[places]]
+    columns = [
+        tile[places],
+        batch["node"].take(places),
+        places,
+        pa.array(bitmaps, pa.binary()),
+        doubt[places],
+    ]
     return pa.record_batch(columns, ["tile", "node", "place", "partners", "doubt"])

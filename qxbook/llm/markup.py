@@ -17,7 +17,9 @@ BLOCKS = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = "iframe noembed noframes script style textarea title".split()
-_INVISIBLE = frozenset([*_RAW_TEXT, *"audio canvas noscript object select svg template video".split()])
+_INVISIBLE = frozenset(
+    [*_RAW_TEXT, *"audio canvas noscript object select svg template video".split()]
+)
 
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {

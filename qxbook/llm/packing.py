@@ -36,16 +36,22 @@ def pack(
     placed = written(
         rows.mapInArrow(_place, "doc_id long, ids binary, part int, before long, doc_tokens long")
     )
-    totals = placed.groupBy("part").agg(F.sum("doc_tokens").alias("total"), F.min("doc_id").alias("low"))
+    totals = placed.groupBy("part").agg(
+        F.sum("doc_tokens").alias("total"), F.min("doc_id").alias("low")
+    )
     running = F.sum("total").over(Window.orderBy("low", "part"))
     origins = totals.select("part", (running - F.col("total")).alias("origin"))
     size = int(sequence_length)
     return (
         placed.join(F.broadcast(origins), "part")
         .selectExpr("*", "origin + before AS first", "origin + before + doc_tokens AS end")
-        .selectExpr("*", f"explode(sequence(first DIV {size}, (end - 1) DIV {size})) AS sequence_id")
+        .selectExpr(
+            "*", f"explode(sequence(first DIV {size}, (end - 1) DIV {size})) AS sequence_id"
+        )
         .selectExpr("*", f"greatest(first, sequence_id * {size}) AS cut")
-        .selectExpr("*", "cut - first AS start", f"least(end, (sequence_id + 1) * {size}) - cut AS length")
+        .selectExpr(
+            "*", "cut - first AS start", f"least(end, (sequence_id + 1) * {size}) - cut AS length"
+        )
         .selectExpr(
             "doc_id",
             "start",
@@ -72,7 +78,9 @@ def assemble(
         F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(piece)).alias("pieces")
     )
     missing = F.when(F.bit_count("n_tokens") > 1, sequence_length - F.col("n_tokens")).otherwise(0)
-    padding = F.substring(F.lit(packed_id(padding_id) * sequence_length), 1, (missing * ID_BYTES).cast("int"))
+    padding = F.substring(
+        F.lit(packed_id(padding_id) * sequence_length), 1, (missing * ID_BYTES).cast("int")
+    )
     ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     return grouped.select(
         "sequence_id",

@@ -65,7 +65,9 @@ class Page:
         What the page marks as furniture goes as well, as does all outside an article that it marks.
         """
         recurring = {element for element, found in self.subtrees().items() if found in template}
-        return visible_text(self._articles or [self._root], recurring | self._furniture), len(recurring)
+        return visible_text(
+            self._articles or [self._root], recurring | self._furniture
+        ), len(recurring)
 
     def content_hash(self) -> int:
         """A 63-bit number that is equal for copies of one article, whatever surrounds it."""
@@ -84,7 +86,8 @@ class Page:
                 size += self._size[child]
                 if child in self._holds_content or child.tag in ("h1", "main"):
                     self._holds_content.add(element)
-        self._digest[element], self._size[element] = xxh3_64_intdigest("".join(parts).encode()), size
+        self._digest[element] = xxh3_64_intdigest("".join(parts).encode())
+        self._size[element] = size
 
     def _with_text(self, element: Element) -> list[Element]:
         return [c for c in reversed(element.children) if not isinstance(c, str) and self._size[c]]
@@ -105,7 +108,9 @@ class Page:
             pending += [(child, within) for child in self._with_text(element)]
         return marked["article"] or marked["main"]
 
-    def _is_furniture(self, element: Element, attributes: dict[str, str], within: str | None) -> bool:
+    def _is_furniture(
+        self, element: Element, attributes: dict[str, str], within: str | None
+    ) -> bool:
         found = element.tag in _FURNITURE_TAGS or element.tag == "header" and not within
         if attributes and element.tag not in ("html", "body", "main"):
             if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
@@ -115,5 +120,5 @@ class Page:
             found |= attributes.get("role") in _FURNITURE_ROLES or bool(words & _FURNITURE_WORDS)
             found |= "header" in words and not within
         # A form, or a wrapper named like "with-sidebar", can enclose the whole content.
-        encloses = element in self._holds_content and 2 * self._size[element] > self._size[self._root]
-        return found and not encloses
+        is_most = 2 * self._size[element] > self._size[self._root]
+        return found and not (is_most and element in self._holds_content)

@@ -58,14 +58,18 @@ def assess_quality(
     return _assess(docs, model, rules).drop("row_key")
 
 
-def keep_good(docs: DataFrame, model: NgramModel, rules: QualityRules = QualityRules()) -> DataFrame:
+def keep_good(
+    docs: DataFrame, model: NgramModel, rules: QualityRules = QualityRules()
+) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with all their columns; of repeated rows, one."""
     return keep_rows(docs, _assess(docs, model, rules).where("kept"))
 
 
 def _assess(docs: DataFrame, model: NgramModel, rules: QualityRules) -> DataFrame:
     counts = F.arrow_udf(_count_all, ", ".join(f"{name} long" for name in COUNTS))(whole_text())
-    carry = F.struct("doc_id", row_key(), F.xxhash64("lang").alias("language"), counts.alias("counts"))
+    carry = F.struct(
+        "doc_id", row_key(), F.xxhash64("lang").alias("language"), counts.alias("counts")
+    )
     words, bits, error = F.col("n_words"), F.col("bits"), F.col("bits_error")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
     scored = written(
@@ -76,7 +80,9 @@ def _assess(docs: DataFrame, model: NgramModel, rules: QualityRules) -> DataFram
     )
     doubt = rules.standard_errors * error
     in_band = (bits + doubt >= F.col("low")) & (bits - doubt <= F.col("high"))
-    return lookup(scored, _bands(scored.where("NOT base_failed"), rules), ["language"], "row_key").select(
+    return lookup(
+        scored, _bands(scored.where("NOT base_failed"), rules), ["language"], "row_key"
+    ).select(
         "doc_id",
         *COUNTS,
         "base_failed",
@@ -89,7 +95,7 @@ def _assess(docs: DataFrame, model: NgramModel, rules: QualityRules) -> DataFram
 
 
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
-    # Spark keeps a count per distinct value; rounding bounds that, however many documents there are.
+    # Spark keeps a count per distinct value; rounding bounds their number for any corpus.
     rounded = F.exp(F.round(F.log1p("bits"), 4)) - 1
     summary = scored.groupBy("language").agg(F.percentile(rounded, [0.25, 0.5, 0.75]).alias("q"))
     lower, median, upper = (F.col("q")[place] for place in range(3))
@@ -102,7 +108,9 @@ def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _count_all(texts: pa.Array) -> pa.Array:
-    return pa.concat_arrays([_count(part["text"]) for part in slices([pa.record_batch({"text": texts})])])
+    return pa.concat_arrays(
+        [_count(part["text"]) for part in slices([pa.record_batch({"text": texts})])]
+    )
 
 
 def _count(texts: pa.Array) -> pa.StructArray:

@@ -59,7 +59,11 @@ def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     found = identify_languages(docs, fit_languages(docs.where(~held_out)))
     return found.select(
-        "doc_id", held_out.alias("held_out"), "lang_pred", "score", F.to_json("mixture").alias("mixture")
+        "doc_id",
+        held_out.alias("held_out"),
+        "lang_pred",
+        "score",
+        F.to_json("mixture").alias("mixture"),
     )
 
 
@@ -67,7 +71,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum."""
     pieces = pack(bpe.encode(read_documents(spark, data_dir), bpe.load_tokenizer()))
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

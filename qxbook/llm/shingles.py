@@ -26,11 +26,13 @@ def sketch(texts: pa.Array, width: int, labels: int) -> tuple[list[bytes], list[
     sets = [_distinct(hashes[start:end]) for start, end in pairwise(bounds)]
     short, factors = hashes.astype(np.uint32), _odd_numbers(labels).astype(np.uint32)
     minima = np.stack([np.minimum.reduceat(short * each, bounds[:-1]) for each in factors], axis=1)
-    return [xxhash.xxh3_128_digest(s) for s in sets], list(map(len, sets)), scramble(minima).astype(np.uint8)
+    return [
+        xxhash.xxh3_128_digest(s) for s in sets
+    ], list(map(len, sets)), scramble(minima).astype(np.uint8)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[int]:
-    """Each text's shingles as the set bits of a number. No hash is involved, so none can collide."""
+    """Each text's shingles as the set bits of a number. No hash is used, so none collides."""
     words, _, starts, bounds = _padded_words(texts, width)
     shingles = window_ids(words, width)[starts]
     sets = []
@@ -41,8 +43,10 @@ def shingle_sets(texts: pa.Array, width: int) -> list[int]:
     return sets
 
 
-def _padded_words(texts: pa.Array, width: int) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
-    """Word numbers (0 pads), their spellings, where shingles start, and each text's first shingle."""
+def _padded_words(
+    texts: pa.Array, width: int
+) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
+    """Word numbers (0 pads), their spellings, where shingles start, and each text's first."""
     words, rows = split_words(texts)
     counts = np.bincount(rows, minlength=len(texts))
     padding = np.maximum(width - counts, 0)

@@ -50,7 +50,9 @@ def learn_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) ->
     for zone in Zone:
         least, share = getattr(recurrence, zone.name.lower())
         in_zone = F.col("subtree").bitwiseAND(3) == zone.value
-        needed = F.when(in_zone, F.greatest(F.lit(least), F.col("host_pages") * share)).otherwise(needed)
+        needed = F.when(
+            in_zone, F.greatest(F.lit(least), F.col("host_pages") * share)
+        ).otherwise(needed)
     recurring = lookup(counts, sizes, ["host"], "subtree").where(F.col("pages") >= needed)
     return written(recurring.groupBy("host").agg(F.collect_list("subtree").alias("template")))
 
@@ -69,7 +71,9 @@ def extract_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     hosted = pages.select(F.col("page_id").cast("long"), "url", _host(), "html")
     packed = hosted.withColumn("html", compressed(whole_text("html")))
     joined = lookup(packed, templates, ["host"], "page_id, url", hot_keys(hosted, ["host"]))
-    return joined.mapInArrow(_extract, "page_id long, url string, text string, n_template_subtrees long")
+    return joined.mapInArrow(
+        _extract, "page_id long, url string, text string, n_template_subtrees long"
+    )
 
 
 def _host() -> Column:
@@ -79,7 +83,9 @@ def _host() -> Column:
 def _hash_subtrees(batches: Batches) -> Batches:
     for batch in slices(batches, "html"):
         pages = map(Page, batch["html"].to_pylist())
-        contents, hashes = zip(*((p.content_hash(), [_WHOLE_PAGE, *p.subtrees().values()]) for p in pages))
+        contents, hashes = zip(
+            *((p.content_hash(), [_WHOLE_PAGE, *p.subtrees().values()]) for p in pages)
+        )
         yield pa.record_batch({"host": batch["host"], "content": contents, "subtrees": hashes})
 
 
@@ -87,9 +93,13 @@ def _extract(batches: Batches) -> Batches:
     known_host, template = None, frozenset()
     for batch in slices(batches, "html"):
         extracts = []
-        for host, hashes, html in zip(batch["host"].to_pylist(), batch["template"], decompress(batch["html"]).to_pylist()):
+        for host, hashes, html in zip(
+            batch["host"].to_pylist(), batch["template"], decompress(batch["html"]).to_pylist()
+        ):
             if host != known_host:
-                known_host, template = host, frozenset(hashes.values.to_numpy().tolist() if hashes.is_valid else ())
+                known_host, template = host, frozenset(
+                    hashes.values.to_numpy().tolist() if hashes.is_valid else ()
+                )
             extracts.append(Page(html).main_text(template))
         texts, deleted = zip(*extracts)
         columns = [batch["page_id"], batch["url"], texts, deleted]

@@ -61,25 +61,31 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     found = F.array(*[F.when(F.expr(condition), name) for name, condition in faults.items()])
     # Calls on a cycle have no level, and stay in their turn.
     slot = """IF(is_call OR is_answer,
-        struct(coalesce(due, call.turn) AS due, zeroifnull(level) AS level, call AS place, is_answer),
+        struct(coalesce(due, call.turn) AS due, zeroifnull(level) AS level, call AS place,
+               is_answer),
         struct(turn AS due, 0L AS level, place, is_answer))"""
     placed = linked.select(
         *("conv_id", "turn", "kind", "call_id", "json"),
         F.sort_array(F.concat("problems", F.array_compact(found))).alias("problems"),
         F.expr(slot).alias("slot"),
     )
-    return _numbered(placed).select("conv_id", "position", "turn", "kind", "call_id", "problems", "json")
+    return _numbered(placed).select(
+        "conv_id", "position", "turn", "kind", "call_id", "problems", "json"
+    )
 
 
 def _entries(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     """A row for each message and for each of its calls, with its ``place`` in the log."""
     fingerprint = F.md5(F.to_json(F.struct(*_MESSAGE_COLUMNS))).alias("fingerprint")
     distinct = messages.select(*_MESSAGE_COLUMNS).distinct().select("*", fingerprint)
-    calls = "transform(array_compact(tool_calls), c -> struct(c.id AS id, c.name AS name, c.arguments AS arguments))"
-    parts = distinct.selectExpr("*", f"posexplode(array_prepend(coalesce({calls}, array()), NULL)) AS (index, made)")
+    call = "struct(c.id AS id, c.name AS name, c.arguments AS arguments)"
+    calls = f"transform(array_compact(tool_calls), c -> {call})"
+    parts = distinct.selectExpr(
+        "*", f"posexplode(array_prepend(coalesce({calls}, array()), NULL)) AS (index, made)"
+    )
     parts = parts.selectExpr(
         "*",
-        "CASE WHEN index > 0 THEN 'call' WHEN role = 'tool' THEN 'result' ELSE 'message' END AS kind",
+        "IF(index > 0, 'call', IF(role = 'tool', 'result', 'message')) AS kind",
         "CASE WHEN index > 0 THEN made.id WHEN role = 'tool' THEN tool_call_id END AS call_id",
         "try_parse_json(made.arguments) AS arguments",
     )
@@ -98,7 +104,9 @@ def _entries(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         _link(F.col("call_id")).alias("link"),
         F.struct("turn", "fingerprint", "index").alias("place"),
         F.coalesce(needs, F.array()).alias("needs"),
-        F.when(F.col("kind") == "call", _argument_problems(tools)).otherwise(F.array()).alias("problems"),
+        F.when(
+            F.col("kind") == "call", _argument_problems(tools)
+        ).otherwise(F.array()).alias("problems"),
         F.expr(canonical).alias("json"),
     )
 
@@ -139,6 +147,10 @@ def _links(entries: DataFrame) -> DataFrame:
 
 
 def _numbered(placed: DataFrame) -> DataFrame:
-    numbered = number_rows(placed, ["conv_id", "slot"], "number").withColumn("talk", F.array("conv_id"))
+    numbered = number_rows(placed, ["conv_id", "slot"], "number").withColumn(
+        "talk", F.array("conv_id")
+    )
     firsts = numbered.groupBy("talk").agg(F.min("number").alias("first"))
-    return lookup(numbered, firsts, ["talk"], "number").withColumn("position", F.expr("number - first"))
+    return lookup(numbered, firsts, ["talk"], "number").withColumn(
+        "position", F.expr("number - first")
+    )

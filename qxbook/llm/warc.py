@@ -26,8 +26,8 @@ from qxbook.llm.warc_format import (
     split_records,
 )
 
-_TEXT_COLUMNS = "warc_type record_id refers_to target_uri source_digest block_digest problem".split()
-_DERIVED = pa.schema([*((name, pa.string()) for name in _TEXT_COLUMNS), ("record", pa.binary())])
+_COLUMNS = "warc_type record_id refers_to target_uri source_digest block_digest problem".split()
+_DERIVED = pa.schema([*((name, pa.string()) for name in _COLUMNS), ("record", pa.binary())])
 
 _STATUS_LINE = re.compile(r"HTTP/[0-9.]+ +([0-9]{3})")
 _HTML_TYPES = ("", "text/html", "application/xhtml+xml")
@@ -58,24 +58,29 @@ def derive_records(records: DataFrame) -> DataFrame:
             rows = [row for source in batch["record"].to_pylist() for row in _derive(source or b"")]
             yield pa.RecordBatch.from_pylist(rows, _DERIVED)
 
-    return records.select(F.col("record").cast("binary")).mapInArrow(derive, from_arrow_schema(_DERIVED))
+    return records.select(F.col("record").cast("binary")).mapInArrow(
+        derive, from_arrow_schema(_DERIVED)
+    )
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``record`` of the plain or gzipped archives at a path. A task holds one file at a time."""
+    """Each ``record`` of the plain or gzipped archives at a path, a whole file at a time."""
 
     def split(batches: Batches) -> Batches:
         held, size = [], 0
         for content in (value.as_py() for batch in batches for value in batch["content"]):
             stream = io.BytesIO(content)
-            for record in split_records(gzip.open(stream) if content[:2] == b"\x1f\x8b" else stream):
+            for record in split_records(
+                gzip.open(stream) if content[:2] == b"\x1f\x8b" else stream
+            ):
                 held.append(record)
                 if (size := size + len(record)) >= _BATCH_BYTES:
                     yield pa.record_batch({"record": held})
                     held, size = [], 0
         yield pa.record_batch({"record": pa.array(held, pa.binary())})
 
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(split, "record binary")
+    files = spark.read.format("binaryFile").load(path).select("content")
+    return files.mapInArrow(split, "record binary")
 
 
 def write_records(records: DataFrame, path: str, compression: str = "gzip") -> None:
@@ -114,7 +119,9 @@ def _derive(source: bytes) -> Iterator[dict]:
             ("Content-Type", content_type),
         ]
         values = (kind, ids[kind], refers_to, target, fields.get("warc-payload-digest"), digest)
-        yield dict(zip(_DERIVED.names, (*values, described.get("problem"), build_record(headers, block))))
+        yield dict(
+            zip(_DERIVED.names, (*values, described.get("problem"), build_record(headers, block)))
+        )
 
 
 def _describe(record: Message, fields: dict[str, str]) -> tuple[dict, str | None]:
@@ -144,6 +151,10 @@ def _describe(record: Message, fields: dict[str, str]) -> tuple[dict, str | None
         return described, text
     elements = parse(text)
     titles = (" ".join(unescape("".join(e.children)).split()) for e in elements if e.tag == "title")
-    targets = ((e.tag, e.attributes().get(_LINK_ATTRIBUTES[e.tag])) for e in elements if e.tag in _LINK_ATTRIBUTES)
+    targets = (
+        (e.tag, e.attributes().get(_LINK_ATTRIBUTES[e.tag]))
+        for e in elements
+        if e.tag in _LINK_ATTRIBUTES
+    )
     links = [{"tag": tag, "url": url} for tag, url in targets if url]
     return described | {"title": next(titles, None), "links": links}, visible_text(elements[:1])

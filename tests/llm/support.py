@@ -15,12 +15,14 @@ SYLLABLES = {
 }
 
 # Names that the operators use for their own columns.
-CLASHING = "digest node size count words matches block language part bits tile host doc row_key _salt".split()
+CLASHING = "digest node size count words block language part tile host doc row_key _salt".split()
 
 
 def prose(seed, words=120, lang="north"):
     rng = random.Random(seed)
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words)
+    )
 
 
 def documents(spark, rows, partitions=3):

@@ -59,7 +59,9 @@ def test_the_automaton_spells_every_word_as_its_merges_do(choices):
             merges.append(merge)
     words = [bytes(word) for n in range(1, 9) for word in itertools.product(b"ab", repeat=n)]
     bounds = np.cumsum([0, *map(len, words)])
-    tokens, firsts = compile_merges(ids, merges).encode(np.frombuffer(b"".join(words), "u1"), bounds)
+    tokens, firsts = compile_merges(ids, merges).encode(
+        np.frombuffer(b"".join(words), "u1"), bounds
+    )
     found = [tokens[start:end].tolist() for start, end in itertools.pairwise(firsts)]
     assert found == [[ids[token] for token in merge_in_order(word, merges)] for word in words]
 
@@ -67,7 +69,10 @@ def test_the_automaton_spells_every_word_as_its_merges_do(choices):
 def test_odd_texts_get_the_library_s_ids_and_come_back(spark, library):
     rng = random.Random(1)
     texts = ["".join(rng.choices(FRAGMENTS, k=rng.randrange(25))) for _ in range(4000)]
-    texts += [f"a{c}'s  {c}1{c}\n\n{c}" for c in map(chr, [*range(0, 0xD800, 23), *range(0xE000, 0x34000, 97)])]
+    texts += [
+        f"a{c}'s  {c}1{c}\n\n{c}"
+        for c in map(chr, [*range(0, 0xD800, 23), *range(0xE000, 0x34000, 97)])
+    ]
     texts += [None, "", "a" * 20_001, "=" * 777, prose(1, 200_000)]
     rows = [*enumerate(texts), (None, "no id"), (0, texts[0])]
     tokenizer = bpe.load_tokenizer()
@@ -117,11 +122,15 @@ def test_pieces_and_padded_sequences_by_hand(spark):
         (0, [10, 11, 12, 1, 1, 20, 21, 22, 23], [0, 4, 5]),
         (1, [24, 1, 1, *[99] * 6], [0, 2]),
     ]
-    assert tuples(assemble(pack(encoded, 8), 8), "n_tokens", "token_ids")[0] == (4, packed([23, 24, 1, 1]))
+    assert tuples(assemble(pack(encoded, 8), 8), "n_tokens", "token_ids")[0] == (
+        4, packed([23, 24, 1, 1])
+    )
 
 
 def test_packed_partitions_leave_no_gap_and_lose_no_id(spark, library):
-    rows = [*((n, prose(n, n * 7)) for n in range(60)), (60, None), (61, ""), (62, prose(1, 30_000))]
+    rows = [
+        *((n, prose(n, n * 7)) for n in range(60)), (60, None), (61, ""), (62, prose(1, 30_000))
+    ]
     pieces = records(pack(bpe.encode(documents(spark, rows, partitions=7), bpe.load_tokenizer())))
     position, joined = 0, dict.fromkeys(dict(rows), b"")
     for piece in sorted(pieces, key=lambda piece: (piece["sequence_id"], piece["offset"])):
@@ -134,7 +143,10 @@ def test_packed_partitions_leave_no_gap_and_lose_no_id(spark, library):
 
 
 def test_the_sample_s_checksums(spark, samples, library):
-    ids = {doc["doc_id"]: [*ids_of(library, doc["text"]), 1] for doc in sample_rows(samples, "documents")}
+    ids = {
+        doc["doc_id"]: [*ids_of(library, doc["text"]), 1]
+        for doc in sample_rows(samples, "documents")
+    }
     pieces = tuples(queries.packed_sequences(spark, str(samples / "sf0.001")))
     assert sum(piece[2] for piece in pieces) == sum(map(len, ids.values()))
     for doc_id, start, length, checksum, doc_tokens, *_ in pieces:

@@ -49,7 +49,9 @@ def test_a_later_session_appends_only_unseen_digests(spark, tmp_path, as_if_larg
     index = DigestIndex.open(spark, path, buckets=99)
     later = documents(spark, [(1, "text 10"), (2, "new"), (50, "new")])
     for _ in range(2):
-        assert tuples(deduplicate(later, index), *REPORT) == [(1, 10, 1, False), (2, 2, 2, True), (50, 2, 2, False)]
+        assert tuples(deduplicate(later, index), *REPORT) == [
+            (1, 10, 1, False), (2, 2, 2, True), (50, 2, 2, False)
+        ]
         assert (index.buckets, index.entries().count()) == (3, 31)
     for file in tmp_path.glob("*/part-*"):
         digests = pq.read_table(file)["digest"].to_pylist()

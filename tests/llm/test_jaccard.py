@@ -28,7 +28,9 @@ def all_pairs(rows):
             for member in (merged := classes[a] | classes[b]):
                 classes[member] = merged
     ids = [[rows[n][0] for n in members if rows[n][0] is not None] for members in classes]
-    found = [(row[0], min(ids[n], default=None), links[n], len(classes[n])) for n, row in enumerate(rows)]
+    found = [
+        (row[0], min(ids[n], default=None), links[n], len(classes[n])) for n, row in enumerate(rows)
+    ]
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
@@ -61,13 +63,27 @@ def test_a_large_group_is_tiled_climbs_the_trees_and_loses_no_link(spark, as_if_
         return screened(tiles, depth, *rest)
 
     monkeypatch.setattr(lsh_forest, "_screened", watched)
-    assert tuples(similarity_classes(documents(spark, rows), forest=Forest(tile_sets=20))) == all_pairs(rows)
+    assert tuples(
+        similarity_classes(documents(spark, rows), forest=Forest(tile_sets=20))
+    ) == all_pairs(rows)
     assert list(tile_sizes)[:2] == [5, 4] and max(tile_sizes.values()) < 70
 
 
 def test_odd_rows_and_the_exact_threshold(spark):
     long = prose(1, 100_000)
-    texts = [None, "", " \n", "a b", "a\tb", "a B", "a b c", "la " * 9, "la " * 90, long, edited(long, 1, 300)]
+    texts = [
+        None,
+        "",
+        " \n",
+        "a b",
+        "a\tb",
+        "a B",
+        "a b c",
+        "la " * 9,
+        "la " * 90,
+        long,
+        edited(long, 1, 300),
+    ]
     # The first has 40 of the second's 50 shingles, and the third 39 of the fourth's 49.
     texts += [numbered(0, 44), numbered(0, 54), numbered(100, 143), numbered(100, 153)]
     texts += [f"{long[:200_000]} {prose(2, 70_000)}"]
@@ -81,7 +97,9 @@ def test_odd_rows_and_the_exact_threshold(spark):
 
 
 def test_prefixes_match_as_often_as_the_recall_assumes():
-    texts = [numbered(1000 * n + shift, 1000 * n + shift + 94) for n in range(2000) for shift in (0, 10)]
+    texts = [
+        numbered(1000 * n + shift, 1000 * n + shift + 94) for n in range(2000) for shift in (0, 10)
+    ]
     labels = sketch(pa.array(texts), 5, 256)[2].reshape(2000, 2, 32, 8)
     matching_trees = (labels[:, 0] == labels[:, 1])[:, :, :5].all(axis=2).sum(axis=1)
     assert np.mean(matching_trees) == pytest.approx(32 * 0.8**5, rel=0.03)

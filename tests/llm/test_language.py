@@ -46,12 +46,19 @@ def test_a_text_without_a_letter_is_undetermined_whatever_its_neighbours(spark,
     texts = [None, "ska", "", "12 + 3 € …", "ТУ ДА", "\n", "la", ""]
     together = judged(spark, model, texts, partitions=1)
     assert [row["lang_pred"] for row in together] == "und north und und east und south und".split()
-    assert all(row["score"] == 0 and not row["mixture"] for row in together if row["lang_pred"] == "und")
+    assert all(
+        row["score"] == 0 and not row["mixture"] for row in together if row["lang_pred"] == "und"
+    )
     assert together == judged(spark, model, texts, partitions=8)
 
 
 def test_the_filter_keeps_whole_rows_with_a_main_language(spark, model):
-    rows = [(None, prose(1), None), (2, prose(2), "south"), (2, prose(2), "south"), (3, "1 2 3", "north")]
+    rows = [
+        (None, prose(1), None),
+        (2, prose(2), "south"),
+        (2, prose(2), "south"),
+        (3, "1 2 3", "north"),
+    ]
     docs = documents(spark, rows)
     assert tuples(keep_identified(docs, model)) == tuples(docs)[:3]
 

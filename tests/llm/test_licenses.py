@@ -27,14 +27,29 @@ def search(text):
 
 def test_markers_are_found_wherever_a_plain_search_finds_them(spark, tmp_path):
     rng = random.Random(2)
-    parts = ["CC", "cc", "BY", "by", "General public", "LICENSE", "LİCENSE", "all rights", "reserved", "é"]
+    parts = [
+        "CC",
+        "cc",
+        "BY",
+        "by",
+        "General public",
+        "LICENSE",
+        "LİCENSE",
+        "all rights",
+        "reserved",
+        "é",
+    ]
     gaps = [" ", " ", "-", "\n", "_", "", "\xa0"]
-    texts = ["".join(rng.choice(parts) + rng.choice(gaps) for _ in range(n % 30)) for n in range(400)]
+    texts = [
+        "".join(rng.choice(parts) + rng.choice(gaps) for _ in range(n % 30)) for n in range(400)
+    ]
     rows = [*enumerate([*texts, None, "", "!?", "by cc " * 30_000]), (1, texts[1]), (None, "cc by")]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     result = queries.license_scan(spark, str(tmp_path))
     assert not re.search("Python|Arrow|Exchange", plan_of(result))
-    expected = sorted(((n, *search(text)) for n, text in rows), key=lambda row: (row[0] is not None, row[0]))
+    expected = sorted(
+        ((n, *search(text)) for n, text in rows), key=lambda row: (row[0] is not None, row[0])
+    )
     assert tuples(result.drop("labels", "score")) == expected
     assert set(tuples(result.selectExpr("n_base > 0", "score", "labels = base_labels"))) == {
         (False, 0.0, True),
@@ -45,13 +60,14 @@ def test_markers_are_found_wherever_a_plain_search_finds_them(spark, tmp_path):
 def test_notices_survive_small_edits_but_need_their_key_phrases(spark):
     grant = (
         "Permission is hereby granted, {}, to any {}person obtaining a copy of this software and "
-        'associated documentation files (the "Software"), to deal in the Software without restriction'
+        'associated documentation files (the "Software"), to deal in the Software '
+        "without restriction"
     )
     cases = {
         "Licensed under the Apache License, Version 2.0.": {"apache-2.0"},
         "Licensed under the Apache Software License, version 2.0": {"apache-2.0"},
         "Licensed under the Apache License, Version 1.1": set(),
-        f"Apache {prose(1, 9)} licensed {prose(2, 9)} under the license {prose(3, 9)} version 2.0": set(),
+        f" {prose(1, 9)} ".join(["Apache", "licensed", "under the license", "version 2.0"]): set(),
         grant.format("free of charge", "natural or legal "): {"mit"},
         grant.format("for a small charge", ""): set(),
         "under the GNU General Public License, version 3": {"gpl", "gpl-3.0"},
@@ -65,7 +81,10 @@ def test_notices_survive_small_edits_but_need_their_key_phrases(spark):
 
 
 def test_a_missing_word_costs_less_the_commoner_it_is(spark):
-    rows = [(1, "Licensed under an Apache License, Version 2.0"), (2, "Issued under the Apache License, Version 2.0")]
+    rows = [
+        (1, "Licensed under an Apache License, Version 2.0"),
+        (2, "Issued under the Apache License, Version 2.0"),
+    ]
     scanned = scan_licenses(documents(spark, [*rows, *((n, "the end") for n in range(3, 40))]))
     (_, [common]), (_, [rare]) = tuples(scanned, "doc_id", "matches.score")[:2]
     assert 0.7 < rare < common < 1

@@ -20,14 +20,18 @@ def base_rules(text):
     lines = [line for line in (text or "").split("\n") if re.search("[^ \t-\r]", line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = len({n + k for n, window in enumerate(windows) if seen[window] > 1 for k in range(3)})
+    repeated = len(
+        {n + k for n, window in enumerate(windows) if seen[window] > 1 for k in range(3)}
+    )
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 50 or 2 * repeated > len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
 def ngrams(text, order):
-    symbols = ["start"] * (order - 1) + [*re.sub(rb"\s", b" ", re.sub(rb"\d", b"0", text.lower().encode())), "end"]
+    symbols = ["start"] * (order - 1) + [
+        *re.sub(rb"\s", b" ", re.sub(rb"\d", b"0", text.lower().encode())), "end"
+    ]
     return [tuple(symbols[n : n + order]) for n in range(len(symbols) - order + 1)]
 
 
@@ -40,7 +44,11 @@ def textbook_model(texts, order):
     discounts, followers = {}, defaultdict(list)
     for n, level in counts.items():
         of = Counter(level.values())
-        found = [k - (k + 1) * of[1] / (of[1] + 2 * of[2]) * of[k + 1] / of[k] for k in (1, 2, 3) if of[1] and of[k]]
+        found = [
+            k - (k + 1) * of[1] / (of[1] + 2 * of[2]) * of[k + 1] / of[k]
+            for k in (1, 2, 3)
+            if of[1] and of[k]
+        ]
         usable = len(found) == 3 and all(0 < each < k for k, each in enumerate(found, 1))
         discounts[n] = [0, *(found if usable else (0.5, 1, 1.5))]
         for gram, count in level.items():
@@ -60,15 +68,22 @@ def textbook_model(texts, order):
 def test_a_sharded_model_scores_like_the_textbook(spark, samples, tmp_path, order):
     texts = [doc["text"][:1500] for doc in sample_rows(samples, "documents")[:40]]
     rows = [(n, text, ["a", "b", None][n % 3]) for n, text in enumerate(texts)]
-    fit_ngrams(documents(spark, rows[:30]), order, ngrams_per_shard=2000).save(str(tmp_path / str(order)))
+    fit_ngrams(documents(spark, rows[:30]), order, ngrams_per_shard=2000).save(
+        str(tmp_path / str(order))
+    )
     model = NgramModel.load(spark, str(tmp_path / str(order)))
     assert all(hashes == sorted(hashes) for (hashes,) in tuples(model.shards, "hashes"))
-    known = {lang: textbook_model([r[1] for r in rows[:30] if r[2] == lang], order) for lang in ("a", "b", "c", None)}
+    known = {
+        lang: textbook_model([r[1] for r in rows[:30] if r[2] == lang], order)
+        for lang in ("a", "b", "c", None)
+    }
     rows += [(40, "", "a"), (41, "unknown language", "c"), (42, "?! 漢", "b")]
     expected = []
     for _, text, lang in rows:
         letters = 1 + len(re.findall(rb"[a-z0-9\x80-\xff]", text.lower().encode()))
-        expected.append(-sum(math.log2(known[lang](gram)) for gram in ngrams(text, order)) / letters)
+        expected.append(
+            -sum(math.log2(known[lang](gram)) for gram in ngrams(text, order)) / letters
+        )
     found = cross_entropies(documents(spark, rows), model, F.col("doc_id"), block_bytes=100)
     assert [bits for _, bits, _ in tuples(found)] == pytest.approx(expected, rel=1e-5)
 
@@ -81,7 +96,11 @@ def test_counts_of_odd_rows(spark):
     texts += [None, "", " \n \n", "a b", "c a b", "c", "#" * 50_000, prose(1, 150_000)]
     texts += [" ".join(distinct[:n]) for n in (49, 50)]
     texts += [" ".join(distinct[:n] + distinct[:15]) for n in (44, 45)]
-    rows = [(None, texts[0], None), (0, texts[0], "a"), *((n, text, "a") for n, text in enumerate(texts))]
+    rows = [
+        (None, texts[0], None),
+        (0, texts[0], "a"),
+        *((n, text, "a") for n, text in enumerate(texts)),
+    ]
     docs = documents(spark, rows)
     report = assess_quality(docs, fit_ngrams(docs))
     expected = [(n, *base_rules(text)) for n, text, _ in rows]
@@ -105,7 +124,9 @@ def test_each_language_rejects_above_and_below_its_own_band(spark):
 def test_the_sample_keeps_clean_documents_and_loses_junk(spark, samples):
     is_clean = {row["doc_id"]: row["quality"] for row in sample_rows(samples, "labels", "sf0.01")}
     verdicts = defaultdict(list)
-    for row in records(queries.quality_report(spark, str(samples / "sf0.01")).where("NOT base_failed")):
+    for row in records(
+        queries.quality_report(spark, str(samples / "sf0.01")).where("NOT base_failed")
+    ):
         verdicts[is_clean.get(row["doc_id"])].append(row["kept"])
     assert sum(verdicts[1]) > 0.99 * len(verdicts[1])
     assert sum(verdicts[0]) < 0.25 * len(verdicts[0])

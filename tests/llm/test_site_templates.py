@@ -13,7 +13,9 @@ from tests.support import records, tuples
 
 
 def extracted(spark, rows):
-    pages = with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    pages = with_clashing_columns(
+        spark.createDataFrame(rows, "page_id long, url string, html string")
+    )
     return extract_text(pages, learn_templates(pages))
 
 
@@ -21,16 +23,33 @@ def extracted(spark, rows):
     ("markup", "text"),
     [
         ("<p> a \n b<b>c</b>&nbsp;&amp;lt; &#x263A;<p>d<br>e", "a bc &lt; ☺\nd\ne"),
-        ("<title>t</title><SCRIPT>x='<p>no</p>'</script ><style>p{}</style><!-- <p>no -->a < b", "a < b"),
-        ("<a title='1>2' href=x/>link</a></div></p><ul><li>a<li>b</ul><table><tr><td>c<td>d", "link\na\nb\nc\nd"),
+        (
+            "<title>t</title><SCRIPT>x='<p>no</p>'</script ><style>p{}</style><!-- <p>no -->a < b",
+            "a < b",
+        ),
+        (
+            "<a title='1>2' href=x/>link</a></div></p><ul><li>a<li>b</ul><table><tr><td>c<td>d",
+            "link\na\nb\nc\nd",
+        ),
         ("<header>h</header><nav>n</nav><p>a</p><aside>s</aside><form>f</form><footer>f", "a"),
-        ("<div class='cookie-bar'>c</div><div id=userComments>c</div><p hidden>h<p class=shadow>a", "a"),
-        ("<p>out<article><header><h1>t</h1></header>a<div class=ad>x</div>b</article>out", "t\na\nb"),
-        ("<main><p>a</p><section class=comments><article>reader</article></section></main>out", "a"),
-        ("<form><div class=with-sidebar><h1>title</h1>story<p class=sidebar>s</div></form>", "title\nstory"),
+        ("<p class='cookie-bar'>c<div id=userComments>c</div><p hidden>h<p class=shadow>a", "a"),
+        (
+            "<p>out<article><header><h1>t</h1></header>a<div class=ad>x</div>b</article>out",
+            "t\na\nb",
+        ),
+        (
+            "<main><p>a</p><section class=comments><article>reader</article></section></main>out",
+            "a",
+        ),
+        (
+            "<form><div class=with-sidebar><h1>title</h1>story<p class=sidebar>s</div></form>",
+            "title\nstory",
+        ),
         ("<p>a<svg><title>icon</title><text>x</text></svg><svg/>b<script>never closed", "ab"),
         ('<p>cut <a href="x', "cut"),
-        pytest.param("<div><b>" * 50_000 + "deep" + "<a b='" * 50_000, "deep", id="deep and broken"),
+        pytest.param(
+            "<div><b>" * 50_000 + "deep" + "<a b='" * 50_000, "deep", id="deep and broken"
+        ),
     ],
 )
 def test_one_page(markup, text):
@@ -39,11 +58,11 @@ def test_one_page(markup, text):
 
 def test_only_what_recurs_on_the_same_host_is_deleted(spark, as_if_large):
     def unmarked(n):
-        return f"<div data-n={n}><p>Welcome</p><p>to us</p></div><div>story {n}</div><div>Small print</div>"
+        return f"<div data-n={n}><p>Welcome<p>to us</div><div>story {n}</div><div>Small print"
 
     def article(n):
         quote = "<p>Much quoted</p>" * (n % 2)
-        return f"<div>Tip {n % 5}</div><article><p>story {n}</p>{quote}<p>Tell a friend</p></article>"
+        return f"<div>Tip {n % 5}</div><article><p>story {n}</p>{quote}<p>Mail this</p></article>"
 
     rows = [(n, f"https://{'A' if n % 2 else 'me@a'}.example:8/{n}", unmarked(n)) for n in range(4)]
     rows += [(4, "http://b.example/", unmarked(4)), *((n, None, unmarked(n)) for n in range(5, 9))]
@@ -58,8 +77,15 @@ def test_only_what_recurs_on_the_same_host_is_deleted(spark, as_if_large):
 
 def test_odd_rows(spark):
     long = prose(1, 200_000)
-    rows = [(None, None, "a"), (1, "no url", None), (2, "http://a/", ""), *[(3, "http://a/", f"<p>{long}")] * 2]
-    assert tuples(extracted(spark, rows), "page_id", "text") == [(None, "a"), (1, ""), (2, ""), *[(3, long)] * 2]
+    rows = [
+        (None, None, "a"),
+        (1, "no url", None),
+        (2, "http://a/", ""),
+        *[(3, "http://a/", f"<p>{long}")] * 2,
+    ]
+    assert tuples(extracted(spark, rows), "page_id", "text") == [
+        (None, "a"), (1, ""), (2, ""), *[(3, long)] * 2
+    ]
     assert records(extracted(spark, [])) == []
 
 

@@ -46,7 +46,14 @@ def test_calls_wait_for_what_they_need_and_results_follow_them(spark):
         [
             *[(1, 0, "user", "Weather?", None, None)] * 2,
             (1, 1, "tool", "Oslo", None, 'a"1'),
-            (1, 2, "assistant", None, [forecast, ('a"1', "any", '{"z": "\\u00e9", "a": null}')], None),
+            (
+                1,
+                2,
+                "assistant",
+                None,
+                [forecast, ('a"1', "any", '{"z": "\\u00e9", "a": null}')],
+                None,
+            ),
             (1, 3, "tool", "rain", None, "b"),
             (1, 4, "assistant", "Rain.", [], None),
             (2, 0, "tool", "another conversation", None, "b"),
@@ -58,7 +65,11 @@ def test_calls_wait_for_what_they_need_and_results_follow_them(spark):
         (1, '{"role":"assistant","type":"message"}'),
         (2, '{"arguments":{"a":null,"z":"é"},"id":"a\\"1","name":"any","type":"call"}'),
         (3, '{"content":"Oslo","id":"a\\"1","type":"result"}'),
-        (4, '{"arguments":{"city":{"$ref":"a\\"1"},"days":2},"id":"b","name":"forecast","type":"call"}'),
+        (
+            4,
+            '{"arguments":{"city":{"$ref":"a\\"1"},"days":2},'
+            '"id":"b","name":"forecast","type":"call"}',
+        ),
         (5, '{"content":"rain","id":"b","type":"result"}'),
         (6, '{"content":"Rain.","role":"assistant","type":"message"}'),
     ]
@@ -85,7 +96,9 @@ def test_every_fault_is_named_and_nothing_is_dropped(spark):
         (None, 3, "tool", None, None, None),
     ]
     found = tuples(linked(spark, rows), "position", "problems", "json")
-    expected = [[], [], *(problems for _, problems in calls), [], ["duplicate_result"], ["orphan_result"]]
+    expected = [
+        [], [], *(problems for _, problems in calls), [], ["duplicate_result"], ["orphan_result"]
+    ]
     assert [row[:2] for row in found] == list(enumerate(expected))
     assert json.loads(found[1][2])["content"] == long and '"raw_arguments":"{"' in found[8][2]
 
@@ -94,7 +107,9 @@ def test_schema_rules(spark):
     cases = {
         '{"city": "Oslo", "days": 7.0, "unit": 0, "hours": [{"at": null}]}': [],
         '{"city": "Oslo", "days": null}': [],
-        '{"city": "o", "days": 8}': ["$.city: minLength", "$.city: pattern", "$.days: exclusiveMaximum"],
+        '{"city": "o", "days": 8}': [
+            "$.city: minLength", "$.city: pattern", "$.days: exclusiveMaximum"
+        ],
         '{"city": 1, "days": "3", "unit": "0"}': ["$.city: type", "$.days: type", "$.unit: enum"],
         '{"city": null, "days": 0.5}': ["$.city: type", "$.days: minimum", "$.days: type"],
         '{"town": "Oslo"}': ["$.city: required", "$: additionalProperties"],
@@ -106,7 +121,9 @@ def test_schema_rules(spark):
         "[1]": ["$: type"],
     }
     values = spark.createDataFrame(list(enumerate(cases)), "n int, text string")
-    found = tuples(values, "n", F.sort_array(violations(F.parse_json("text"), FORECAST)).alias("broken"))
+    found = tuples(
+        values, "n", F.sort_array(violations(F.parse_json("text"), FORECAST)).alias("broken")
+    )
     assert found == list(enumerate(cases.values()))
     with pytest.raises(ValueError, match="oneOf"):
         violations(F.parse_json("text"), {"oneOf": []})
@@ -126,7 +143,9 @@ def test_levels_of_a_long_chain_a_random_graph_and_a_cycle(spark, monkeypatch):
     rows = [(node, direct, due.get(node)) for node, direct in (needs | stuck).items()]
     advance, passes = dependencies._advance, []
     monkeypatch.setattr(dependencies, "_advance", lambda *args: passes.append(1) or advance(*args))
-    levels = dependencies.topological_levels(spark.createDataFrame(rows, "node int, needs array<int>, due int"))
+    levels = dependencies.topological_levels(
+        spark.createDataFrame(rows, "node int, needs array<int>, due int")
+    )
     assert tuples(levels) == sorted(expected.values())
     assert len(passes) < 15
 

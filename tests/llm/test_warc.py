@@ -26,13 +26,16 @@ def response(name, body, *http_headers, kind="response", status="HTTP/1.1 200 OK
         f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:test:{name}>\r\n"
         f"WARC-Date: 2024-05-06T07:08:09Z\r\nwarc-target-uri: http://a.example/{name}\r\n"
         f"X-Note: folded\r\n\tline\r\nWARC-Payload-Digest: {sha1(body)}\r\n"
-        f"WARC-Block-Digest: sha256:{hashlib.sha256(block).hexdigest()}\r\nContent-Length: {len(block)}"
+        f"WARC-Block-Digest: sha256:{hashlib.sha256(block).hexdigest()}\r\n"
+        f"Content-Length: {len(block)}"
     )
     return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
 def frame(spark, sources):
-    return with_clashing_columns(spark.createDataFrame([(each,) for each in sources], "record binary"))
+    return with_clashing_columns(
+        spark.createDataFrame([(each,) for each in sources], "record binary")
+    )
 
 
 def opened(row):
@@ -53,7 +56,8 @@ def test_both_records_link_to_their_source_and_keep_its_headers(spark):
     assert rows[:2] == rows[2:]
     (metadata, described), (conversion, text) = map(opened, rows[:2])
     assert (metadata["WARC-Type"], conversion["WARC-Type"]) == ("metadata", "conversion")
-    assert metadata["WARC-Concurrent-To"] == conversion["WARC-Record-ID"] != metadata["WARC-Record-ID"]
+    assert metadata["WARC-Concurrent-To"] == conversion["WARC-Record-ID"]
+    assert metadata["WARC-Record-ID"] != conversion["WARC-Record-ID"]
     for headers in (metadata, conversion):
         assert headers["WARC-Refers-To"] == "<urn:test:a>"
         assert headers["WARC-Target-URI"] == "http://a.example/a"
@@ -61,7 +65,9 @@ def test_both_records_link_to_their_source_and_keep_its_headers(spark):
         assert headers["WARC-Source-Payload-Digest"] == sha1(PAGE.encode())
     assert text.decode() == "menu\ncafé"
     described = json.loads(described)
-    assert len(described["warc_headers"]) == 8 and ["X-Note", "folded line"] in described["warc_headers"]
+    assert len(
+        described["warc_headers"]
+    ) == 8 and ["X-Note", "folded line"] in described["warc_headers"]
     assert described["http_headers"][1:] == [["Set-Cookie", "a=1"], ["Set-Cookie", "b=2"]]
     assert described["block_digest_holds"] and described["payload_digest_holds"]
     assert (described["title"], described["links"]) == ("A & B", [{"tag": "a", "url": "/x?a&b"}])
@@ -96,13 +102,17 @@ def test_a_damaged_response_gets_only_metadata_that_says_why(spark):
         (response(6, b"ff\r\nshort", HTML, "Transfer-Encoding: chunked"), "undecodable"),
     ]
     rows = records(derive_records(frame(spark, dict(cases))))
-    found = [(row["warc_type"], row["problem"], json.loads(opened(row)[1])["problem"]) for row in rows]
+    found = [
+        (row["warc_type"], row["problem"], json.loads(opened(row)[1])["problem"]) for row in rows
+    ]
     assert found == [("metadata", problem, problem) for _, problem in cases]
 
 
 @pytest.mark.parametrize("compression", ["gzip", "none"])
 def test_archives_come_back_byte_for_byte(spark, tmp_path, compression):
-    sources = [response(1, bytes(range(256))), response(2, response(3, b"nested")), response(4, b"")]
+    sources = [
+        response(1, bytes(range(256))), response(2, response(3, b"nested")), response(4, b"")
+    ]
     write_records(frame(spark, [*sources, None]).coalesce(2), str(tmp_path / "out"), compression)
     assert tuples(read_records(spark, str(tmp_path / "out"))) == [(each,) for each in sources]
 
