@@ -3,8 +3,8 @@
 A stage takes the session, the documents that the stage before it kept, and the data folder. It fits
 its model or index on those documents alone. All but the last return the rows they keep, unchanged.
 
-Null, empty and short texts go in the first stage, and a repeated row stays once. A null in any other
-column is no reason to go, extra columns pass through, and no documents give no pieces.
+Null, empty and short texts go in the first stage, and a repeated row stays once. A null in any
+other column is no reason to go, extra columns pass through, and no documents give no pieces.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +26,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that have no clear main language among those that the documents are labelled with."""
+    """Drop texts without a clear main language among those that the documents are labelled with."""
     return keep_identified(docs, fit_languages(docs))
 
 
