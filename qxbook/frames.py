@@ -1,9 +1,12 @@
-"""Two small DataFrame helpers that every layer uses."""
+"""Small DataFrame helpers that every layer uses."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -11,6 +14,13 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
 
 
+def small_table(spark: SparkSession, rows: Sequence[Mapping], ddl: str) -> DataFrame:
+    """A few figures as a DataFrame. Passed through Arrow, they need no Python worker to be read."""
+    return spark.createDataFrame(
+        pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(ddl)))
+    )
+
+
 def in_report_order(report: DataFrame, *order: Column | str) -> DataFrame:
     """Sort an aggregate whose few rows do not grow with the data.
 

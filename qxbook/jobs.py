@@ -5,10 +5,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from qxbook.plans import book, exports, loads, modelling, pricing, quality, reserving, risk, studies
+from qxbook.plans import (
+    book,
+    closing,
+    exports,
+    loads,
+    modelling,
+    pricing,
+    quality,
+    reserving,
+    risk,
+    studies,
+)
 from qxbook.streaming import claims, mortality, policies
 
-_BATCH = (book, loads, exports, studies, pricing, risk, reserving, quality, modelling)
+_BATCH = (book, closing, loads, exports, studies, pricing, risk, reserving, quality, modelling)
 _STREAMING = (policies, claims, mortality)
 
 

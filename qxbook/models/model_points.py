@@ -4,45 +4,44 @@ All cohorts are clustered in the same scans. A scan shuffles and returns one row
 loop handles four times ``size`` rows however large the book is.
 """
 
-import logging
 from collections.abc import Mapping
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qxbook.numerics.centres import nearest_centres, seed_centres
 from qxbook.operators.rating import active
 
-log = logging.getLogger(__name__)
-
 # Ten years of age are as far apart as a factor of e in cover or premium.
 POINT = ["holder_age / 10 AS x", "ln(sum_assured) AS y", "ln(annual_premium) AS z"]
 AXES = ["x", "y", "z"]
 
-MAX_PASSES = 100
-
-# The first centres come from the fullest boxes of a grid; the passes then use every policy.
+# The first centres come from all policies, summed into the boxes of a grid. The outer boxes of each
+# axis are open-ended, so the grid has a fixed size.
 _BOX_WIDTH = 0.2
-_SEED_BOXES = 5_000
+_BOXES = {"x": 50, "y": 110, "z": 90}
 
 # Per cohort number, one row of coordinates per group.
 Centres = Mapping[int, np.ndarray]
 
 
-def model_point_clusters(policies: DataFrame, size: int = 12, settled: float = 0.97) -> DataFrame:
+def model_point_clusters(
+    policies: DataFrame, size: int = 12, settled: float = 0.97, max_passes: int = 300
+) -> DataFrame:
     """Put each active policy into one of ``size`` groups of its cohort, and describe the group.
 
     A cohort with fewer different policies gets a group for each. The passes end when, in every
-    cohort, the share ``settled`` of the policies is nearest to the mean of its own group.
+    cohort, the share ``settled`` of the policies is nearest to the mean of its own group. If that
+    takes more than ``max_passes``, the job fails rather than return unsettled groups.
     """
     cohort = "2 * int(holder_gender = 'Male') + int(is_smoker) AS cohort"
     points = active(policies).selectExpr("*", cohort, *POINT)
     centres = _seeds(points, size)
     groups = _regroup(points, centres)
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         moved = {number: _next_centres(rows, size) for number, rows in groups.groupby("cohort")}
         regrouped = _regroup(points, moved, former=centres)
         cohorts = regrouped.groupby("cohort")[["stayed", "point_policies"]].sum()
@@ -51,7 +50,7 @@ def model_point_clusters(policies: DataFrame, size: int = 12, settled: float = 0
             break
         centres, groups = moved, regrouped
     else:
-        log.warning("model points had not settled after %d passes", MAX_PASSES)
+        raise RuntimeError(f"the model points have not settled after {max_passes} passes")
     described = ["model_point", "point_policies", "point_age", "point_cover"]
     descriptions = pa.Table.from_pandas(groups[["cohort", *described]])
     summary = points.sparkSession.createDataFrame(descriptions)
@@ -64,18 +63,18 @@ def model_point_clusters(policies: DataFrame, size: int = 12, settled: float = 0
 
 def _seeds(points: DataFrame, size: int) -> Centres:
     def seed(boxes: pd.DataFrame) -> pd.DataFrame:
-        boxes = boxes.sort_values("rank")
+        boxes = boxes.sort_values([f"box_{axis}" for axis in AXES])
         centres = seed_centres(boxes[AXES].to_numpy(), boxes["weight"].to_numpy(), size)
         return pd.DataFrame(centres, columns=AXES).assign(cohort=boxes["cohort"].iloc[0])
 
-    box = {f"box_{axis}": F.floor(F.col(axis) / _BOX_WIDTH) for axis in AXES}
-    fullest_first = Window.partitionBy("cohort").orderBy(F.desc("weight"), *box)
+    box = {
+        f"box_{axis}": F.width_bucket(axis, F.lit(0), F.lit(count * _BOX_WIDTH), count)
+        for axis, count in _BOXES.items()
+    }
     seeds = (
         points.withColumns(box)
         .groupBy("cohort", *box)
         .agg(F.count("*").alias("weight"), *[F.avg(axis).alias(axis) for axis in AXES])
-        .withColumn("rank", F.row_number().over(fullest_first))
-        .where(F.col("rank") <= _SEED_BOXES)
         .groupBy("cohort")
         .applyInPandas(seed, "cohort int, x double, y double, z double")
     )

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 
+from qxbook.numerics.plateaus import quantile_within
+
 STEPS_PER_STD_DEV = 512
 
 # No quantile up to 99.9% lies more than 32 standard deviations from the mean (Cantelli). A larger
@@ -18,8 +20,10 @@ STEPS_PER_STD_DEV = 512
 LARGEST_BUCKET = 32 * STEPS_PER_STD_DEV
 HIGHEST_LEVEL = 0.999
 
-# A cumulative probability this close to a level reaches it.
+# The lattice cannot tell on which side of a level a cumulative probability this close to it lies.
+# Where that leaves more than a few steps open, the quantile is placed by exact conditioning.
 _ROUNDING_NOISE = 1e-10
+_NEGLIGIBLE_STEPS = 4
 
 
 def tail_measures(
@@ -40,7 +44,12 @@ def tail_measures(
     )
     offsets, chances = _deviations(book, step)
     totals = mean - excess.sum() + offsets * step
-    at_risk = totals[np.argmax(chances.cumsum() >= levels[:, None] - _ROUNDING_NOISE, axis=1)]
+    at_risk, latest = (
+        totals[np.argmax(chances.cumsum() >= levels[:, None] + margin, axis=1)]
+        for margin in (-_ROUNDING_NOISE, _ROUNDING_NOISE)
+    )
+    for place in np.flatnonzero(latest - at_risk > _NEGLIGIBLE_STEPS * step):
+        at_risk[place] = quantile_within(book, levels[place], at_risk[place], latest[place])
     stop_loss = np.maximum(totals - at_risk[:, None], 0) @ chances + excess.clip(lower=0).sum()
     tail_mean = at_risk + np.maximum(stop_loss, 0) / (1 - levels)
     # Where the tail mean is flat, rounding must not make it fall as the level rises.

@@ -89,12 +89,15 @@ def claim_audit_sample(claims: DataFrame, points: int = SAMPLING_POINTS) -> Data
     """A monetary-unit sample: the claims that own one of ``points`` evenly spaced cents of a year.
 
     A claim's chance follows its amount, one larger than the spacing is always in, and the sample is
-    the same on every run. ``hits`` counts a claim's points.
+    the same on every run. ``hits`` counts a claim's points. Cents are counted exactly in 38
+    digits; an amount of 1e33 or more cannot be, and the job fails with the id of that claim.
     """
+    too_large = "raise_error(concat('the amount of claim ', claim_id, ' is too large to sample'))"
+    amount = f"IF(claim_amount < 1e33, claim_amount, {too_large})"
     in_cents = claims.selectExpr(
         "*",
         "year(accident_date) AS accident_year",
-        "CAST(CAST(claim_amount AS decimal(30,2)) * 100 AS decimal(30,0)) AS cents",
+        f"CAST(CAST({amount} AS decimal(35,2)) * 100 AS decimal(35,0)) AS cents",
     )
     years = OrderedGroups.of(
         in_cents.where("cents > 0"), ["accident_year"], ["accident_date", "claim_id"]

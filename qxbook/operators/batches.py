@@ -5,29 +5,28 @@ loses a key only to an earlier batch that was itself accepted. That question inv
 *bids*: an otherwise sound batch with one of its keys that another batch delivers too.
 """
 
-import pandas as pd
+from collections.abc import Iterator, Mapping
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qxbook.frames import union_all
-from qxbook.scaleout.joins import flag_matches, lookup
-from qxbook.scaleout.ordering import number_rows
-from qxbook.scaleout.scratch import checkpointed, written
+from qxbook.scaleout.components import connected_components
+from qxbook.scaleout.joins import hot_keys, salted_join
+from qxbook.scaleout.scratch import checkpointed
 
 ACCEPTED = "accepted"
 
-# The most bids that one task ever goes through in order.
-BIDS_PER_TASK = 200_000
-
 
-def batch_outcomes(
-    rows: DataFrame, policies: DataFrame, bids_per_task: int = BIDS_PER_TASK
-) -> DataFrame:
+def batch_outcomes(rows: DataFrame, policies: DataFrame) -> DataFrame:
     """Each batch's ``outcome``, ``row_count`` and ``invalid_rows``.
 
     ``rows`` are the distinct feed rows with the ``reason`` from ``constraints.with_reason``.
     """
-    clashes = checkpointed(_clashes(rows, policies))
+    hot_ids = hot_keys(rows, ["policy_id"])
+    clashes = checkpointed(_clashes(rows, policies, hot_ids))
     counts = rows.groupBy("batch_id").agg(
         F.expr("count(*) AS row_count"), F.expr("count(reason) AS invalid_rows")
     )
@@ -39,14 +38,19 @@ def batch_outcomes(
              WHEN repeats_key THEN 'duplicate_in_batch'
              WHEN has_stored_key THEN 'key_stored' END AS fault"""
     batches = checkpointed(counts.join(findings, "batch_id", "left").selectExpr("*", fault))
-    bids = clashes.join(batches.where("fault IS NULL"), "batch_id").select("batch_id", "policy_id")
-    beaten = _beaten_batches(bids, bids_per_task).selectExpr("*", "'key_in_earlier_batch' AS loss")
-    return batches.join(beaten, "batch_id", "left").selectExpr(
-        "batch_id", f"coalesce(fault, loss, '{ACCEPTED}') AS outcome", "row_count", "invalid_rows"
+    hot_batches = hot_keys(clashes, ["batch_id"])
+    sound = batches.where("fault IS NULL")
+    bids = salted_join(clashes, sound, ["batch_id"], "policy_id", "left_semi", hot_batches)
+    beaten = _beaten_batches(bids, hot_ids, hot_batches)
+    return batches.join(beaten.selectExpr("*", "true AS lost"), "batch_id", "left").selectExpr(
+        "batch_id",
+        f"coalesce(fault, IF(lost, 'key_in_earlier_batch', '{ACCEPTED}')) AS outcome",
+        "row_count",
+        "invalid_rows",
     )
 
 
-def _clashes(rows: DataFrame, policies: DataFrame) -> DataFrame:
+def _clashes(rows: DataFrame, policies: DataFrame, hot_ids: Mapping[int, int]) -> DataFrame:
     """Per batch, its ``uses`` of each key that is stored already or delivered more than once."""
     keys = (
         rows.groupBy("policy_id")
@@ -54,57 +58,58 @@ def _clashes(rows: DataFrame, policies: DataFrame) -> DataFrame:
         .join(policies.selectExpr("policy_id", "true AS is_stored"), "policy_id", "left")
         .where("count > 1 OR is_stored")
     )
-    clashing = lookup(rows, keys, ["policy_id"], "row_id").where("count IS NOT NULL")
+    clashing = salted_join(rows, keys, ["policy_id"], "row_id", "inner", hot_ids)
     return clashing.groupBy("batch_id", "policy_id", "is_stored").agg(F.count("*").alias("uses"))
 
 
-def _beaten_batches(bids: DataFrame, bids_per_task: int) -> DataFrame:
+def _beaten_batches(
+    bids: DataFrame, hot_ids: Mapping[int, int], hot_batches: Mapping[int, int]
+) -> DataFrame:
     """The batches that share a key with an earlier accepted one.
 
-    Each pass accepts, all over the cluster, the batches that come first on every one of their
-    keys. A long chain of conflicts would give way only two batches at a time, so each pass also
-    settles the earliest ``bids_per_task`` bids in order.
+    A batch that comes first on all its keys is accepted and beats its rivals, however many. That
+    settles most conflicts by joins. The rest fall into connected groups, each replayed on its own.
     """
-    beaten = []
-    bids = checkpointed(bids)
-    while bids.count() > bids_per_task:
-        beaten.append(written(_outbid(bids).union(_beaten_early(bids, bids_per_task)).distinct()))
-        bids = written(_contested(bids.join(beaten[-1], "batch_id", "left_anti")))
-    return union_all([*beaten, _beaten_in_order(bids)])
-
-
-def _contested(keys: DataFrame) -> DataFrame:
-    shared = keys.groupBy("policy_id").count().where("count > 1")
-    return _having(keys, shared, "policy_id", spread_by="batch_id")
-
-
-def _outbid(bids: DataFrame) -> DataFrame:
-    """The batches that share a key with a batch that is first on all of its keys."""
-    leading = bids.groupBy("policy_id").agg(F.min("batch_id").alias("batch_id"))
-    trailing = checkpointed(bids.join(leading, ["batch_id", "policy_id"], "left_anti"))
-    waiting = trailing.select("batch_id").distinct()
-    taken = flag_matches(leading, waiting, ["batch_id"], "policy_id", "waits").where("NOT waits")
-    return _having(trailing, taken, "policy_id", spread_by="batch_id").select("batch_id")
-
-
-def _beaten_early(bids: DataFrame, bids_per_task: int) -> DataFrame:
-    """The losers among the earliest bids. A batch that the cut divides may yet lose later."""
-    numbered = number_rows(bids, ["batch_id", "policy_id"], "bid_no")
-    return _beaten_in_order(numbered.where(F.col("bid_no") <= bids_per_task))
+    bids = checkpointed(_contested(bids, hot_ids))
+    standings = bids.groupBy("batch_id").agg(F.expr("bool_and(batch_id = first) AS leads"))
+    leaders = standings.where("leads").selectExpr("batch_id AS first")
+    behind = salted_join(
+        bids.where("batch_id != first"), leaders, ["first"], "batch_id, policy_id", "left_semi"
+    )
+    outbid = checkpointed(behind.select("batch_id").distinct())
+    open_bids = salted_join(bids, outbid, ["batch_id"], "policy_id", "left_anti", hot_batches)
+    open_bids = checkpointed(_contested(open_bids, hot_ids))
+    groups = connected_components(open_bids.selectExpr("batch_id AS node", "first AS other"))
+    groups = groups.withColumnRenamed("node", "batch_id")
+    grouped = salted_join(open_bids, groups, ["batch_id"], "policy_id", "inner", hot_batches)
+    return outbid.union(_beaten_in_order(grouped))
+
+
+def _contested(bids: DataFrame, hot_ids: Mapping[int, int]) -> DataFrame:
+    """The bids that have a rival, with the ``first`` and ``last`` batch that wants their key."""
+    rivals = bids.groupBy("policy_id").agg(
+        F.expr("min(batch_id) AS first"), F.expr("max(batch_id) AS last")
+    )
+    bids = bids.select("batch_id", "policy_id")
+    return salted_join(
+        bids, rivals.where("first < last"), ["policy_id"], "batch_id", "inner", hot_ids
+    )
 
 
 def _beaten_in_order(bids: DataFrame) -> DataFrame:
-    def replay(table: pd.DataFrame) -> pd.DataFrame:
+    """Stream each group once, remembering a taken key only until its last bid has passed."""
+
+    def replay(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        in_order = (bid for table in tables for bid in zip(*table.to_pydict().values()))
         taken, beaten = set(), []
-        for batch_id, wanted in table.groupby("batch_id")["policy_id"].agg(list).items():
-            if taken.isdisjoint(wanted):
-                taken.update(wanted)
+        for batch_id, own in groupby(in_order, itemgetter(0)):
+            last_bidder = {key: last for _, key, last in own}
+            if taken.isdisjoint(last_bidder):
+                taken.update(last_bidder)
             else:
                 beaten.append(batch_id)
-        return pd.DataFrame({"batch_id": pd.Series(beaten, dtype="int64")})
-
-    return bids.select("batch_id", "policy_id").groupBy().applyInPandas(replay, "batch_id bigint")
-
+            taken.difference_update(key for key, last in last_bidder.items() if last == batch_id)
+        yield pa.record_batch({"batch_id": pa.array(beaten, pa.int64())})
 
-def _having(bids: DataFrame, others: DataFrame, on: str, spread_by: str) -> DataFrame:
-    return flag_matches(bids, others, [on], spread_by, "found").where("found").drop("found")
+    ordered = bids.repartition("component").sortWithinPartitions("component", "batch_id")
+    return ordered.select("batch_id", "policy_id", "last").mapInArrow(replay, "batch_id bigint")

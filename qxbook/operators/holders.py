@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qxbook.assumptions import DEFAULT_BANDS, AgeBands
+from qxbook.functions.dates import utc_date
 from qxbook.functions.labels import name_key, or_all
+from qxbook.operators.constraints import valid_rows
+from qxbook.operators.lifecycle import CHANGE
 from qxbook.operators.rating import active, with_age_cohort
 from qxbook.scaleout.components import connected_components
-from qxbook.scaleout.joins import lookup
+from qxbook.scaleout.joins import hot_keys, lookup, salted_join
 from qxbook.scaleout.scratch import checkpointed
+from qxbook.schemas import ACTIVE, STATUS_CHANGES
 
 IDENTITY = ("name_key", "holder_age", "holder_gender")
 
@@ -85,7 +89,8 @@ def holder_linkage(policies: DataFrame) -> DataFrame:
     )
     lives = lookup(shared, totals, ["component"], "node")
     keyed = policies.withColumn("name_key", name_key("holder_name"))
-    return lookup(keyed, lives, IDENTITY, "policy_id").selectExpr(
+    common = hot_keys(spellings, IDENTITY, counted="policies")
+    return lookup(keyed, lives, IDENTITY, "policy_id", common).selectExpr(
         "policy_id",
         "coalesce(life_id, policy_id) AS life_id",
         "coalesce(life_policies, 1) AS life_policies",
@@ -93,6 +98,57 @@ def holder_linkage(policies: DataFrame) -> DataFrame:
     )
 
 
+def unclaimed_benefits(
+    policies: DataFrame, claims: DataFrame, notices: DataFrame, changes: DataFrame
+) -> DataFrame:
+    """The policies without a claim whose holder is reported dead under any policy on that life.
+
+    A policy with a blank name is a life of its own. Reports are reduced to one per policy before
+    they meet the book, and the joins back from a life and to the status log are salted.
+    """
+    reports = (
+        claims.selectExpr("policy_id", "accident_date", "true AS is_claim")
+        .union(notices.selectExpr("policy_id", "accident_date", "false"))
+        .where("accident_date IS NOT NULL")
+        .groupBy("policy_id")
+        .agg(F.expr("min(accident_date) AS died_on"), F.expr("bool_or(is_claim) AS has_claim"))
+    )
+    life = [*IDENTITY, "nameless"]
+    book = checkpointed(
+        policies.withColumn("name_key", name_key("holder_name"))
+        .withColumn("nameless", F.expr("IF(name_key = '', policy_id, '')"))
+        .select("policy_id", "sum_assured", *life)
+        .join(reports, "policy_id", "left")
+    )
+    lives = book.groupBy(*life).agg(
+        F.expr("count(*) AS life_policies"),
+        F.expr("min(IF(died_on IS NULL, NULL, struct(died_on, policy_id))) AS evidence"),
+    )
+    unclaimed, dead = book.where("has_claim IS NOT TRUE"), lives.where("evidence IS NOT NULL")
+    owed = checkpointed(
+        salted_join(unclaimed, dead, life, "policy_id", "inner").selectExpr(
+            "policy_id",
+            "evidence.died_on AS death_date",
+            "evidence.policy_id AS evidence_policy_id",
+            "life_policies",
+            "sum_assured",
+        )
+    )
+    log, busy = valid_rows(changes, STATUS_CHANGES).distinct(), hot_keys(changes, ["policy_id"])
+    last_changes = (
+        salted_join(log, owed, ["policy_id"], "change_id", "inner", busy)
+        .where(utc_date("changed_at") < F.col("death_date"))
+        .groupBy("policy_id")
+        .agg(F.expr(f"max({CHANGE}) AS change"))
+    )
+    return (
+        owed.join(last_changes, "policy_id", "left")
+        .withColumn("status_at_death", F.coalesce("change.new_status", F.lit(ACTIVE)))
+        .withColumn("benefit_due", F.expr(f"IF(status_at_death = '{ACTIVE}', sum_assured, 0)"))
+        .drop("sum_assured", "change")
+    )
+
+
 def _with_name_key(policies: DataFrame) -> DataFrame:
     return policies.where("trim(holder_name) != ''").withColumn("name_key", name_key("holder_name"))
 

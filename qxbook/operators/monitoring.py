@@ -14,7 +14,12 @@ ALERT_MIN_DEATHS = 5
 CLAIM_DUE_HOURS = 720
 
 # Running totals are decimals: what a correction takes out again must leave no rounding residue.
+# So that any amount fits, those from 1e12 up are totalled apart, in units of a power of 1e12.
 EXACT_MONEY = "decimal(38,12)"
+_UNIT = "pow(1e12, greatest(floor(log10(sum_assured) / 12), 0))"
+
+# The cover of a row of ``revise_death_totals``.
+COVER = "double(cover) * unit"
 
 
 def death_revisions(reports: DataFrame, lives: DataFrame, known: DataFrame | None) -> DataFrame:
@@ -36,16 +41,21 @@ def death_revisions(reports: DataFrame, lives: DataFrame, known: DataFrame | Non
 def revise_death_totals(
     totals: DataFrame | None, revisions: DataFrame, by: Sequence[Column | str]
 ) -> DataFrame:
-    """``deaths`` and ``cover`` per group, with revised deaths moved out of their former group."""
+    """``deaths`` and ``cover`` per group and ``unit``; a revised death leaves its former group."""
     entries = union_all(
         [
             revisions.selectExpr("* EXCEPT (superseded)", "1L AS deaths"),
             revisions.where("superseded IS NOT NULL").selectExpr("superseded.*", "-1L AS deaths"),
         ]
-    ).select(*by, "deaths", F.expr(f"CAST(deaths * sum_assured AS {EXACT_MONEY}) AS cover"))
+    ).select(
+        *by,
+        F.expr(f"{_UNIT} AS unit"),
+        "deaths",
+        F.expr(f"CAST(deaths * sum_assured / {_UNIT} AS {EXACT_MONEY}) AS cover"),
+    )
     return (
         (entries if totals is None else entries.unionByName(totals))
-        .groupBy(*entries.columns[: len(by)])
+        .groupBy(*entries.columns[: len(by)], "unit")
         .agg(F.expr("sum(deaths) AS deaths"), F.expr("sum(cover) AS cover"))
         .where("deaths > 0")
     )
@@ -58,7 +68,7 @@ def mortality_alerts(daily: DataFrame, min_deaths: int = ALERT_MIN_DEATHS) -> Da
         .groupBy(F.expr("died_on + days_ago AS window_end"))
         .agg(
             F.expr("sum(IF(days_ago < 7, deaths, 0)) AS deaths_7d"),
-            F.expr("double(sum(IF(days_ago < 7, cover, 0))) AS cover_7d"),
+            F.expr(f"sum(IF(days_ago < 7, {COVER}, 0)) AS cover_7d"),
             F.expr("sum(IF(days_ago < 7, 0, deaths)) AS deaths_prior_28d"),
         )
     )

@@ -1,7 +1,7 @@
 """Bringing policies and rates together without shuffling the policies.
 
 A few cells hold much of a book, so a shuffle on the cell would be badly skewed. The rates travel
-instead: holders are aged 18 to 80, which bounds the cells that can match at 252.
+instead: a life table has four cells for each age, however large the book is.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from qxbook.assumptions import DEFAULT_BANDS, AgeBands
 from qxbook.functions.labels import age_band
 from qxbook.operators.life_table import CELL
-from qxbook.schemas import ACTIVE, CLAIMED, OLDEST_HOLDER, YOUNGEST_HOLDER
+from qxbook.schemas import ACTIVE, CLAIMED
 
 HOLDER_CELL = ("holder_age", "holder_gender", "is_smoker")
 
@@ -29,9 +29,8 @@ def with_age_cohort(holders: DataFrame, bands: AgeBands = DEFAULT_BANDS) -> Data
 
 
 def join_on_cell(holders: DataFrame, by_cell: DataFrame, how: str = "inner") -> DataFrame:
-    """Join a table with a fixed number of rows per life-table cell, broadcasting its 252 cells."""
-    insurable = by_cell.where(f"age BETWEEN {YOUNGEST_HOLDER} AND {OLDEST_HOLDER}")
-    renamed = insurable.withColumnsRenamed(dict(zip(CELL, HOLDER_CELL)))
+    """Join a table with a fixed number of rows per life-table cell, which is broadcast."""
+    renamed = by_cell.withColumnsRenamed(dict(zip(CELL, HOLDER_CELL)))
     return holders.join(F.broadcast(renamed), list(HOLDER_CELL), how)
 
 

@@ -3,19 +3,19 @@
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from qxbook.assumptions import DEFAULT_BASIS, MortalityBasis
 from qxbook.frames import union_all
-from qxbook.operators import changes, constraints, underwriting
 from qxbook.operators import claims as claiming
+from qxbook.operators import constraints, underwriting
 from qxbook.operators.life_table import CELL, build_life_table
-from qxbook.plans.exports import log_row_counts, stage_dump
+from qxbook.plans import steps
+from qxbook.plans.exports import stage_dump
 from qxbook.plans.studies import publish_with_studies, stage_studies
-from qxbook.plans.writes import not_yet_in, quarantine, replace_table
+from qxbook.plans.writes import replace_table
 from qxbook.scaleout.parallel import side_by_side
-from qxbook.scaleout.scratch import checkpointed
 from qxbook.schemas import (
     APPLICANTS,
     CLAIMS,
@@ -25,10 +25,9 @@ from qxbook.schemas import (
     POLICIES,
     POLICY_REMOVALS,
     STORED_TABLES,
+    Table,
 )
-from qxbook.sources.store import Append, Merge, Replace, Store, load
-
-ISSUED_APPLICATIONS = "issued_applications"
+from qxbook.sources.store import Replace, Store, load
 
 
 def rebuild_and_analyse(
@@ -41,20 +40,17 @@ def rebuild_and_analyse(
 
     Rates, classes and premiums follow from the mortality basis, and claims and statuses from the
     notices. The tables are checked as written, then published in one version with their dump and
-    studies. The result is the rebuilt book's experience study.
+    studies, in place of all that the old book left. The result is the new experience study.
     """
     old_policies, notices = load(spark, data_dir, POLICIES, DEATH_NOTICES)
     holders = old_policies.drop("annual_premium", "risk_class", "status")
     claims = claiming.register_claims(notices, holders.select("policy_id", "sum_assured"))
     policies = claiming.mark_claimed(underwriting.underwrite(holders, basis), claims)
-    staged = Store.open(spark, store_dir).stage(
-        Replace(LIFE_TABLE.name, build_life_table(spark, basis=basis)),
-        Replace(POLICIES.name, policies.select(*POLICIES.columns)),
-        Replace(CLAIMS.name, claims.select(*CLAIMS.columns)),
-    )
-    # All four only read the staged tables. A failed check raises here, so nothing is published.
-    steps = (_require_sound, log_row_counts, stage_dump, stage_studies)
-    _, _, dumped, studies = side_by_side(spark, [partial(step, staged) for step in steps])
+    tables = dict(zip(STORED_TABLES, (build_life_table(spark, basis=basis), policies, claims)))
+    staged = _stage_checked(Store.open(spark, store_dir).emptied(), tables)
+    # All three only read the staged tables. A failed check raises here, so nothing is published.
+    actions = [partial(action, staged) for action in (_require_keys, stage_dump, stage_studies)]
+    _, (dumped, _), studies = side_by_side(spark, actions)
     return publish_with_studies(dumped, studies).read("experience_study")
 
 
@@ -87,23 +83,8 @@ def issue_policies(
     twice. Applications that cannot be insured are quarantined.
     """
     store = Store.open(spark, store_dir, data_dir)
-    (applicants,) = load(spark, data_dir, APPLICANTS)
-    waiting = not_yet_in(store, ISSUED_APPLICATIONS, applicants.distinct(), "application_id")
-    issued = underwriting.issue_policies(waiting, store.read(POLICIES.name), basis)
-    register = issued.select(
-        "application_id",
-        "policy_id",
-        "sum_assured",
-        "risk_class",
-        *underwriting.PREMIUM_PARTS,
-        "annual_premium",
-        "status",
-    )
-    return store.commit(
-        Append(POLICIES.name, issued.select(*POLICIES.columns)),
-        Append(ISSUED_APPLICATIONS, register),
-        quarantine("issue_policies", APPLICANTS, constraints.invalid_rows(applicants, APPLICANTS)),
-    ).read(ISSUED_APPLICATIONS)
+    effect = steps.issue_policies(store, *load(spark, data_dir, APPLICANTS), basis)
+    return store.commit(*effect.changes).read(steps.ISSUED_APPLICATIONS)
 
 
 def register_claims(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -112,15 +93,9 @@ def register_claims(spark: SparkSession, data_dir: str, store_dir: str | None =
     The result is the new claims; a rerun finds none. Unusable notices are quarantined.
     """
     store = Store.open(spark, store_dir, data_dir)
-    (notices,) = load(spark, data_dir, DEATH_NOTICES)
-    policies = checkpointed(changes.named_in(store.read(POLICIES.name), notices))
-    new = claiming.register_claims(notices, policies, store.read(CLAIMS.name))
-    store.commit(
-        Append(CLAIMS.name, new.select(*CLAIMS.columns)),
-        Merge(POLICIES.name, POLICIES.key, claiming.newly_claimed(new)),
-        quarantine("register_claims", DEATH_NOTICES, claiming.unusable_notices(notices, policies)),
-    )
-    return new.selectExpr(
+    effect = steps.register_claims(store, *load(spark, data_dir, DEATH_NOTICES))
+    store.commit(*effect.changes)
+    return effect.rows.selectExpr(
         "claim_id",
         "notice_id",
         "policy_id",
@@ -138,10 +113,8 @@ def mark_claimed(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     without a claim stays as it is.
     """
     store = Store.open(spark, store_dir, data_dir)
-    policies, claims = store.read(POLICIES.name), store.read(CLAIMS.name)
-    stale = claiming.newly_claimed(changes.named_in(policies, claims))
-    store.commit(Merge(POLICIES.name, POLICIES.key, stale))
-    marked = claiming.mark_claimed(policies, claims)
+    store.commit(*steps.mark_claimed(store).changes)
+    marked = claiming.mark_claimed(store.read(POLICIES.name), store.read(CLAIMS.name))
     return marked.select("policy_id", "previous_status", "status", "changed")
 
 
@@ -149,17 +122,11 @@ def cascade_delete(spark: SparkSession, data_dir: str, store_dir: str | None = N
     """Delete the requested policies together with their claims, and list what remains.
 
     Both tables change in one version. Requests for unknown policies do nothing, so a claim that had
-    no policy stays.
+    no policy stays. A request is served once, and spares a later policy with the same id.
     """
     store = Store.open(spark, store_dir, data_dir)
-    (requests,) = load(spark, data_dir, POLICY_REMOVALS)
-    stored_ids = store.read(POLICIES.name).select("policy_id")
-    deleted = checkpointed(changes.named_in(stored_ids, requests))
-    their_claims = changes.claims_of(store.read(CLAIMS.name), deleted)
-    store = store.commit(
-        Merge(POLICIES.name, POLICIES.key, deletions=deleted),
-        Merge(CLAIMS.name, CLAIMS.key, deletions=their_claims),
-    )
+    effect = steps.cascade_delete(store, *load(spark, data_dir, POLICY_REMOVALS))
+    store = store.commit(*effect.changes)
     policies = store.read(POLICIES.name).selectExpr(
         "'policies' AS table_name", "policy_id AS row_key", "policy_id", "sum_assured AS amount"
     )
@@ -182,6 +149,22 @@ def compact_store(spark: SparkSession, data_dir: str, store_dir: str | None = No
     )
 
 
-def _require_sound(store: Store) -> None:
-    tables = [store.read(table.name) for table in STORED_TABLES]
-    constraints.require_none(constraints.check_store(*tables))
+def _stage_checked(store: Store, tables: dict[Table, DataFrame]) -> Store:
+    """Write the tables, counting broken row rules on the way instead of in a scan of their own."""
+    rules = {table.without_capacities(): rows for table, rows in tables.items()}
+    faults = {table: Observation() for table in rules}
+    watched = {
+        table: constraints.with_reason(rows, table).observe(faults[table], F.count("reason"))
+        for table, rows in rules.items()
+    }
+    staged = store.stage(*[Replace(t.name, rows.select(*t.columns)) for t, rows in watched.items()])
+    for table, seen in faults.items():
+        if any(seen.get.values()):
+            constraints.require_none(constraints.check_rows(staged.read(table.name), table))
+    return staged
+
+
+def _require_keys(store: Store) -> None:
+    violations = [constraints.check_unique(store.read(each.name), each) for each in STORED_TABLES]
+    orphans = constraints.check_references(store.read(CLAIMS.name), store.read(POLICIES.name))
+    constraints.require_none(union_all([*violations, orphans]))

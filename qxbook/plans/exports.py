@@ -2,14 +2,13 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from qxbook.frames import union_all
 from qxbook.operators import constraints
 from qxbook.operators.changes import MIGRATED, migration_outcomes
 from qxbook.plans.writes import quarantine_name
-from qxbook.scaleout.parallel import side_by_side
 from qxbook.scaleout.scratch import checkpointed
 from qxbook.schemas import CLAIMS, LIFE_TABLE, POLICIES, STORED_TABLES, Table
 from qxbook.sources.csv_snapshot import export_table, read_export
@@ -37,21 +36,19 @@ def sql_dump_export(spark: SparkSession, data_dir: str, store_dir: str | None =
     The script inserts the rates, the policies and the claims, and marks each claim's policy. Its
     text files replace the last dump, and the row counts go to the log.
     """
-    store = Store.open(spark, store_dir, data_dir)
-    statements, _ = side_by_side(spark, [lambda: _statements(store), lambda: log_row_counts(store)])
-    store.commit(Replace(SQL_DUMP, statements, save_script))
+    staged, statements = stage_dump(Store.open(spark, store_dir, data_dir))
+    staged.publish()
     return statements
 
 
-def stage_dump(store: Store) -> Store:
-    """Write the SQL script of a version, to be published with it."""
-    return store.stage(Replace(SQL_DUMP, _statements(store), save_script))
-
-
-def log_row_counts(store: Store) -> None:
-    """Report the sizes of the three tables."""
-    counts = [store.read(table.name).count() for table in STORED_TABLES]
-    log.info("%s holds %d rates, %d policies and %d claims", store.root, *counts)
+def stage_dump(store: Store) -> tuple[Store, DataFrame]:
+    """Write the SQL script of a version, to be published with it, and log what it holds."""
+    statements = dump_statements(*[store.read(table.name) for table in STORED_TABLES])
+    is_insert, sizes = F.col("statement").startswith("INSERT"), Observation()
+    counts = [F.count_if(is_insert & (F.col("table_name") == each.name)) for each in STORED_TABLES]
+    staged = store.stage(Replace(SQL_DUMP, statements.observe(sizes, *counts), save_script))
+    log.info("%s holds %d rates, %d policies and %d claims", store.root, *sizes.get.values())
+    return staged, statements
 
 
 def csv_snapshot_export(
@@ -98,10 +95,6 @@ def strict_type_migration(
     return union_all(listings)
 
 
-def _statements(store: Store) -> DataFrame:
-    return dump_statements(*[store.read(table.name) for table in STORED_TABLES])
-
-
 def _listed(rows: DataFrame, table: Table, *columns: str) -> DataFrame:
     table_name = F.lit(table.name).alias("table_name")
     return rows.select(table_name, constraints.row_key(table), *map(F.expr, columns))

@@ -5,15 +5,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qxbook.frames import union_all
+from qxbook.frames import small_table, union_all
 from qxbook.operators import changes, constraints, intake
 from qxbook.operators.batches import ACCEPTED, batch_outcomes
 from qxbook.operators.claims import newly_claimed
 from qxbook.operators.restore import restore_dump
-from qxbook.plans.writes import not_yet_in, quarantine, quarantine_name
-from qxbook.scaleout.joins import flag_matches
+from qxbook.plans import steps
+from qxbook.plans.writes import not_yet_in, quarantine, quarantine_name, stage_append
+from qxbook.scaleout.joins import flag_matches, lookup
 from qxbook.scaleout.parallel import side_by_side
-from qxbook.scaleout.scratch import checkpointed, written
+from qxbook.scaleout.scratch import checkpointed
 from qxbook.schemas import (
     CLAIM_FEED,
     CLAIMS,
@@ -29,21 +30,35 @@ from qxbook.sources.sql_dump import read_script
 from qxbook.sources.store import Append, Merge, Replace, Store, load
 
 BATCH_OUTCOMES = "batch_outcomes"
-CLAIM_OUTCOMES = "claim_outcomes"
+OFFERED_ROWS = "offered_policy_rows"
 
 # The column whose sum lets the sender confirm what was loaded.
 CONTROL_COLUMNS = {LIFE_TABLE: "qx", POLICIES: "sum_assured", CLAIMS: "claim_amount"}
 
+# The column of a bulk insert's report that counts each fault.
+_FAULT_COUNTS = {
+    "invalid": "invalid_rows",
+    "orphan": "orphan_rows",
+    "key_stored": "key_stored_rows",
+    "duplicate_key": "duplicate_rows",
+}
+_ATTEMPTS = """table_name string, attempt int, offered_rows bigint, invalid_rows bigint,
+    orphan_rows bigint, key_stored_rows bigint, duplicate_rows bigint, accepted boolean,
+    stored_rows bigint, control_total double"""
+
 
 def reload_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Replace all three tables by what the feeds deliver, and account for every delivered row.
 
-    The result counts the rows per table and outcome. All but the loaded ones are quarantined.
+    The result counts the rows per table and outcome. All but the loaded ones are quarantined. The
+    ledgers, results and stream progress of the old book go with it.
     """
-    rates, policies, claims = map(intake.count_copies, load(spark, data_dir, *FED_TABLES))
+    feeds = load(spark, data_dir, *FED_TABLES)
+    rates, policies, claims = map(intake.count_copies, feeds)
     independent = [intake.admit(rates, LIFE_TABLE), intake.admit(policies, POLICIES)]
     rates, policies = side_by_side(spark, [partial(checkpointed, rows) for rows in independent])
-    claims = checkpointed(intake.admit_claims(claims, intake.accepted_rows(policies, POLICIES)))
+    book = intake.accepted_rows(policies, POLICIES)
+    claims = checkpointed(intake.admit_claims(claims, book, feed=feeds[-1]))
     admitted = {LIFE_TABLE: rates, POLICIES: policies, CLAIMS: claims}
 
     writes = []
@@ -51,7 +66,7 @@ def reload_store(spark: SparkSession, data_dir: str, store_dir: str | None = Non
         refused = intake.refused_rows(intake.split_repeats(rows))
         writes.append(Replace(table.name, intake.accepted_rows(rows, table)))
         writes.append(Replace(quarantine_name(f"reload_store/{table.name}"), refused))
-    store = Store.open(spark, store_dir).commit(*writes)
+    store = Store.open(spark, store_dir).emptied().commit(*writes)
 
     entries = union_all(_load_entries(store, table, rows) for table, rows in admitted.items())
     return entries.groupBy("table_name", "outcome").agg(
@@ -66,47 +81,78 @@ def append_policy_batches(
 ) -> DataFrame:
     """Insert the feed's batches of policies in order, each whole or not at all.
 
-    The result is the outcome of every batch offered to this store; none is offered twice.
+    The result is the outcome of every batch offered to this store; none is offered twice. A row
+    that arrives after its batch was decided is counted with it, and quarantined as a ``late_row``.
     """
     store = Store.open(spark, store_dir, data_dir)
     (feed,) = load(spark, data_dir, POLICY_FEED)
-    rows = feed.distinct()
+    rows = not_yet_in(store, OFFERED_ROWS, feed.distinct(), "row_id")
+    rows = constraints.with_reason(rows, POLICIES)
+    if store.has(BATCH_OUTCOMES):
+        rows = flag_matches(rows, store.read(BATCH_OUTCOMES), ["batch_id"], "row_id", "is_late")
+    else:
+        rows = rows.withColumn("is_late", F.lit(False))
+    rows = checkpointed(rows)
+    batches = checkpointed(batch_outcomes(rows.where("NOT is_late"), store.read(POLICIES.name)))
+    outcomes = lookup(rows, batches.select("batch_id", "outcome"), ["batch_id"], "row_id")
+    decided = checkpointed(outcomes.fillna({"outcome": "late_row"}).drop("is_late"))
     if store.has(BATCH_OUTCOMES):
-        rows = flag_matches(rows, store.read(BATCH_OUTCOMES), ["batch_id"], "row_id", "decided")
-        rows = rows.where("NOT decided").select(*feed.columns)
-    rows = checkpointed(constraints.with_reason(rows, POLICIES))
-    # As a table of known size the outcomes are broadcast if few; if not, Spark splits a huge batch.
-    batches = written(batch_outcomes(rows, store.read(POLICIES.name)))
-    rows = rows.join(batches.select("batch_id", "outcome"), "batch_id")
+        batches = batches.unionByName(_recounted(store.read(BATCH_OUTCOMES), rows.where("is_late")))
     is_accepted = F.col("outcome") == ACCEPTED
-    accepted = constraints.try_conform(rows.where(is_accepted), POLICIES)
+    accepted = constraints.try_conform(decided.where(is_accepted), POLICIES)
     return store.commit(
         Append(POLICIES.name, accepted.select(*POLICIES.columns)),
-        Append(BATCH_OUTCOMES, batches),
-        quarantine("append_policy_batches", POLICY_FEED, rows.where(~is_accepted)),
+        Append(OFFERED_ROWS, rows.select("row_id")),
+        Merge(BATCH_OUTCOMES, ["batch_id"], batches),
+        quarantine("append_policy_batches", POLICY_FEED, decided.where(~is_accepted)),
     ).read(BATCH_OUTCOMES)
 
 
+def bulk_insert_claims_and_rates(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Insert the delivered claims and the delivered rates, each delivery whole or not at all.
+
+    One faulty row rejects a delivery. Its faulty rows are then quarantined, and the others offered
+    as a second attempt. The result has a line per table and attempt, with the faults and with the
+    table's size and control total afterwards. The policies of inserted claims become Claimed.
+    """
+    opening = store = Store.open(spark, store_dir, data_dir)
+    claim_feed, rate_feed = load(spark, data_dir, CLAIM_FEED, RATE_FEED)
+    policies = checkpointed(changes.named_in(store.read(POLICIES.name), claim_feed))
+    claims = store.read(CLAIMS.name)
+    screened = [
+        intake.admit_claims(claim_feed.distinct(), policies, claims, feed=claim_feed),
+        intake.admit_rates(rate_feed.distinct(), store.read(LIFE_TABLE.name)),
+    ]
+
+    def insert(source: Table, rows: DataFrame) -> tuple[Store, list[dict]]:
+        table, rows = FED_TABLES[source], checkpointed(rows)
+        faultless = intake.accepted_rows(rows, table)
+        writes = [quarantine(f"bulk_insert/{table.name}", source, intake.refused_rows(rows))]
+        if table == CLAIMS:
+            claimed = newly_claimed(changes.named_in(policies, faultless))
+            writes.append(Merge(POLICIES.name, POLICIES.key, claimed))
+        staged = stage_append(opening, table, faultless).stage(*writes)
+        return staged, _attempts(table, rows, opening, staged)
+
+    lines = []
+    inserts = [partial(insert, *offer) for offer in zip((CLAIM_FEED, RATE_FEED), screened)]
+    for staged, attempts in side_by_side(spark, inserts):
+        store = store.with_listings(staged.changed_since(opening))
+        lines += attempts
+    store.publish()
+    return small_table(spark, lines, _ATTEMPTS)
+
+
 def append_claims(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Add the delivered claims that have a policy and a new id, and mark their policies Claimed.
 
     The result is the outcome of every row offered to this store; none is offered twice.
     """
     store = Store.open(spark, store_dir, data_dir)
-    (feed,) = load(spark, data_dir, CLAIM_FEED)
-    policies = checkpointed(changes.named_in(store.read(POLICIES.name), feed))
-    claims = store.read(CLAIMS.name)
-    rows = not_yet_in(store, CLAIM_OUTCOMES, feed.distinct(), "row_id")
-    admitted = checkpointed(intake.admit_claims(rows, policies, claims, intake.APPENDED))
-    appended = intake.accepted_rows(admitted, CLAIMS, "row_id", "outcome")
-    refused = intake.refused_rows(admitted)
-    outcomes = union_all([refused.select("row_id", "outcome", "claim_id", "policy_id"), appended])
-    return store.commit(
-        Append(CLAIMS.name, appended.select(*CLAIMS.columns)),
-        Merge(POLICIES.name, POLICIES.key, newly_claimed(changes.named_in(policies, appended))),
-        Append(CLAIM_OUTCOMES, outcomes),
-        quarantine("append_claims", CLAIM_FEED, refused),
-    ).read(CLAIM_OUTCOMES)
+    effect = steps.append_claims(store, *load(spark, data_dir, CLAIM_FEED))
+    return store.commit(*effect.changes).read(steps.CLAIM_OUTCOMES)
 
 
 def upsert_policies(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -115,15 +161,9 @@ def upsert_policies(spark: SparkSession, data_dir: str, store_dir: str | None =
     The result is the merged table, with what happened to each policy.
     """
     store = Store.open(spark, store_dir, data_dir)
-    (feed,) = load(spark, data_dir, POLICY_FEED)
-    policies = store.read(POLICIES.name)
-    amendments = changes.policy_amendments(feed, policies)
-    amendments = checkpointed(amendments.where(F.col("outcome") != changes.UNCHANGED))
-    store.commit(
-        Merge(POLICIES.name, POLICIES.key, amendments.drop("outcome")),
-        quarantine("upsert_policies", POLICY_FEED, constraints.invalid_rows(feed, POLICIES)),
-    )
-    return changes.apply_amendments(policies, amendments, POLICIES)
+    effect = steps.upsert_policies(store, *load(spark, data_dir, POLICY_FEED))
+    store.commit(*effect.changes)
+    return changes.apply_amendments(store.read(POLICIES.name), effect.rows, POLICIES)
 
 
 def revise_life_table(
@@ -134,13 +174,9 @@ def revise_life_table(
     The result is the merged table, with each cell's former rate and what happened to it.
     """
     store = Store.open(spark, store_dir, data_dir)
-    (feed,) = load(spark, data_dir, RATE_FEED)
-    revised = checkpointed(changes.revise_rates(store.read(LIFE_TABLE.name), feed))
-    store.commit(
-        Replace(LIFE_TABLE.name, revised.select(*LIFE_TABLE.columns)),
-        quarantine("revise_life_table", RATE_FEED, constraints.invalid_rows(feed, LIFE_TABLE)),
-    )
-    return revised
+    effect = steps.revise_life_table(store, *load(spark, data_dir, RATE_FEED))
+    store.commit(*effect.changes)
+    return effect.rows
 
 
 def sql_dump_restore(
@@ -149,13 +185,14 @@ def sql_dump_restore(
     """Replace the store by the book in an SQL dump, and list its policies with their claims.
 
     The dump is the table of dump lines, or else the text file or folder ``script`` in ``data_dir``.
+    The ledgers, results and stream progress of the old book go with it.
     """
     if script:
         lines = read_script(spark, f"{data_dir}/{script}")
     else:
         (lines,) = load(spark, data_dir, DUMP_LINES)
     restored = restore_dump(lines)
-    store = Store.open(spark, store_dir).commit(
+    store = Store.open(spark, store_dir).emptied().commit(
         Replace(LIFE_TABLE.name, restored.life),
         Replace(POLICIES.name, restored.policies),
         Replace(CLAIMS.name, restored.claims),
@@ -177,3 +214,36 @@ def _load_entries(store: Store, table: Table, admitted: DataFrame) -> DataFrame:
         f"'{intake.LOADED}' AS outcome", f"{CONTROL_COLUMNS[table]} AS control"
     )
     return union_all([delivered, stored]).withColumn("table_name", F.lit(table.name))
+
+
+def _recounted(batches: DataFrame, late_rows: DataFrame) -> DataFrame:
+    """The decided batches that have got late rows, with those counted in."""
+    late = late_rows.groupBy("batch_id").agg(
+        F.expr("count(*) AS more"), F.expr("count(reason) AS more_invalid")
+    )
+    return batches.join(late, "batch_id").selectExpr(
+        "batch_id",
+        "outcome",
+        "row_count + more AS row_count",
+        "invalid_rows + more_invalid AS invalid_rows",
+    )
+
+
+def _attempts(table: Table, admitted: DataFrame, before: Store, after: Store) -> list[dict]:
+    """The report on one delivery: a rejection if any row is faulty, and then the acceptance."""
+    counts = dict(admitted.groupBy("outcome").count().collect())
+    attempts = [({intake.LOADED: counts.get(intake.LOADED, 0)}, after)]
+    if counts.keys() - {intake.LOADED}:
+        attempts.insert(0, (counts, before))
+    total = f"zeroifnull(sum({CONTROL_COLUMNS[table]})) AS control_total"
+    return [
+        {
+            "table_name": table.name,
+            "attempt": number,
+            "offered_rows": sum(offered.values()),
+            **{column: offered.get(fault, 0) for fault, column in _FAULT_COUNTS.items()},
+            "accepted": store is after,
+            **store.read(table.name).selectExpr("count(*) AS stored_rows", total).first().asDict(),
+        }
+        for number, (offered, store) in enumerate(attempts, 1)
+    ]

@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from qxbook.assumptions import STUDY_END
-from qxbook.models import anomalies, delays, model_points, mortality, scoring, tariff
+from qxbook.assumptions import STUDY_END, STUDY_START
+from qxbook.models import anomalies, delays, model_points, mortality, scoring, tariff, transitions
 from qxbook.schemas import CLAIMS, LIFE_TABLE, POLICIES, STATUS_CHANGES
 from qxbook.sources.store import load
 
@@ -73,13 +73,28 @@ def risk_class_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.risk_class_model(*load(spark, data_dir, POLICIES))
 
 
-def model_point_clusters(spark: SparkSession, data_dir: str, size: int = 12) -> DataFrame:
+def model_point_clusters(
+    spark: SparkSession, data_dir: str, size: int = 12, max_passes: int = 300
+) -> DataFrame:
     """The active book grouped into a few model points per cohort, for fast projections.
 
     Policies are alike if their age, cover and premium are. Each row names a policy's group, with
     that group's size, mean age and total cover.
     """
-    return model_points.model_point_clusters(*load(spark, data_dir, POLICIES), size)
+    (policies,) = load(spark, data_dir, POLICIES)
+    return model_points.model_point_clusters(policies, size, max_passes=max_passes)
+
+
+def status_transition_model(
+    spark: SparkSession, data_dir: str, first_day: date = STUDY_START, last_day: date = STUDY_END
+) -> DataFrame:
+    """The yearly rates at which policies lapse, are reinstated and are claimed, for projections.
+
+    Nine rows per risk class and age band, one for each pair of statuses: the years spent in the
+    first, the moves to the second, their intensity, and the chance of being there a year later.
+    """
+    tables = load(spark, data_dir, POLICIES, STATUS_CHANGES)
+    return transitions.status_transition_model(*tables, first_day, last_day)
 
 
 def unusual_claims(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from qxbook.operators import holders, risk
-from qxbook.schemas import LIFE_TABLE, POLICIES
+from qxbook.schemas import CLAIMS, DEATH_NOTICES, LIFE_TABLE, POLICIES, STATUS_CHANGES
 from qxbook.sources.store import load
 
 
@@ -70,6 +70,16 @@ def holder_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     return holders.holder_linkage(*load(spark, data_dir, POLICIES))
 
 
+def unclaimed_benefits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benefits that may be owed: policies without a claim whose holder is known to have died.
+
+    A claim or a dated notice on any policy of the same life is evidence, and the earliest gives the
+    day of death. The sum assured is due if the policy was Active when that day began.
+    """
+    tables = load(spark, data_dir, POLICIES, CLAIMS, DEATH_NOTICES, STATUS_CHANGES)
+    return holders.unclaimed_benefits(*tables)
+
+
 def distinct_lives(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different people hold the policies, per risk class and age band.
 

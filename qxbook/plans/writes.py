@@ -11,6 +11,11 @@ from qxbook.sources.store import Append, Merge, Replace, Store
 
 def append_table(store: Store, table: Table, rows: DataFrame) -> Store:
     """Bulk-insert rows of either type profile. One violation rejects them all."""
+    return stage_append(store, table, rows).publish()
+
+
+def stage_append(store: Store, table: Table, rows: DataFrame) -> Store:
+    """``append_table`` without publishing, for an insert that other changes go with."""
     typed = _checked(rows, table)
     keys = typed.select(*table.key)
     if store.has(table.name):
@@ -19,7 +24,7 @@ def append_table(store: Store, table: Table, rows: DataFrame) -> Store:
     if table == CLAIMS:
         violations.append(constraints.check_references(typed, store.read(POLICIES.name)))
     constraints.require_none(union_all(violations))
-    return store.commit(Append(table.name, typed))
+    return store.stage(Append(table.name, typed))
 
 
 def replace_table(store: Store, table: Table, rows: DataFrame) -> Store:
@@ -33,6 +38,14 @@ def replace_table(store: Store, table: Table, rows: DataFrame) -> Store:
     return staged.publish()
 
 
+def merge_claims(rows: DataFrame | None = None, deletions: DataFrame | None = None) -> Merge:
+    """Overwrite or delete claims, which never move from one policy to another.
+
+    With the policy in the key, a lookup by policy skips what it can of the patches too.
+    """
+    return Merge(CLAIMS.name, [*CLAIMS.key, "policy_id"], rows, deletions)
+
+
 def quarantine_name(job: str) -> str:
     """The table in which a job keeps the deliveries that it refused."""
     return f"quarantine/{job}"

@@ -18,19 +18,25 @@ _LEAST_SIGHTINGS = 8
 _SALTS_PER_SHARE = 4
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+def hot_keys(rows: DataFrame, on: Sequence[str], counted: str | None = None) -> dict[int, int]:
     """The hashes of the keys that would overfill a task, with salts in proportion to their rows.
 
     A key is hot if it has more rows than an average shuffle partition, so there are fewer hot keys
-    than partitions. The estimate only shapes a plan; no result depends on it.
+    than partitions. The estimate only shapes a plan; no result depends on it. If the rows have
+    been grouped already, ``counted`` names the column that says for how many each stands.
     """
     width = shuffle_width(rows.sparkSession)
-    seen = rows.select(F.xxhash64(*on).alias(_KEY)).sample(_PROBED_SHARE, seed=0)
-    counts = seen.rollup(_KEY).count().where(F.col("count") >= _LEAST_SIGHTINGS)
-    largest = dict(counts.orderBy(F.desc("count"), _KEY).limit(width + 1).collect())
+    key = F.xxhash64(*on).alias(_KEY)
+    if counted:
+        sized = rows.select(key, (F.col(counted) * _PROBED_SHARE).alias("count"))
+        counts = sized.union(sized.select(F.lit(None), F.sum("count")))
+    else:
+        counts = rows.select(key).sample(_PROBED_SHARE, seed=0).rollup(_KEY).count()
+    frequent = counts.where(F.col("count") >= _LEAST_SIGHTINGS).orderBy(F.desc("count"), _KEY)
+    largest = dict(frequent.limit(width + 1).collect())
     total = largest.pop(None, 0)
     return {
-        key: _SALTS_PER_SHARE * width * count // total
+        key: int(_SALTS_PER_SHARE * width * count / total)
         for key, count in largest.items()
         if count * width > total
     }

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from qxbook.frames import union_all
 from qxbook.functions.dates import iso_date
 from qxbook.functions.rounding import fixed_point, money_text
-from qxbook.scaleout.ordering import number_rows
+from qxbook.scaleout.ordering import Nearest, OrderedGroups, Total, number_rows
 from qxbook.schemas import CLAIMS, LIFE_TABLE, POLICIES, STORED_TABLES, Field, Table
 from qxbook.sources.csv_snapshot import RATE_DECIMALS
 
@@ -72,15 +72,33 @@ def save_script(statements: DataFrame, folder: str) -> None:
 def read_script(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a text file, or of a folder of them in name order, as a table of dump lines.
 
-    A statement with a line break inside its text arrives in pieces, which a restore rejects.
+    A line that begins inside an open quote is joined to its statement, which keeps the number of
+    its first line. A line that begins like a statement always starts one, so a damaged line cannot
+    swallow the next.
     """
     places = {
         "file": F.col("_metadata.file_path"),
         "block": F.col("_metadata.file_block_start"),
         "place": F.monotonically_increasing_id(),
     }
-    lines = spark.read.text(path).withColumns(places)
-    return number_rows(lines, list(places), "line_no").selectExpr("line_no", "value AS line_text")
+    openings = [f"INSERT INTO {table.name} ({table.columns[0]}, " for table in STORED_TABLES]
+    is_opening = F.col("value").rlike(
+        rf"\A(?:{'|'.join(map(re.escape, [*openings, UPDATE_PREFIX]))})"
+    )
+    lines = spark.read.text(path, lineSep="\n").withColumns(
+        {**places, "script": F.lit(0), "is_opening": is_opening}
+    )
+    starts = "is_opening OR (quotes - coalesce(quotes_at_opening, quotes)) % 2 = 0"
+    pieces = (
+        OrderedGroups.of(lines, ["script"], list(places))
+        .with_running(earlier=Total("1"), quotes=Total("regexp_count(value, chr(39))"))
+        .with_running(quotes_at_opening=Nearest("IF(is_opening, quotes, NULL)"))
+        .with_running(head=Nearest(f"IF({starts}, earlier, NULL)"))
+        .rows
+    )
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("earlier", "value")))["value"], "\n")
+    statements = pieces.groupBy(F.expr(f"IF({starts}, earlier, head) + 1 AS line_no"))
+    return statements.agg(F.regexp_replace(joined, r"\r\z", "").alias("line_text"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

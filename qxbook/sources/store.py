@@ -26,8 +26,12 @@ from qxbook.schemas import STORED_TABLES, Table
 from qxbook.sources.files import Folder
 from qxbook.sources.tables import read_table, table_path
 
-# A table's patches are folded into one when there are this many, to keep reads simple.
-MAX_PATCHES = 8
+# Like the digits of a counter, this many patches of one size fold into one of the next. So a table
+# has logarithmically many patches, and a change is rewritten logarithmically often.
+PATCH_FAN_IN = 4
+
+# Parquet keeps the range of each page, so a lookup in a sorted table reads about this many rows.
+_ROWS_PER_SORTED_PAGE = 1000
 
 _DELETED = "_deleted"
 
@@ -38,12 +42,17 @@ class StoreConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class Listing:
-    """The folders of one table. A patch overrides earlier rows that have the same key."""
+    """The folders of one table. A patch overrides earlier rows that have the same key.
+
+    The patches hold ``merges`` changes. With ``sorted_by``, all files are in that column's order.
+    """
 
     schema: str
     folders: Sequence[str] = ()
     patches: Sequence[str] = ()
     key: Sequence[str] = ()
+    merges: int = 0
+    sorted_by: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's current rows."""
@@ -60,8 +69,12 @@ class Listing:
         return [spark.read.schema(schema).parquet(patch) for patch in self.patches]
 
 
-def _save_parquet(rows: DataFrame, folder: str) -> None:
-    rows.write.parquet(folder)
+def _save_parquet(rows: DataFrame, folder: str, sorted_by: str | None = None) -> None:
+    if sorted_by is None:
+        rows.write.parquet(folder)
+    else:
+        ordered = rows.orderBy(sorted_by).write
+        ordered.option("parquet.page.row.count.limit", _ROWS_PER_SORTED_PAGE).parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -92,7 +105,7 @@ class Append:
         if listing.patches:
             # A patch may have deleted one of these keys, so the rows must rank after it.
             return Merge(self.name, listing.key, self.rows).write(listing, folder)
-        _save_parquet(self.rows, folder)
+        _save_parquet(self.rows, folder, listing.sorted_by)
         return replace(listing, folders=[*listing.folders, folder])
 
 
@@ -117,14 +130,27 @@ class Merge:
             parts.append(self.rows.selectExpr("*", f"false AS {_DELETED}"))
         if self.deletions is not None:
             parts.append(self.deletions.selectExpr(*self.key, f"true AS {_DELETED}"))
-        patch, kept = union_all(parts), listing.patches
-        if len(kept) >= MAX_PATCHES:
-            patch, kept = _latest([*listing.read_patches(patch.sparkSession), patch], self.key), []
-        _save_parquet(patch, folder)
-        return replace(listing, patches=[*kept, folder], key=self.key)
+        patch, key = union_all(parts), listing.key if listing.patches else self.key
+        kept, size, merges = len(listing.patches), PATCH_FAN_IN, listing.merges + 1
+        while merges % size == 0:
+            kept, size = kept - (PATCH_FAN_IN - 1), size * PATCH_FAN_IN
+        folded = replace(listing, patches=listing.patches[kept:]).read_patches(patch.sparkSession)
+        _save_parquet(_latest([*folded, patch], key), folder, listing.sorted_by)
+        return replace(listing, patches=[*listing.patches[:kept], folder], key=key, merges=merges)
 
 
-Change = Replace | Append | Merge
+@dataclass(frozen=True)
+class Note:
+    """A small JSON value about the version that it is published with, such as a highest id.
+
+    The next version drops it unless it is renewed, so it never outlives another job's changes.
+    """
+
+    name: str
+    value: object
+
+
+Change = Replace | Append | Merge | Note
 
 
 @dataclass(frozen=True)
@@ -132,6 +158,7 @@ class Store:
     """One version of a store. Changing it returns the next version and leaves this one as it is.
 
     ``progress`` holds the last micro-batch of each stream, published together with its effects.
+    ``era`` counts how often the store has been emptied for a new book.
     """
 
     spark: SparkSession
@@ -139,6 +166,9 @@ class Store:
     version: int = 0
     tables: Mapping[str, Listing] = field(default_factory=dict)
     progress: Mapping[str, int] = field(default_factory=dict)
+    era: int = 0
+    notes: Mapping[str, object] = field(default_factory=dict)
+    staged_notes: Mapping[str, object] = field(default_factory=dict)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None, seed_dir: str | None = None) -> "Store":
@@ -151,8 +181,8 @@ class Store:
         versions = Folder(spark, f"{root}/versions")
         if version := _latest_version(versions):
             manifest = json.loads(versions.read_text(_manifest_name(version)))
-            tables = {name: Listing(**entry) for name, entry in manifest["tables"].items()}
-            return cls(spark, root, version, tables, manifest["progress"])
+            tables = {name: Listing(**entry) for name, entry in manifest.pop("tables").items()}
+            return cls(spark, root, version, tables, **manifest)
         return cls(spark, root, tables=_seed(spark, seed_dir) if seed_dir else {})
 
     def refreshed(self) -> "Store":
@@ -160,6 +190,18 @@ class Store:
         latest = Store.open(self.spark, self.root)
         return latest if latest.version > self.version else self
 
+    def emptied(self) -> "Store":
+        """This version without any table, ledger or stream progress: the start of a new book."""
+        return Store(self.spark, self.root, self.version, era=self.era + 1)
+
+    def sorted_by(self, column: str, names: Sequence[str]) -> "Store":
+        """Stage these tables in the column's order, if they are not yet; later writes keep it."""
+        unsorted = [name for name in names if self.tables[name].sorted_by != column]
+        save = partial(_save_parquet, sorted_by=column)
+        staged = self.stage(*[Replace(name, self.read(name), save) for name in unsorted])
+        marked = {name: replace(staged.tables[name], sorted_by=column) for name in unsorted}
+        return staged.with_listings(marked)
+
     def has(self, name: str) -> bool:
         """Whether this version holds the table."""
         return name in self.tables
@@ -183,18 +225,25 @@ class Store:
 
     def stage(self, *changes: Change) -> "Store":
         """Write the changes, one per table, without publishing them. Only the result sees them."""
+        notes = {each.name: each.value for each in changes if isinstance(each, Note)}
+        changes = [each for each in changes if not isinstance(each, Note)]
         writes = [
             partial(change.write, self.tables.get(change.name), self._new_folder(change.name))
             for change in changes
         ]
         listings = side_by_side(self.spark, writes)
-        return self.with_listings({each.name: new for each, new in zip(changes, listings)})
+        noted = replace(self, staged_notes={**self.staged_notes, **notes})
+        return noted.with_listings({each.name: new for each, new in zip(changes, listings)})
 
     def with_listings(self, listings: Mapping[str, Listing | None]) -> "Store":
         """This version with tables that were staged separately; ``None`` withdraws a table."""
         tables = {**self.tables, **listings}
         return replace(self, tables={name: entry for name, entry in tables.items() if entry})
 
+    def changed_since(self, earlier: "Store") -> dict[str, Listing]:
+        """The tables that were staged on top of an earlier state, for ``with_listings``."""
+        return {name: new for name, new in self.tables.items() if new != earlier.tables.get(name)}
+
     def with_progress(self, stream: str, batch_id: int) -> "Store":
         """This version with a micro-batch recorded as applied."""
         return replace(self, progress={**self.progress, stream: batch_id})
@@ -204,10 +253,11 @@ class Store:
         tables = {name: asdict(listing) for name, listing in self.tables.items()}
         versions = Folder(self.spark, f"{self.root}/versions")
         draft = f"draft-{uuid.uuid4().hex}"
-        versions.write_text(draft, json.dumps({"tables": tables, "progress": self.progress}))
+        state = {"progress": self.progress, "era": self.era, "notes": self.staged_notes}
+        versions.write_text(draft, json.dumps({"tables": tables, **state}))
         if not versions.rename(draft, _manifest_name(self.version + 1)):
             raise StoreConflict(f"{self.root} has moved on from version {self.version}")
-        return replace(self, version=self.version + 1)
+        return replace(self, version=self.version + 1, notes=self.staged_notes, staged_notes={})
 
     def commit(self, *changes: Change) -> "Store":
         """Write the changes and publish them together."""
@@ -246,12 +296,11 @@ def _latest(patches: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     """Per key, the row of the last patch that has it."""
     if len(patches) == 1:
         return patches[0]
-    ranked = (
-        patch.select(*key, F.struct(*patches[0].columns).alias("_row"), F.lit(rank).alias("_rank"))
-        for rank, patch in enumerate(patches)
-    )
-    per_key = union_all(ranked).groupBy(*key)
-    return per_key.agg(F.max_by("_row", "_rank").alias("_row")).select("_row.*")
+    ranked = union_all(patch.withColumn("_rank", F.lit(rank)) for rank, patch in enumerate(patches))
+    row = F.max_by(F.struct(*patches[0].columns), "_rank")
+    latest = ranked.groupBy(*key).agg(row.alias("_row"))
+    # Taken from the group, the key lets a filter on it through to the files.
+    return latest.select(*[name if name in key else f"_row.{name}" for name in patches[0].columns])
 
 
 def _manifest_name(version: int) -> str:

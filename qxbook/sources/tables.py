@@ -23,5 +23,7 @@ def stream_table(spark: SparkSession, table: Table, path: str, **options: str |
     if not Folder(spark, path).exists():
         # A file stream takes a folder or a pattern, so one file becomes a pattern of one name.
         parent, _, name = path.rpartition("/")
+        if not Folder(spark, parent).holds(name):
+            raise FileNotFoundError(f"there is no {path} to follow")
         path = f"{parent}/{{{name}}}"
     return spark.readStream.load(path, format="parquet", schema=table.ddl, **options)

@@ -4,14 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qxbook.operators import claims as claiming
-from qxbook.operators.changes import named_in
+from qxbook.operators.changes import named_in, unusable_messages
 from qxbook.operators.monitoring import CLAIM_DUE_HOURS, match_notices, notice_and_claim_events
-from qxbook.plans.writes import quarantine
+from qxbook.operators.numbering import unused_from
+from qxbook.plans.writes import merge_claims, quarantine
+from qxbook.scaleout.joins import salted_join
 from qxbook.scaleout.scratch import checkpointed
-from qxbook.schemas import CLAIM_FEED, CLAIMS, DEATH_NOTICES, POLICIES
-from qxbook.sources.store import Append, Change, Merge, Store
-from qxbook.streaming.runner import CATCH_UP, Pacing, first_arrivals, follow, run_stream
+from qxbook.schemas import CLAIM_FEED, CLAIM_IDS, CLAIMS, DEATH_NOTICES, POLICIES
+from qxbook.sources.store import Append, Change, Merge, Note, Store
+from qxbook.streaming.runner import (
+    CATCH_UP,
+    Pacing,
+    first_arrivals,
+    follow,
+    near_policies,
+    run_stream,
+)
 
+NEXT_CLAIM_NUMBER = "next_claim_number"
 REGISTERED_CLAIMS = "registered_claims"
 MATCH_EVENTS = "notice_match_events"
 NOTICE_MATCHES = "notice_matches"
@@ -38,24 +48,33 @@ def stream_claim_registration(
     """
     notices = first_arrivals(follow(spark, data_dir, DEATH_NOTICES, pacing))
     store = Store.open(spark, store_dir, data_dir)
-    store = run_stream("claim_registration", notices, store, register_notices, pacing)
+    consults = [POLICIES.name, CLAIMS.name, REGISTERED_CLAIMS]
+    store = run_stream("claim_registration", notices, store, register_notices, pacing, consults)
     return store.read(REGISTERED_CLAIMS)
 
 
 def register_notices(store: Store, notices: DataFrame) -> list[Change]:
-    """Open or correct the claims of the policies in a micro-batch of new notices."""
-    policies = checkpointed(named_in(store.read(POLICIES.name), notices))
-    opened = claiming.register_claims(notices, policies, store.read(CLAIMS.name))
+    """Open or correct the claims of the policies in a micro-batch of new notices.
+
+    The next claim number is published with the claims. All ids are scanned only at the start, and
+    after another job has changed the store.
+    """
+    nearby = near_policies(notices)
+    policies = checkpointed(named_in(store.read(POLICIES.name).where(nearby), notices))
+    claims = store.read(CLAIMS.name)
+    number = store.notes.get(NEXT_CLAIM_NUMBER) or unused_from(claims, CLAIM_IDS)
+    opened = claiming.register_claims(notices, policies, claims.where(nearby), number)
     entries = opened.select(*_REGISTER_COLUMNS)
     if store.has(REGISTERED_CLAIMS):
         # Another job may have deleted a registered claim since; a notice must not bring it back.
         claimed = policies.join(opened, "policy_id", "left_anti")
-        standing = named_in(store.read(REGISTERED_CLAIMS), claimed)
+        standing = named_in(store.read(REGISTERED_CLAIMS).where(nearby), claimed)
         entries = checkpointed(entries.union(_renotified(standing, notices)))
-    unusable = claiming.unusable_notices(notices, policies)
+    unusable = unusable_messages(notices, DEATH_NOTICES, policies)
     return [
         Merge(REGISTERED_CLAIMS, POLICIES.key, entries),
-        Merge(CLAIMS.name, CLAIMS.key, entries.select(*CLAIMS.columns)),
+        merge_claims(entries.select(*CLAIMS.columns)),
+        Note(NEXT_CLAIM_NUMBER, number + opened.count()),
         Merge(POLICIES.name, POLICIES.key, claiming.newly_claimed(opened)),
         quarantine("claim_registration", DEATH_NOTICES, unusable),
     ]
@@ -72,14 +91,15 @@ def stream_notice_claim_match(
         follow(spark, data_dir, DEATH_NOTICES, pacing), follow(spark, data_dir, CLAIM_FEED, pacing)
     )
     store = Store.open(spark, store_dir, data_dir)
-    return run_stream("notice_match", events, store, rematch_notices, pacing).read(NOTICE_MATCHES)
+    store = run_stream("notice_match", events, store, rematch_notices, pacing, [MATCH_EVENTS])
+    return store.read(NOTICE_MATCHES)
 
 
 def rematch_notices(store: Store, events: DataFrame) -> list[Change]:
     """Log a micro-batch of events, and match afresh only the notices that they can affect."""
     relevant = events
     if store.has(MATCH_EVENTS):
-        relevant = events.unionByName(_within_reach(store.read(MATCH_EVENTS), events))
+        relevant = events.unionByName(checkpointed(_within_reach(store.read(MATCH_EVENTS), events)))
     return [
         Append(MATCH_EVENTS, events.distinct()),
         Merge(NOTICE_MATCHES, DEATH_NOTICES.key, match_notices(relevant)),
@@ -106,7 +126,10 @@ def _within_reach(logged: DataFrame, events: DataFrame) -> DataFrame:
     spans = events.groupBy("policy_id").agg(
         F.expr(f"min(at) - {due} AS since"), F.expr("max(at) AS until")
     )
-    # As a plain table, the spans are either broadcast or joined in a way that Spark splits on skew.
-    nearby = logged.join(checkpointed(spans), "policy_id")
+    # The micro-batch's policies and its stretch of time both let the scan skip most of the log.
+    ends = spans.selectExpr("unix_micros(min(since))", f"unix_micros(max(until) + {due})").first()
+    in_time = F.col("at").between(*[F.timestamp_micros(F.lit(end).cast("long")) for end in ends])
+    logged = logged.where(near_policies(events) & in_time)
+    nearby = salted_join(logged, spans, ["policy_id"], "notice_id, row_id", "inner")
     reach = f"at BETWEEN since AND IF(notice_id IS NULL, until + {due}, until)"
     return nearby.where(reach).select(*logged.columns)

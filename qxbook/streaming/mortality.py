@@ -10,15 +10,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qxbook.operators.monitoring import death_revisions, mortality_alerts, revise_death_totals
+from qxbook.operators.monitoring import (
+    COVER,
+    death_revisions,
+    mortality_alerts,
+    revise_death_totals,
+)
 from qxbook.operators.rating import attach_mortality, with_age_cohort
 from qxbook.scaleout.scratch import checkpointed
 from qxbook.schemas import CLAIMS, DEATH_NOTICES, LIFE_TABLE, POLICIES
-from qxbook.sources.store import Change, Merge, Replace, Store
-from qxbook.streaming.runner import CATCH_UP, Pacing, follow, run_stream
+from qxbook.sources.store import Change, Merge, Note, Replace, Store
+from qxbook.streaming.runner import CATCH_UP, Pacing, follow, near_policies, run_stream
 
 EXPERIENCE_MONITOR = "experience_monitor"
 MORTALITY_ALERTS = "mortality_alerts"
+EXPECTED_DEATHS = "expected_deaths"
 
 
 def stream_experience_monitor(
@@ -27,31 +33,36 @@ def stream_experience_monitor(
     """Keep actual against expected deaths per accident year and age band as claims are booked.
 
     A policy dies once, in the year of its earliest claim. The expected deaths are one year's for
-    all rated policies of the band.
+    all rated policies of the band. The claims must arrive as files in a plain data folder.
     """
     claims = follow(spark, data_dir, CLAIMS, pacing).select("policy_id", "accident_date")
     store = Store.open(spark, store_dir, data_dir)
-    store = run_stream(EXPERIENCE_MONITOR, claims, store, update_experience, pacing)
+    consults = [POLICIES.name, f"{EXPERIENCE_MONITOR}_deaths"]
+    store = run_stream(EXPERIENCE_MONITOR, claims, store, update_experience, pacing, consults)
     return store.read(EXPERIENCE_MONITOR)
 
 
 def update_experience(store: Store, claims: DataFrame) -> list[Change]:
-    """Count a micro-batch of claims into the experience monitor."""
+    """Count a micro-batch of claims into the experience monitor.
+
+    The expected deaths are summed afresh only after another job has changed the store.
+    """
     policies, life = store.read(POLICIES.name), store.read(LIFE_TABLE.name)
     rated = with_age_cohort(attach_mortality(policies, life))
     lives = rated.select("policy_id", "sum_assured", "age_cohort")
     by = [F.year("died_on").alias("accident_year"), "age_cohort"]
     totals, changes = _track_deaths(store, EXPERIENCE_MONITOR, claims, lives, by)
-    expected = rated.groupBy("age_cohort").agg(F.sum("qx").alias("expected_deaths"))
-    monitor = totals.join(F.broadcast(expected), "age_cohort").selectExpr(
-        "accident_year",
-        "age_cohort",
-        "deaths AS actual_deaths",
-        "double(cover) AS actual_claim_total",
-        "expected_deaths",
-        "try_divide(deaths, expected_deaths) AS ae_ratio",
+    expected = store.notes.get(EXPECTED_DEATHS) or dict(
+        rated.groupBy("age_cohort").sum("qx").collect()
+    )
+    by_band = F.create_map(*[F.lit(each) for band in expected.items() for each in band])
+    monitor = (
+        totals.groupBy("accident_year", "age_cohort")
+        .agg(F.expr("sum(deaths) AS actual_deaths"), F.expr(f"sum({COVER}) AS actual_claim_total"))
+        .withColumn(EXPECTED_DEATHS, by_band.cast("map<string, double>")[F.col("age_cohort")])
+        .withColumn("ae_ratio", F.try_divide("actual_deaths", EXPECTED_DEATHS))
     )
-    return [*changes, Replace(EXPERIENCE_MONITOR, monitor)]
+    return [*changes, Replace(EXPERIENCE_MONITOR, monitor), Note(EXPECTED_DEATHS, expected)]
 
 
 def stream_mortality_alerts(
@@ -64,7 +75,8 @@ def stream_mortality_alerts(
     """
     notices = follow(spark, data_dir, DEATH_NOTICES, pacing).select("policy_id", "accident_date")
     store = Store.open(spark, store_dir, data_dir)
-    store = run_stream(MORTALITY_ALERTS, notices, store, update_alerts, pacing)
+    consults = [POLICIES.name, f"{MORTALITY_ALERTS}_deaths"]
+    store = run_stream(MORTALITY_ALERTS, notices, store, update_alerts, pacing, consults)
     return store.read(MORTALITY_ALERTS)
 
 
@@ -81,9 +93,10 @@ def _track_deaths(
     """A monitor's new totals, and the changes that save them along with the revised deaths."""
     deaths_table, totals_table = f"{monitor}_deaths", f"{monitor}_totals"
     known = totals = None
+    nearby = near_policies(reports)
     if store.has(deaths_table):
-        known, totals = store.read(deaths_table), store.read(totals_table)
-    revisions = checkpointed(death_revisions(reports, lives, known))
+        known, totals = store.read(deaths_table).where(nearby), store.read(totals_table)
+    revisions = checkpointed(death_revisions(reports, lives.where(nearby), known))
     totals = revise_death_totals(totals, revisions, by)
     return totals, [
         Merge(deaths_table, POLICIES.key, revisions.drop("superseded")),

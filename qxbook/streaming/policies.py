@@ -9,7 +9,7 @@ from qxbook.operators import constraints
 from qxbook.operators.changes import claims_of, named_in
 from qxbook.operators.lifecycle import CHANGE
 from qxbook.operators.underwriting import acceptable_applications, underwrite
-from qxbook.plans.writes import not_yet_in, quarantine
+from qxbook.plans.writes import merge_claims, quarantine
 from qxbook.scaleout.scratch import checkpointed
 from qxbook.schemas import (
     APPLICANTS,
@@ -20,7 +20,14 @@ from qxbook.schemas import (
     STATUS_CHANGES,
 )
 from qxbook.sources.store import Append, Change, Merge, Replace, Store
-from qxbook.streaming.runner import CATCH_UP, Pacing, first_arrivals, follow, run_stream
+from qxbook.streaming.runner import (
+    CATCH_UP,
+    Pacing,
+    first_arrivals,
+    follow,
+    near_policies,
+    run_stream,
+)
 
 LOADED_POLICIES = "loaded_policies"
 LOADED_ROWS = "loaded_policy_rows"
@@ -39,7 +46,8 @@ def stream_policy_load(
     feed = follow(spark, data_dir, POLICY_FEED, pacing)
     store = Store.open(spark, store_dir, data_dir)
     checked = constraints.with_reason(feed, POLICIES)
-    store = run_stream("policy_load", checked, store, load_policies, pacing)
+    consults = [LOADED_POLICIES, LOADED_ROWS]
+    store = run_stream("policy_load", checked, store, load_policies, pacing, consults)
     return store.read(LOADED_POLICIES).select(*POLICIES.columns, "row_id", "versions")
 
 
@@ -49,18 +57,19 @@ def load_policies(store: Store, batch: DataFrame) -> list[Change]:
     Feed rows are wide, so repeats are recognised by a ledger of row numbers. Stream state would
     hold a second copy of the whole feed.
     """
-    valid = batch.where("reason IS NULL").dropDuplicates(["row_id"])
-    fresh = not_yet_in(store, LOADED_ROWS, valid, "row_id")
+    fresh, loaded = batch.where("reason IS NULL").dropDuplicates(["row_id"]), []
+    if store.has(LOADED_POLICIES):
+        nearby = near_policies(batch)
+        fresh = fresh.join(store.read(LOADED_ROWS).where(nearby), "row_id", "left_anti")
+        loaded = [named_in(store.read(LOADED_POLICIES).where(nearby), batch)]
     version = ["sent_at", "row_id", *POLICIES.columns]
     rows = constraints.try_conform(fresh, POLICIES).selectExpr(*version, "1L AS versions")
-    if store.has(LOADED_POLICIES):
-        rows = rows.unionByName(named_in(store.read(LOADED_POLICIES), batch))
-    latest = rows.groupBy("policy_id").agg(
+    latest = union_all([rows, *loaded]).groupBy("policy_id").agg(
         F.max(F.struct(*version)).alias("latest"), F.sum("versions").alias("versions")
     )
     return [
         Merge(LOADED_POLICIES, POLICIES.key, latest.select("latest.*", "versions")),
-        Append(LOADED_ROWS, fresh.select("row_id")),
+        Append(LOADED_ROWS, fresh.select("policy_id", "row_id")),
         quarantine("policy_load", POLICY_FEED, batch.where("reason IS NOT NULL").distinct()),
     ]
 
@@ -88,21 +97,23 @@ def stream_policy_updates(
         F.expr("max(change) AS change"), F.expr("count(removal) > 0 AS removed")
     )
     store = Store.open(spark, store_dir, data_dir)
-    store = run_stream("policy_updates", verdicts, store, update_policies, pacing)
+    consults = [POLICIES.name, CLAIMS.name]
+    store = run_stream("policy_updates", verdicts, store, update_policies, pacing, consults)
     policies = store.read(POLICIES.name).join(store.read(APPLIED_CHANGES), "policy_id", "left")
     return policies.select("policy_id", "status", "change_id")
 
 
 def update_policies(store: Store, verdicts: DataFrame) -> list[Change]:
     """Overwrite or delete the stored policies that a micro-batch has a verdict on."""
-    policies, claims = store.read(POLICIES.name), store.read(CLAIMS.name)
+    nearby = near_policies(verdicts)
+    policies, claims = (store.read(table.name).where(nearby) for table in (POLICIES, CLAIMS))
     affected = checkpointed(policies.join(verdicts.where("refused IS NULL"), "policy_id"))
     kept = affected.where("NOT removed").withColumn("status", F.col("change.new_status"))
     removed = affected.where("removed").select("policy_id")
     refused = verdicts.where("refused IS NOT NULL").select("refused.*")
     return [
         Merge(POLICIES.name, POLICIES.key, kept.select(*POLICIES.columns), deletions=removed),
-        Merge(CLAIMS.name, CLAIMS.key, deletions=claims_of(claims, removed)),
+        merge_claims(deletions=claims_of(claims, removed)),
         Merge(APPLIED_CHANGES, POLICIES.key, kept.select("policy_id", "change.change_id"), removed),
         quarantine("policy_updates", STATUS_CHANGES, refused),
     ]

@@ -4,18 +4,21 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qxbook.scaleout.scratch import checkpointed
 from qxbook.schemas import Table
 from qxbook.sources.files import Folder
-from qxbook.sources.store import Change, Store
+from qxbook.sources.store import Change, Store, StoreConflict
 from qxbook.sources.tables import stream_table, table_path
 
 # Turns a micro-batch into the changes that it makes to the current store.
 Step = Callable[[Store, DataFrame], Sequence[Change]]
 
+# A scan's filter names at most this many policies one by one.
+_LISTED_POLICIES = 256
+
 
 @dataclass(frozen=True)
 class Pacing:
@@ -32,7 +35,11 @@ CATCH_UP = Pacing()
 
 
 def follow(spark: SparkSession, data_dir: str, table: Table, pacing: Pacing) -> DataFrame:
-    """A table of the data folder as a stream."""
+    """A table of the data folder as a stream. A store's tables are rewritten, and cannot be one."""
+    if Store.open(spark, data_dir).has(table.name):
+        raise ValueError(
+            f"{data_dir} is a store; follow a folder that {table.name} files arrive in"
+        )
     options = {"maxFilesPerTrigger": pacing.files_per_batch} if pacing.files_per_batch else {}
     return stream_table(spark, table, table_path(data_dir, table), **options)
 
@@ -48,22 +55,53 @@ def first_arrivals(messages: DataFrame) -> DataFrame:
     return stamped.groupBy(*messages.columns).agg(is_new).where("is_new").drop("is_new")
 
 
-def run_stream(name: str, rows: DataFrame, store: Store, step: Step, pacing: Pacing) -> Store:
+def near_policies(batch: DataFrame) -> Column:
+    """A filter that passes at least the policies of a micro-batch, and that Parquet can skip by.
+
+    It lists their ids or, if they are many, gives their range. A join must still follow.
+    """
+    policy_id = F.col("policy_id")
+    ids = batch.select(policy_id).dropna()
+    # Taking rows costs no shuffle, so a large micro-batch finds out cheaply that it is one.
+    listed = [row.policy_id for row in ids.take(_LISTED_POLICIES + 1)]
+    if len(listed) > _LISTED_POLICIES:
+        return policy_id.between(*ids.agg(F.min(policy_id), F.max(policy_id)).first())
+    # Parquet skips pages by each of several equalities, but only by the whole range of an IN list.
+    return _any_of([policy_id == each for each in sorted(set(listed))] or [F.lit(False)])
+
+
+def run_stream(
+    name: str,
+    rows: DataFrame,
+    store: Store,
+    step: Step,
+    pacing: Pacing,
+    consults: Sequence[str] = (),
+) -> Store:
     """Apply ``step`` to each micro-batch, and return the store as the stream leaves it.
 
     A micro-batch's changes and its number are published as one version. After a stop Spark replays
     the batch that was in flight, and the number tells whether that one had got through.
+
+    The first micro-batch catches up, and may need all of the tables that the step ``consults``.
+    If another follows, they are sorted by policy, once, so that ``near_policies`` reads few pages.
+    After the store has been emptied for a new book, the stream starts afresh.
     """
-    checkpoint = f"{store.root}/streams/{name}"
+    era = store.era
+    checkpoint = f"{store.root}/streams/{name}" + (f"-{era}" if era else "")
     if name in store.progress and not Folder(store.spark, checkpoint).exists():
         raise FileNotFoundError(f"{checkpoint} is gone, so new batches would pass for replays")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         nonlocal store
         store = store.refreshed()
+        if store.era != era:
+            raise StoreConflict(f"{store.root} holds a new book; start {name} again")
         # Even a batch that is skipped must be computed, once, for Spark to save the stream's state.
         batch = checkpointed(batch)
         if batch_id > store.progress.get(name, -1):
+            if name in store.progress:
+                store = store.sorted_by("policy_id", consults)
             changes = step(store, _moved_to(store.spark, batch))
             store = store.with_progress(name, batch_id).commit(*changes)
 
@@ -84,6 +122,12 @@ def run_stream(name: str, rows: DataFrame, store: Store, step: Step, pacing: Pac
     return store.commit(*step(store, store.spark.createDataFrame([], rows.schema)))
 
 
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced tree: Spark recurses through a chain of ORs."""
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else conditions[0]
+
+
 def _moved_to(spark: SparkSession, batch: DataFrame) -> DataFrame:
     """The batch in the caller's session. A stateful stream's own has adaptive execution off."""
     view = f"batch_{uuid.uuid4().hex}"

@@ -3,17 +3,22 @@
 import math
 import os
 import time
+from collections import namedtuple
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 
 from qxbook.schemas import INPUT_TABLES
 
 NOON = datetime(2024, 3, 1, 12, tzinfo=timezone.utc)
 
+StageRows = namedtuple("StageRows", "scanned shuffled written")
+
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -178,6 +183,30 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def task_rows(spark):
+    """Fill a list with the rows that each task handled, for every stage that runs in the block."""
+    context = spark.sparkContext._jsc.sc()
+    first, stages = _next_stage_id(spark), []
+    yield stages
+    context.listenerBus().waitUntilEmpty()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    for stage_id in range(first, _next_stage_id(spark)):
+        tasks = as_list(context.statusStore().taskList(stage_id, 0, 1000))
+        metrics = [task.taskMetrics().get() for task in tasks if task.status() == "SUCCESS"]
+        scanned = [each.inputMetrics().recordsRead() for each in metrics]
+        shuffled = [each.shuffleReadMetrics().recordsRead() for each in metrics]
+        written = [each.outputMetrics().recordsWritten() for each in metrics]
+        stages.append(StageRows(scanned, shuffled, written))
+
+
+def _next_stage_id(spark):
+    """Stages are numbered in order, so the number of a trivial one tells how far they have come."""
+    return spark.sparkContext.range(1, numSlices=1).map(
+        lambda _: TaskContext.get().stageId()
+    ).sum() + 1
+
+
 def _agree(value, wanted, margin):
     if isinstance(value, float) and wanted is not None:
         return math.isclose(value, wanted, rel_tol=1e-9, abs_tol=margin)

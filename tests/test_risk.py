@@ -1,6 +1,9 @@
 """Root finding, loss distributions and sketches against brute force."""
 
 import math
+from collections import Counter
+from fractions import Fraction
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -91,6 +94,54 @@ SKEWED_BOOKS = {
     "a large even book": [(20_000, 1, 0.3), (9_000, 2, 0.05)],
 }
 
+# Books in which the chance that the dominant policies do not claim is exactly one of the levels.
+TIED_BOOKS = {
+    f"{qx} beside {name}": [(1, 1_000_000, qx), *small]
+    for qx in (0.5, 0.1, 0.01, 0.005)
+    for name, small in {
+        "twenty": [(20, 10_000, 0.002)],
+        "many": [(150, 9_000, 0.002), (40, 700, 0.01)],
+        "likely claims": [(70, 9_000, 0.6), (70, 8_000, 0.5)],
+    }.items()
+} | {"two coin tosses": [(1, 700_000, 0.5), (1, 300_000, 0.5), (30, 5_000, 0.001)]}
+
+
+def loss_quantiles(spark, kinds):
+    life = [rate(18 + kind, qx) for kind, (_, _, qx) in enumerate(kinds)]
+    book = [
+        policy(f"{kind}-{n}", holder_age=18 + kind, sum_assured=float(size))
+        for kind, (count, size, _) in enumerate(kinds)
+        for n in range(count)
+    ]
+    tables = frame(spark, POLICIES, book), frame(spark, LIFE_TABLE, life)
+    return records(risk.aggregate_loss_quantiles(*tables))
+
+
+def exact_distribution(kinds):
+    """Each possible total in order, with its chance as a fraction."""
+    chances = {0: Fraction(1)}
+    for count, size, qx in kinds:
+        q, before, chances = Fraction(str(qx)), chances, Counter()
+        for deaths in range(count + 1):
+            chance = math.comb(count, deaths) * q**deaths * (1 - q) ** (count - deaths)
+            chances.update({total + deaths * size: p * chance for total, p in before.items()})
+    return sorted(chances.items())
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize("kinds", TIED_BOOKS.values(), ids=TIED_BOOKS)
+def test_loss_quantiles_on_a_step_match_exact_fractions(spark, kinds):
+    totals, chances = zip(*exact_distribution(kinds))
+    cumulative = list(accumulate(chances))
+    for row in loss_quantiles(spark, kinds):
+        level = Fraction(row["level_per_mille"], 1000)
+        at_risk = next(total for total, reached in zip(totals, cumulative) if reached >= level)
+        beyond = (np.array(totals) - at_risk).clip(0) @ np.array(chances, float)
+        expected = pytest.approx(
+            (at_risk, at_risk + beyond / (1 - level)), abs=0.05 * row["std_dev"]
+        )
+        assert (row["value_at_risk"], row["tail_mean"]) == expected
+
 
 @pytest.mark.concurrent
 @pytest.mark.parametrize("kinds", SKEWED_BOOKS.values(), ids=SKEWED_BOOKS)
@@ -101,14 +152,7 @@ def test_loss_quantiles_match_the_exact_distribution(spark, kinds):
             chances = np.pad(chances, (0, size)) * (1 - qx) + np.pad(chances, (size, 0)) * qx
     totals = np.arange(len(chances))
     std_dev = math.sqrt((totals - totals @ chances) ** 2 @ chances)
-    life = [rate(18 + kind, qx) for kind, (_, _, qx) in enumerate(kinds)]
-    book = [
-        policy(f"{kind}-{n}", holder_age=18 + kind, sum_assured=float(size))
-        for kind, (count, size, _) in enumerate(kinds)
-        for n in range(count)
-    ]
-    tables = frame(spark, POLICIES, book), frame(spark, LIFE_TABLE, life)
-    found = records(risk.aggregate_loss_quantiles(*tables))
+    found = loss_quantiles(spark, kinds)
     assert len(found) == 8 and {row["risk_class"] for row in found} == {"Substandard", "ALL"}
     for row in found:
         level = row["level_per_mille"] / 1000

@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 from itertools import groupby
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,11 +69,14 @@ def test_lookup_spreads_a_hot_key(spark, skewed):
     assert largest_share(found) < 0.25 < largest_share(rows.join(details, "key", "left"))
 
 
-def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
+@pytest.mark.concurrent
+@pytest.mark.parametrize("links_per_task", [40, 100_000])
+def test_components_of_a_long_chain_a_hub_and_a_pair(spark, links_per_task):
     chain = random.Random(1).sample(range(400), 400)
     hub = [(1000, n) for n in range(1001, 1200)]
     links = [*zip(chain, chain[1:]), *hub, (7000, 7001), (7001, 7000)]
-    labels = tuples(connected_components(spark.createDataFrame(links, "node int, other int")))
+    links = spark.createDataFrame(links, "node int, other int")
+    labels = tuples(connected_components(links, links_per_task))
     members = {}
     for node, component in labels:
         members.setdefault(component, []).append(node)
@@ -79,11 +84,9 @@ def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
     assert all(component in nodes for component, nodes in members.items())
 
 
-@pytest.mark.concurrent
-@pytest.mark.parametrize("bids_per_task", [25, 100_000])
-def test_batches_end_as_if_offered_one_by_one(spark, bids_per_task):
+def test_batches_end_as_if_offered_one_by_one(spark):
     rng = random.Random(5)
-    wanted = {n: {f"chain{n}", f"chain{n + 2}"} for n in range(0, 60, 2)}
+    wanted = {n: {f"chain{n}", f"chain{n + 2}"} for n in range(0, 6000, 2)}
     for n in range(1, 200, 2):
         wanted[n] = {f"k{rng.randrange(60)}", rng.choice(["hot", f"own{n}"])}
     wanted[45] = {f"k{n}" for n in range(60)}
@@ -96,7 +99,7 @@ def test_batches_end_as_if_offered_one_by_one(spark, bids_per_task):
         [(row_id, *bid, None) for row_id, bid in enumerate(bids)],
         "row_id bigint, batch_id bigint, policy_id string, reason string",
     )
-    outcomes = batch_outcomes(rows, rows.limit(0), bids_per_task)
+    outcomes = batch_outcomes(rows, rows.limit(0))
     assert dict(tuples(outcomes, "batch_id", "outcome")) == expected
 
 
@@ -105,6 +108,15 @@ def test_scratch_goes_to_the_folder_that_the_session_names(spark):
     assert all(named in path for path in scratch.written(spark.range(9)).inputFiles())
 
 
+def test_a_discarded_table_frees_its_files_and_no_others(spark):
+    kept, spent = (scratch.written(spark.range(9)) for _ in range(2))
+    files = [Path(urlparse(path).path) for path in spent.inputFiles()]
+    scratch.discard(spent)
+    assert files and not any(path.exists() for path in files) and kept.count() == 9
+    with pytest.raises(KeyError):
+        scratch.discard(spark.read.parquet(*kept.inputFiles()))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "a.setting.that.is.not.set")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

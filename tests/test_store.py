@@ -11,7 +11,16 @@ from qxbook.operators.constraints import ConstraintViolation
 from qxbook.plans.writes import append_table, replace_table
 from qxbook.schemas import CLAIMS, POLICIES, POLICY_FEED
 from qxbook.sources import store as store_module
-from qxbook.sources.store import Append, Merge, Replace, Store, StoreConflict, create_views, load
+from qxbook.sources.store import (
+    Append,
+    Merge,
+    Note,
+    Replace,
+    Store,
+    StoreConflict,
+    create_views,
+    load,
+)
 from qxbook.sources.tables import read_table
 from tests.support import claim, delivered, frame, policy, tuples, write_book
 
@@ -82,7 +91,7 @@ def test_the_latest_of_many_versions_is_found(spark, store):
 
 
 def test_merges_deletions_and_appends_act_in_order(spark, store_dir, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 3)
+    monkeypatch.setattr(store_module, "PATCH_FAN_IN", 2)
     rng, expected, store = random.Random(2), {}, Store.open(spark, store_dir)
 
     def rows(keys, value):
@@ -100,7 +109,13 @@ def test_merges_deletions_and_appends_act_in_order(spark, store_dir, monkeypatch
         expected |= dict.fromkeys(added, step)
         table = Store.open(spark, store_dir).read("table")
         assert tuples(table) == sorted((value, key) for key, value in expected.items())
-        assert len(store.tables["table"].patches) <= 3
+        assert len(store.tables["table"].patches) == step.bit_count()
+
+
+def test_a_note_lasts_only_until_the_next_version(spark, store):
+    assert store.commit(Note("highest", 10**20)).notes == {"highest": 10**20}
+    reopened = Store.open(spark, store.root)
+    assert reopened.notes == {"highest": 10**20} and reopened.commit().notes == {}
 
 
 def test_a_sound_batch_is_appended_in_the_stored_types(spark, store):

@@ -8,13 +8,14 @@ import duckdb
 import pytest
 
 from qxbook.operators.constraints import ConstraintViolation, check_store
-from qxbook.plans import book, exports, loads, studies
+from qxbook.plans import book, closing, exports, loads, studies
 from qxbook.plans.writes import quarantine_name
 from qxbook.schemas import CLAIMS, POLICIES, STORED_TABLES
 from qxbook.sources.csv_snapshot import read_export
 from qxbook.sources.store import Store, load
 from tests.support import (
     application,
+    change,
     claim,
     delivered,
     notice,
@@ -31,6 +32,7 @@ CHANGING_JOBS = [
     book.register_claims,
     book.mark_claimed,
     book.cascade_delete,
+    closing.period_close,
     loads.reload_store,
     loads.append_policy_batches,
     loads.append_claims,
@@ -38,6 +40,7 @@ CHANGING_JOBS = [
     loads.revise_life_table,
     loads.sql_dump_restore,
 ]
+REFRESHES = [book.rebuild_and_analyse, loads.reload_store, loads.sql_dump_restore]
 
 
 @pytest.fixture
@@ -277,7 +280,8 @@ def test_a_dump_restores_to_the_same_store(spark, run, tmp_path):
 
 
 def test_a_dump_restores_from_its_text_files(spark, tmp_path, store_dir, as_if_large):
-    policies = [policy(f"POL-{n}", holder_name=f"Zoë {n}", status="Claimed") for n in range(300)]
+    names = ["Zoë", "two\nlines", "O'Neil\r\n\n-- no comment\nINSERT INTO x');\n", "cr\r"]
+    policies = [policy(f"POL-{n}", holder_name=names[n % 4], status="Claimed") for n in range(300)]
     claims = [claim(f"CLM-{n}", f"POL-{n}") for n in range(300)]
     source = write_book(tmp_path / "source", policies=policies, claims=claims)
     exports.sql_dump_export(spark, source, store_dir)
@@ -287,6 +291,95 @@ def test_a_dump_restores_from_its_text_files(spark, tmp_path, store_dir, as_if_l
         assert tuples(*load(spark, store_dir, table)) == tuples(*load(spark, source, table))
 
 
+def test_a_damaged_line_of_a_dump_file_swallows_no_statement(spark, tmp_path, store_dir):
+    insert = (
+        "INSERT INTO mortality_life_table (age, gender, is_smoker, qx, ex) "
+        "VALUES ({}, 'Male', 0, 0.1, 9);"
+    )
+    # The second line is cut short on purpose, inside its quotes.
+    lines = [
+        "-- it's a dump", insert.format(1)[:-16], insert.format(2), "rubbish", insert.format(3)
+    ]
+    (tmp_path / "book.sql").write_bytes("\r\n".join(lines).encode())
+    loads.sql_dump_restore(spark, str(tmp_path), store_dir, script="book.sql")
+    store = Store.open(spark, store_dir)
+    assert tuples(store.read("mortality_life_table"), "age") == [(2,), (3,)]
+    assert quarantined(store, "sql_dump_restore", "line_no") == [(2,), (4,)]
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize("refresh", REFRESHES, ids=lambda job: job.__name__)
+def test_after_a_refresh_applications_are_issued_into_the_new_book(spark, tmp_path, refresh):
+    data_dir = write_book(tmp_path / refresh.__name__, applicants=[application(1)])
+    store_dir = f"{data_dir}/store"
+    book.issue_policies(spark, data_dir, store_dir)
+    refresh(spark, data_dir, store_dir)
+    reported = tuples(book.issue_policies(spark, data_dir, store_dir), "policy_id")
+    assert reported == tuples(*load(spark, store_dir, POLICIES), "policy_id") == [("POL-1001",)]
+
+
+def test_a_late_row_of_a_decided_batch_is_counted_and_quarantined(run):
+    first = delivered(5, policy("A"))
+    late = [delivered(2, policy("B")), delivered(6, policy("C"), holder_age="x")]
+    run(loads.append_policy_batches, policy_feed=[first])
+    for _ in range(2):
+        store = run(
+            loads.append_policy_batches, policy_feed=[first, *late, delivered(7, policy("B"), 2)]
+        )
+        assert tuples(store.read(loads.BATCH_OUTCOMES)) == [
+            (1, "accepted", 3, 1), (2, "accepted", 1, 0)
+        ]
+        assert tuples(store.read("policies"), "policy_id") == [("A",), ("B",)]
+        refused = quarantined(store, "append_policy_batches", "row_id", "outcome")
+        assert refused == [(2, "late_row"), (6, "late_row")]
+
+
+def test_a_served_request_spares_the_next_policy_with_its_id(run):
+    rows = {
+        "policies": [policy("POL-1001"), policy("POL-1002")],
+        "policy_removals": [{"request_id": 1, "policy_id": "POL-1002"}],
+        "applicants": [application(1)],
+    }
+    for job in (book.cascade_delete, book.issue_policies, book.cascade_delete):
+        store = run(job, **rows)
+    assert tuples(store.read("policies"), "policy_id", "holder_name")[1:] == [
+        ("POL-1002", "Applicant 1")
+    ]
+
+
+def test_a_bulk_insert_marks_policies_and_inserts_nothing_twice(run):
+    feed = [delivered(1, claim("1", "A")), delivered(2, claim("2", "nobody"))]
+    rows = {"policies": [policy("A"), policy("B")], "claim_feed": feed}
+    store = run(loads.bulk_insert_claims_and_rates, **rows)
+    assert (
+        store.version, quarantined(store, "bulk_insert/claims", "row_id", "outcome")
+    ) == (1, [(2, "orphan")])
+    store = run(loads.bulk_insert_claims_and_rates, **rows)
+    assert tuples(store.read("policies"), "policy_id", "status") == [
+        ("A", "Claimed"), ("B", "Active")
+    ]
+    assert tuples(store.read("claims")) == [tuple(claim("1", "A").values())]
+
+
+def test_the_next_close_takes_only_new_rows_and_no_late_one_undoes_a_newer(run):
+    rows = {
+        "policies": [policy("A"), policy("B")],
+        "policy_feed": [delivered(1, policy("gone"))],
+        "policy_removals": [{"request_id": 1, "policy_id": "gone"}],
+        "status_changes": [change(1, "A", "Expired", hours=9)],
+    }
+    run(closing.period_close, **rows)
+    rows["status_changes"] += [
+        change(2, "A", "Active"), change(3, "B", "Expired"), change(4, "B", "?")
+    ]
+    store = run(closing.period_close, **rows)
+    assert tuples(store.read("policies"), "policy_id", "status") == [
+        ("A", "Expired"), ("B", "Expired")
+    ]
+    assert quarantined(store, "apply_status_changes", "change_id") == [(4,)]
+    assert store.version == 2 and all(map(store.has, studies.CORE_STUDIES))
+
+
 def test_a_new_snapshot_replaces_the_last_and_keeps_every_column(spark, awkward_dir, store_dir):
     exports.csv_snapshot_export(spark, awkward_dir, store_dir)
     book.cascade_delete(spark, awkward_dir, store_dir)

@@ -6,8 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from qxbook.crosscheck import equivalent_sql
-from qxbook.plans.book import cascade_delete
-from qxbook.plans.writes import quarantine_name
+from qxbook.plans.book import cascade_delete, rebuild_and_analyse
+from qxbook.plans.writes import append_table, quarantine_name
 from qxbook.schemas import (
     APPLICANTS,
     CLAIM_FEED,
@@ -27,8 +27,10 @@ from tests.support import (
     claim,
     deliver,
     delivered,
+    frame,
     notice,
     policy,
+    rate,
     read_frame,
     run_sql,
     tuples,
@@ -168,3 +170,57 @@ def test_an_invalid_row_is_quarantined_once_however_often_it_comes(spark, tmp_pa
 def test_a_stream_without_files_has_an_empty_result(spark, tmp_path):
     (tmp_path / "applicants.parquet").mkdir()
     assert policies.stream_new_business(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_missing_source_and_a_store_as_the_source_are_refused(spark, awkward_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="claims.parquet"):
+        mortality.stream_experience_monitor(spark, str(tmp_path))
+    booked = Store.open(spark, str(tmp_path), awkward_dir).publish()
+    with pytest.raises(ValueError, match="is a store"):
+        mortality.stream_experience_monitor(spark, booked.root)
+
+
+def test_claim_ids_stay_unique_beyond_18_digits_and_after_another_job(spark, tmp_path, store_dir):
+    stored = [claim(f"CLM-{'9' * 18}", "old")]
+    notices = [notice(1, "A"), notice(2, "B")]
+    book = write_book(
+        tmp_path, files=2, policies=list(map(policy, "ABC")), claims=stored, death_notices=notices
+    )
+    claims.stream_claim_registration(spark, book, store_dir, Pacing(files_per_batch=1))
+    append_table(
+        Store.open(spark, store_dir),
+        CLAIMS,
+        frame(spark, CLAIMS, [claim(f"CLM-{10**18 + 2}", "A")]),
+    )
+    deliver(book, DEATH_NOTICES, [notice(3, "C")])
+    issued = tuples(claims.stream_claim_registration(spark, book, store_dir), "claim_id")
+    assert issued == [(f"CLM-{10**18 + n}",) for n in (0, 1, 3)]
+    assert Store.open(spark, store_dir).read("claims").count() == 5
+
+
+def test_a_huge_sum_moves_between_periods_and_leaves_no_residue(spark, tmp_path):
+    early = {"accident_date": date(2023, 1, 1)}
+    book = write_book(
+        tmp_path,
+        files=2,
+        mortality_life_table=[rate(60, 0.1)],
+        policies=[policy("A", sum_assured=0.07), policy("huge", sum_assured=1e300)],
+        claims=[claim("1", "huge"), claim("2", "huge", **early), claim("3", "A")],
+        death_notices=[notice(1, "huge"), notice(2, "huge", **early), notice(3, "A")],
+    )
+    pacing, huge = Pacing(files_per_batch=1), pytest.approx(1e300, rel=1e-12)
+    monitor = mortality.stream_experience_monitor(spark, book, pacing=pacing)
+    assert tuples(monitor, "accident_year", "actual_claim_total") == [(2023, huge), (2024, 0.07)]
+    alerts = mortality.stream_mortality_alerts(spark, book, pacing=pacing)
+    assert tuples(alerts, "cover_7d") == [(0.07,)] * 7 + [(huge,)] * 7
+
+
+def test_a_stream_starts_afresh_on_a_rebuilt_store(spark, tmp_path, store_dir):
+    book = write_book(tmp_path / "old", policies=[policy("A")], death_notices=[notice(1, "A")])
+    claims.stream_claim_registration(spark, book, store_dir)
+    rebuild_and_analyse(
+        spark, write_book(tmp_path / "new", policies=[policy("A", sum_assured=7.0)]), store_dir
+    )
+    assert tuples(
+        claims.stream_claim_registration(spark, book, store_dir), "claim_amount"
+    ) == [(7,)]
