@@ -6,6 +6,7 @@ memory. ``id_list`` turns such a value into an array.
 
 import json
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -13,7 +14,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qxbook.llm.automaton import Automaton, compile_merges
@@ -24,7 +25,7 @@ ID_BYTES = 4
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # The larger a slice of texts, the more of its words are repeats.
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -53,8 +54,14 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     text has no ids, and nothing is truncated. Every row is encoded on its own, whether its id is
     null or repeated; no rows give no rows. What is broadcast is bounded by the vocabulary.
     """
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text())
+    return texts.mapInArrow(encoder(docs.sparkSession, tokenizer), "doc_id long, token_ids binary")
+
+
+def encoder(spark: SparkSession, tokenizer: Tokenizer) -> Callable[[Batches], Batches]:
+    """What a task of ``encode`` runs, for steps that go on in the same Python worker."""
     parts = (tuple(tokenizer.automaton), tokenizer.classes, tokenizer.special)
-    shared = docs.sparkSession.sparkContext.broadcast(parts)
+    shared = spark.sparkContext.broadcast(parts)
 
     def run(batches: Batches) -> Batches:
         tables, classes, special = shared.value
@@ -62,8 +69,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             ids = _encode_texts(batch["text"], Automaton(*tables), classes, special)
             yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ids})
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-    return texts.mapInArrow(run, "doc_id long, token_ids binary")
+    return run
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:

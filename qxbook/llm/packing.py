@@ -1,17 +1,22 @@
 """Pack documents into training sequences: concatenate all their tokens and cut fixed windows."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from qxbook.llm.bpe import ID_BYTES, packed_id
-from qxbook.llm.texts import Batches, raw_bytes
+from qxbook.llm.bpe import ID_BYTES, Tokenizer, encoder, packed_id
+from qxbook.llm.texts import Batches, offsets_of, raw_bytes, whole_text
 from qxbook.scaleout.scratch import written
 
 SEQUENCE_LENGTH = 2048
+SEPARATOR_ID = 1
+
+_PLACED = "doc_id long, token_ids binary, before long, doc_tokens long"
 
 
 def pack(
-    encoded: DataFrame, sequence_length: int = SEQUENCE_LENGTH, separator_id: int = 1
+    encoded: DataFrame, sequence_length: int = SEQUENCE_LENGTH, separator_id: int = SEPARATOR_ID
 ) -> DataFrame:
     """Cut the ``token_ids`` of all rows, each followed by the separator, into sequences.
 
@@ -22,46 +27,27 @@ def pack(
     The first pass gives each row its offset in its partition and writes it, so that a retried task
     cannot move it. A prefix sum over the partition totals, one row per partition, then gives global
     offsets. No token is shuffled. Partitions follow each other by their smallest id and keep their
-    order inside, so a table stored in id order is packed in that order.
+    order inside, so the layout is repeatable for the same files and splits.
 
     A row with null or no ids is the separator alone, and a long one spans many sequences. Every
     row is packed, also with a null or repeated id; no rows give no pieces.
     """
-    if sequence_length < 1:
-        raise ValueError("a sequence must hold at least one token")
-    ended = F.concat(F.coalesce("token_ids", F.lit(b"")), F.lit(packed_id(separator_id)))
-    rows = encoded.select(
-        F.col("doc_id").cast("long"), ended.alias("ids"), F.spark_partition_id().alias("part")
-    )
-    placed = written(
-        rows.mapInArrow(_place, "doc_id long, ids binary, part int, before long, doc_tokens long")
-    )
-    totals = placed.groupBy("part").agg(
-        F.sum("doc_tokens").alias("total"), F.min("doc_id").alias("low")
-    )
-    running = F.sum("total").over(Window.orderBy("low", "part"))
-    origins = totals.select("part", (running - F.col("total")).alias("origin"))
-    size = int(sequence_length)
-    return (
-        placed.join(F.broadcast(origins), "part")
-        .selectExpr("*", "origin + before AS first", "origin + before + doc_tokens AS end")
-        .selectExpr(
-            "*", f"explode(sequence(first DIV {size}, (end - 1) DIV {size})) AS sequence_id"
-        )
-        .selectExpr("*", f"greatest(first, sequence_id * {size}) AS cut")
-        .selectExpr(
-            "*", "cut - first AS start", f"least(end, (sequence_id + 1) * {size}) - cut AS length"
-        )
-        .selectExpr(
-            "doc_id",
-            "start",
-            "length",
-            f"substring(ids, int(start * {ID_BYTES} + 1), int(length * {ID_BYTES})) AS token_ids",
-            "doc_tokens",
-            "sequence_id",
-            f"cut % {size} AS offset",
-        )
-    )
+    ids = F.coalesce("token_ids", F.lit(b"")).alias("token_ids")
+    placed = encoded.select(F.col("doc_id").cast("long"), ids).mapInArrow(_place, _PLACED)
+    return _cut(placed, sequence_length, separator_id)
+
+
+def pack_texts(
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    sequence_length: int = SEQUENCE_LENGTH,
+    separator_id: int = SEPARATOR_ID,
+) -> DataFrame:
+    """``pack`` of the encoded ``text``, in one Python worker per task; a null text is empty."""
+    encode = encoder(docs.sparkSession, tokenizer)
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text())
+    placed = texts.mapInArrow(lambda batches: _place(encode(batches)), _PLACED)
+    return _cut(placed, sequence_length, separator_id)
 
 
 def assemble(
@@ -91,9 +77,41 @@ def assemble(
 
 
 def _place(batches: Batches) -> Batches:
+    """Add each row's length with its separator, and the tokens before it in the partition."""
     total = 0
     for batch in batches:
-        bounds = total + raw_bytes(batch["ids"])[1] // ID_BYTES
-        total = bounds[-1]
-        placed = batch.append_column("before", bounds[:-1])
-        yield placed.append_column("doc_tokens", bounds[1:] - bounds[:-1])
+        lengths = np.diff(raw_bytes(batch["token_ids"])[1]) // ID_BYTES + 1
+        *before, total = total + offsets_of(lengths)
+        placed = batch.append_column("before", pa.array(before, pa.int64()))
+        yield placed.append_column("doc_tokens", lengths)
+
+
+def _cut(placed: DataFrame, size: int, separator_id: int) -> DataFrame:
+    if size < 1:
+        raise ValueError("a sequence must hold at least one token")
+    ended = F.concat("token_ids", F.lit(packed_id(separator_id))).alias("ids")
+    part = F.spark_partition_id().alias("part")
+    placed = written(placed.select("doc_id", ended, part, "before", "doc_tokens"))
+    totals = placed.groupBy("part").agg(
+        F.sum("doc_tokens").alias("total"), F.min("doc_id").alias("low")
+    )
+    running = F.sum("total").over(Window.orderBy("low", "part"))
+    origins = totals.select("part", (running - F.col("total")).alias("origin"))
+    windows = f"sequence(first DIV {size:d}, (end - 1) DIV {size})"
+    piece_end = f"least(end, (sequence_id + 1) * {size})"
+    return (
+        placed.join(F.broadcast(origins), "part")
+        .selectExpr("*", "origin + before AS first", "origin + before + doc_tokens AS end")
+        .selectExpr("*", f"explode({windows}) AS sequence_id")
+        .selectExpr("*", f"greatest(first, sequence_id * {size}) AS cut")
+        .selectExpr("*", "cut - first AS start", f"{piece_end} - cut AS length")
+        .selectExpr(
+            "doc_id",
+            "start",
+            "length",
+            f"substring(ids, int(start * {ID_BYTES} + 1), int(length * {ID_BYTES})) AS token_ids",
+            "doc_tokens",
+            "sequence_id",
+            f"cut % {size} AS offset",
+        )
+    )

@@ -12,7 +12,7 @@ from qxbook.llm.jaccard import similarity_classes
 from qxbook.llm.kneser_ney import fit_ngrams
 from qxbook.llm.language import fit_languages, identify_languages
 from qxbook.llm.licenses import scan_licenses
-from qxbook.llm.packing import pack
+from qxbook.llm.packing import pack_texts
 from qxbook.llm.quality import assess_quality
 from qxbook.llm.site_templates import extract_text, learn_templates
 
@@ -69,7 +69,7 @@ def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum."""
-    pieces = pack(bpe.encode(read_documents(spark, data_dir), bpe.load_tokenizer()))
+    pieces = pack_texts(read_documents(spark, data_dir), bpe.load_tokenizer())
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"

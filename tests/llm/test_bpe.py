@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 
 from qxbook.llm import bpe, queries
 from qxbook.llm.automaton import compile_merges
-from qxbook.llm.packing import assemble, pack
+from qxbook.llm.packing import assemble, pack, pack_texts
 from tests.llm.support import documents, prose, sample_rows, with_clashing_columns
 from tests.support import plan_of, records, tuples
 
@@ -131,7 +131,7 @@ def test_packed_partitions_leave_no_gap_and_lose_no_id(spark, library):
     rows = [
         *((n, prose(n, n * 7)) for n in range(60)), (60, None), (61, ""), (62, prose(1, 30_000))
     ]
-    pieces = records(pack(bpe.encode(documents(spark, rows, partitions=7), bpe.load_tokenizer())))
+    pieces = records(pack_texts(documents(spark, rows, partitions=7), bpe.load_tokenizer()))
     position, joined = 0, dict.fromkeys(dict(rows), b"")
     for piece in sorted(pieces, key=lambda piece: (piece["sequence_id"], piece["offset"])):
         assert divmod(position, 2048) == (piece["sequence_id"], piece["offset"])
