@@ -9,12 +9,12 @@ other column is no reason to go, extra columns pass through, and no documents gi
 
 from pyspark.sql import DataFrame, SparkSession
 
-from qxbook.llm.bpe import encode, load_tokenizer
+from qxbook.llm.bpe import load_tokenizer
 from qxbook.llm.exact_dedup import DigestIndex, drop_copies
 from qxbook.llm.jaccard import drop_near_copies
 from qxbook.llm.kneser_ney import fit_ngrams
 from qxbook.llm.language import fit_languages, keep_identified
-from qxbook.llm.packing import pack
+from qxbook.llm.packing import pack_texts
 from qxbook.llm.quality import keep_good
 from qxbook.llm.queries import read_documents
 from qxbook.scaleout.scratch import discard, written
@@ -42,7 +42,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces, with their token ids, that fill sequences of 2,048 tokens."""
-    return pack(encode(docs, load_tokenizer()))
+    return pack_texts(docs, load_tokenizer())
 
 
 STAGES = [
