@@ -73,7 +73,8 @@ def _save_parquet(rows: DataFrame, folder: str, sorted_by: str | None = None) ->
     if sorted_by is None:
         rows.write.parquet(folder)
     else:
-        ordered = rows.orderBy(sorted_by).write
+        # The hash lets the rows of one value span several tasks.
+        ordered = rows.orderBy(sorted_by, F.xxhash64(*rows.columns)).write
         ordered.option("parquet.page.row.count.limit", _ROWS_PER_SORTED_PAGE).parquet(folder)
 
 

@@ -143,9 +143,8 @@ def tuples(rows, *columns):
 def run_sql(sql, data_dir):
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            path = Path(data_dir, f"{table.name}.parquet")
-            connection.read_parquet(str(path / "*" if path.is_dir() else path)).to_view(table.name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*" if path.is_dir() else path)).to_view(path.stem)
         return pa.table(connection.sql(sql))
 
 
