@@ -15,7 +15,7 @@ from qxbook.operators.lifecycle import CHANGE
 from qxbook.operators.rating import active, with_age_cohort
 from qxbook.scaleout.components import connected_components
 from qxbook.scaleout.joins import hot_keys, lookup, salted_join
-from qxbook.scaleout.scratch import checkpointed
+from qxbook.scaleout.scratch import checkpointed, written
 from qxbook.schemas import ACTIVE, STATUS_CHANGES
 
 IDENTITY = ("name_key", "holder_age", "holder_gender")
@@ -77,8 +77,9 @@ def holder_linkage(policies: DataFrame) -> DataFrame:
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
+    links = _one_edit_links(checkpointed(_sharing_a_half(spellings)))
     shared = checkpointed(
-        spellings.join(connected_components(_one_edit_links(spellings)), "node", "left")
+        spellings.join(connected_components(links), "node", "left")
         .where("component IS NOT NULL OR policies > 1")
         .withColumn("component", F.coalesce("component", "node"))
     )
@@ -153,6 +154,20 @@ def _with_name_key(policies: DataFrame) -> DataFrame:
     return policies.where("trim(holder_name) != ''").withColumn("name_key", name_key("holder_name"))
 
 
+def _sharing_a_half(spellings: DataFrame) -> DataFrame:
+    """The few spellings that can be one edit from another, which spares a half of the shorter."""
+    ends = [
+        f"xxhash64(holder_age, holder_gender, {size}, '{side}', {side}(name_key, {half}))"
+        for size in ("length(name_key)", "length(name_key) - 1")
+        for side, half in (("left", f"int(({size}) / 2)"), ("right", f"int(({size} + 1) / 2)"))
+    ]
+    halves = spellings.selectExpr("node", f"stack({len(ends)}, {', '.join(ends)}) AS half")
+    common = written(halves.groupBy("half").count().where("count > 1"))
+    hot = hot_keys(common, ["half"], counted="count")
+    sharing = salted_join(halves, common, ["half"], "node", "left_semi", hot)
+    return spellings.select("node", *IDENTITY).join(sharing, "node", "left_semi")
+
+
 def _one_edit_links(spellings: DataFrame) -> DataFrame:
     """Enough links to connect all spellings that are one edit apart, without listing every pair.
 

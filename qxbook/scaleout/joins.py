@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,8 +62,8 @@ def salted_join(
     hot = hot_keys(rows, on) if hot is None else hot
     if not hot:
         return rows.join(details, list(on), how)
-    table = pa.table({_KEY: list(hot), _SALTS: list(hot.values())})
-    salts = F.broadcast(rows.sparkSession.createDataFrame(table))
+    entries = ", ".join(f"({key}L, {count}L)" for key, count in hot.items())
+    salts = F.broadcast(rows.sparkSession.sql(f"VALUES {entries}").toDF(_KEY, _SALTS))
     key = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
 
     def salted(side: DataFrame, salt: str) -> DataFrame:

@@ -45,6 +45,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder, which is removed when this process ends."""
+    return f"{_table_root(spark)}/{uuid.uuid4().hex}"
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once, keeping their partitions and order, for several later uses."""
     shared_folder(rows.sparkSession)
@@ -57,7 +62,7 @@ def written(rows: DataFrame) -> DataFrame:
     Loops use this rather than ``checkpointed``: a checkpoint inherits the size estimate of its
     plan, which joins multiply on every pass, while files have a true size.
     """
-    folder = f"{_table_root(rows.sparkSession)}/{uuid.uuid4().hex}"
+    folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
     table = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     _table_folders[table] = folder

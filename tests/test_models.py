@@ -1,5 +1,6 @@
 """Fits against their defining conditions, and scores against held-out policies."""
 
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import numpy as np
@@ -11,7 +12,7 @@ from qxbook.models import delays, model_points, mortality, scoring, tariff
 from qxbook.operators.life_table import build_life_table
 from qxbook.operators.reserving import chain_ladder_ibnr, ibnr_uncertainty
 from qxbook.plans import modelling
-from qxbook.schemas import CLAIMS, LIFE_TABLE, POLICIES
+from qxbook.schemas import CLAIMS, LIFE_TABLE, POLICIES, STATUSES
 from qxbook.sources.store import load
 from tests.support import (
     change,
@@ -262,6 +263,35 @@ def test_model_points_of_nearly_equal_and_of_few_policies(spark):
     assert_well_clustered(frame(spark, POLICIES, book))
 
 
+def test_model_points_that_do_not_settle_are_an_error(spark):
+    book = [policy(f"{n}", annual_premium=200 + n / 100) for n in range(90)]
+    with pytest.raises(RuntimeError, match="not settled"):
+        model_points.model_point_clusters(frame(spark, POLICIES, book), max_passes=1)
+
+
+def test_transitions_match_a_walk_through_each_policy_s_log(spark, data_dir):
+    start, end = pd.Timestamp("2023-01-01", tz="UTC"), pd.Timestamp("2026-01-01", tz="UTC")
+    logs = defaultdict(dict)
+    for row in read_frame(data_dir, "status_changes ORDER BY change_id").itertuples():
+        if row.new_status in STATUSES and row.changed_at < end:
+            logs[row.policy_id][row.changed_at] = row.new_status
+    years, moves = Counter(), Counter()
+    for row in read_frame(data_dir, "policies").itertuples():
+        band = {0: "20-34", 1: "35-49", 2: "50-64"}.get((row.holder_age - 20) // 15, "65+")
+        state, since = "Active", start
+        for at, status in [*sorted(logs[row.policy_id].items()), (end, None)]:
+            years[row.risk_class, band, state] += (max(at, start) - since) / timedelta(days=365.25)
+            moves[row.risk_class, band, state, status] += at >= start and status != state
+            state, since = status, max(at, start)
+    found = tuples(modelling.status_transition_model(spark, data_dir))
+    assert len(found) == 9 * len({key[:2] for key in years})
+    for row in found:
+        assert row[4:6] == (pytest.approx(years[row[:3]], rel=1e-9), moves[row[:4]])
+    for rates, chances in np.array([row[6:] for row in found]).reshape(-1, 9, 2).transpose(0, 2, 1):
+        small_steps = np.linalg.matrix_power(np.eye(3) + rates.reshape(3, 3) / 2**24, 2**24)
+        assert chances == pytest.approx(small_steps.ravel(), abs=1e-6)
+
+
 def test_planted_claims_are_ranked_first_for_the_right_reason(spark, tmp_path):
     policies = [policy(f"P{n}") for n in range(200)] + [policy("young", holder_age=20)]
     claims = [claim(f"plain {n}", f"P{n}", report_delay_days=n % 4) for n in range(5, 200)]

@@ -10,17 +10,20 @@ import pytest
 from qxbook.operators.constraints import ConstraintViolation, check_store
 from qxbook.plans import book, closing, exports, loads, studies
 from qxbook.plans.writes import quarantine_name
-from qxbook.schemas import CLAIMS, POLICIES, STORED_TABLES
+from qxbook.schemas import CLAIMS, POLICIES, STATUSES, STORED_TABLES
 from qxbook.sources.csv_snapshot import read_export
-from qxbook.sources.store import Store, load
+from qxbook.sources.store import Replace, Store, load
 from tests.support import (
     application,
     change,
     claim,
     delivered,
+    frame,
     notice,
     policy,
     rate,
+    read_frame,
+    records,
     tuples,
     write_book,
 )
@@ -361,6 +364,23 @@ def test_a_bulk_insert_marks_policies_and_inserts_nothing_twice(run):
     assert tuples(store.read("claims")) == [tuple(claim("1", "A").values())]
 
 
+def test_a_close_leaves_what_its_jobs_leave_one_after_another(spark, awkward_dir, tmp_path):
+    together, apart = str(tmp_path / "together"), str(tmp_path / "apart")
+    closing.period_close(spark, awkward_dir, together)
+    loads.revise_life_table(spark, awkward_dir, apart)
+    merged = records(loads.upsert_policies(spark, awkward_dir, apart))
+    log = read_frame(awkward_dir, "status_changes ORDER BY changed_at, change_id")
+    counted = log[log["changed_at"].notna() & log["new_status"].isin(STATUSES)]
+    latest = dict(zip(counted["policy_id"], counted["new_status"]))
+    restated = [{**row, "status": latest.get(row["policy_id"], row["status"])} for row in merged]
+    Store.open(spark, apart).commit(Replace("policies", frame(spark, POLICIES, restated)))
+    loads.append_claims(spark, awkward_dir, apart)
+    for job in (book.register_claims, book.mark_claimed, book.issue_policies, book.cascade_delete):
+        job(spark, awkward_dir, apart)
+    for table in STORED_TABLES:
+        assert tuples(*load(spark, together, table)) == tuples(*load(spark, apart, table))
+
+
 def test_the_next_close_takes_only_new_rows_and_no_late_one_undoes_a_newer(run):
     rows = {
         "policies": [policy("A"), policy("B")],

@@ -249,6 +249,11 @@ example(
         policy("smoker", holder_age=20, is_smoker=True, sum_assured=1.0),
     ],
 )
+example(
+    "office_premiums",
+    [("A", SUB, 200, "Preferred", 35, 120, 5.25, 160)],
+    policies=[policy("A", holder_age=18, sum_assured=1e5)],
+)
 
 # Lives
 
