@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from qxbook.llm.selection import keep_rows, row_key
 from qxbook.scaleout.joins import lookup
 from qxbook.scaleout.parallel import shuffle_width
-from qxbook.scaleout.scratch import new_folder, written
+from qxbook.scaleout.scratch import scratch_folder, written
 from qxbook.sources.files import Folder
 
 _LAYOUT_FILE = "_layout.json"
@@ -40,12 +40,12 @@ class DigestIndex:
     def open(
         cls, spark: SparkSession, path: str | None = None, buckets: int | None = None
     ) -> "DigestIndex":
-        """Open the index at ``path`` or create it; without a path, a new one in the shared folder.
+        """Open the index at ``path`` or create it; without a path, a scratch one for this process.
 
         ``buckets`` is fixed at creation and defaults to the session's shuffle partitions. The
         folder records it, so any later session can open the index without a metastore.
         """
-        folder = Folder(spark, path or new_folder(spark, "digest-index"))
+        folder = Folder(spark, path or scratch_folder(spark))
         if not folder.holds(_LAYOUT_FILE):
             layout = {"buckets": buckets or shuffle_width(spark)}
             folder.write_text(_LAYOUT_FILE, json.dumps(layout))

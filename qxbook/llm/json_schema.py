@@ -43,10 +43,27 @@ def violations(
     if not isinstance(schema.get("additionalProperties", True), bool):
         raise ValueError("additionalProperties must be true or false")
     path = F.lit("$") if path is None else path
-    kind = _kind(value)
+    broken = _own_rules(value, schema)
+    own = [F.when(failed, F.concat(path, F.lit(rule))) for rule, failed in broken.items()]
+    found = [F.array(*own).cast("array<string>")]
+    for name, inner in schema.get("properties", {}).items():
+        member_path = F.concat(path, F.lit(f".{name}"))
+        found.append(violations(_members(value)[name], inner, exempt, member_path))
+    if "items" in schema:
+
+        def of_item(item: Column, place: Column) -> Column:
+            return violations(item, schema["items"], exempt, F.format_string("%s[%d]", path, place))
+
+        found.append(F.flatten(F.transform(_items(value), of_item)))
+    rules = F.array_compact(F.flatten(F.array_compact(F.array(*found))))
+    return F.when(exempt(value), F.array()).otherwise(rules) if exempt else rules
+
+
+def _own_rules(value: Column, schema: Mapping) -> dict[str, Column]:
+    """For each rule on the value itself, whether it is broken."""
+    kind, members = _kind(value), _members(value)
     number, text = value.try_cast("double"), value.try_cast("string")
-    members, items = value.try_cast("map<string, variant>"), value.try_cast("array<variant>")
-    measures = {"number": number, "string": F.length(text), "array": F.size(items)}
+    measures = {"number": number, "string": F.length(text), "array": F.size(_items(value))}
     broken = {
         f": {keyword}": (kind == applies_to) & ~holds(measures[applies_to], schema[keyword])
         for keyword, (applies_to, holds) in _BOUNDS.items()
@@ -63,26 +80,18 @@ def violations(
         broken[": pattern"] = (kind == "string") & ~text.rlike(schema["pattern"])
     for name in schema.get("required", ()):
         broken[f".{name}: required"] = ~F.map_contains_key(members, name)
-    properties = schema.get("properties", {})
     if schema.get("additionalProperties") is False:
-        broken[": additionalProperties"] = F.exists(
-            F.map_keys(members), lambda key: ~key.isin(list(properties))
-        )
-    found = [
-        F.array(
-            *[F.when(failed, F.concat(path, F.lit(rule))) for rule, failed in broken.items()]
-        ).cast("array<string>")
-    ]
-    for name, inner in properties.items():
-        found.append(violations(members[name], inner, exempt, F.concat(path, F.lit(f".{name}"))))
-    if "items" in schema:
+        known, names = list(schema.get("properties", ())), F.map_keys(members)
+        broken[": additionalProperties"] = F.exists(names, lambda name: ~name.isin(known))
+    return broken
 
-        def of_item(item: Column, place: Column) -> Column:
-            return violations(item, schema["items"], exempt, F.format_string("%s[%d]", path, place))
 
-        found.append(F.flatten(F.transform(items, of_item)))
-    rules = F.array_compact(F.flatten(F.array_compact(F.array(*found))))
-    return F.when(exempt(value), F.array()).otherwise(rules) if exempt else rules
+def _members(value: Column) -> Column:
+    return value.try_cast("map<string, variant>")
+
+
+def _items(value: Column) -> Column:
+    return value.try_cast("array<variant>")
 
 
 def _kind(value: Column) -> Column:

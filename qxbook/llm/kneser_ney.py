@@ -34,7 +34,7 @@ from qxbook.llm.texts import (
     slices,
     whole_text,
 )
-from qxbook.scaleout.joins import hot_keys, lookup
+from qxbook.scaleout.joins import lookup
 from qxbook.scaleout.scratch import discard, written, written_and_counted
 
 # Bytes that UTF-8 never uses stand before and after each text.
@@ -196,7 +196,7 @@ def _estimates(counts: DataFrame) -> DataFrame:
     context = Window.partitionBy(*level, "context")
     total = F.sum("count").over(context)
     weighed = (
-        lookup(counts, discounts, level, "gram", hot_keys(counts, level))
+        lookup(counts, discounts, level, "gram")
         .selectExpr(
             "*", "discounts[int(least(count, 3)) - 1] AS cut", "shiftright(gram, 8) AS context"
         )

@@ -34,7 +34,8 @@ def scan_licenses(
     """``doc_id``, ``n_words`` and the ``matches`` in each row's whole ``text``, in text order.
 
     A match has the template's ``label``, ``is_marker``, the word at which it starts (``start``,
-    from 0) and a ``score``: the share of the template's IDF weight that stands in its place.
+    from 0) and a ``score``: the share of the template's IDF weight that stands in its place. A
+    notice with words put in or left out can match at two neighbouring starts.
 
     A first pass counts in how many documents each licence word occurs. A template is indexed by
     its words of highest IDF, as many as it takes for the rest to fall short of its minimum score,

@@ -38,9 +38,17 @@ _MARKUP = re.compile(
     rf"|(/?[a-zA-Z][^\s/>]*){_ATTRIBUTES})",
     re.DOTALL,
 )
+_LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
+def decode_references(text: str) -> str:
+    """Replace character references, even a number too long for Python to convert."""
+    if "&#" in text:
+        text = _LONG_NUMBER.sub(r"&#\1", text)
+    return unescape(text)
+
+
 class Element:
     """A tag, its attributes as they were written, and its children: elements and raw text."""
 
@@ -53,7 +61,7 @@ class Element:
     def attributes(self) -> dict[str, str]:
         """The decoded values by lower-case name; of a repeated name, the first."""
         found = reversed(_ATTRIBUTE.findall(self.source))
-        return {name.lower(): unescape(a or b or c) for name, a, b, c in found}
+        return {name.lower(): decode_references(a or b or c) for name, a, b, c in found}
 
 
 def parse(html: str) -> list[Element]:
@@ -106,7 +114,7 @@ def visible_text(roots: Iterable[Element], removed: Container[Element] = ()) ->
             if item is None:
                 lines.append([])
             elif isinstance(item, str):
-                lines[-1].append(unescape(item))
+                lines[-1].append(decode_references(item))
             else:
                 inside = () if item in removed else reversed(item.children)
                 pending += (None, *inside, None) if item.tag in BLOCKS else inside

@@ -18,6 +18,8 @@ _FURNITURE_WORDS = frozenset(
     "cookie cookies footer masthead menu nav navbar navigation newsletter notice pagination popup "
     "promo related share sidebar social sponsor sponsored subscribe".split()
 )
+# Names like "has-sidebar" or "tag-social" say what an element has or is about, not what it is.
+_MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)-\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -44,8 +46,7 @@ class Page:
         self._holds_content: set[Element] = set()
         for element in reversed(elements):
             self._summarise(element)
-        self._furniture: set[Element] = set()
-        self._articles = self._survey()
+        self._articles, self._furniture = self._survey(deleted=())
 
     def subtrees(self) -> dict[Element, int]:
         """The hash, as a positive 63-bit number, of every block that has text."""
@@ -62,12 +63,11 @@ class Page:
     def main_text(self, template: Container[int] = ()) -> tuple[str, int]:
         """The text without the subtrees whose hashes are in ``template``, and how many those were.
 
-        What the page marks as furniture goes as well, as does all outside an article that it marks.
+        Of the rest, what the page marks as furniture goes too, as does all around a marked article.
         """
         recurring = {element for element, found in self.subtrees().items() if found in template}
-        return visible_text(
-            self._articles or [self._root], recurring | self._furniture
-        ), len(recurring)
+        articles, furniture = self._survey(deleted=recurring)
+        return visible_text(articles or [self._root], recurring | furniture), len(recurring)
 
     def content_hash(self) -> int:
         """A 63-bit number that is equal for copies of one article, whatever surrounds it."""
@@ -92,21 +92,24 @@ class Page:
     def _with_text(self, element: Element) -> list[Element]:
         return [c for c in reversed(element.children) if not isinstance(c, str) and self._size[c]]
 
-    def _survey(self) -> list[Element]:
-        """Note the furniture, and return the outermost articles, or else the main regions."""
+    def _survey(self, deleted: Container[Element]) -> tuple[list[Element], set[Element]]:
+        """The outermost articles, or else the main regions; and the furniture."""
         marked: dict[str, list[Element]] = {"article": [], "main": []}
-        pending = [(self._root, None)]
+        furniture, pending = set(), [(self._root, None)]
         while pending:
             element, within = pending.pop()
+            # Highlighted code has classes like "comment" that mean something else.
+            if element in deleted or element.tag in ("code", "pre"):
+                continue
             attributes = element.attributes() if element.source else {}
             kind = attributes.get("role", element.tag)
             if self._is_furniture(element, attributes, within):
-                self._furniture.add(element)
+                furniture.add(element)
                 continue
             if kind in marked and within not in (kind, "article"):
                 marked[within := kind].append(element)
             pending += [(child, within) for child in self._with_text(element)]
-        return marked["article"] or marked["main"]
+        return marked["article"] or marked["main"], furniture
 
     def _is_furniture(
         self, element: Element, attributes: dict[str, str], within: str | None
@@ -116,9 +119,9 @@ class Page:
             if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
                 return True
             names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
-            words = {word.lower() for word in _NAME_WORD.findall(names)}
+            words = {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))}
             found |= attributes.get("role") in _FURNITURE_ROLES or bool(words & _FURNITURE_WORDS)
             found |= "header" in words and not within
-        # A form, or a wrapper named like "with-sidebar", can enclose the whole content.
+        # A form, or a wrapper named like "sidebar-layout", can enclose the whole content.
         is_most = 2 * self._size[element] > self._size[self._root]
         return found and not (is_most and element in self._holds_content)

@@ -80,9 +80,8 @@ def _assess(docs: DataFrame, model: NgramModel, rules: QualityRules) -> DataFram
     )
     doubt = rules.standard_errors * error
     in_band = (bits + doubt >= F.col("low")) & (bits - doubt <= F.col("high"))
-    return lookup(
-        scored, _bands(scored.where("NOT base_failed"), rules), ["language"], "row_key"
-    ).select(
+    bands = _bands(scored.where("NOT base_failed"), rules)
+    return lookup(scored, bands, ["language"], "row_key").select(
         "doc_id",
         *COUNTS,
         "base_failed",
@@ -108,9 +107,8 @@ def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _count_all(texts: pa.Array) -> pa.Array:
-    return pa.concat_arrays(
-        [_count(part["text"]) for part in slices([pa.record_batch({"text": texts})])]
-    )
+    parts = slices([pa.record_batch({"text": texts})])
+    return pa.concat_arrays([_count(part["text"]) for part in parts])
 
 
 def _count(texts: pa.Array) -> pa.StructArray:

@@ -26,9 +26,8 @@ def sketch(texts: pa.Array, width: int, labels: int) -> tuple[list[bytes], list[
     sets = [_distinct(hashes[start:end]) for start, end in pairwise(bounds)]
     short, factors = hashes.astype(np.uint32), _odd_numbers(labels).astype(np.uint32)
     minima = np.stack([np.minimum.reduceat(short * each, bounds[:-1]) for each in factors], axis=1)
-    return [
-        xxhash.xxh3_128_digest(s) for s in sets
-    ], list(map(len, sets)), scramble(minima).astype(np.uint8)
+    digests = [xxhash.xxh3_128_digest(each) for each in sets]
+    return digests, list(map(len, sets)), scramble(minima).astype(np.uint8)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[int]:

@@ -50,9 +50,8 @@ def learn_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) ->
     for zone in Zone:
         least, share = getattr(recurrence, zone.name.lower())
         in_zone = F.col("subtree").bitwiseAND(3) == zone.value
-        needed = F.when(
-            in_zone, F.greatest(F.lit(least), F.col("host_pages") * share)
-        ).otherwise(needed)
+        enough = F.greatest(F.lit(least), F.col("host_pages") * share)
+        needed = F.when(in_zone, enough).otherwise(needed)
     recurring = lookup(counts, sizes, ["host"], "subtree").where(F.col("pages") >= needed)
     return written(recurring.groupBy("host").agg(F.collect_list("subtree").alias("template")))
 
@@ -82,25 +81,20 @@ def _host() -> Column:
 
 def _hash_subtrees(batches: Batches) -> Batches:
     for batch in slices(batches, "html"):
-        pages = map(Page, batch["html"].to_pylist())
-        contents, hashes = zip(
-            *((p.content_hash(), [_WHOLE_PAGE, *p.subtrees().values()]) for p in pages)
-        )
+        contents, hashes = [], []
+        for page in map(Page, batch["html"].to_pylist()):
+            contents.append(page.content_hash())
+            hashes.append([_WHOLE_PAGE, *page.subtrees().values()])
         yield pa.record_batch({"host": batch["host"], "content": contents, "subtrees": hashes})
 
 
 def _extract(batches: Batches) -> Batches:
-    known_host, template = None, frozenset()
     for batch in slices(batches, "html"):
-        extracts = []
-        for host, hashes, html in zip(
-            batch["host"].to_pylist(), batch["template"], decompress(batch["html"]).to_pylist()
-        ):
-            if host != known_host:
-                known_host, template = host, frozenset(
-                    hashes.values.to_numpy().tolist() if hashes.is_valid else ()
-                )
-            extracts.append(Page(html).main_text(template))
-        texts, deleted = zip(*extracts)
-        columns = [batch["page_id"], batch["url"], texts, deleted]
+        templates, extracts = {}, []
+        sources = decompress(batch["html"]).to_pylist()
+        for host, hashes, html in zip(batch["host"].to_pylist(), batch["template"], sources):
+            if host not in templates:
+                templates[host] = set(hashes.values.to_numpy().tolist() if hashes.is_valid else ())
+            extracts.append(Page(html).main_text(templates[host]))
+        columns = [batch["page_id"], batch["url"], *zip(*extracts)]
         yield pa.record_batch(columns, ["page_id", "url", "text", "n_template_subtrees"])

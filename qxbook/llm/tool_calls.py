@@ -104,9 +104,7 @@ def _entries(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         _link(F.col("call_id")).alias("link"),
         F.struct("turn", "fingerprint", "index").alias("place"),
         F.coalesce(needs, F.array()).alias("needs"),
-        F.when(
-            F.col("kind") == "call", _argument_problems(tools)
-        ).otherwise(F.array()).alias("problems"),
+        _argument_problems(tools).alias("problems"),
         F.expr(canonical).alias("json"),
     )
 
@@ -118,7 +116,8 @@ def _link(call_id: Column) -> Column:
 
 def _argument_problems(tools: Mapping[str, Mapping]) -> Column:
     arguments = F.col("arguments")
-    problems = F.when(arguments.isNull(), F.array(F.lit("malformed_arguments")))
+    problems = F.when(F.col("kind") != "call", F.array())
+    problems = problems.when(arguments.isNull(), F.array(F.lit("malformed_arguments")))
     for name, schema in tools.items():
         checked = violations(arguments, schema, exempt=_is_reference)
         problems = problems.when(F.col("made.name") == name, checked)
@@ -147,10 +146,9 @@ def _links(entries: DataFrame) -> DataFrame:
 
 
 def _numbered(placed: DataFrame) -> DataFrame:
-    numbered = number_rows(placed, ["conv_id", "slot"], "number").withColumn(
-        "talk", F.array("conv_id")
-    )
-    firsts = numbered.groupBy("talk").agg(F.min("number").alias("first"))
-    return lookup(numbered, firsts, ["talk"], "number").withColumn(
-        "position", F.expr("number - first")
-    )
+    # Inside an array, a null id joins like any other.
+    keyed = placed.withColumn("conversation", F.array("conv_id"))
+    numbered = number_rows(keyed, ["conv_id", "slot"], "number")
+    firsts = numbered.groupBy("conversation").agg(F.min("number").alias("first"))
+    found = lookup(numbered, firsts, ["conversation"], "number")
+    return found.withColumn("position", F.expr("number - first"))

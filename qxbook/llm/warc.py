@@ -7,14 +7,13 @@ import json
 import re
 import uuid
 from collections.abc import Iterator
-from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from qxbook.llm.markup import parse, visible_text
+from qxbook.llm.markup import Element, decode_references, parse, visible_text
 from qxbook.llm.texts import Batches, slices
 from qxbook.llm.warc_format import (
     RECORD_END,
@@ -64,15 +63,17 @@ def derive_records(records: DataFrame) -> DataFrame:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``record`` of the plain or gzipped archives at a path, a whole file at a time."""
+    """Each ``record`` of the plain or gzipped archives at a path.
+
+    A task holds a whole file as it is stored, which Spark limits to 2 GB. A broken gzip stream
+    fails the job.
+    """
 
     def split(batches: Batches) -> Batches:
         held, size = [], 0
         for content in (value.as_py() for batch in batches for value in batch["content"]):
-            stream = io.BytesIO(content)
-            for record in split_records(
-                gzip.open(stream) if content[:2] == b"\x1f\x8b" else stream
-            ):
+            stream, is_zipped = io.BytesIO(content), content.startswith(b"\x1f\x8b")
+            for record in split_records(gzip.open(stream) if is_zipped else stream):
                 held.append(record)
                 if (size := size + len(record)) >= _BATCH_BYTES:
                     yield pa.record_batch({"record": held})
@@ -150,11 +151,15 @@ def _describe(record: Message, fields: dict[str, str]) -> tuple[dict, str | None
     if media_type == "text/plain":
         return described, text
     elements = parse(text)
-    titles = (" ".join(unescape("".join(e.children)).split()) for e in elements if e.tag == "title")
-    targets = (
-        (e.tag, e.attributes().get(_LINK_ATTRIBUTES[e.tag]))
-        for e in elements
-        if e.tag in _LINK_ATTRIBUTES
-    )
-    links = [{"tag": tag, "url": url} for tag, url in targets if url]
-    return described | {"title": next(titles, None), "links": links}, visible_text(elements[:1])
+    return described | _outline(elements), visible_text(elements[:1])
+
+
+def _outline(elements: list[Element]) -> dict:
+    title, links = None, []
+    for element in elements:
+        if element.tag == "title" and title is None:
+            title = " ".join(decode_references(*element.children).split())
+        elif element.tag in _LINK_ATTRIBUTES:
+            if url := element.attributes().get(_LINK_ATTRIBUTES[element.tag]):
+                links.append({"tag": element.tag, "url": url})
+    return {"title": title, "links": links}

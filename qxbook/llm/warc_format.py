@@ -81,9 +81,8 @@ def digest_holds(declared: str | None, data: bytes) -> bool | None:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return None
     actual = hashlib.new(algorithm, data).digest()
-    return value.rstrip("=") in (
-        actual.hex(), base64.b32encode(actual).decode().lower().rstrip("=")
-    )
+    base32 = base64.b32encode(actual).decode().lower()
+    return value.rstrip("=") in (actual.hex(), base32.rstrip("="))
 
 
 def entity_text(response: Message) -> str:
@@ -99,9 +98,8 @@ def entity_text(response: Message) -> str:
     if body.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
         return body.decode("utf-16", "replace")
     if not body.startswith(codecs.BOM_UTF8):
-        for name in _CHARSET.findall(
-            fields.get("content-type", "").encode() + b" " + body[:_DECLARATION_BYTES]
-        ):
+        declarations = fields.get("content-type", "").encode() + b" " + body[:_DECLARATION_BYTES]
+        for name in _CHARSET.findall(declarations):
             try:
                 return body.decode(name.decode(), "replace")
             except LookupError:

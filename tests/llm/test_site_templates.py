@@ -42,11 +42,13 @@ def extracted(spark, rows):
             "a",
         ),
         (
-            "<form><div class=with-sidebar><h1>title</h1>story<p class=sidebar>s</div></form>",
+            "<form><div class=sidebar-layout><h1>title</h1>story<p class=sidebar>s</div></form>",
             "title\nstory",
         ),
         ("<p>a<svg><title>icon</title><text>x</text></svg><svg/>b<script>never closed", "ab"),
         ('<p>cut <a href="x', "cut"),
+        ("out<article class=tag-social><pre><i class=comment>a</i></pre></article>", "a"),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd", id="endless references"),
         pytest.param(
             "<div><b>" * 50_000 + "deep" + "<a b='" * 50_000, "deep", id="deep and broken"
         ),
@@ -75,6 +77,12 @@ def test_only_what_recurs_on_the_same_host_is_deleted(spark, as_if_large):
     ]
 
 
+def test_teasers_go_with_the_box_that_recurs_around_them(spark):
+    markup = "<article>story {}</article><div><article>Most read</article></div>"
+    rows = [(n, "http://a.example/", markup.format(n)) for n in range(2)]
+    assert tuples(extracted(spark, rows), "text") == [("story 0",), ("story 1",)]
+
+
 def test_odd_rows(spark):
     long = prose(1, 200_000)
     rows = [

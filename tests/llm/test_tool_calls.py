@@ -3,6 +3,7 @@
 import json
 import random
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -141,13 +142,13 @@ def test_levels_of_a_long_chain_a_random_graph_and_a_cycle(spark, monkeypatch):
         expected[node] = (node, level, max([due[node], *(row[2] for row in before)]), -1 in direct)
     stuck = {2000: [2001], 2001: [2002], 2002: [2000], 2003: [2000, 5], 2004: [2004]}
     rows = [(node, direct, due.get(node)) for node, direct in (needs | stuck).items()]
-    advance, passes = dependencies._advance, []
-    monkeypatch.setattr(dependencies, "_advance", lambda *args: passes.append(1) or advance(*args))
+    passes = Mock(wraps=dependencies._advance)
+    monkeypatch.setattr(dependencies, "_advance", passes)
     levels = dependencies.topological_levels(
         spark.createDataFrame(rows, "node int, needs array<int>, due int")
     )
     assert tuples(levels) == sorted(expected.values())
-    assert len(passes) < 15
+    assert passes.call_count < 15
 
 
 def test_no_messages(spark):
