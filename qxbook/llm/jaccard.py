@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from qxbook.llm.lsh_forest import DEPTH, Forest, find_candidates
 from qxbook.llm.selection import keep_rows, row_key
 from qxbook.llm.shingles import shingle_sets, sketch
-from qxbook.llm.texts import Batches, run_bounds, slices, whole_groups, whole_text
+from qxbook.llm.texts import Batches, raw_bytes, run_bounds, slices, whole_groups, whole_text
 from qxbook.numerics.graphs import lowest_connected
 from qxbook.scaleout.components import connected_components
 from qxbook.scaleout.joins import hot_keys, lookup, salted_join
@@ -31,7 +31,7 @@ def similarity_classes(
     Rows with the same set are searched for once, so copies cost linear work. Every candidate of the
     forest is verified on the words themselves, so no link is false, and no partner is ever dropped
     for their number. A large group of distinct near copies needs quadratically many comparisons to
-    count its links; they are spread over tiles, which pass on only counts and spanning links.
+    count its links; they are spread over tasks, which pass on only counts and spanning links.
 
     A null text is empty. A text of fewer than ``width`` words is linked only to those with the same
     words. Every row is a document, whether its id is null or repeated, and a null id comes after
@@ -64,8 +64,9 @@ def _classes(docs: DataFrame, width: int, forest: Forest) -> tuple[DataFrame, Da
     candidates = find_candidates(written(distinct.select("node", "size", "paths")), count, forest)
     wanted = candidates.join(distinct.select("node", "copies", "row_key"), "node")
     texts = docs.select(row_key(), whole_text(), F.spark_partition_id().alias("origin"))
-    tiles = salted_join(texts, wanted, ["row_key"], "origin", "inner", hot_keys(rows, ["row_key"]))
-    links = written(_verified(tiles, width, forest.threshold))
+    repeated = hot_keys(rows, ["row_key"])
+    bundles = salted_join(texts, wanted, ["row_key"], "origin", "inner", repeated)
+    links = written(_verified(bundles, width, forest.threshold))
     components = connected_components(links.where("node != other"))
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     members = written(
@@ -99,39 +100,39 @@ def _signed(docs: DataFrame, width: int, forest: Forest) -> DataFrame:
     )
 
 
-def _verified(tiles: DataFrame, width: int, threshold: float) -> DataFrame:
-    """For each linked ``node`` of a tile: its ``links``, and the lowest node it connects to."""
+def _verified(bundles: DataFrame, width: int, threshold: float) -> DataFrame:
+    """For each linked ``node`` of a bundle: its ``links``, and the first node it connects to."""
     least = Fraction(str(threshold))
 
     def verify(batches: Batches) -> Batches:
-        for batch in whole_groups(batches, "tile"):
-            spans = pairwise(run_bounds(batch["tile"].to_numpy()))
+        for batch in whole_groups(batches, "run"):
+            spans = pairwise(run_bounds(batch["run"].to_numpy()))
             found = [_links(batch.slice(start, end - start), width, least) for start, end in spans]
             yield pa.record_batch(list(np.concatenate(found, axis=1)), ["node", "other", "links"])
 
-    # A repeated row has joined more than once.
-    rows = tiles.select("tile", "place", "node", "copies", "partners", "text")
-    once = rows.dropDuplicates(["tile", "place"])
-    dealt = once.repartition("tile").sortWithinPartitions("tile", "place")
-    return dealt.mapInArrow(verify, "node long, other long, links long")
+    bundle = ["tile", "bundle"]
+    return (
+        bundles.select(*bundle, "place", "node", "copies", "partners", "text")
+        # A repeated row has joined more than once.
+        .dropDuplicates([*bundle, "place"])
+        .repartition(*bundle)
+        .sortWithinPartitions(*bundle, "place")
+        .withColumn("run", F.xxhash64(*bundle))
+        .mapInArrow(verify, "node long, other long, links long")
+    )
 
 
-def _links(tile: pa.RecordBatch, width: int, least: Fraction) -> np.ndarray:
-    sets = shingle_sets(tile["text"], width)
+def _links(bundle: pa.RecordBatch, width: int, least: Fraction) -> np.ndarray:
+    sets = shingle_sets(bundle["text"], width)
     sizes = np.array([each.bit_count() for each in sets])
-    places, nodes, copies = (tile[name].to_numpy() for name in ("place", "node", "copies"))
-    gaps = [
-        np.flatnonzero(np.unpackbits(np.frombuffer(b, np.uint8)))
-        for b in tile["partners"].to_pylist()
-    ]
-    left = np.repeat(np.arange(len(tile)), list(map(len, gaps)))
-    right = np.searchsorted(places, places[left] + np.concatenate(gaps))
-    shared = np.array(
-        [(sets[a] & sets[b]).bit_count() for a, b in zip(left.tolist(), right.tolist())]
-    )
+    nodes, copies = bundle["node"].to_numpy(), bundle["copies"].to_numpy()
+    bitmaps = raw_bytes(bundle["partners"])[0].reshape(len(bundle), -1)
+    left, right = np.nonzero(np.unpackbits(bitmaps, axis=1))
+    pairs = zip(left.tolist(), right.tolist())
+    shared = np.array([(sets[a] & sets[b]).bit_count() for a, b in pairs])
     linked = shared * least.denominator >= least.numerator * (sizes[left] + sizes[right] - shared)
     left, right = left[linked], right[linked]
-    links = np.zeros(len(tile), np.int64)
+    links = np.zeros(len(bundle), np.int64)
     np.add.at(links, left, copies[right])
     np.add.at(links, right, copies[left])
-    return np.stack([nodes, nodes[lowest_connected(len(tile), left, right)], links])[:, links > 0]
+    return np.stack([nodes, nodes[lowest_connected(len(bundle), left, right)], links])[:, links > 0]

@@ -5,18 +5,20 @@ each with the length of the prefix that it shares with a neighbour, so a node of
 of rows. See Bawa, Condie and Ganesan, "LSH forest: self-tuning indexes for similarity search"
 (2005).
 
-Pairs never become rows. The leaves under a node are dealt into tiles of bounded size, and a leaf's
-candidates within its tile are a bitmap.
+Pairs never become rows. The signatures under a node are compared in tiles of bounded size. Only the
+sets that have candidates go on, in bundles small enough for their texts, with a bitmap of partners.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, count
+from itertools import accumulate, combinations_with_replacement, count, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from qxbook.frames import union_all
 from qxbook.llm.texts import Batches, run_bounds, whole_groups
@@ -28,21 +30,26 @@ DEPTH = 8
 # How often the comparison of whole signatures may turn away a pair at the threshold.
 _SCREENING_LOSS = 1e-12
 
-_CANDIDATES = "tile long, node long, place long, partners binary, doubt double"
+_CANDIDATES = pa.schema(
+    {name: pa.int64() for name in ("tile", "bundle", "place", "node")}
+    | {"partners": pa.binary(), "doubt": pa.float64()}
+)
 
 
 @dataclass(frozen=True)
 class Forest:
     """The similarity to search for, and how surely each set must find all its links.
 
-    Half a tile holds about ``tile_sets`` sets or ``tile_shingles`` shingles, whichever is less.
+    The sizes bound a task's memory and change no result. Half a tile holds about ``tile_sets``
+    signatures, and half a bundle ``bundle_sets`` texts or ``bundle_shingles`` shingles.
     """
 
     threshold: float = 0.8
     recall: float = 0.99999
     trees: int = 32
-    tile_sets: int = 256
-    tile_shingles: int = 1 << 19
+    tile_sets: int = 2048
+    bundle_sets: int = 256
+    bundle_shingles: int = 1 << 19
 
     def miss(self, similarity: np.ndarray | float, depth: int) -> np.ndarray | float:
         """The chance that two sets share no prefix of this length in any tree."""
@@ -69,8 +76,8 @@ class Forest:
 def find_candidates(signatures: DataFrame, sets: int, forest: Forest) -> DataFrame:
     """Search among ``sets`` rows of ``node``, ``size`` and ``paths``.
 
-    Returns ``tile``, ``node``, its ``place`` in the tile, and ``partners``, whose bit ``k`` marks
-    the node ``k`` places on. Every pair is marked once: where its longest match first occurs.
+    Returns ``tile``, ``bundle``, a ``place`` in it, the ``node`` there, and a bitmap of the places
+    of its ``partners``. Every pair is marked once: where its longest match first occurs.
 
     All sets start at the longest prefix that would find one link at the threshold with the recall.
     A set whose candidates lie near the threshold may have missed others like them, so it shortens
@@ -81,9 +88,7 @@ def find_candidates(signatures: DataFrame, sets: int, forest: Forest) -> DataFra
     leaves = written(_sorted_tries(signatures).where(F.col("shared") >= last))
     found, searching = [], None
     for depth in range(first, last - 1, -1):
-        tiles = _tiles(leaves, depth, searching, forest).join(
-            signatures.select("node", "paths"), "node"
-        )
+        tiles = _tiles(leaves, depth, searching, forest).join(signatures, "node")
         found.append(written(_screened(tiles, depth, depth == first, forest)))
         doubts = union_all(found).groupBy("node").agg(F.sum("doubt").alias("doubt"))
         at_risk = (1 + F.col("doubt")) * forest.miss(forest.threshold, depth) > 1 - forest.recall
@@ -104,21 +109,16 @@ def _sorted_tries(signatures: DataFrame) -> DataFrame:
             common = np.concatenate([[DEPTH], common, [DEPTH]])
             yield batch.append_column("shared", np.maximum(common[:-1], common[1:]))
 
-    leaves = signatures.select(F.posexplode("paths").alias("tree", "path"), "node", "size")
+    leaves = signatures.select(F.posexplode("paths").alias("tree", "path"), "node")
     ordered = leaves.repartitionByRange("tree", "path", "node").sortWithinPartitions("tree", "path")
-    return ordered.mapInArrow(measure, "tree int, path long, node long, size long, shared long")
+    return ordered.mapInArrow(measure, "tree int, path long, node long, shared long")
 
 
 def _tiles(leaves: DataFrame, depth: int, searching: DataFrame | None, forest: Forest) -> DataFrame:
     """Cut the leaves under each node into chunks, and pair each searching chunk with all."""
     branch = ["tree", "prefix"]
-    level = leaves.where(F.col("shared") >= depth).selectExpr(
-        "tree",
-        f"shiftright(path, {8 * (DEPTH - depth)}) AS prefix",
-        "node",
-        "size",
-        f"least(1, greatest(size / {forest.tile_shingles}, 1 / {forest.tile_sets})) AS load",
-    )
+    prefix = f"shiftright(path, {8 * (DEPTH - depth)}) AS prefix"
+    level = leaves.where(F.col("shared") >= depth).selectExpr("tree", prefix, "node")
     crowded = hot_keys(level, branch)
     if searching is None:
         level = level.withColumn("searches", F.lit(True))
@@ -127,77 +127,95 @@ def _tiles(leaves: DataFrame, depth: int, searching: DataFrame | None, forest: F
         level = level.join(flags, "node", "left").fillna({"searches": False})
     branches = level.groupBy(*branch).agg(
         F.expr("count(*) AS leaves"),
-        F.expr("ceil(sum(IF(searches, load, 0))) AS active"),
-        F.expr("ceil(sum(IF(searches, 0, load))) AS idle"),
+        F.expr(f"ceil(count_if(searches) / {forest.tile_sets}) AS active"),
+        F.expr(f"ceil(count_if(NOT searches) / {forest.tile_sets}) AS idle"),
     )
-    # Every leaf of a node must see the same counts, whatever the order of the additions on a retry.
-    branches = written(branches.where("leaves > 1 AND active > 0"))
+    branches = branches.where("leaves > 1 AND active > 0")
+    own_chunk = "IF(searches, 0, active) + pmod(xxhash64(node), IF(searches, active, idle))"
     return (
         salted_join(level, branches, branch, "node", "inner", crowded)
-        .selectExpr(
-            "*", "IF(searches, 0, active) + pmod(xxhash64(node), IF(searches, active, idle)) AS own"
-        )
+        .selectExpr("*", f"{own_chunk} AS own")
         .selectExpr("*", "explode(sequence(0, active + IF(searches, idle, 0) - 1)) AS met")
         .selectExpr(
-            f"xxhash64({depth}, tree, prefix, least(own, met), greatest(own, met)) AS tile",
+            "xxhash64(tree, prefix, least(own, met), greatest(own, met)) AS tile",
             "int(sign(own - met)) AS side",
             "tree",
             "node",
-            "size",
         )
     )
 
 
 def _screened(tiles: DataFrame, depth: int, is_first: bool, forest: Forest) -> DataFrame:
-    least_agreement = forest.least_agreement()
-
     def screen(batches: Batches) -> Batches:
         for batch in whole_groups(batches, "tile"):
-            yield _mark_candidates(batch, depth, is_first, forest, least_agreement)
-
-    dealt = tiles.repartition("tile").sortWithinPartitions("tile", "node")
-    return dealt.mapInArrow(screen, _CANDIDATES)
+            marks, involved, doubt = _mark_candidates(batch, depth, is_first, forest)
+            tile, node, size = (batch[name].to_numpy() for name in ("tile", "node", "size"))
+            load = np.maximum(size / forest.bundle_shingles, 1 / forest.bundle_sets)
+            found = []
+            for number, (rows, partners) in enumerate(_bundles(tile, load, marks, involved)):
+                for place, (row, bitmap) in enumerate(zip(rows, np.packbits(partners, axis=1))):
+                    bundle = number * DEPTH + depth
+                    found.append((tile[row], bundle, place, node[row], bytes(bitmap), doubt[row]))
+                doubt[rows] = 0
+            if found:
+                yield pa.record_batch(list(zip(*found)), _CANDIDATES)
+
+    dealt = tiles.repartition("tile").sortWithinPartitions("tile", "side", "node")
+    return dealt.mapInArrow(screen, from_arrow_schema(_CANDIDATES))
 
 
 def _mark_candidates(
-    batch: pa.RecordBatch, depth: int, is_first: bool, forest: Forest, least_agreement: int
-) -> pa.RecordBatch:
-    """Compare each row with the one 1, 2, ... places on, in all tiles of the batch at once."""
+    batch: pa.RecordBatch, depth: int, is_first: bool, forest: Forest
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Compare each row with the one 1, 2, ... places on, in all tiles of the batch at once.
+
+    Returns the candidates by row and distance, the rows that are in any, and how many links at the
+    threshold each row's candidates count as.
+    """
     tile, side, tree, size = (batch[name].to_numpy() for name in ("tile", "side", "tree", "size"))
     paths = batch["paths"].flatten().to_numpy().reshape(len(batch), -1).view(np.uint64)
     marks = np.zeros((len(batch), np.diff(run_bounds(tile)).max()), bool)
     involved, doubt = np.zeros(len(batch), bool), np.zeros(len(batch))
-    rows = np.arange(len(batch))
+    rows, least_agreement = np.arange(len(batch)), forest.least_agreement()
+    # On the way up, the leaves under one child of a node have met already.
+    child = rows if is_first else paths[rows, tree] >> 8 * (DEPTH - depth - 1)
     for gap in count(1):
         rows = rows[rows + gap < len(batch)]
         rows = rows[tile[rows + gap] == tile[rows]]
         if not len(rows):
-            break
+            return marks, np.flatnonzero(involved), doubt
         # A set shares at most the smaller size with another, out of at least the larger.
         sizes = size[rows], size[rows + gap]
         alike = np.minimum(*sizes) + 1 > forest.threshold * np.maximum(*sizes)
-        left = rows[(side[rows] == -side[rows + gap]) & alike]
+        left = rows[alike & (side[rows] == -side[rows + gap]) & (child[rows] != child[rows + gap])]
         differing = paths[left] ^ paths[left + gap]
+        owned = (differing >> 8 * (DEPTH - depth) == 0).argmax(axis=1) == tree[left]
+        left, differing = left[owned], differing[owned]
         agreement = np.count_nonzero(differing.view(np.uint8) == 0, axis=1)
         chosen = agreement >= least_agreement
-        chosen &= (differing >> 8 * (DEPTH - depth) == 0).argmax(axis=1) == tree[left]
         if not is_first:
             chosen &= (differing >> 8 * (DEPTH - depth - 1) != 0).all(axis=1)
         left = left[chosen]
         similarity = np.maximum(agreement[chosen] / (forest.trees * DEPTH), forest.threshold)
-        # How much each candidate counts as a link at the threshold.
         weight = forest.miss(similarity, depth) / (forest.miss(forest.threshold, depth) or 1)
         marks[left, gap] = True
         for ends in (left, left + gap):
             involved[ends] = True
             doubt[ends] += weight
-    places = np.flatnonzero(involved)
-    bitmaps = [row.tobytes().rstrip(b"\0") for row in np.packbits(marks[places], axis=1)]
-    columns = [
-        tile[places],
-        batch["node"].take(places),
-        places,
-        pa.array(bitmaps, pa.binary()),
-        doubt[places],
-    ]
-    return pa.record_batch(columns, ["tile", "node", "place", "partners", "doubt"])
+
+
+def _bundles(
+    tile: np.ndarray, load: np.ndarray, marks: np.ndarray, involved: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of each bundle, and the square matrix of its candidates."""
+    for start, end in pairwise(run_bounds(tile[involved])):
+        members = involved[start:end]
+        filled = (np.cumsum(load[members]) - load[members]).astype(np.int64)
+        chunks = np.split(members, run_bounds(filled)[1:-1])
+        for earlier, later in combinations_with_replacement(chunks, 2):
+            rows = earlier if earlier is later else np.concatenate([earlier, later])
+            partners = np.zeros((len(rows), len(rows)), bool)
+            gaps = np.maximum(later - earlier[:, None], 0)
+            partners[: len(earlier), -len(later) :] = marks[earlier[:, None], gaps]
+            needed = partners.any(axis=0) | partners.any(axis=1)
+            yield rows[needed], partners[needed][:, needed]

@@ -14,6 +14,8 @@ from qxbook.llm.shingles import sketch
 from tests.llm.support import documents, prose, sample_rows
 from tests.support import records, tuples
 
+SMALL_TASKS = Forest(tile_sets=20, bundle_sets=7)
+
 
 def all_pairs(rows):
     """Each row's id, class id, links and class size."""
@@ -64,7 +66,7 @@ def test_a_large_group_is_tiled_climbs_the_trees_and_loses_no_link(spark, as_if_
 
     monkeypatch.setattr(lsh_forest, "_screened", watched)
     assert tuples(
-        similarity_classes(documents(spark, rows), forest=Forest(tile_sets=20))
+        similarity_classes(documents(spark, rows), forest=SMALL_TASKS)
     ) == all_pairs(rows)
     assert list(tile_sizes)[:2] == [5, 4] and max(tile_sizes.values()) < 70
 
