@@ -15,6 +15,8 @@ JOBS = all_jobs()
 FIXED_ROWS = {
     "life_table_build": 252,
     "compact_store": 3,
+    "period_close": 9,
+    "bulk_insert_claims_and_rates": 2,
     "publish_studies": 4,
     "mortality_law_fit": 4,
     "unreported_backlog": 1096,
