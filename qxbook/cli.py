@@ -4,7 +4,7 @@ import argparse
 import ast
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass, replace
 from datetime import date
 
@@ -14,9 +14,9 @@ from qxbook.session import build_session
 _OWN_ARGUMENTS = ("spark", "data_dir", "store_dir")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
     """Run one job, then print the start of its result or save all of it."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     job, output, rows = options.pop("job"), options.pop("output"), options.pop("rows")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("qxbook").setLevel(logging.INFO)
@@ -28,11 +28,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         print(result.limit(rows).toPandas().to_string(index=False, float_format="{:.14g}".format))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """A subcommand per job, with an option for each of the job's parameters."""
     parser = argparse.ArgumentParser(prog="qxbook", description="Life-insurance jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
@@ -58,7 +58,7 @@ def _reader_for(default: object) -> Callable[[str], object]:
     """A date is ISO text, a group of settings a dict of those to change, a number a literal."""
 
     def value(text: str) -> object:
-        if isinstance(default, str):
+        if default is None or isinstance(default, str):
             return text
         if isinstance(default, date):
             return date.fromisoformat(text)

@@ -1,7 +1,8 @@
 """The catalogue of jobs, for the command line and for schedulers."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -23,11 +24,13 @@ _BATCH = (book, closing, loads, exports, studies, pricing, risk, reserving, qual
 _STREAMING = (policies, claims, mortality)
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(
+    modules: Sequence[ModuleType] = (*_BATCH, *_STREAMING),
+) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes a session and a data folder."""
     return {
         name: function
-        for module in (*_BATCH, *_STREAMING)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

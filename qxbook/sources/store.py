@@ -26,9 +26,9 @@ from qxbook.schemas import STORED_TABLES, Table
 from qxbook.sources.files import Folder
 from qxbook.sources.tables import read_table, table_path
 
-# Like the digits of a counter, this many patches of one size fold into one of the next. So a table
-# has logarithmically many patches, and a change is rewritten logarithmically often.
-PATCH_FAN_IN = 4
+# Like the digits of a counter, this many patches or appended folders of one size fold into one of
+# the next. So a table has logarithmically many, and a row is rewritten logarithmically often.
+FAN_IN = 4
 
 # Parquet keeps the range of each page, so a lookup in a sorted table reads about this many rows.
 _ROWS_PER_SORTED_PAGE = 1000
@@ -44,13 +44,15 @@ class StoreConflict(RuntimeError):
 class Listing:
     """The folders of one table. A patch overrides earlier rows that have the same key.
 
-    The patches hold ``merges`` changes. With ``sorted_by``, all files are in that column's order.
+    ``appends`` and ``merges`` count the changes since the table was written whole. With
+    ``sorted_by``, all files are in that column's order.
     """
 
     schema: str
     folders: Sequence[str] = ()
     patches: Sequence[str] = ()
     key: Sequence[str] = ()
+    appends: int = 0
     merges: int = 0
     sorted_by: str | None = None
 
@@ -106,8 +108,10 @@ class Append:
         if listing.patches:
             # A patch may have deleted one of these keys, so the rows must rank after it.
             return Merge(self.name, listing.key, self.rows).write(listing, folder)
-        _save_parquet(self.rows, folder, listing.sorted_by)
-        return replace(listing, folders=[*listing.folders, folder])
+        kept, folded = _carry(listing.folders, listing.appends + 1)
+        earlier = [replace(listing, folders=folded).read(self.rows.sparkSession)] if folded else []
+        _save_parquet(union_all([*earlier, self.rows]), folder, listing.sorted_by)
+        return replace(listing, folders=[*kept, folder], appends=listing.appends + 1)
 
 
 @dataclass(frozen=True)
@@ -132,12 +136,10 @@ class Merge:
         if self.deletions is not None:
             parts.append(self.deletions.selectExpr(*self.key, f"true AS {_DELETED}"))
         patch, key = union_all(parts), listing.key if listing.patches else self.key
-        kept, size, merges = len(listing.patches), PATCH_FAN_IN, listing.merges + 1
-        while merges % size == 0:
-            kept, size = kept - (PATCH_FAN_IN - 1), size * PATCH_FAN_IN
-        folded = replace(listing, patches=listing.patches[kept:]).read_patches(patch.sparkSession)
-        _save_parquet(_latest([*folded, patch], key), folder, listing.sorted_by)
-        return replace(listing, patches=[*listing.patches[:kept], folder], key=key, merges=merges)
+        kept, folded = _carry(listing.patches, listing.merges + 1)
+        earlier = replace(listing, patches=folded).read_patches(patch.sparkSession)
+        _save_parquet(_latest([*earlier, patch], key), folder, listing.sorted_by)
+        return replace(listing, patches=[*kept, folder], key=key, merges=listing.merges + 1)
 
 
 @dataclass(frozen=True)
@@ -293,6 +295,14 @@ def _seed(spark: SparkSession, seed_dir: str) -> dict[str, Listing]:
     }
 
 
+def _carry(folders: Sequence[str], writes: int) -> tuple[Sequence[str], Sequence[str]]:
+    """The folders that stay, and the last ones, which the write with this number takes in."""
+    kept = len(folders)
+    while writes % FAN_IN == 0:
+        kept, writes = kept - (FAN_IN - 1), writes // FAN_IN
+    return folders[:kept], folders[kept:]
+
+
 def _latest(patches: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     """Per key, the row of the last patch that has it."""
     if len(patches) == 1:

@@ -91,7 +91,7 @@ def test_the_latest_of_many_versions_is_found(spark, store):
 
 
 def test_merges_deletions_and_appends_act_in_order(spark, store_dir, monkeypatch):
-    monkeypatch.setattr(store_module, "PATCH_FAN_IN", 2)
+    monkeypatch.setattr(store_module, "FAN_IN", 2)
     rng, expected, store = random.Random(2), {}, Store.open(spark, store_dir)
 
     def rows(keys, value):
@@ -112,6 +112,16 @@ def test_merges_deletions_and_appends_act_in_order(spark, store_dir, monkeypatch
         assert len(store.tables["table"].patches) == step.bit_count()
 
 
+def test_appended_folders_fold_and_the_seed_stays_in_place(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "FAN_IN", 2)
+    (seed,) = store.tables["policies"].folders
+    for count, name in enumerate("CDEF", 1):
+        store = store.commit(Append("policies", frame(spark, POLICIES, [policy(name)])))
+        first, *appended = store.tables["policies"].folders
+        assert (first, len(appended)) == (seed, count.bit_count())
+    assert ids(store) == list("ABCDEF")
+
+
 def test_a_note_lasts_only_until_the_next_version(spark, store):
     assert store.commit(Note("highest", 10**20)).notes == {"highest": 10**20}
     reopened = Store.open(spark, store.root)
