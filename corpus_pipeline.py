@@ -16,7 +16,6 @@ from qxbook.llm.kneser_ney import fit_ngrams
 from qxbook.llm.language import fit_languages, keep_identified
 from qxbook.llm.packing import pack_texts
 from qxbook.llm.quality import keep_good
-from qxbook.llm.queries import read_documents
 from qxbook.scaleout.scratch import discard, written
 
 
@@ -56,7 +55,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, each through Parquet in the shared folder."""
-    docs, spent = read_documents(spark, sf_dir), []
+    docs, spent = spark.read.parquet(f"{sf_dir}/documents.parquet"), []
     for _, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir))
         discard(*spent)
