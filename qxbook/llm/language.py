@@ -17,6 +17,7 @@ from qxbook.llm.texts import Batches, byte_windows, offsets_of, raw_bytes, slice
 
 UNDETERMINED = "und"
 
+_LETTER = r"\p{L}"
 _ORDERS = (2, 4)
 _PAD = " " * (max(_ORDERS) - 1)
 _BUCKET_BITS = 18
@@ -92,7 +93,12 @@ def identify_languages(
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 1 / 3) -> DataFrame:
-    """The rows, with all their columns, whose main language has at least ``min_score``."""
+    """The rows, with all their columns, whose main language has at least ``min_score``.
+
+    A model that knows no language, as when no row had a label, rejects only texts without a letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(_LETTER))
     score = _verdict(docs.sparkSession, model, Inference())["score"]
     return docs.where((score > 0) & (score >= min_score))
 
@@ -200,7 +206,7 @@ def _judge(texts: pa.Array, model: LanguageModel, inference: Inference) -> pa.St
     in_main = joint[np.repeat(main, sizes), np.arange(logs.shape[1])] / joint.sum(axis=0)
     evidence = np.add.reduceat(logs * in_main, offsets_of(sizes)[:-1], axis=1, dtype=np.float64)
     odds = np.exp(evidence - evidence.max(axis=0))
-    has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+    has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
     mixtures *= has_letter
     names = pa.array(model.languages)
     rows, selected = np.nonzero(mixtures.T)

@@ -28,18 +28,13 @@ WINDOW same AS (PARTITION BY sha)
 """
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus: ``doc_id``, ``text``, ``lang`` and any other columns."""
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
-
-
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licence labels and best score, and where its marker phrases stand."""
 
     def labels(matches: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
 
-    scanned = scan_licenses(read_documents(spark, data_dir))
+    scanned = scan_licenses(_documents(spark, data_dir))
     matches, markers = F.col("matches"), F.col("markers")
     return scanned.withColumn("markers", F.filter(matches, lambda each: each["is_marker"])).select(
         "doc_id",
@@ -55,7 +50,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main language; a quarter is held out of training, to measure accuracy."""
-    docs = read_documents(spark, data_dir)
+    docs = _documents(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     found = identify_languages(docs, fit_languages(docs.where(~held_out)))
     return found.select(
@@ -69,7 +64,7 @@ def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum."""
-    pieces = pack_texts(read_documents(spark, data_dir), bpe.load_tokenizer())
+    pieces = pack_texts(_documents(spark, data_dir), bpe.load_tokenizer())
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
@@ -79,7 +74,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text that they decode to."""
     tokenizer = bpe.load_tokenizer()
-    return bpe.decode(bpe.encode(read_documents(spark, data_dir), tokenizer), tokenizer).selectExpr(
+    return bpe.decode(bpe.encode(_documents(spark, data_dir), tokenizer), tokenizer).selectExpr(
         "doc_id",
         f"octet_length(token_ids) DIV {bpe.ID_BYTES} AS n_tokens",
         "sha2(token_ids, 256) AS ids_sha256",
@@ -89,18 +84,18 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """For each document, the one that stays for its text. Name ``index_dir`` to keep the index."""
-    report = deduplicate(read_documents(spark, data_dir), DigestIndex.open(spark, index_dir))
+    report = deduplicate(_documents(spark, data_dir), DigestIndex.open(spark, index_dir))
     return report.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and number of links, at a Jaccard similarity of 0.8 on five words."""
-    return similarity_classes(read_documents(spark, data_dir))
+    return similarity_classes(_documents(spark, data_dir))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, perplexity and verdict, under a model of the whole corpus."""
-    docs = read_documents(spark, data_dir)
+    docs = _documents(spark, data_dir)
     return assess_quality(docs, fit_ngrams(docs))
 
 
@@ -110,3 +105,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_text(pages, learn_templates(pages)).selectExpr(
         "page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_template_subtrees"
     )
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/documents.parquet")

@@ -1,5 +1,7 @@
 """The stages one after another, on a corpus with a case for each."""
 
+import pytest
+
 import corpus_pipeline
 from qxbook.scaleout.scratch import written
 from tests.llm.support import documents, prose
@@ -35,6 +37,29 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, tmp_path
     assert tuples(pieces.where("start = 0"), "doc_id") == [(n,) for n in range(41)]
 
 
+# The ids that each stage keeps of the odd rows below, none of which has a language.
+KEPT_OF_ODD_ROWS = {
+    "quality_rules": [None, 3, 4, 5],
+    "language_id": [None, 3, 3, 4, 5],
+    "exact_dedup": [None, 1, 3, 5],
+    "jaccard_join": [None, 1, 3, 5],
+    "packing": [None, 1, 2, 3, 3, 4, 5],
+}
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize("name", KEPT_OF_ODD_ROWS)
+def test_a_stage_takes_odd_rows_on_its_own(spark, name):
+    rows = [(None, prose(1)), (1, None), (2, ""), *((n, prose(2)) for n in (3, 3, 4))]
+    docs = documents(spark, [*rows, (5, prose(3, 100_000))]).selectExpr("*", "map(1, 2) AS `a.b c`")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    if name == "packing":
+        result = result.where("start = 0")
+    else:
+        assert result.columns == docs.columns
+    assert [n for (n,) in tuples(result, "doc_id")] == KEPT_OF_ODD_ROWS[name]
+
+
 def test_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert records(corpus_pipeline.run(spark, str(tmp_path))) == []
