@@ -115,29 +115,35 @@ def _sorted_tries(signatures: DataFrame) -> DataFrame:
 
 
 def _tiles(leaves: DataFrame, depth: int, searching: DataFrame | None, forest: Forest) -> DataFrame:
-    """Cut the leaves under each node into chunks, and pair each searching chunk with all."""
+    """Cut the leaves under each node into chunks, and pair each searching chunk with all.
+
+    ``searching`` has the sets that have come up from the depth below; at the start, all search. In
+    a tile the leaves of different sides meet, and those of side 0 also meet each other.
+    """
     branch = ["tree", "prefix"]
-    prefix = f"shiftright(path, {8 * (DEPTH - depth)}) AS prefix"
-    level = leaves.where(F.col("shared") >= depth).selectExpr("tree", prefix, "node")
+    prefix = F.shiftright("path", 8 * (DEPTH - depth))
+    level = leaves.where(F.col("shared") >= depth).withColumn("prefix", prefix)
     crowded = hot_keys(level, branch)
     if searching is None:
-        level = level.withColumn("searches", F.lit(True))
+        level = level.selectExpr("*", "true AS searches", "node AS child")
     else:
         flags = searching.withColumn("searches", F.lit(True))
         level = level.join(flags, "node", "left").fillna({"searches": False})
+        level = level.withColumn("child", F.shiftright("path", 8 * (DEPTH - depth - 1)))
     branches = level.groupBy(*branch).agg(
-        F.expr("count(*) AS leaves"),
+        F.expr("min(child) != max(child) AS forks"),
         F.expr(f"ceil(count_if(searches) / {forest.tile_sets}) AS active"),
         F.expr(f"ceil(count_if(NOT searches) / {forest.tile_sets}) AS idle"),
     )
-    branches = branches.where("leaves > 1 AND active > 0")
     own_chunk = "IF(searches, 0, active) + pmod(xxhash64(node), IF(searches, active, idle))"
+    # A searching chunk meets itself in the tile in which it meets the last idle one.
+    meetings = "active + IF(searches, greatest(idle - 1, 0), 0)"
+    other = "IF(met = own AND idle > 0, active + idle - 1, met)"
     return (
-        salted_join(level, branches, branch, "node", "inner", crowded)
-        .selectExpr("*", f"{own_chunk} AS own")
-        .selectExpr("*", "explode(sequence(0, active + IF(searches, idle, 0) - 1)) AS met")
+        salted_join(level, branches.where("forks AND active > 0"), branch, "node", "inner", crowded)
+        .selectExpr("*", f"{own_chunk} AS own", f"explode(sequence(0, {meetings} - 1)) AS met")
         .selectExpr(
-            "xxhash64(tree, prefix, least(own, met), greatest(own, met)) AS tile",
+            f"xxhash64(tree, prefix, least(own, {other}), greatest(own, {other})) AS tile",
             "int(sign(own - met)) AS side",
             "tree",
             "node",
@@ -187,7 +193,8 @@ def _mark_candidates(
         # A set shares at most the smaller size with another, out of at least the larger.
         sizes = size[rows], size[rows + gap]
         alike = np.minimum(*sizes) + 1 > forest.threshold * np.maximum(*sizes)
-        left = rows[alike & (side[rows] == -side[rows + gap]) & (child[rows] != child[rows + gap])]
+        meet = (side[rows] != side[rows + gap]) | (side[rows] == 0)
+        left = rows[alike & meet & (child[rows] != child[rows + gap])]
         differing = paths[left] ^ paths[left + gap]
         owned = (differing >> 8 * (DEPTH - depth) == 0).argmax(axis=1) == tree[left]
         left, differing = left[owned], differing[owned]

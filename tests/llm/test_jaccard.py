@@ -71,6 +71,24 @@ def test_a_large_group_is_tiled_climbs_the_trees_and_loses_no_link(spark, as_if_
     assert list(tile_sizes)[:2] == [5, 4] and max(tile_sizes.values()) < 70
 
 
+def test_climbing_finds_links_that_the_first_depth_misses(spark, monkeypatch):
+    rows = [(n, edited(prose(1, 190), n, 2)) for n in range(120)]
+    rows += [(n, edited(prose(1, 190), n, 12)) for n in range(120, 200)]
+    forest = Forest(trees=12, recall=0.95, tile_sets=25, bundle_sets=9)
+    expected = {doc_id: links for doc_id, _, links, _ in all_pairs(rows)}
+
+    def lost_per_document():
+        found = tuples(
+            similarity_classes(documents(spark, rows), forest=forest), "doc_id", "n_links"
+        )
+        return np.array([expected[doc_id] - links for doc_id, links in found])
+
+    climbing = lost_per_document()
+    monkeypatch.setattr(Forest, "depth_for", lambda *_, depth=forest.depth_for(1): depth)
+    assert climbing.min() == 0
+    assert np.mean(climbing == 0) >= forest.recall > np.mean(lost_per_document() == 0)
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     long = prose(1, 100_000)
     texts = [
