@@ -42,7 +42,9 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     conversation, a null turn comes first, and equal turns are ordered by a hash of their content.
     Repeated rows count once; no rows give no rows.
     """
-    entries = written(_entries(messages, tools))
+    whole = written(_entries(messages, tools).withColumn("entry", F.monotonically_increasing_id()))
+    # The texts stay behind while the entries are linked and ordered.
+    entries = written(whole.drop("json").dropDuplicates(["place"]))
     links = _links(entries)
     linked = lookup(entries, links.hint("shuffle_hash"), ["link"], "place").selectExpr(
         "*",
@@ -65,22 +67,20 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
                is_answer),
         struct(turn AS due, 0L AS level, place, is_answer))"""
     placed = linked.select(
-        *("conv_id", "turn", "kind", "call_id", "json"),
+        *("entry", "conv_id", "turn", "kind", "call_id"),
         F.sort_array(F.concat("problems", F.array_compact(found))).alias("problems"),
         F.expr(slot).alias("slot"),
     )
-    return _numbered(placed).select(
-        "conv_id", "position", "turn", "kind", "call_id", "problems", "json"
-    )
+    laid_out = _numbered(placed).join(whole.select("entry", "json"), "entry")
+    return laid_out.select("conv_id", "position", "turn", "kind", "call_id", "problems", "json")
 
 
 def _entries(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     """A row for each message and for each of its calls, with its ``place`` in the log."""
-    fingerprint = F.md5(F.to_json(F.struct(*_MESSAGE_COLUMNS))).alias("fingerprint")
-    distinct = messages.select(*_MESSAGE_COLUMNS).distinct().select("*", fingerprint)
+    fingerprint = F.unhex(F.md5(F.to_json(F.struct(*_MESSAGE_COLUMNS)))).alias("fingerprint")
     call = "struct(c.id AS id, c.name AS name, c.arguments AS arguments)"
     calls = f"transform(array_compact(tool_calls), c -> {call})"
-    parts = distinct.selectExpr(
+    parts = messages.select(*_MESSAGE_COLUMNS, fingerprint).selectExpr(
         "*", f"posexplode(array_prepend(coalesce({calls}, array()), NULL)) AS (index, made)"
     )
     parts = parts.selectExpr(
