@@ -165,6 +165,13 @@ def _stage_checked(store: Store, tables: dict[Table, DataFrame]) -> Store:
 
 
 def _require_keys(store: Store) -> None:
-    violations = [constraints.check_unique(store.read(each.name), each) for each in STORED_TABLES]
-    orphans = constraints.check_references(store.read(CLAIMS.name), store.read(POLICIES.name))
-    constraints.require_none(union_all([*violations, orphans]))
+    """One count per policy id checks its key and the foreign key; a fault is then looked into."""
+    life, policies, claims = (store.read(table.name) for table in STORED_TABLES)
+    ids = policies.selectExpr("policy_id", "1 AS held").union(claims.selectExpr("policy_id", "0"))
+    faults = [
+        ids.groupBy("policy_id").agg(F.sum("held").alias("held")).where("held != 1"),
+        constraints.check_unique(life, LIFE_TABLE),
+        constraints.check_unique(claims, CLAIMS),
+    ]
+    if not union_all(faults).isEmpty():
+        constraints.require_none(constraints.check_store(life, policies, claims))

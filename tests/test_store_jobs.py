@@ -229,6 +229,8 @@ def test_a_rebuild_replaces_tables_dump_and_studies(spark, run, caplog):
 def test_an_unsound_rebuild_is_not_published(spark, run, store_dir):
     with pytest.raises(ConstraintViolation, match="holder_age"):
         run(book.rebuild_and_analyse, policies=[policy("A", holder_age=99)])
+    with pytest.raises(ConstraintViolation, match="unique"):
+        run(book.rebuild_and_analyse, policies=[policy("A"), policy("A")])
     assert Store.open(spark, store_dir).version == 0
 
 
