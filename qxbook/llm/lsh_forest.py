@@ -12,23 +12,24 @@ sets that have candidates go on, in bundles small enough for their texts, with a
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, combinations_with_replacement, count, pairwise
+from itertools import combinations_with_replacement, count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from qxbook.frames import union_all
 from qxbook.llm.texts import Batches, run_bounds, whole_groups
 from qxbook.scaleout.joins import hot_keys, salted_join
-from qxbook.scaleout.scratch import discard, written, written_and_counted
+from qxbook.scaleout.scratch import discard, written
 
 DEPTH = 8
 
 # How often the comparison of whole signatures may turn away a pair at the threshold.
 _SCREENING_LOSS = 1e-12
+# A candidate less plausible than this is still verified, but counts for less as a reason to climb.
+_PLAUSIBLE = 0.05
 
 _CANDIDATES = pa.schema(
     {name: pa.int64() for name in ("tile", "bundle", "place", "node")}
@@ -66,37 +67,45 @@ class Forest:
             return depth
         raise ValueError("this threshold and recall need more trees")
 
-    def least_agreement(self) -> int:
-        """The number of equal labels that a pair at the threshold all but never falls below."""
+    def plausibility(self) -> np.ndarray:
+        """For each number of equal labels, the chance that a pair at the threshold has no more."""
         n, p = self.trees * DEPTH, self.threshold
-        chances = (math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1))
-        return sum(below <= _SCREENING_LOSS for below in accumulate(chances))
+        return np.cumsum([math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1)])
+
+    def doubts(self) -> np.ndarray:
+        """By number of equal labels, what part of a link at the threshold a pair counts as."""
+        depth, plausibility = self.depth_for(1), self.plausibility()
+        similarity = np.linspace(0, 1, len(plausibility)).clip(self.threshold)
+        risk = self.miss(similarity, depth) / (self.miss(self.threshold, depth) or 1)
+        return risk * np.minimum(plausibility / _PLAUSIBLE, 1)
 
 
 def find_candidates(signatures: DataFrame, sets: int, forest: Forest) -> DataFrame:
     """Search among ``sets`` rows of ``node``, ``size`` and ``paths``.
 
     Returns ``tile``, ``bundle``, a ``place`` in it, the ``node`` there, and a bitmap of the places
-    of its ``partners``. Every pair is marked once: where its longest match first occurs.
+    of its ``partners``. Every pair is marked once, in the first tree that brings it together.
 
     All sets start at the longest prefix that would find one link at the threshold with the recall.
     A set whose candidates lie near the threshold may have missed others like them, so it shortens
-    its prefix in all trees, a label at a time, until it has found them all with the recall. Most
-    sets never do; one in a large group of near copies does so a few times.
+    its prefix in all trees until it will have found them all with the recall. That length is its
+    ``reach``. Most sets stay where they are; one in a large group of near copies goes up a few
+    labels. A second search then covers all these lengths at once.
     """
     first, last = forest.depth_for(1), forest.depth_for(max(sets, 1))
     leaves = written(_sorted_tries(signatures).where(F.col("shared") >= last))
-    found, searching = [], None
-    for depth in range(first, last - 1, -1):
-        tiles = _tiles(leaves, depth, searching, forest).join(signatures, "node")
-        found.append(written(_screened(tiles, depth, depth == first, forest)))
-        doubts = union_all(found).groupBy("node").agg(F.sum("doubt").alias("doubt"))
-        at_risk = (1 + F.col("doubt")) * forest.miss(forest.threshold, depth) > 1 - forest.recall
-        searching, remaining = written_and_counted(doubts.where(at_risk).select("node"))
-        if not remaining:
-            break
-    discard(leaves)
-    return union_all(found).drop("doubt")
+    level = leaves.selectExpr("*", f"{first} AS depth", f"{first} AS reach", "node AS child")
+    found = written(_screened(_tiles(level, forest).join(signatures, "node"), forest))
+    links = 1 + F.sum("doubt")
+    sufficient = [
+        F.when(links * forest.miss(forest.threshold, depth) <= 1 - forest.recall, depth)
+        for depth in range(first, last, -1)
+    ]
+    reaches = found.groupBy("node").agg(F.coalesce(*sufficient, F.lit(last)).alias("reach"))
+    level = written(_climbed(leaves, written(reaches.where(F.col("reach") < first)), first))
+    more = written(_screened(_tiles(level, forest).join(signatures, "node"), forest, done=first))
+    discard(leaves, level)
+    return found.union(more).drop("doubt")
 
 
 def _sorted_tries(signatures: DataFrame) -> DataFrame:
@@ -114,22 +123,32 @@ def _sorted_tries(signatures: DataFrame) -> DataFrame:
     return ordered.mapInArrow(measure, "tree int, path long, node long, shared long")
 
 
-def _tiles(leaves: DataFrame, depth: int, searching: DataFrame | None, forest: Forest) -> DataFrame:
+def _prefix(depth: int | str) -> Column:
+    return F.expr(f"shiftright(path, 8 * ({DEPTH} - {depth}))")
+
+
+def _climbed(leaves: DataFrame, climbers: DataFrame, start: int) -> DataFrame:
+    """The leaves that climbers come to, each once, at the ``depth`` of the highest nearby."""
+    highest = climbers.agg(F.min("reach")).first()[0] or start
+    stem = ["tree", "stem"]
+    below = leaves.where(F.col("shared") >= highest).withColumn("stem", _prefix(highest))
+    crowded, below = hot_keys(below, stem), below.join(climbers, "node", "left")
+    stems = below.where("reach IS NOT NULL").groupBy(*stem).agg(F.min("reach").alias("depth"))
+    reached = salted_join(below, stems, stem, "node", "inner", crowded)
+    return reached.withColumn("child", _prefix(start))
+
+
+def _tiles(level: DataFrame, forest: Forest) -> DataFrame:
     """Cut the leaves under each node into chunks, and pair each searching chunk with all.
 
-    ``searching`` has the sets that have come up from the depth below; at the start, all search. In
-    a tile the leaves of different sides meet, and those of side 0 also meet each other.
+    A leaf has the ``depth`` of its node, a ``reach`` if it searches, and a ``child`` that it shares
+    with the leaves it has met. In a tile the leaves of different sides meet, and those of side 0
+    also meet each other.
     """
-    branch = ["tree", "prefix"]
-    prefix = F.shiftright("path", 8 * (DEPTH - depth))
-    level = leaves.where(F.col("shared") >= depth).withColumn("prefix", prefix)
-    crowded = hot_keys(level, branch)
-    if searching is None:
-        level = level.selectExpr("*", "true AS searches", "node AS child")
-    else:
-        flags = searching.withColumn("searches", F.lit(True))
-        level = level.join(flags, "node", "left").fillna({"searches": False})
-        level = level.withColumn("child", F.shiftright("path", 8 * (DEPTH - depth - 1)))
+    branch = ["tree", "depth", "prefix"]
+    level = level.where("shared >= depth").withColumns(
+        {"prefix": _prefix("depth"), "searches": F.col("reach").isNotNull()}
+    )
     branches = level.groupBy(*branch).agg(
         F.expr("min(child) != max(child) AS forks"),
         F.expr(f"ceil(count_if(searches) / {forest.tile_sets}) AS active"),
@@ -140,27 +159,29 @@ def _tiles(leaves: DataFrame, depth: int, searching: DataFrame | None, forest: F
     meetings = "active + IF(searches, greatest(idle - 1, 0), 0)"
     other = "IF(met = own AND idle > 0, active + idle - 1, met)"
     return (
-        salted_join(level, branches.where("forks AND active > 0"), branch, "node", "inner", crowded)
+        salted_join(level, branches.where("forks AND active > 0"), branch, "node", "inner")
         .selectExpr("*", f"{own_chunk} AS own", f"explode(sequence(0, {meetings} - 1)) AS met")
         .selectExpr(
-            f"xxhash64(tree, prefix, least(own, {other}), greatest(own, {other})) AS tile",
+            f"xxhash64(tree, depth, prefix, least(own, {other}), greatest(own, {other})) AS tile",
             "int(sign(own - met)) AS side",
-            "tree",
-            "node",
+            f"coalesce(reach, {DEPTH}) AS reach",
+            *("tree", "child", "node"),
         )
     )
 
 
-def _screened(tiles: DataFrame, depth: int, is_first: bool, forest: Forest) -> DataFrame:
+def _screened(tiles: DataFrame, forest: Forest, done: int | None = None) -> DataFrame:
+    """The bundles of the tiles, without the pairs that share a prefix of the length ``done``."""
+
     def screen(batches: Batches) -> Batches:
         for batch in whole_groups(batches, "tile"):
-            marks, involved, doubt = _mark_candidates(batch, depth, is_first, forest)
+            marks, involved, doubt = _mark_candidates(batch, forest, done)
             tile, node, size = (batch[name].to_numpy() for name in ("tile", "node", "size"))
             load = np.maximum(size / forest.bundle_shingles, 1 / forest.bundle_sets)
             found = []
             for number, (rows, partners) in enumerate(_bundles(tile, load, marks, involved)):
                 for place, (row, bitmap) in enumerate(zip(rows, np.packbits(partners, axis=1))):
-                    bundle = number * DEPTH + depth
+                    bundle = 2 * number + bool(done)
                     found.append((tile[row], bundle, place, node[row], bytes(bitmap), doubt[row]))
                 doubt[rows] = 0
             if found:
@@ -171,7 +192,7 @@ def _screened(tiles: DataFrame, depth: int, is_first: bool, forest: Forest) -> D
 
 
 def _mark_candidates(
-    batch: pa.RecordBatch, depth: int, is_first: bool, forest: Forest
+    batch: pa.RecordBatch, forest: Forest, done: int | None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Compare each row with the one 1, 2, ... places on, in all tiles of the batch at once.
 
@@ -179,12 +200,11 @@ def _mark_candidates(
     threshold each row's candidates count as.
     """
     tile, side, tree, size = (batch[name].to_numpy() for name in ("tile", "side", "tree", "size"))
+    child, reach = batch["child"].to_numpy(), batch["reach"].to_numpy().astype(np.uint64)
     paths = batch["paths"].flatten().to_numpy().reshape(len(batch), -1).view(np.uint64)
     marks = np.zeros((len(batch), np.diff(run_bounds(tile)).max()), bool)
     involved, doubt = np.zeros(len(batch), bool), np.zeros(len(batch))
-    rows, least_agreement = np.arange(len(batch)), forest.least_agreement()
-    # On the way up, the leaves under one child of a node have met already.
-    child = rows if is_first else paths[rows, tree] >> 8 * (DEPTH - depth - 1)
+    rows, plausibility, weights = np.arange(len(batch)), forest.plausibility(), forest.doubts()
     for gap in count(1):
         rows = rows[rows + gap < len(batch)]
         rows = rows[tile[rows + gap] == tile[rows]]
@@ -196,15 +216,15 @@ def _mark_candidates(
         meet = (side[rows] != side[rows + gap]) | (side[rows] == 0)
         left = rows[alike & meet & (child[rows] != child[rows + gap])]
         differing = paths[left] ^ paths[left + gap]
-        owned = (differing >> 8 * (DEPTH - depth) == 0).argmax(axis=1) == tree[left]
+        depth = np.minimum(reach[left], reach[left + gap])
+        matching = differing >> 8 * (DEPTH - depth[:, None]) == 0
+        owned = matching.any(axis=1) & (matching.argmax(axis=1) == tree[left])
         left, differing = left[owned], differing[owned]
         agreement = np.count_nonzero(differing.view(np.uint8) == 0, axis=1)
-        chosen = agreement >= least_agreement
-        if not is_first:
-            chosen &= (differing >> 8 * (DEPTH - depth - 1) != 0).all(axis=1)
-        left = left[chosen]
-        similarity = np.maximum(agreement[chosen] / (forest.trees * DEPTH), forest.threshold)
-        weight = forest.miss(similarity, depth) / (forest.miss(forest.threshold, depth) or 1)
+        chosen = plausibility[agreement] > _SCREENING_LOSS
+        if done:
+            chosen &= (differing >> 8 * (DEPTH - done) != 0).all(axis=1)
+        left, weight = left[chosen], weights[agreement[chosen]]
         marks[left, gap] = True
         for ends in (left, left + gap):
             involved[ends] = True

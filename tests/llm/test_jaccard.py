@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -58,17 +59,15 @@ def test_a_large_group_is_tiled_climbs_the_trees_and_loses_no_link(spark, as_if_
     texts += [f"{passage} {prose(n, 5 + n % 40)}" for n in range(100, 200)]
     texts += [numbered(8 * n, 8 * n + 100) for n in range(40)]
     rows = list(enumerate(random.Random(1).sample(texts, len(texts))))
-    screened, tile_sizes = lsh_forest._screened, {}
-
-    def watched(tiles, depth, *rest):
-        tile_sizes[depth] = max(size for _, size in tuples(tiles.groupBy("tile").count()))
-        return screened(tiles, depth, *rest)
-
-    monkeypatch.setattr(lsh_forest, "_screened", watched)
+    screened = Mock(wraps=lsh_forest._screened)
+    monkeypatch.setattr(lsh_forest, "_screened", screened)
+    monkeypatch.setattr(lsh_forest, "discard", Mock())
     assert tuples(
         similarity_classes(documents(spark, rows), forest=SMALL_TASKS)
     ) == all_pairs(rows)
-    assert list(tile_sizes)[:2] == [5, 4] and max(tile_sizes.values()) < 70
+    start, climb = (call.args[0] for call in screened.call_args_list)
+    assert set(tuples(start, "reach")) == {(5,)} and (4,) in tuples(climb, "reach")
+    assert max(size for _, size in tuples(start.union(climb).groupBy("tile").count())) < 70
 
 
 def test_climbing_finds_links_that_the_first_depth_misses(spark, monkeypatch):
