@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qxbook.llm.lsh_forest import DEPTH, Forest, find_candidates
+from qxbook.llm.lsh_forest import DEPTH, Forest, crowd_candidates, find_candidates, grow_tries
 from qxbook.llm.selection import keep_rows, row_key
 from qxbook.llm.shingles import shingle_sets, sketch
 from qxbook.llm.texts import Batches, raw_bytes, run_bounds, slices, whole_groups, whole_text
@@ -37,53 +37,82 @@ def similarity_classes(
     words. Every row is a document, whether its id is null or repeated, and a null id comes after
     all others; no rows give no rows.
     """
-    rows, classes = _classes(docs, width, forest)
-    found = lookup(rows.select("doc_id", "digest", "node"), classes, ["digest"], "node")
-    return found.select("doc_id", "class_id", "n_links", "class_size")
-
-
-def drop_near_copies(
-    docs: DataFrame, width: int = SHINGLE_WORDS, forest: Forest = Forest()
-) -> DataFrame:
-    """Of each class of ``similarity_classes``, the whole row with the smallest id."""
-    rows, classes = _classes(docs, width, forest)
-    found = lookup(rows.select("doc_id", "digest", "node", "row_key"), classes, ["digest"], "node")
-    firsts = found.where("doc_id <=> class_id").groupBy("component")
-    return keep_rows(docs, firsts.agg(F.min("row_key").alias("row_key")))
-
-
-def _classes(docs: DataFrame, width: int, forest: Forest) -> tuple[DataFrame, DataFrame]:
-    """The signed rows, and the class and links of each distinct set by its ``digest``."""
-    rows = written(_signed(docs, width, forest).withColumn("node", F.monotonically_increasing_id()))
-    sets, count = written_and_counted(
-        rows.groupBy("digest").agg(
-            F.min("node").alias("node"), F.min("doc_id").alias("low"), F.count("*").alias("copies")
-        )
-    )
-    distinct = rows.join(sets.select("node", "copies"), "node")
-    candidates = find_candidates(written(distinct.select("node", "size", "paths")), count, forest)
-    wanted = candidates.join(distinct.select("node", "copies", "row_key"), "node")
-    texts = docs.select(row_key(), whole_text(), F.spark_partition_id().alias("origin"))
-    repeated = hot_keys(rows, ["row_key"])
-    bundles = salted_join(texts, wanted, ["row_key"], "origin", "inner", repeated)
-    links = written(_verified(bundles, width, forest.threshold))
-    components = connected_components(links.where("node != other"))
+    corpus = _Corpus(docs, width, forest)
+    links = corpus.verify(find_candidates(corpus.tries))
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     members = written(
-        sets.join(components, "node", "left")
+        corpus.members(_spanning(links))
         .join(degrees, "node", "left")
         .selectExpr(
-            "digest",
-            "low",
-            "copies",
-            "coalesce(component, node) AS component",
-            "zeroifnull(links) + copies - 1 AS n_links",
+            "digest", "low", "copies", "component", "zeroifnull(links) + copies - 1 AS n_links"
         )
     )
     totals = members.groupBy("component").agg(
         F.min("low").alias("class_id"), F.sum("copies").alias("class_size")
     )
-    return rows, lookup(members, totals, ["component"], "digest")
+    classes = lookup(members, totals, ["component"], "digest")
+    found = lookup(corpus.rows.select("doc_id", "digest", "node"), classes, ["digest"], "node")
+    return found.select("doc_id", "class_id", "n_links", "class_size")
+
+
+def drop_near_copies(
+    docs: DataFrame, width: int = SHINGLE_WORDS, forest: Forest = Forest()
+) -> DataFrame:
+    """Of each class of ``similarity_classes``, the whole row with the smallest id.
+
+    No links are counted, so a large group of near copies need not be compared pair by pair. Small
+    circles of its members are verified first, which connects them in linear work. The search then
+    compares only the sets that are not yet connected. Odd rows fare as in ``similarity_classes``,
+    and of repeated rows one stays.
+    """
+    corpus = _Corpus(docs, width, forest)
+    circles = crowd_candidates(corpus.tries)
+    if circles is None:
+        links = _spanning(corpus.verify(find_candidates(corpus.tries)))
+    else:
+        groups = written(connected_components(_spanning(corpus.verify(circles))))
+        between = _spanning(corpus.verify(find_candidates(corpus.tries, groups)))
+        links = between.union(_spanning(groups.withColumnRenamed("component", "other")))
+    rank = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "row_key")
+    of_sets = corpus.rows.groupBy("digest").agg(F.min(rank).alias("first"))
+    classes = corpus.members(links).join(of_sets, "digest").groupBy("component")
+    return keep_rows(docs, classes.agg(F.min("first")["row_key"].alias("row_key")))
+
+
+class _Corpus:
+    """The signed ``rows`` of the documents, their distinct ``sets``, and the ``tries`` of those."""
+
+    def __init__(self, docs: DataFrame, width: int, forest: Forest) -> None:
+        self._width, self._threshold = width, forest.threshold
+        self._texts = docs.select(row_key(), whole_text(), F.spark_partition_id().alias("origin"))
+        signed = _signed(docs, width, forest)
+        self.rows = written(signed.withColumn("node", F.monotonically_increasing_id()))
+        self.sets, count = written_and_counted(
+            self.rows.groupBy("digest").agg(
+                F.min("node").alias("node"),
+                F.min("doc_id").alias("low"),
+                F.count("*").alias("copies"),
+            )
+        )
+        self._distinct = self.rows.join(self.sets.select("node", "copies"), "node")
+        self._repeated = hot_keys(self.rows, ["row_key"])
+        signatures = written(self._distinct.select("node", "size", "paths"))
+        self.tries = grow_tries(signatures, count, forest)
+
+    def verify(self, candidates: DataFrame) -> DataFrame:
+        """Bring the texts to the candidates' bundles, and compare their words."""
+        wanted = candidates.join(self._distinct.select("node", "copies", "row_key"), "node")
+        bundles = salted_join(self._texts, wanted, ["row_key"], "origin", "inner", self._repeated)
+        return written(_verified(bundles, self._width, self._threshold))
+
+    def members(self, links: DataFrame) -> DataFrame:
+        """The sets, each with the ``component`` that the links put it in."""
+        labelled = self.sets.join(connected_components(links), "node", "left")
+        return labelled.withColumn("component", F.coalesce("component", "node"))
+
+
+def _spanning(links: DataFrame) -> DataFrame:
+    return links.where("node != other").select("node", "other")
 
 
 def _signed(docs: DataFrame, width: int, forest: Forest) -> DataFrame:

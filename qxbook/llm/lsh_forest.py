@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from qxbook.llm.texts import Batches, run_bounds, whole_groups
 from qxbook.scaleout.joins import hot_keys, salted_join
-from qxbook.scaleout.scratch import discard, written
+from qxbook.scaleout.scratch import discard, written, written_and_counted
 
 DEPTH = 8
 
@@ -30,6 +30,8 @@ DEPTH = 8
 _SCREENING_LOSS = 1e-12
 # A candidate less plausible than this is still verified, but counts for less as a reason to climb.
 _PLAUSIBLE = 0.05
+# A set in two circles ties them together, and so the circles of one crowd all connect.
+_CIRCLES_PER_SET = 2
 
 _CANDIDATES = pa.schema(
     {name: pa.int64() for name in ("tile", "bundle", "place", "node")}
@@ -42,7 +44,8 @@ class Forest:
     """The similarity to search for, and how surely each set must find all its links.
 
     The sizes bound a task's memory and change no result. Half a tile holds about ``tile_sets``
-    signatures, and half a bundle ``bundle_sets`` texts or ``bundle_shingles`` shingles.
+    signatures, half a bundle ``bundle_sets`` texts or ``bundle_shingles`` shingles, and a circle
+    about ``circle_sets`` sets.
     """
 
     threshold: float = 0.8
@@ -51,6 +54,7 @@ class Forest:
     tile_sets: int = 2048
     bundle_sets: int = 256
     bundle_shingles: int = 1 << 19
+    circle_sets: int = 64
 
     def miss(self, similarity: np.ndarray | float, depth: int) -> np.ndarray | float:
         """The chance that two sets share no prefix of this length in any tree."""
@@ -80,8 +84,25 @@ class Forest:
         return risk * np.minimum(plausibility / _PLAUSIBLE, 1)
 
 
-def find_candidates(signatures: DataFrame, sets: int, forest: Forest) -> DataFrame:
-    """Search among ``sets`` rows of ``node``, ``size`` and ``paths``.
+@dataclass(frozen=True)
+class Tries:
+    """The ``leaves`` of all trees that share at least ``least_depth`` labels with another."""
+
+    forest: Forest
+    signatures: DataFrame
+    leaves: DataFrame
+    least_depth: int
+
+
+def grow_tries(signatures: DataFrame, sets: int, forest: Forest) -> Tries:
+    """Sort ``sets`` rows of ``node``, ``size`` and ``paths`` into the trees."""
+    least = forest.depth_for(max(sets, 1))
+    leaves = written(_sorted_tries(signatures).where(F.col("shared") >= least))
+    return Tries(forest, signatures, leaves, least)
+
+
+def find_candidates(tries: Tries, groups: DataFrame | None = None) -> DataFrame:
+    """Search the tries for all their sets at once, and use them up.
 
     Returns ``tile``, ``bundle``, a ``place`` in it, the ``node`` there, and a bitmap of the places
     of its ``partners``. Every pair is marked once, in the first tree that brings it together.
@@ -91,10 +112,16 @@ def find_candidates(signatures: DataFrame, sets: int, forest: Forest) -> DataFra
     its prefix in all trees until it will have found them all with the recall. That length is its
     ``reach``. Most sets stay where they are; one in a large group of near copies goes up a few
     labels. A second search then covers all these lengths at once.
+
+    ``groups`` gives the ``component`` of each ``node`` that is known to be connected to others.
+    Sets of one component are not compared and do not climb; each link that leaves a component is
+    still found with the recall.
     """
-    first, last = forest.depth_for(1), forest.depth_for(max(sets, 1))
-    leaves = written(_sorted_tries(signatures).where(F.col("shared") >= last))
+    forest, signatures, leaves = tries.forest, tries.signatures, tries.leaves
+    first, last = forest.depth_for(1), tries.least_depth
     level = leaves.selectExpr("*", f"{first} AS depth", f"{first} AS reach", "node AS child")
+    if groups is not None:
+        level = written(_with_groups(level, groups))
     found = written(_screened(_tiles(level, forest).join(signatures, "node"), forest))
     links = 1 + F.sum("doubt")
     sufficient = [
@@ -102,12 +129,48 @@ def find_candidates(signatures: DataFrame, sets: int, forest: Forest) -> DataFra
         for depth in range(first, last, -1)
     ]
     reaches = found.groupBy("node").agg(F.coalesce(*sufficient, F.lit(last)).alias("reach"))
+    if groups is not None:
+        reaches = reaches.join(groups, "node", "left_anti")
     level = written(_climbed(leaves, written(reaches.where(F.col("reach") < first)), first))
     more = written(_screened(_tiles(level, forest).join(signatures, "node"), forest, done=first))
     discard(leaves, level)
     return found.union(more).drop("doubt")
 
 
+def crowd_candidates(tries: Tries) -> DataFrame | None:
+    """Linearly many candidates that connect the near copies under nodes too large for one tile.
+
+    A set goes to the fullest of these nodes that it lies under, and there meets a small circle of
+    the others. The result is like that of ``find_candidates``, but may mark a pair twice. It is
+    None if there is no such candidate.
+    """
+    forest, branch = tries.forest, ["tree", "prefix"]
+    depth = forest.depth_for(1)
+    level = tries.leaves.where(F.col("shared") >= depth).withColumn("prefix", _prefix(depth))
+    sizes = level.groupBy(*branch).count()
+    crowds, any_crowd = written_and_counted(sizes.where(F.col("count") > forest.tile_sets))
+    if not any_crowd:
+        return None
+    hot = hot_keys(crowds, branch, counted="count")
+    # A set lies under one node in each tree.
+    fullest = F.sort_array(F.collect_list(F.struct("count", *branch)), asc=False)
+    visits = written(
+        salted_join(level, crowds, branch, "node", "inner", hot)
+        .groupBy("node")
+        .agg(F.slice(fullest, 1, _CIRCLES_PER_SET).alias("fullest"))
+        .select("node", F.inline("fullest"))
+        .drop("count")
+    )
+    circles = visits.groupBy(*branch).agg(F.ceil(F.count("*") / forest.circle_sets).alias("circles"))
+    # Every pair meets at the root of the first tree, so no other tree can claim it.
+    tiles = salted_join(visits, circles, branch, "node", "inner").selectExpr(
+        "xxhash64(tree, prefix, pmod(xxhash64(tree, node), circles)) AS tile",
+        *("0 AS side", "0 AS reach", "0 AS tree", "node AS child", "node"),
+    )
+    found, any_found = written_and_counted(_screened(tiles.join(tries.signatures, "node"), forest))
+    return found.drop("doubt") if any_found else None
+
+
 def _sorted_tries(signatures: DataFrame) -> DataFrame:
     def measure(batches: Batches) -> Batches:
         for batch in batches:
@@ -127,6 +190,20 @@ def _prefix(depth: int | str) -> Column:
     return F.expr(f"shiftright(path, 8 * ({DEPTH} - {depth}))")
 
 
+def _with_groups(level: DataFrame, groups: DataFrame) -> DataFrame:
+    """The leaves of a component have met, and the largest under each node need not search."""
+    stem = ["tree", "stem"]
+    level = level.where("shared >= depth").withColumn("stem", _prefix("depth"))
+    crowded, level = hot_keys(level, stem), level.join(groups, "node", "left")
+    shares = level.where("component IS NOT NULL").groupBy(*stem, "component").count()
+    largest = shares.groupBy(*stem).agg(F.max(F.struct("count", "component")).alias("largest"))
+    return salted_join(level, largest, stem, "node", "left", crowded).selectExpr(
+        *("tree", "path", "node", "shared", "depth"),
+        "IF(component = largest.component, NULL, reach) AS reach",
+        "coalesce(component, child) AS child",
+    )
+
+
 def _climbed(leaves: DataFrame, climbers: DataFrame, start: int) -> DataFrame:
     """The leaves that climbers come to, each once, at the ``depth`` of the highest nearby."""
     highest = climbers.agg(F.min("reach")).first()[0] or start

@@ -8,14 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from qxbook.llm import lsh_forest, queries
+from qxbook.llm import jaccard, lsh_forest, queries
 from qxbook.llm.jaccard import drop_near_copies, similarity_classes
 from qxbook.llm.lsh_forest import Forest
 from qxbook.llm.shingles import sketch
 from tests.llm.support import documents, prose, sample_rows
 from tests.support import records, tuples
 
-SMALL_TASKS = Forest(tile_sets=20, bundle_sets=7)
+SMALL_TASKS = Forest(tile_sets=20, bundle_sets=7, circle_sets=6)
 
 
 def all_pairs(rows):
@@ -70,6 +70,31 @@ def test_a_large_group_is_tiled_climbs_the_trees_and_loses_no_link(spark, as_if_
     assert max(size for _, size in tuples(start.union(climb).groupBy("tile").count())) < 70
 
 
+def test_dropping_from_crowds_keeps_the_first_of_every_class(spark, as_if_large):
+    # Two tight groups that only a chain of single texts connects, and a third on its own.
+    texts = [f"{numbered(at, at + 100)} end{n}" for at in (0, 40, 60) for n in range(70)]
+    texts += [numbered(8 * n, 8 * n + 100) for n in range(1, 5)]
+    # A loose group, and texts that crowd the same nodes without being linked.
+    texts += [edited(prose(1, 150), n, 1 + n % 5) for n in range(120)]
+    texts += [f"{prose(2, 90)} {prose(n, 5 + n % 40)}" for n in range(100, 180)]
+    rows = list(enumerate(random.Random(1).sample(texts, len(texts))))
+    firsts = sorted({(class_id,) for _, class_id, _, _ in all_pairs(rows)})
+    assert {144, 70} <= {size for *_, size in all_pairs(rows)}
+    assert tuples(drop_near_copies(documents(spark, rows), forest=SMALL_TASKS), "doc_id") == firsts
+
+
+def test_dropping_from_a_huge_group_takes_linearly_many_comparisons(spark, monkeypatch):
+    size, forest = 3000, Forest(tile_sets=200, circle_sets=16)
+    rows = [(n, f"{numbered(0, 100)} end{n}") for n in range(1, size)]
+    rows += [(0, numbered(9, 109)), (size, numbered(25, 125))]
+    verified = Mock(wraps=jaccard._verified)
+    monkeypatch.setattr(jaccard, "_verified", verified)
+    kept = drop_near_copies(documents(spark, rows), forest=forest)
+    assert tuples(kept, "doc_id") == [(0,), (size,)]
+    bitmaps = [row for call in verified.call_args_list for row in tuples(call.args[0], "partners")]
+    assert sum(int.from_bytes(bitmap, "big").bit_count() for (bitmap,) in bitmaps) < 20 * size
+
+
 def test_climbing_finds_links_that_the_first_depth_misses(spark, monkeypatch):
     rows = [(n, edited(prose(1, 190), n, 2)) for n in range(120)]
     rows += [(n, edited(prose(1, 190), n, 12)) for n in range(120, 200)]
