@@ -8,7 +8,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qxbook.llm.lsh_forest import DEPTH, Forest, crowd_candidates, find_candidates, grow_tries
+from qxbook.llm.cliques import clique_links, families
+from qxbook.llm.lsh_forest import (
+    DEPTH,
+    Forest,
+    circle_candidates,
+    crowded_sets,
+    find_candidates,
+    grow_tries,
+)
 from qxbook.llm.selection import keep_rows, row_key
 from qxbook.llm.shingles import shingle_sets, sketch
 from qxbook.llm.texts import Batches, raw_bytes, run_bounds, slices, whole_groups, whole_text
@@ -30,15 +38,21 @@ def similarity_classes(
 
     Rows with the same set are searched for once, so copies cost linear work. Every candidate of the
     forest is verified on the words themselves, so no link is false, and no partner is ever dropped
-    for their number. A large group of distinct near copies needs quadratically many comparisons to
-    count its links; they are spread over tasks, which pass on only counts and spanning links.
+    for their number. In a large group of near copies, the members close to its centre are proved to
+    be all linked by one comparison each. Only the pairs that this leaves open are compared, spread
+    over tasks that pass on just counts and spanning links.
 
     A null text is empty. A text of fewer than ``width`` words is linked only to those with the same
     words. Every row is a document, whether its id is null or repeated, and a null id comes after
     all others; no rows give no rows.
     """
     corpus = _Corpus(docs, width, forest)
-    links = corpus.verify(find_candidates(corpus.tries))
+    if (crowded := crowded_sets(corpus.tries)) is None:
+        links = corpus.verify(find_candidates(corpus.tries))
+    else:
+        proved = clique_links(corpus.with_texts(families(crowded)), width, forest.exact_threshold())
+        cliques = proved.selectExpr("node", "other AS component")
+        links = corpus.verify(find_candidates(corpus.tries, cliques)).unionByName(proved)
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     members = written(
         corpus.members(_spanning(links))
@@ -60,17 +74,17 @@ def drop_near_copies(
 ) -> DataFrame:
     """Of each class of ``similarity_classes``, the whole row with the smallest id.
 
-    No links are counted, so a large group of near copies need not be compared pair by pair. Small
-    circles of its members are verified first, which connects them in linear work. The search then
-    compares only the sets that are not yet connected. Odd rows fare as in ``similarity_classes``,
+    No links are counted, so even a loose group of near copies need not be compared pair by pair.
+    Small circles of its members are verified first, which connects them in linear work. The search
+    then compares only sets that are not yet connected. Odd rows fare as in ``similarity_classes``,
     and of repeated rows one stays.
     """
     corpus = _Corpus(docs, width, forest)
-    circles = crowd_candidates(corpus.tries)
-    if circles is None:
+    if (crowded := crowded_sets(corpus.tries)) is None:
         links = _spanning(corpus.verify(find_candidates(corpus.tries)))
     else:
-        groups = written(connected_components(_spanning(corpus.verify(circles))))
+        circles = corpus.verify(circle_candidates(corpus.tries, crowded))
+        groups = written(connected_components(_spanning(circles)))
         between = _spanning(corpus.verify(find_candidates(corpus.tries, groups)))
         links = between.union(_spanning(groups.withColumnRenamed("component", "other")))
     rank = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "row_key")
@@ -83,7 +97,7 @@ class _Corpus:
     """The signed ``rows`` of the documents, their distinct ``sets``, and the ``tries`` of those."""
 
     def __init__(self, docs: DataFrame, width: int, forest: Forest) -> None:
-        self._width, self._threshold = width, forest.threshold
+        self._width, self._threshold = width, forest.exact_threshold()
         self._texts = docs.select(row_key(), whole_text(), F.spark_partition_id().alias("origin"))
         signed = _signed(docs, width, forest)
         self.rows = written(signed.withColumn("node", F.monotonically_increasing_id()))
@@ -99,11 +113,14 @@ class _Corpus:
         signatures = written(self._distinct.select("node", "size", "paths"))
         self.tries = grow_tries(signatures, count, forest)
 
+    def with_texts(self, nodes: DataFrame) -> DataFrame:
+        """Add each ``node``'s ``copies`` and ``text``; a repeated document repeats the row."""
+        wanted = nodes.join(self._distinct.select("node", "copies", "row_key"), "node")
+        return salted_join(self._texts, wanted, ["row_key"], "origin", "inner", self._repeated)
+
     def verify(self, candidates: DataFrame) -> DataFrame:
         """Bring the texts to the candidates' bundles, and compare their words."""
-        wanted = candidates.join(self._distinct.select("node", "copies", "row_key"), "node")
-        bundles = salted_join(self._texts, wanted, ["row_key"], "origin", "inner", self._repeated)
-        return written(_verified(bundles, self._width, self._threshold))
+        return written(_verified(self.with_texts(candidates), self._width, self._threshold))
 
     def members(self, links: DataFrame) -> DataFrame:
         """The sets, each with the ``component`` that the links put it in."""
@@ -129,9 +146,8 @@ def _signed(docs: DataFrame, width: int, forest: Forest) -> DataFrame:
     )
 
 
-def _verified(bundles: DataFrame, width: int, threshold: float) -> DataFrame:
+def _verified(bundles: DataFrame, width: int, least: Fraction) -> DataFrame:
     """For each linked ``node`` of a bundle: its ``links``, and the first node it connects to."""
-    least = Fraction(str(threshold))
 
     def verify(batches: Batches) -> Batches:
         for batch in whole_groups(batches, "run"):

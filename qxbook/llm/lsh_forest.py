@@ -12,6 +12,7 @@ sets that have candidates go on, in bundles small enough for their texts, with a
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 from itertools import combinations_with_replacement, count, pairwise
 
 import numpy as np
@@ -33,6 +34,8 @@ _PLAUSIBLE = 0.05
 # A set in two circles ties them together, and so the circles of one crowd all connect.
 _CIRCLES_PER_SET = 2
 
+_BRANCH = ("tree", "depth", "prefix")
+
 _CANDIDATES = pa.schema(
     {name: pa.int64() for name in ("tile", "bundle", "place", "node")}
     | {"partners": pa.binary(), "doubt": pa.float64()}
@@ -56,6 +59,10 @@ class Forest:
     bundle_shingles: int = 1 << 19
     circle_sets: int = 64
 
+    def exact_threshold(self) -> Fraction:
+        """The threshold as a ratio of numbers small enough to multiply sizes by."""
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
     def miss(self, similarity: np.ndarray | float, depth: int) -> np.ndarray | float:
         """The chance that two sets share no prefix of this length in any tree."""
         return (1 - similarity**depth) ** self.trees
@@ -114,61 +121,60 @@ def find_candidates(tries: Tries, groups: DataFrame | None = None) -> DataFrame:
     labels. A second search then covers all these lengths at once.
 
     ``groups`` gives the ``component`` of each ``node`` that is known to be connected to others.
-    Sets of one component are not compared and do not climb; each link that leaves a component is
-    still found with the recall.
+    Pairs within a component are left out, and cost no work.
     """
     forest, signatures, leaves = tries.forest, tries.signatures, tries.leaves
     first, last = forest.depth_for(1), tries.least_depth
     level = leaves.selectExpr("*", f"{first} AS depth", f"{first} AS reach", "node AS child")
-    if groups is not None:
-        level = written(_with_groups(level, groups))
-    found = written(_screened(_tiles(level, forest).join(signatures, "node"), forest))
+    found = written(_screened(_tiles(level, forest, groups).join(signatures, "node"), forest))
     links = 1 + F.sum("doubt")
     sufficient = [
         F.when(links * forest.miss(forest.threshold, depth) <= 1 - forest.recall, depth)
         for depth in range(first, last, -1)
     ]
     reaches = found.groupBy("node").agg(F.coalesce(*sufficient, F.lit(last)).alias("reach"))
-    if groups is not None:
-        reaches = reaches.join(groups, "node", "left_anti")
     level = written(_climbed(leaves, written(reaches.where(F.col("reach") < first)), first))
-    more = written(_screened(_tiles(level, forest).join(signatures, "node"), forest, done=first))
+    tiles = _tiles(level, forest, groups).join(signatures, "node")
+    more = written(_screened(tiles, forest, done=first))
     discard(leaves, level)
     return found.union(more).drop("doubt")
 
 
-def crowd_candidates(tries: Tries) -> DataFrame | None:
-    """Linearly many candidates that connect the near copies under nodes too large for one tile.
+def crowded_sets(tries: Tries) -> DataFrame | None:
+    """Each ``node`` that starts its search in a crowd, with its ``crowds``, the fullest first.
 
-    A set goes to the fullest of these nodes that it lies under, and there meets a small circle of
-    the others. The result is like that of ``find_candidates``, but may mark a pair twice. It is
-    None if there is no such candidate.
+    A crowd is the sets under a prefix, if they are too many for one tile. Without any, it is None.
     """
-    forest, branch = tries.forest, ["tree", "prefix"]
-    depth = forest.depth_for(1)
-    level = tries.leaves.where(F.col("shared") >= depth).withColumn("prefix", _prefix(depth))
-    sizes = level.groupBy(*branch).count()
-    crowds, any_crowd = written_and_counted(sizes.where(F.col("count") > forest.tile_sets))
+    depth = tries.forest.depth_for(1)
+    level = tries.leaves.where(F.col("shared") >= depth).select(
+        "node", F.xxhash64("tree", _prefix(depth)).alias("crowd")
+    )
+    sizes = level.groupBy("crowd").count()
+    crowds, any_crowd = written_and_counted(sizes.where(F.col("count") > tries.forest.tile_sets))
     if not any_crowd:
         return None
-    hot = hot_keys(crowds, branch, counted="count")
-    # A set lies under one node in each tree.
-    fullest = F.sort_array(F.collect_list(F.struct("count", *branch)), asc=False)
-    visits = written(
-        salted_join(level, crowds, branch, "node", "inner", hot)
-        .groupBy("node")
-        .agg(F.slice(fullest, 1, _CIRCLES_PER_SET).alias("fullest"))
-        .select("node", F.inline("fullest"))
-        .drop("count")
-    )
-    circles = visits.groupBy(*branch).agg(F.ceil(F.count("*") / forest.circle_sets).alias("circles"))
+    hot = hot_keys(crowds, ["crowd"], counted="count")
+    members = salted_join(level, crowds, ["crowd"], "node", "inner", hot)
+    # A set is in at most one crowd per tree.
+    ranked = F.sort_array(F.collect_list(F.struct("count", "crowd")), asc=False)
+    return written(members.groupBy("node").agg(ranked["crowd"].alias("crowds")))
+
+
+def circle_candidates(tries: Tries, crowded: DataFrame) -> DataFrame:
+    """Linearly many candidates that connect the near copies among the ``crowded_sets``.
+
+    A set meets a small circle of others in each of its fullest crowds. The result is like that of
+    ``find_candidates``, but may mark a pair twice.
+    """
+    visits = crowded.selectExpr("node", f"explode(slice(crowds, 1, {_CIRCLES_PER_SET})) AS crowd")
+    circles = F.ceil(F.count("*") / tries.forest.circle_sets).alias("circles")
+    seated = salted_join(visits, visits.groupBy("crowd").agg(circles), ["crowd"], "node", "inner")
     # Every pair meets at the root of the first tree, so no other tree can claim it.
-    tiles = salted_join(visits, circles, branch, "node", "inner").selectExpr(
-        "xxhash64(tree, prefix, pmod(xxhash64(tree, node), circles)) AS tile",
-        *("0 AS side", "0 AS reach", "0 AS tree", "node AS child", "node"),
+    tiles = seated.selectExpr(
+        "xxhash64(crowd, pmod(xxhash64(crowd, node), circles)) AS tile",
+        *("0 AS side", "0 AS reach", "0 AS tree", "node AS child", "node AS component", "node"),
     )
-    found, any_found = written_and_counted(_screened(tiles.join(tries.signatures, "node"), forest))
-    return found.drop("doubt") if any_found else None
+    return written(_screened(tiles.join(tries.signatures, "node"), tries.forest).drop("doubt"))
 
 
 def _sorted_tries(signatures: DataFrame) -> DataFrame:
@@ -190,20 +196,6 @@ def _prefix(depth: int | str) -> Column:
     return F.expr(f"shiftright(path, 8 * ({DEPTH} - {depth}))")
 
 
-def _with_groups(level: DataFrame, groups: DataFrame) -> DataFrame:
-    """The leaves of a component have met, and the largest under each node need not search."""
-    stem = ["tree", "stem"]
-    level = level.where("shared >= depth").withColumn("stem", _prefix("depth"))
-    crowded, level = hot_keys(level, stem), level.join(groups, "node", "left")
-    shares = level.where("component IS NOT NULL").groupBy(*stem, "component").count()
-    largest = shares.groupBy(*stem).agg(F.max(F.struct("count", "component")).alias("largest"))
-    return salted_join(level, largest, stem, "node", "left", crowded).selectExpr(
-        *("tree", "path", "node", "shared", "depth"),
-        "IF(component = largest.component, NULL, reach) AS reach",
-        "coalesce(component, child) AS child",
-    )
-
-
 def _climbed(leaves: DataFrame, climbers: DataFrame, start: int) -> DataFrame:
     """The leaves that climbers come to, each once, at the ``depth`` of the highest nearby."""
     highest = climbers.agg(F.min("reach")).first()[0] or start
@@ -215,18 +207,21 @@ def _climbed(leaves: DataFrame, climbers: DataFrame, start: int) -> DataFrame:
     return reached.withColumn("child", _prefix(start))
 
 
-def _tiles(level: DataFrame, forest: Forest) -> DataFrame:
+def _tiles(level: DataFrame, forest: Forest, groups: DataFrame | None) -> DataFrame:
     """Cut the leaves under each node into chunks, and pair each searching chunk with all.
 
     A leaf has the ``depth`` of its node, a ``reach`` if it searches, and a ``child`` that it shares
     with the leaves it has met. In a tile the leaves of different sides meet, and those of side 0
     also meet each other.
     """
-    branch = ["tree", "depth", "prefix"]
     level = level.where("shared >= depth").withColumns(
         {"prefix": _prefix("depth"), "searches": F.col("reach").isNotNull()}
     )
-    branches = level.groupBy(*branch).agg(
+    if groups is None:
+        level = level.withColumn("component", F.col("node"))
+    else:
+        level = written(_with_groups(level, groups))
+    branches = level.groupBy(*_BRANCH).agg(
         F.expr("min(child) != max(child) AS forks"),
         F.expr(f"ceil(count_if(searches) / {forest.tile_sets}) AS active"),
         F.expr(f"ceil(count_if(NOT searches) / {forest.tile_sets}) AS idle"),
@@ -236,17 +231,40 @@ def _tiles(level: DataFrame, forest: Forest) -> DataFrame:
     meetings = "active + IF(searches, greatest(idle - 1, 0), 0)"
     other = "IF(met = own AND idle > 0, active + idle - 1, met)"
     return (
-        salted_join(level, branches.where("forks AND active > 0"), branch, "node", "inner")
+        salted_join(level, branches.where("forks AND active > 0"), _BRANCH, "node", "inner")
         .selectExpr("*", f"{own_chunk} AS own", f"explode(sequence(0, {meetings} - 1)) AS met")
         .selectExpr(
             f"xxhash64(tree, depth, prefix, least(own, {other}), greatest(own, {other})) AS tile",
             "int(sign(own - met)) AS side",
             f"coalesce(reach, {DEPTH}) AS reach",
-            *("tree", "child", "node"),
+            *("tree", "child", "component", "node"),
         )
     )
 
 
+def _with_groups(level: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add each leaf's ``component``, and spare a large one the search among its own leaves.
+
+    Under each node the busiest component rests and all the others search, if fewer search that way.
+    """
+    crowded, level = hot_keys(level, _BRANCH), level.join(groups, "node", "left")
+    busiest = "max(struct(active, idle, component)) FILTER (WHERE component IS NOT NULL)"
+    resting = (
+        level.groupBy(*_BRANCH, "component")
+        .agg(F.expr("count_if(searches) AS active"), F.expr("count_if(NOT searches) AS idle"))
+        .groupBy(*_BRANCH)
+        .agg(F.expr(f"{busiest} AS busiest"), F.expr("sum(idle) AS all_idle"))
+        .where("busiest.active > all_idle - busiest.idle")
+        .selectExpr(*_BRANCH, "busiest.component AS resting")
+    )
+    searches = F.expr("IF(resting IS NULL, searches, NOT component <=> resting)")
+    return (
+        salted_join(level, resting, _BRANCH, "node", "left", crowded)
+        .withColumns({"searches": searches, "component": F.coalesce("component", "node")})
+        .drop("resting")
+    )
+
+
 def _screened(tiles: DataFrame, forest: Forest, done: int | None = None) -> DataFrame:
     """The bundles of the tiles, without the pairs that share a prefix of the length ``done``."""
 
@@ -277,7 +295,8 @@ def _mark_candidates(
     threshold each row's candidates count as.
     """
     tile, side, tree, size = (batch[name].to_numpy() for name in ("tile", "side", "tree", "size"))
-    child, reach = batch["child"].to_numpy(), batch["reach"].to_numpy().astype(np.uint64)
+    child, component = batch["child"].to_numpy(), batch["component"].to_numpy()
+    reach = batch["reach"].to_numpy().astype(np.uint64)
     paths = batch["paths"].flatten().to_numpy().reshape(len(batch), -1).view(np.uint64)
     marks = np.zeros((len(batch), np.diff(run_bounds(tile)).max()), bool)
     involved, doubt = np.zeros(len(batch), bool), np.zeros(len(batch))
@@ -291,7 +310,8 @@ def _mark_candidates(
         sizes = size[rows], size[rows + gap]
         alike = np.minimum(*sizes) + 1 > forest.threshold * np.maximum(*sizes)
         meet = (side[rows] != side[rows + gap]) | (side[rows] == 0)
-        left = rows[alike & meet & (child[rows] != child[rows + gap])]
+        strangers = (child[rows] != child[rows + gap]) & (component[rows] != component[rows + gap])
+        left = rows[alike & meet & strangers]
         differing = paths[left] ^ paths[left + gap]
         depth = np.minimum(reach[left], reach[left + gap])
         matching = differing >> 8 * (DEPTH - depth[:, None]) == 0

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from fractions import Fraction
 from unittest.mock import Mock
 
 import numpy as np
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from qxbook.llm import jaccard, lsh_forest, queries
+from qxbook.llm.cliques import clique_links
 from qxbook.llm.jaccard import drop_near_copies, similarity_classes
 from qxbook.llm.lsh_forest import Forest
 from qxbook.llm.shingles import sketch
@@ -83,16 +85,38 @@ def test_dropping_from_crowds_keeps_the_first_of_every_class(spark, as_if_large)
     assert tuples(drop_near_copies(documents(spark, rows), forest=SMALL_TASKS), "doc_id") == firsts
 
 
-def test_dropping_from_a_huge_group_takes_linearly_many_comparisons(spark, monkeypatch):
+def test_a_huge_group_takes_linearly_many_comparisons(spark, monkeypatch):
     size, forest = 3000, Forest(tile_sets=200, circle_sets=16)
     rows = [(n, f"{numbered(0, 100)} end{n}") for n in range(1, size)]
-    rows += [(0, numbered(9, 109)), (size, numbered(25, 125))]
-    verified = Mock(wraps=jaccard._verified)
+    # A repeated row, a text far from the centre but linked to all, and one linked to none.
+    rows += [rows[0], (0, numbered(9, 109)), (size, numbered(25, 125))]
+    docs, verified = documents(spark, rows), Mock(wraps=jaccard._verified)
     monkeypatch.setattr(jaccard, "_verified", verified)
-    kept = drop_near_copies(documents(spark, rows), forest=forest)
-    assert tuples(kept, "doc_id") == [(0,), (size,)]
-    bitmaps = [row for call in verified.call_args_list for row in tuples(call.args[0], "partners")]
-    assert sum(int.from_bytes(bitmap, "big").bit_count() for (bitmap,) in bitmaps) < 20 * size
+
+    def comparisons():
+        marks = [row for call in verified.call_args_list for row in tuples(call.args[0], "partners")]
+        verified.reset_mock()
+        return sum(int.from_bytes(bitmap, "big").bit_count() for (bitmap,) in marks)
+
+    assert tuples(drop_near_copies(docs, forest=forest), "doc_id") == [(0,), (size,)]
+    assert comparisons() < 20 * size
+    linked = sorted((n, 0, size, size + 1) for n, _ in rows[:-1])
+    assert tuples(similarity_classes(docs, forest=forest)) == [*linked, (size, size, 0, 1)]
+    assert comparisons() < 3 * size
+
+
+def test_a_clique_ends_exactly_where_two_members_could_miss_the_threshold(spark):
+    # The centre has 90 shingles. Two texts with an edit each share 80 of 100.
+    centre = numbered(0, 94)
+    texts = [centre] * 300 + [centre.replace(f"w{n} ", "edit ") for n in (20, 40, 60)]
+    texts[-1] += " more"
+    rows = [(n, 1, 2, text) for n, text in enumerate(texts)] + [(999, 2, 1, "")]
+    members = spark.createDataFrame(rows * 2, "node long, family long, copies long, text string")
+    assert tuples(clique_links(members, 5, Fraction(4, 5))) == [(n, 0, 602) for n in range(302)]
+
+
+def test_a_threshold_without_a_short_decimal_form():
+    assert Forest(threshold=2 / 3).exact_threshold() == Fraction(2, 3)
 
 
 def test_climbing_finds_links_that_the_first_depth_misses(spark, monkeypatch):
@@ -107,6 +131,8 @@ def test_climbing_finds_links_that_the_first_depth_misses(spark, monkeypatch):
         )
         return np.array([expected[doc_id] - links for doc_id, links in found])
 
+    # These texts are a clique, whose links would be known without any search.
+    monkeypatch.setattr(jaccard, "crowded_sets", lambda _: None)
     climbing = lost_per_document()
     monkeypatch.setattr(Forest, "depth_for", lambda *_, depth=forest.depth_for(1): depth)
     assert climbing.min() == 0
