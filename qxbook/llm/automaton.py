@@ -19,6 +19,9 @@ import numpy as np
 # As an index this is the last entry of a table by token, which stands for the start of a word.
 _NO_TOKEN = -1
 
+# The table is built in strips this wide, as each needs a row for every gadget and not just state.
+_STRIP_BYTES = 128
+
 
 class Automaton(NamedTuple):
     """The transition table, and a double-array trie of the arc labels.
@@ -123,24 +126,29 @@ def compile_merges(ids: Mapping[bytes, int], merges: Sequence[tuple[bytes, bytes
 def _tabulate(
     states: list[int], places: list[int], state_origin: list[int], column_origin: list[int]
 ) -> np.ndarray:
-    removed = [0] * len(column_origin)
-    for bit, place in enumerate(places):
-        removed[place] = 1 << bit
-    for gadget in reversed(range(1, len(removed))):
-        removed[column_origin[gadget]] |= removed[gadget]
-    removed[0] = 0
-    for gadget in range(1, len(removed)):
-        removed[gadget] |= removed[state_origin[gadget]]
-    rows = b"".join(removed[state].to_bytes(len(places) // 8 + 1, "little") for state in states)
-    return np.frombuffer(rows, np.uint8).reshape(len(states), -1)
+    table = np.zeros((len(states), len(places) // 8 + 1), np.uint8)
+    for start in range(0, table.shape[1], _STRIP_BYTES):
+        strip = table[:, start : start + _STRIP_BYTES]
+        removed = [0] * len(column_origin)
+        for bit, place in enumerate(places[8 * start : 8 * (start + _STRIP_BYTES)]):
+            removed[place] = 1 << bit
+        for gadget in reversed(range(1, len(removed))):
+            removed[column_origin[gadget]] |= removed[gadget]
+        removed[0] = 0
+        for gadget in range(1, len(removed)):
+            removed[gadget] |= removed[state_origin[gadget]]
+        rows = b"".join(removed[state].to_bytes(strip.shape[1], "little") for state in states)
+        strip[:] = np.frombuffer(rows, np.uint8).reshape(strip.shape)
+    return table
 
 
 def _label_trie(labels: dict[int, bytes], tokens: int) -> tuple[np.ndarray, ...]:
     token_of = {label: token for token, label in labels.items()}
-    followers = defaultdict(set)
+    followers = defaultdict(bytes)
     for label in token_of:
         for depth, byte in enumerate(label):
-            followers[label[:depth]].add(byte)
+            if byte not in followers[label[:depth]]:
+                followers[label[:depth]] += bytes([byte])
     spans = sum(max(bytes_) - min(bytes_) + 1 for bytes_ in followers.values())
     free = 256
     base = np.zeros(free + spans + 257, np.intp)

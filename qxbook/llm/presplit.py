@@ -17,13 +17,19 @@ from tokenizers.normalizers import Replace
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 
+# The library needs some 100 bytes for each character that it is asked about at once.
+_CLASSIFIED_AT_ONCE = 1 << 12
+
 
 def character_classes() -> np.ndarray:
     """The class of every code point, in the Unicode version of the ``tokenizers`` library."""
     classes = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
-    everything = np.arange(len(classes), dtype="<u4").tobytes().decode("utf-32-le", "ignore")
-    for kind, others in ((_LETTER, r"\P{L}+"), (_NUMBER, r"\P{N}+"), (_SPACE, r"\S+")):
-        classes[_code_points(Replace(Regex(others), "").normalize_str(everything))] = kind
+    patterns = {_LETTER: r"\P{L}+", _NUMBER: r"\P{N}+", _SPACE: r"\S+"}
+    sieves = {kind: Replace(Regex(others), "") for kind, others in patterns.items()}
+    for points in np.arange(len(classes), dtype="<u4").reshape(-1, _CLASSIFIED_AT_ONCE):
+        characters = points.tobytes().decode("utf-32-le", "ignore")
+        for kind, sieve in sieves.items():
+            classes[_code_points(sieve.normalize_str(characters))] = kind
     return classes
 
 
