@@ -22,6 +22,7 @@ from qxbook.llm.warc_format import (
     digest_holds,
     digest_of,
     entity_text,
+    payload_digest_holds,
     split_records,
 )
 
@@ -134,9 +135,10 @@ def _describe(record: Message, fields: dict[str, str]) -> tuple[dict, str | None
     response = Message.parse(block := record.body[: int(length)])
     if not (status := _STATUS_LINE.match(response.first_line)):
         return described | {"problem": "not_http"}, None
+    of_block, of_payload = map(fields.get, ("warc-block-digest", "warc-payload-digest"))
     checks = {
-        "block_digest_holds": digest_holds(fields.get("warc-block-digest"), block),
-        "payload_digest_holds": digest_holds(fields.get("warc-payload-digest"), response.body),
+        "block_digest_holds": digest_holds(of_block, block),
+        "payload_digest_holds": payload_digest_holds(of_payload, response),
     }
     described |= {"http_status": int(status[1]), "http_headers": response.headers, **checks}
     media_type = response.fields().get("content-type", "").partition(";")[0].strip().lower()

@@ -6,6 +6,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
 RECORD_END = b"\r\n\r\n"
@@ -85,11 +86,18 @@ def digest_holds(declared: str | None, data: bytes) -> bool | None:
     return value.rstrip("=") in (actual.hex(), base32.rstrip("="))
 
 
+def payload_digest_holds(declared: str | None, response: Message) -> bool | None:
+    """``digest_holds`` for a body. The standard digests it unchunked, and many crawlers as sent."""
+    holds = digest_holds(declared, response.body)
+    if holds is False:
+        with suppress(ValueError):
+            return digest_holds(declared, _payload(response))
+    return holds
+
+
 def entity_text(response: Message) -> str:
     """The body with its transfer, content and character encodings undone; else a ``ValueError``."""
-    fields, body = response.fields(), response.body
-    if "chunked" in fields.get("transfer-encoding", "").lower():
-        body = _unchunked(body)
+    fields, body = response.fields(), _payload(response)
     coding = fields.get("content-encoding", "identity").lower()
     if coding in ("gzip", "x-gzip", "deflate"):
         body = _inflated(body)
@@ -107,6 +115,11 @@ def entity_text(response: Message) -> str:
     return body.decode("utf-8-sig", "replace")
 
 
+def _payload(response: Message) -> bytes:
+    is_chunked = "chunked" in response.fields().get("transfer-encoding", "").lower()
+    return _unchunked(response.body) if is_chunked else response.body
+
+
 def _unchunked(body: bytes) -> bytes:
     chunks, at = [], 0
     while line := _CHUNK_SIZE.match(body, at):

@@ -94,7 +94,8 @@ def test_a_huge_group_takes_linearly_many_comparisons(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "_verified", verified)
 
     def comparisons():
-        marks = [row for call in verified.call_args_list for row in tuples(call.args[0], "partners")]
+        bundles = [call.args[0] for call in verified.call_args_list]
+        marks = [row for each in bundles for row in tuples(each, "partners")]
         verified.reset_mock()
         return sum(int.from_bytes(bitmap, "big").bit_count() for (bitmap,) in marks)
 

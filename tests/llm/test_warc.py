@@ -89,6 +89,15 @@ def test_encodings_are_undone(spark):
     assert [opened(row)[1].decode() for row in rows] == [*["café"] * 5, "", long]
 
 
+def test_a_chunked_payload_may_be_digested_as_sent_or_unchunked(spark):
+    chunks = b"2\r\nab\r\n1\r\nc\r\n0\r\n\r\n"
+    source = response(1, chunks, HTML, "Transfer-Encoding: chunked")
+    digests = [sha1(each).encode() for each in (chunks, b"abc", b"abd")]
+    derived = derive_records(frame(spark, [source.replace(digests[0], each) for each in digests]))
+    problems = [row["problem"] for row in records(derived.where("warc_type = 'metadata'"))]
+    assert problems == [None, None, "digest_mismatch"]
+
+
 def test_a_damaged_response_gets_only_metadata_that_says_why(spark):
     cases = [
         (None, "not_warc"),
