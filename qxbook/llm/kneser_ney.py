@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ from qxbook.llm.texts import (
     slices,
     whole_text,
 )
-from qxbook.scaleout.joins import lookup
+from qxbook.scaleout.joins import hot_keys, lookup, salted_join
 from qxbook.scaleout.scratch import discard, written, written_and_counted
 
 # Bytes that UTF-8 never uses stand before and after each text.
@@ -76,24 +77,39 @@ class NgramModel:
 
 
 def fit_ngrams(docs: DataFrame, order: int = 4, ngrams_per_shard: int = 1 << 18) -> NgramModel:
-    """Estimate a model from each row's ``text``, by ``lang``; null is a language of its own."""
+    """Estimate a model from each row's ``text``, by ``lang``; null is a language of its own.
+
+    Texts of a language that are equal once case, digits and white space are folded count once.
+    """
     if not 1 <= order <= 7:
         raise ValueError("the order must be from 1 to 7")
 
     def count(batches: Batches) -> Batches:
         for batch in slices(batches, size=_SLICE_BYTES):
             for language, rows in _by_language(batch):
-                grams, numbers = np.unique(_ngrams(rows["text"], order)[0], return_counts=True)
+                occurrences, bounds = _ngrams(rows["text"], order)
+                places, grams = pd.factorize(occurrences)
+                numbers = np.bincount(places, np.repeat(rows["weight"].to_numpy(), np.diff(bounds)))
                 columns = [np.full(len(grams), language), grams.astype(np.int64), numbers]
                 yield pa.record_batch(columns, ["language", "gram", "count"])
 
-    seen = docs.select(_language(), whole_text()).mapInArrow(
-        count, "language long, gram long, count long"
-    )
+    exact, folded = ["language", "sha"], ["language", "digest"]
+    texts = docs.select("doc_id", _language(), whole_text())
+    # The texts are joined by a native hash, so that a counting task needs just one Python worker.
+    texts = texts.withColumn("sha", F.unhex(F.sha2("text", 256)))
+    digested = texts.withColumn("digest", F.arrow_udf(_digests, "binary")("text"))
+    variants = written(digested.groupBy(*exact, "digest").count())
+    groups = variants.groupBy(*folded).agg(F.sum("count").alias("copies")).where("copies > 1")
+    # As a table of its own it has a true size, so Spark can broadcast it and leave the texts be.
+    copied = written(salted_join(variants, groups, folded, "sha", "inner").select(*exact, "copies"))
+    # Each of n copies weighs 1/n, so the copies need not meet for one of them to be chosen.
+    weighted = lookup(texts, copied, exact, "doc_id", hot_keys(variants, exact, "count"))
+    weighted = weighted.selectExpr("language", "text", "1 / coalesce(copies, 1) AS weight")
+    seen = weighted.mapInArrow(count, "language long, gram long, count double")
     counts, size = written_and_counted(_adjusted_counts(seen, order))
     bits = max(1, math.ceil(math.log2(size / ngrams_per_shard + 1)))
     shards = written(_as_hash_arrays(_estimates(counts), bits))
-    discard(counts)
+    discard(variants, copied, counts)
     return NgramModel(order, bits, shards)
 
 
@@ -166,7 +182,9 @@ def _language() -> Column:
 
 def _adjusted_counts(seen: DataFrame, order: int) -> DataFrame:
     """Below the top order an n-gram counts the bytes that precede it, unless it starts a text."""
-    levels = [seen.groupBy("language", "gram").agg(F.sum("count").alias("count"))]
+    # The weights of a text's copies add up to 1, but for floating-point error.
+    whole = F.round(F.sum("count")).cast("long")
+    levels = [seen.groupBy("language", "gram").agg(whole.alias("count"))]
     for n in range(order - 1, 0, -1):
         suffixes = levels[-1].selectExpr(
             "language",
@@ -255,14 +273,27 @@ def _unpacked(block: pa.Table) -> Iterator[tuple[int, pa.Table, pa.Array]]:
             yield language, part, decompress(part["text"])
 
 
-def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each byte and at the end of each text, and the texts' offsets."""
+def _folded(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' bytes as a model of this order sees them, and their offsets."""
     lowered = pc.utf8_lower(texts).cast(pa.binary())
     framed = pc.binary_join_element_wise(bytes([_START] * (order - 1)), lowered, bytes([_END]), b"")
     data, bounds = raw_bytes(framed)
     data = np.frombuffer(data.tobytes().translate(_FOLDING), np.uint8)
     extra_blanks = np.flatnonzero((data[1:] == ord(" ")) & (data[:-1] == ord(" ")))
-    data, bounds = np.delete(data, extra_blanks), bounds - np.searchsorted(extra_blanks, bounds)
+    return np.delete(data, extra_blanks), bounds - np.searchsorted(extra_blanks, bounds)
+
+
+def _digests(texts: pa.Array) -> pa.Array:
+    digests = []
+    for part in slices([pa.record_batch({"text": texts})]):
+        data, bounds = _folded(part["text"], order=1)
+        digests += [xxhash.xxh3_128_digest(data[start:end]) for start, end in pairwise(bounds)]
+    return pa.array(digests, pa.binary())
+
+
+def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram that ends at each byte and at the end of each text, and the texts' offsets."""
+    data, bounds = _folded(texts, order)
     grams = byte_windows(data, order)[data[order - 1 :] != _START]
     return grams, bounds - (order - 1) * np.arange(len(bounds))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from qxbook.llm.kneser_ney import NgramModel, cross_entropies
 from qxbook.llm.selection import keep_rows, row_key
-from qxbook.llm.texts import slices, split_words, whole_text, window_ids
+from qxbook.llm.texts import scramble, slices, split_words, whole_text, window_ids
 from qxbook.scaleout.joins import lookup
 from qxbook.scaleout.scratch import written
 
@@ -19,16 +19,20 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WIDTH = 3
+_FAMILY_WIDTH = 5
+_MEASURES = (*COUNTS, "family")
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """The limits of the base rules, and the width of the perplexity bands.
 
-    In bits, a language's band reaches ``fence`` interquartile ranges beyond its quartiles, and at
-    least from ``low_ratio`` to ``high_ratio`` times its median, which holds when many copies make
-    the quartiles coincide. A document must lie ``standard_errors`` outside to be rejected, so that
-    one quotation or access key does not sink a short clean text.
+    In bits, a language's band reaches ``fence`` interquartile ranges beyond its quartiles. That
+    range counts as at most twice its part above the median, because the model learns a large group
+    of similar texts, which then drags the lower quartile down. The band reaches at least from
+    ``low_ratio`` to ``high_ratio`` times the median, which holds when the quartiles coincide. A
+    document must lie ``standard_errors`` outside to be rejected, so that one quotation or access
+    key does not sink a short clean text.
     """
 
     min_words: int = 50
@@ -49,11 +53,11 @@ def assess_quality(
     ``n_repeat_words`` (in runs of three words that occur twice or more); ``base_failed`` (too few
     words, or too many repeated); ``kept``; and ``perplexity`` with ``band_low`` and ``band_high``.
     Above the band lie noise and markup, below it templates and repetition. The band comes from the
-    exact quartiles of all documents of the language that pass the base rules, and is null if there
-    are none.
+    quartiles of all distinct texts of the language that pass the base rules, and is null if there
+    are none. For its reach and its upper end, a family of near copies counts once, with its mean.
 
     A null or empty text has no words and fails; a null language has a model and a band of its own.
-    Every row is judged and counted, whether its id is null or repeated; no rows give no rows.
+    Every row is judged, whether its id is null or repeated; no rows give no rows.
     """
     return _assess(docs, model, rules).drop("row_key")
 
@@ -66,7 +70,7 @@ def keep_good(
 
 
 def _assess(docs: DataFrame, model: NgramModel, rules: QualityRules) -> DataFrame:
-    counts = F.arrow_udf(_count_all, ", ".join(f"{name} long" for name in COUNTS))(whole_text())
+    counts = F.arrow_udf(_count_all, ", ".join(f"{name} long" for name in _MEASURES))(whole_text())
     carry = F.struct(
         "doc_id", row_key(), F.xxhash64("lang").alias("language"), counts.alias("counts")
     )
@@ -94,14 +98,19 @@ def _assess(docs: DataFrame, model: NgramModel, rules: QualityRules) -> DataFram
 
 
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
+    # Texts that the model cannot tell apart have exactly the same bits.
+    texts = scored.groupBy("language", "bits").agg(F.min("family").alias("family"))
+    families = texts.groupBy("language", "family").agg(F.avg("bits").alias("bits"))
     # Spark keeps a count per distinct value; rounding bounds their number for any corpus.
     rounded = F.exp(F.round(F.log1p("bits"), 4)) - 1
-    summary = scored.groupBy("language").agg(F.percentile(rounded, [0.25, 0.5, 0.75]).alias("q"))
+    summary = families.groupBy("language").agg(F.percentile(rounded, [0.25, 0.5, 0.75]).alias("q"))
     lower, median, upper = (F.col("q")[place] for place in range(3))
-    reach = rules.fence * (upper - lower)
-    return summary.select(
+    reach = rules.fence * F.least(upper - lower, 2 * (upper - median))
+    # The model learns a large family, so the lower end must follow it or lose its original too.
+    starts = texts.groupBy("language").agg(F.percentile(rounded, 0.25).alias("start"))
+    return summary.join(starts, "language").select(
         "language",
-        F.least(lower - reach, rules.low_ratio * median).alias("low"),
+        F.least(F.col("start") - reach, rules.low_ratio * median).alias("low"),
         F.greatest(upper + reach, rules.high_ratio * median).alias("high"),
     )
 
@@ -121,8 +130,27 @@ def _count(texts: pa.Array) -> pa.StructArray:
         [len(text) - len(text.translate(None, _SYMBOLS)) for text in encoded],
         [_repeated_lines(text) for text in encoded],
         np.bincount(rows[_in_repeated_window(words, rows)], minlength=len(texts)),
+        _families(words, rows, len(texts)),
     )
-    return pa.StructArray.from_arrays(columns, COUNTS)
+    return pa.StructArray.from_arrays(columns, _MEASURES)
+
+
+def _families(words: pa.DictionaryArray, rows: np.ndarray, size: int) -> np.ndarray:
+    """Two min-hashes of each text's runs of words in one number, shared by most near copies.
+
+    With a single one, a line that many unrelated texts have could make them all one family.
+    """
+    vocabulary = words.dictionary.to_numpy(zero_copy_only=False)
+    hashes = pd.util.hash_array(vocabulary, categorize=False)[words.indices.to_numpy()]
+    owners = rows[_FAMILY_WIDTH - 1 :]
+    runs = np.zeros(len(owners), np.uint64)
+    for place in range(_FAMILY_WIDTH):
+        runs = scramble(runs ^ hashes[place : place + len(runs)])
+    within = owners == rows[: len(owners)]
+    least = np.full((2, size), np.iinfo(np.uint64).max, np.uint64)
+    np.minimum.at(least[0], owners[within], runs[within])
+    np.minimum.at(least[1], owners[within], scramble(runs[within]))
+    return (least[0] ^ scramble(least[1])).view(np.int64)
 
 
 def _repeated_lines(text: bytes) -> int:

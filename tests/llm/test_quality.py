@@ -132,6 +132,38 @@ def test_the_sample_keeps_clean_documents_and_loses_junk(spark, samples):
     assert sum(verdicts[0]) < 0.25 * len(verdicts[0])
 
 
+def test_copies_teach_the_model_nothing_new(spark):
+    rows = [(n, prose(n), "a") for n in range(6)] + [(6, prose(0), None)]
+    copies = [rows[0], (None, *rows[0][1:]), (7, rows[1][1].replace(" ", " \n"), "a")]
+    copies += [(n, *rows[6][1:]) for n in range(10, 58)]
+    once, copied = (fit_ngrams(documents(spark, each)) for each in (rows, rows + copies))
+    assert tuples(copied.shards) == tuples(once.shards)
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize(("share", "edits"), [(1 / 3, 0), (0.8, 0), (1 / 3, 2), (0.6, 2)])
+def test_junk_goes_although_one_text_is_much_copied(spark, samples, share, edits):
+    is_clean = {row["doc_id"]: row["quality"] for row in sample_rows(samples, "labels", "sf0.01")}
+    sample = sample_rows(samples, "documents", "sf0.01")
+    rows = [(doc["doc_id"], doc["text"], "en") for doc in sample if doc["lang"] == "en"]
+    original = next(text for n, text, _ in rows if is_clean.get(n) and 200 < text.count(" ") < 300)
+    rng = random.Random(5)
+    for n in range(round(len(rows) * share / (1 - share))):
+        words = original.split(" ")
+        for place in rng.sample(range(len(words)), edits):
+            words[place] = rng.choice(words)
+        rows.append((-1 - n, " ".join(words), "en"))
+    docs = documents(spark, rows)
+    report = records(assess_quality(docs, fit_ngrams(docs)))
+    verdicts = defaultdict(list)
+    for row in report:
+        if not row["base_failed"]:
+            verdicts[is_clean.get(row["doc_id"])].append(row["kept"])
+    assert len(report) == len(rows) and all(row["kept"] for row in report if row["doc_id"] < 0)
+    assert sum(verdicts[1]) > 0.99 * len(verdicts[1])
+    assert sum(verdicts[0]) < 0.25 * len(verdicts[0])
+
+
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert records(assess_quality(docs, fit_ngrams(docs))) == []
