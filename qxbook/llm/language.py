@@ -92,15 +92,22 @@ def identify_languages(
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 1 / 3) -> DataFrame:
-    """The rows, with all their columns, whose main language has at least ``min_score``.
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 1 / 3, min_share: float = 0.6
+) -> DataFrame:
+    """The rows, with all their columns, that have a clear main language among the learned ones.
+
+    That language has at least ``min_share`` of the words, and ``min_score``. Both only compare the
+    learned languages with each other, so these must also predict the text better than chance.
 
     A model that knows no language, as when no row had a label, rejects only texts without a letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(_LETTER))
-    score = _verdict(docs.sparkSession, model, Inference())["score"]
-    return docs.where((score > 0) & (score >= min_score))
+    verdict = _verdict(docs.sparkSession, model, Inference())
+    score, share = verdict["score"], F.array_max(F.map_values(verdict["mixture"]))
+    familiar = _beats_chance(docs.sparkSession, model)
+    return docs.where((score > 0) & (score >= min_score) & (share >= min_share) & familiar)
 
 
 def infer_mixtures(
@@ -231,3 +238,21 @@ def _verdict(spark: SparkSession, model: LanguageModel, inference: Inference) ->
         return pa.concat_arrays([_judge(part["text"], known, inference) for part in parts])
 
     return F.arrow_udf(judge, _VERDICT_TYPE)(whole_text())
+
+
+def _beats_chance(spark: SparkSession, model: LanguageModel) -> Column:
+    """Whether a text's longest n-grams, each in its best language, are likelier than random."""
+    # The orders share a language's probability about equally.
+    gains = model.log_probabilities.max(axis=0) + np.log(len(_ORDERS) << _BUCKET_BITS)
+    gains[_blank_buckets()] = 0
+    shared = spark.sparkContext.broadcast(gains)
+
+    def beats_chance(texts: pa.Array) -> pa.Array:
+        totals = []
+        for part in slices([pa.record_batch([texts], ["text"])]):
+            letters, bounds = _letters(part["text"])
+            found = shared.value.take(_buckets(letters, max(_ORDERS)))
+            totals.append(np.add.reduceat(found, bounds[:-1]))
+        return pa.array(np.concatenate(totals) > 0)
+
+    return F.arrow_udf(beats_chance, "boolean")(whole_text())

@@ -63,6 +63,26 @@ def test_the_filter_keeps_whole_rows_with_a_main_language(spark, model):
     assert tuples(keep_identified(docs, model)) == tuples(docs)[:3]
 
 
+def test_the_filter_needs_a_clear_majority(spark, model):
+    blends = [
+        {"north": 200},
+        {"south": 190, "east": 10},
+        {"north": 140, "east": 60},
+        {"north": 100, "south": 100},
+        {"east": 80, "south": 60, "north": 60},
+    ]
+    texts = [" ".join(prose(99, words, lang) for lang, words in blend.items()) for blend in blends]
+    kept = keep_identified(documents(spark, enumerate(texts)), model)
+    assert tuples(kept, "doc_id") == [(0,), (1,), (2,)]
+
+
+def test_the_filter_rejects_a_language_that_was_not_learned(spark):
+    northern = fit_languages(documents(spark, [(n, prose(n), "north") for n in range(10)]))
+    texts = [prose(99, 200, lang) for lang in ("south", "north", "east")]
+    kept = keep_identified(documents(spark, enumerate([*texts, "", None]), 1), northern)
+    assert tuples(kept, "doc_id") == [(1,)]
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = fit_languages(documents(spark, [(1, prose(1), "b"), (2, prose(1), "a")]))
     (row,) = judged(spark, twins, [prose(2)])
