@@ -13,12 +13,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from qxbook.frames import union_all
 from qxbook.scaleout.components import connected_components
 from qxbook.scaleout.joins import hot_keys, salted_join
-from qxbook.scaleout.scratch import checkpointed
+from qxbook.scaleout.scratch import checkpointed, discard, written, written_and_counted
 
 ACCEPTED = "accepted"
 
+# A pass of joins is lean if it settles less than this share of the open bids. A few are allowed,
+# because beating just the first bidder of a hot key lets the next pass settle all the others.
+_GOOD_SHARE = 0.1
+_LEAN_PASSES = 3
+
 
 def batch_outcomes(rows: DataFrame, policies: DataFrame) -> DataFrame:
     """Each batch's ``outcome``, ``row_count`` and ``invalid_rows``.
@@ -67,22 +73,35 @@ def _beaten_batches(
 ) -> DataFrame:
     """The batches that share a key with an earlier accepted one.
 
-    A batch that comes first on all its keys is accepted and beats its rivals, however many. That
-    settles most conflicts by joins. The rest fall into connected groups, each replayed on its own.
+    A batch that comes first on all its keys is accepted and beats its rivals, however many, which
+    lets others come first. Joins repeat that for as long as it pays. What is still open then, such
+    as long chains, falls into connected groups, each replayed on its own.
     """
-    bids = checkpointed(_contested(bids, hot_ids))
+    bids, count = written_and_counted(_contested(bids, hot_ids))
+    beaten, lean_passes = [], 0
+    while not beaten or (count and lean_passes < _LEAN_PASSES):
+        beaten.append(written(_beaten_by_leaders(bids)))
+        rest = salted_join(bids, beaten[-1], ["batch_id"], "policy_id", "left_anti", hot_batches)
+        spent, before = bids, count
+        bids, count = written_and_counted(_contested(rest, hot_ids))
+        discard(spent)
+        lean_passes += before - count < _GOOD_SHARE * before
+    if count:
+        groups = connected_components(bids.selectExpr("batch_id AS node", "first AS other"))
+        groups = groups.withColumnRenamed("node", "batch_id")
+        grouped = salted_join(bids, groups, ["batch_id"], "policy_id", "inner", hot_batches)
+        beaten.append(_beaten_in_order(grouped))
+    return union_all(beaten)
+
+
+def _beaten_by_leaders(bids: DataFrame) -> DataFrame:
+    """The rivals of the batches that come first on all their keys."""
     standings = bids.groupBy("batch_id").agg(F.expr("bool_and(batch_id = first) AS leads"))
     leaders = standings.where("leads").selectExpr("batch_id AS first")
     behind = salted_join(
         bids.where("batch_id != first"), leaders, ["first"], "batch_id, policy_id", "left_semi"
     )
-    outbid = checkpointed(behind.select("batch_id").distinct())
-    open_bids = salted_join(bids, outbid, ["batch_id"], "policy_id", "left_anti", hot_batches)
-    open_bids = checkpointed(_contested(open_bids, hot_ids))
-    groups = connected_components(open_bids.selectExpr("batch_id AS node", "first AS other"))
-    groups = groups.withColumnRenamed("node", "batch_id")
-    grouped = salted_join(open_bids, groups, ["batch_id"], "policy_id", "inner", hot_batches)
-    return outbid.union(_beaten_in_order(grouped))
+    return behind.select("batch_id").distinct()
 
 
 def _contested(bids: DataFrame, hot_ids: Mapping[int, int]) -> DataFrame:
