@@ -35,7 +35,7 @@ from qxbook.llm.texts import (
     slices,
     whole_text,
 )
-from qxbook.scaleout.joins import hot_keys, lookup, salted_join
+from qxbook.scaleout.joins import hot_keys, lookup, salted_join, sparse_lookup
 from qxbook.scaleout.scratch import discard, written, written_and_counted
 
 # Bytes that UTF-8 never uses stand before and after each text.
@@ -100,10 +100,9 @@ def fit_ngrams(docs: DataFrame, order: int = 4, ngrams_per_shard: int = 1 << 18)
     digested = texts.withColumn("digest", F.arrow_udf(_digests, "binary")("text"))
     variants = written(digested.groupBy(*exact, "digest").count())
     groups = variants.groupBy(*folded).agg(F.sum("count").alias("copies")).where("copies > 1")
-    # As a table of its own it has a true size, so Spark can broadcast it and leave the texts be.
     copied = written(salted_join(variants, groups, folded, "sha", "inner").select(*exact, "copies"))
     # Each of n copies weighs 1/n, so the copies need not meet for one of them to be chosen.
-    weighted = lookup(texts, copied, exact, "doc_id", hot_keys(variants, exact, "count"))
+    weighted = sparse_lookup(texts, copied, exact, "doc_id", hot_keys(variants, exact, "count"))
     weighted = weighted.selectExpr("language", "text", "1 / coalesce(copies, 1) AS weight")
     seen = weighted.mapInArrow(count, "language long, gram long, count double")
     counts, size = written_and_counted(_adjusted_counts(seen, order))

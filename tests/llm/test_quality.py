@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from qxbook.llm import queries
 from qxbook.llm.kneser_ney import NgramModel, cross_entropies, fit_ngrams
 from qxbook.llm.quality import COUNTS, assess_quality, keep_good
+from qxbook.scaleout.scratch import written
 from tests.llm.support import documents, prose, sample_rows
-from tests.support import records, tuples
+from tests.support import records, task_rows, tuples
 
 
 def base_rules(text):
@@ -140,6 +141,14 @@ def test_copies_teach_the_model_nothing_new(spark):
     assert tuples(copied.shards) == tuples(once.shards)
 
 
+def test_fitting_leaves_texts_without_a_copy_unshuffled(spark, as_if_large):
+    rows = [(n, prose(n % 390, 3000), "a") for n in range(400)]
+    docs = written(documents(spark, rows))
+    with task_rows(spark) as stages:
+        fit_ngrams(docs, order=2)
+    assert sum(stage.bytes_sent for stage in stages) < sum(len(row[1]) for row in rows) / 8
+
+
 @pytest.mark.concurrent
 @pytest.mark.parametrize(("share", "edits"), [(1 / 3, 0), (0.8, 0), (1 / 3, 2), (0.6, 2)])
 def test_junk_goes_although_one_text_is_much_copied(spark, samples, share, edits):

@@ -17,7 +17,7 @@ from qxbook.schemas import INPUT_TABLES
 
 NOON = datetime(2024, 3, 1, 12, tzinfo=timezone.utc)
 
-StageRows = namedtuple("StageRows", "scanned shuffled written")
+StageRows = namedtuple("StageRows", "scanned shuffled written bytes_sent")
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -196,7 +196,8 @@ def task_rows(spark):
         scanned = [each.inputMetrics().recordsRead() for each in metrics]
         shuffled = [each.shuffleReadMetrics().recordsRead() for each in metrics]
         written = [each.outputMetrics().recordsWritten() for each in metrics]
-        stages.append(StageRows(scanned, shuffled, written))
+        sent = sum(each.shuffleWriteMetrics().bytesWritten() for each in metrics)
+        stages.append(StageRows(scanned, shuffled, written, sent))
 
 
 def _next_stage_id(spark):

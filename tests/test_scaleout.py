@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from qxbook.operators.batches import batch_outcomes
-from qxbook.scaleout import scratch
+from qxbook.scaleout import joins, scratch
 from qxbook.scaleout.components import connected_components
 from qxbook.scaleout.joins import lookup
 from qxbook.scaleout.ordering import Nearest, OrderedGroups, Total, number_rows
@@ -58,6 +58,17 @@ def test_running_aggregates_carry_across_slices_and_filters(spark, skewed):
     assert tuples(result.rows) == expected
 
 
+@pytest.mark.parametrize("words", [1, 1000])
+def test_a_sparse_lookup_is_exact_however_full_its_filter(spark, skewed, monkeypatch, words):
+    monkeypatch.setattr(joins, "_MAX_FILTER_WORDS", words)
+    rows = spark.createDataFrame([*skewed, (None, -1, 0)], "key int, id int, value int")
+    details = spark.range(0, 100, 2).selectExpr("int(id) AS key", "id * 10 AS detail")
+    assert tuples(joins.sparse_lookup(rows, details, ["key"], "id"), "id", "detail") == [
+        (-1, None),
+        *[(row_id, None if key % 2 else key * 10) for key, row_id, _ in skewed],
+    ]
+
+
 def test_lookup_spreads_a_hot_key(spark, skewed):
     rows = spark.createDataFrame([*skewed, (None, -1, 0)], "key int, id int, value int")
     details = spark.range(0, 100, 2).selectExpr("int(id) AS key", "id * 10 AS detail")
