@@ -4,18 +4,23 @@ The book has no person key, so a life is recognised by its name key, age and gen
 identifies nobody.
 """
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qxbook.assumptions import DEFAULT_BANDS, AgeBands
+from qxbook.frames import union_all
 from qxbook.functions.dates import utc_date
 from qxbook.functions.labels import name_key, or_all
+from qxbook.numerics.spellings import may_have_neighbour
 from qxbook.operators.constraints import valid_rows
 from qxbook.operators.lifecycle import CHANGE
 from qxbook.operators.rating import active, with_age_cohort
 from qxbook.scaleout.components import connected_components
 from qxbook.scaleout.joins import hot_keys, lookup, salted_join
-from qxbook.scaleout.scratch import checkpointed, written
+from qxbook.scaleout.parallel import shuffle_width
+from qxbook.scaleout.scratch import checkpointed, discard, written, written_and_counted
 from qxbook.schemas import ACTIVE, STATUS_CHANGES
 
 IDENTITY = ("name_key", "holder_age", "holder_gender")
@@ -23,6 +28,13 @@ IDENTITY = ("name_key", "holder_age", "holder_gender")
 # A sketch has 2 ** 16 buckets, for a standard error of 0.4%.
 _SKETCH_BITS = 16
 
+# Spellings are dealt into bins by this many characters at either end. A bin is sieved in memory
+# unless its names have more characters than the limit.
+_END_LENGTH = 5
+_SPELLINGS_PER_BIN = 4096
+_LEAST_BINS_PER_TASK = 4
+_MAX_BIN_CHARACTERS = 1 << 21
+
 
 def holder_accumulation(policies: DataFrame) -> DataFrame:
     """Lives with several active policies, and the cover that one death would trigger."""
@@ -67,31 +79,32 @@ def holder_linkage(policies: DataFrame) -> DataFrame:
     Spellings of one age and gender belong together if a chain of single-character edits joins
     them. The search runs on distinct spellings, so a trustee's name on many policies counts once.
     """
-    spellings = checkpointed(
-        _with_name_key(policies)
-        .groupBy(*IDENTITY)
-        .agg(
-            F.expr("min(policy_id) AS first_policy_id"),
-            F.expr("count(*) AS policies"),
-            F.expr("sum(sum_assured) AS cover"),
-        )
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    links = _one_edit_links(checkpointed(_sharing_a_half(spellings)))
-    shared = checkpointed(
-        spellings.join(connected_components(links), "node", "left")
-        .where("component IS NOT NULL OR policies > 1")
-        .withColumn("component", F.coalesce("component", "node"))
+    counted = _with_name_key(policies).groupBy(*IDENTITY).agg(F.count("*").alias("policies"))
+    spellings, count = written_and_counted(
+        counted.withColumn("node", F.monotonically_increasing_id())
     )
-    totals = shared.groupBy("component").agg(
-        F.expr("min(first_policy_id) AS life_id"),
-        F.expr("sum(policies) AS life_policies"),
-        F.expr("sum(cover) AS life_cover"),
+    suspects = _suspects(spellings.drop("policies"), count)
+    lives = (
+        suspects.unionByName(spellings.where("policies > 1").drop("policies"))
+        .dropDuplicates(["node"])
+        .join(connected_components(_one_edit_links(suspects)), "node", "left")
+        .selectExpr(*IDENTITY, "coalesce(component, node) AS life")
     )
-    lives = lookup(shared, totals, ["component"], "node")
     keyed = policies.withColumn("name_key", name_key("holder_name"))
     common = hot_keys(spellings, IDENTITY, counted="policies")
-    return lookup(keyed, lives, IDENTITY, "policy_id", common).selectExpr(
+    labelled = written(
+        lookup(keyed, lives, IDENTITY, "policy_id", common).select(
+            "policy_id", "sum_assured", "life"
+        )
+    )
+    discard(spellings, suspects)
+    shared, alone = labelled.where("life IS NOT NULL"), labelled.where("life IS NULL")
+    totals = shared.groupBy("life").agg(
+        F.expr("min(policy_id) AS life_id"),
+        F.expr("count(*) AS life_policies"),
+        F.expr("sum(sum_assured) AS life_cover"),
+    )
+    return union_all([lookup(shared, totals, ["life"], "policy_id"), alone]).selectExpr(
         "policy_id",
         "coalesce(life_id, policy_id) AS life_id",
         "coalesce(life_policies, 1) AS life_policies",
@@ -154,18 +167,36 @@ def _with_name_key(policies: DataFrame) -> DataFrame:
     return policies.where("trim(holder_name) != ''").withColumn("name_key", name_key("holder_name"))
 
 
-def _sharing_a_half(spellings: DataFrame) -> DataFrame:
-    """The few spellings that can be one edit from another, which spares a half of the shorter."""
+def _suspects(spellings: DataFrame, count: int) -> DataFrame:
+    """A table of the few of ``count`` spellings that can be one edit from another.
+
+    An edit spares one half of the shorter name, so the two meet in the bin of that end. Bins grow
+    in number with the book, and each is sieved within a task. One that a common end overfills is
+    not gathered: all its spellings are suspects.
+    """
+    least = _LEAST_BINS_PER_TASK * shuffle_width(spellings.sparkSession)
+    bin_count = max(least, count // _SPELLINGS_PER_BIN)
     ends = [
-        f"xxhash64(holder_age, holder_gender, {size}, '{side}', {side}(name_key, {half}))"
+        f"'{side}', {side}(name_key, least(int(({size}) / 2), {_END_LENGTH}))"
         for size in ("length(name_key)", "length(name_key) - 1")
-        for side, half in (("left", f"int(({size}) / 2)"), ("right", f"int(({size} + 1) / 2)"))
+        for side in ("left", "right")
     ]
-    halves = spellings.selectExpr("node", f"stack({len(ends)}, {', '.join(ends)}) AS half")
-    common = written(halves.groupBy("half").count().where("count > 1"))
-    hot = hot_keys(common, ["half"], counted="count")
-    sharing = salted_join(halves, common, ["half"], "node", "left_semi", hot)
-    return spellings.select("node", *IDENTITY).join(sharing, "node", "left_semi")
+    bins = [f"pmod(xxhash64(holder_age, holder_gender, {end}), {bin_count})" for end in ends]
+    binned = spellings.selectExpr("*", f"explode(array_distinct(array({', '.join(bins)}))) AS bin")
+    sizes = binned.groupBy("bin").agg(F.expr("sum(length(name_key)) AS characters"))
+    overfull = written(sizes.where(F.col("characters") > _MAX_BIN_CHARACTERS))
+
+    def sieve(held: pa.Table) -> pa.Table:
+        rows = held.select(IDENTITY).to_pandas(categories=["holder_gender"])
+        names = rows.pop("name_key").to_numpy()
+        groups = pd.util.hash_pandas_object(rows, index=False).to_numpy()
+        return held.filter(may_have_neighbour(names, groups))
+
+    fitting, unsieved = (binned.join(F.broadcast(overfull), "bin", how) for how in ("anti", "semi"))
+    sieved = fitting.groupBy("bin").applyInArrow(sieve, fitting.schema)
+    suspects = written(sieved.unionByName(unsieved).drop("bin").distinct())
+    discard(overfull)
+    return suspects
 
 
 def _one_edit_links(spellings: DataFrame) -> DataFrame:
