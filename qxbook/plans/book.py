@@ -15,7 +15,7 @@ from qxbook.plans import steps
 from qxbook.plans.exports import stage_dump
 from qxbook.plans.studies import publish_with_studies, stage_studies
 from qxbook.plans.writes import replace_table
-from qxbook.scaleout.parallel import side_by_side
+from qxbook.scaleout.parallel import in_bounded_tasks, side_by_side
 from qxbook.schemas import (
     APPLICANTS,
     CLAIMS,
@@ -43,7 +43,8 @@ def rebuild_and_analyse(
     studies, in place of all that the old book left. The result is the new experience study.
     """
     old_policies, notices = load(spark, data_dir, POLICIES, DEATH_NOTICES)
-    holders = old_policies.drop("annual_premium", "risk_class", "status")
+    details = old_policies.drop("annual_premium", "risk_class", "status")
+    holders = in_bounded_tasks(details, "policy_id")
     claims = claiming.register_claims(notices, holders.select("policy_id", "sum_assured"))
     policies = claiming.mark_claimed(underwriting.underwrite(holders, basis), claims)
     tables = dict(zip(STORED_TABLES, (build_life_table(spark, basis=basis), policies, claims)))
@@ -168,8 +169,9 @@ def _require_keys(store: Store) -> None:
     """One count per policy id checks its key and the foreign key; a fault is then looked into."""
     life, policies, claims = (store.read(table.name) for table in STORED_TABLES)
     ids = policies.selectExpr("policy_id", "1 AS held").union(claims.selectExpr("policy_id", "0"))
+    by_id = in_bounded_tasks(ids, "policy_id").groupBy("policy_id")
     faults = [
-        ids.groupBy("policy_id").agg(F.sum("held").alias("held")).where("held != 1"),
+        by_id.agg(F.sum("held").alias("held")).where("held != 1"),
         constraints.check_unique(life, LIFE_TABLE),
         constraints.check_unique(claims, CLAIMS),
     ]

@@ -50,7 +50,7 @@ def dump_statements(life: DataFrame, policies: DataFrame, claims: DataFrame) ->
     )
     # The text is far longer than the rows, so it is made after the sort.
     order = ["section", "major", "id", "minor", "is_smoker"]
-    numbered = number_rows(sections, order, "statement_no")
+    numbered = number_rows(sections, order, "statement_no", sections.count())
     update = F.concat(F.lit(UPDATE_PREFIX), _quoted(F.col("policy_id")), F.lit(";"))
     statement = (
         F.when(F.col("section") == 0, _insert(LIFE_TABLE))

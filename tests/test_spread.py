@@ -5,6 +5,8 @@ from datetime import timedelta
 import pytest
 
 from qxbook.plans import loads, risk
+from qxbook.plans.book import rebuild_and_analyse
+from qxbook.scaleout import parallel
 from qxbook.scaleout.components import connected_components
 from qxbook.schemas import CLAIM_FEED, CLAIMS, DEATH_NOTICES, POLICY_FEED, STATUS_CHANGES
 from qxbook.streaming import claims, mortality, policies
@@ -75,6 +77,16 @@ def test_one_name_on_a_third_of_the_policies(spark, tmp_path, unaided):
     assert_spread(stages)
 
 
+def test_a_larger_rebuild_takes_more_tasks_and_not_fuller_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parallel, "ROWS_PER_TASK", 1500, raising=False)
+    rows = [policy(f"P{n}") for n in range(ROWS)]
+    book = write_book(tmp_path, files=4, policies=rows, death_notices=[notice(1, "P7")])
+    with task_rows(spark) as stages:
+        study = rebuild_and_analyse(spark, book).first()
+    assert (study.total_policies, study.actual_deaths) == (ROWS, 1)
+    assert max(rows for stage in stages for rows in stage.shuffled) < 3000
+
+
 def test_a_notice_for_the_policy_that_fills_a_third_of_the_log(spark, tmp_path, store_dir, unaided):
     sent = [NOON + timedelta(seconds=n) for n in range(ROWS)]
     feed = [
