license_scan: cut each text into words once, without a regex

Symptom: The licence scan took 434 CPU seconds per GB on 0.51 GB of documents.
Evidence: Its two stages took 102 and 112 JVM CPU seconds. Each read all texts and cut them into words with a regular expression, the costliest expression in a profile.
Fix: Case folding now also turns separators into spaces, so a plain split finds the words. One pass writes the word counts to a scratch table, with only those texts that hold a template's key words; the index scores these.
Effect: at 0.6 GB of input CPU 596 -> 154 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.63 GB, longest task 23 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4558 -> 823 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.33 GB, longest task 60 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 201 -> 138 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.19 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -6,7 +6,6 @@ so it travels in the plan and no text is shuffled.
 
 import json
 import math
-import re
 import string
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -15,9 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qxbook.llm.license_templates import MARKERS, NOTICES, Template
+from qxbook.scaleout.scratch import written
 
-# Runs of ASCII digits, lower-case ASCII letters and any characters beyond ASCII.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are runs of ASCII digits, ASCII letters and any characters beyond ASCII. The translation
+# that folds A-Z also turns all else into spaces, so cutting a text needs no regular expression.
+_SEPARATORS = "".join(each for each in map(chr, range(128)) if not each.isalnum())
+_FOLDING = (string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS))
 
 _TEMPLATES_TYPE = """array<struct<
     label: string, is_marker: boolean, words: array<string>, weights: array<double>,
@@ -43,18 +45,18 @@ def scan_licenses(
     the same start of the same template are one candidate, which is scored and must hold the key
     phrases.
 
+    The documents are read once. The first pass leaves its counts in a scratch table, with the text
+    only where all words of some template's key phrases occur: no other text can match.
+
     Only A-Z are folded to lower case. A null or empty text has no words and no matches, and the
     work on a long one is linear. Every row is scanned on its own, whether its id is null or
     repeated; no rows give no rows.
     """
     templates = [*markers, *notices]
-    folded = F.translate(
-        F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase
-    )
-    worded = docs.select(
-        "doc_id", F.regexp_extract_all(folded, F.lit(WORD_PATTERN), 0).alias("words")
-    )
-    idf = _inverse_frequencies(worded, {w for each in templates for w in _words(each.wording)})
+    key_words = [_words(" ".join(each.key_phrases)) for each in templates]
+    vocabulary = {word for each in templates for word in _words(each.wording)}.union(*key_words)
+    screened = written(_screened(docs, vocabulary, key_words))
+    idf = _inverse_frequencies(screened, vocabulary)
     entries = [_entry(each, idf, n < len(markers)) for n, each in enumerate(templates)]
     table = _constant(entries, _TEMPLATES_TYPE)
     words, count = F.col("words"), len(templates)
@@ -66,20 +68,42 @@ def scan_licenses(
 
     candidates = _candidates(words, _postings(entries), count)
     matches = F.array_compact(F.transform(candidates, examine))
-    return worded.select(
-        "doc_id", F.size(words).cast("long").alias("n_words"), matches.alias("matches")
-    )
+    worded = screened.withColumn("words", _split("folded"))
+    return worded.select("doc_id", "n_words", matches.alias("matches"))
 
 
 def _words(text: str) -> list[str]:
-    folded = text.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
-    return re.findall(WORD_PATTERN, folded)
+    return [word for word in text.translate(str.maketrans(*_FOLDING)).split(" ") if word]
+
+
+def _split(folded: str) -> Column:
+    return F.array_remove(F.split(folded, " "), "")
+
+
+def _screened(docs: DataFrame, vocabulary: set[str], key_words: list[list[str]]) -> DataFrame:
+    """Per row ``n_words``, the vocabulary ``present``, and the ``folded`` text if it may match."""
+    worded = (
+        docs.select("doc_id", F.translate(F.coalesce("text", F.lit("")), *_FOLDING).alias("folded"))
+        .withColumn("words", _split("folded"))
+        .withColumn(
+            "present", F.array_intersect("words", _constant(sorted(vocabulary), "array<string>"))
+        )
+    )
+    may_match = F.exists(
+        _constant(key_words, "array<array<string>>"),
+        lambda needed: F.forall(needed, lambda word: F.array_contains("present", word)),
+    )
+    return worded.select(
+        "doc_id",
+        F.size("words").cast("long").alias("n_words"),
+        "present",
+        F.when(may_match, F.col("folded")).otherwise("").alias("folded"),
+    )
 
 
-def _inverse_frequencies(worded: DataFrame, vocabulary: set[str]) -> dict[str, float]:
+def _inverse_frequencies(screened: DataFrame, vocabulary: set[str]) -> dict[str, float]:
     # No word is empty, so the empty string can count the documents in the same pass.
-    present = F.array_intersect("words", _constant(sorted(vocabulary), "array<string>"))
-    found = worded.select(F.explode(F.array_append(present, "")).alias("word"))
+    found = screened.select(F.explode(F.array_append("present", "")).alias("word"))
     documents = defaultdict(int, found.groupBy("word").count().collect())
     return {word: 1 + math.log((1 + documents[""]) / (1 + documents[word])) for word in vocabulary}
 

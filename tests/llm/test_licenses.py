@@ -4,6 +4,7 @@ import random
 import re
 
 from qxbook.llm import queries
+from qxbook.llm.license_templates import Template
 from qxbook.llm.licenses import scan_licenses
 from tests.llm.support import documents, prose
 from tests.support import plan_of, records, tuples
@@ -90,5 +91,30 @@ def test_a_missing_word_costs_less_the_commoner_it_is(spark):
     assert 0.7 < rare < common < 1
 
 
+def test_only_texts_that_may_match_are_read_again(spark, tmp_path):
+    rows = [(n, f"{prose(n)} all rights by license") for n in range(50)] + [(50, "Under CC-BY")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.license_scan(spark, str(tmp_path))
+    assert not re.search("documents.parquet|translate|regexp", plan_of(result))
+    read_again = spark.read.parquet(*result.inputFiles()).where("folded != ''")
+    assert tuples(read_again, "doc_id") == tuples(result.where("n_base > 0"), "doc_id") == [(50,)]
+
+
+def test_odd_characters_and_rows_keep_their_words(spark, tmp_path):
+    characters = [*map(chr, range(256)), "\u212a", "\u2003", "😀"]
+    texts = [f"{each}CC{each}{each}by{each}" for each in characters] + [None, "", "  "]
+    rows = [(None, "cc by"), *sorted(2 * list(enumerate(texts)))]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.license_scan(spark, str(tmp_path))
+    assert tuples(result.drop("labels", "score")) == [(n, *search(text)) for n, text in rows]
+
+
+def test_key_phrases_may_be_absent_or_lie_outside_the_wording(spark):
+    docs = documents(spark, enumerate(["Share Été", "share Été, only here", "share été only here"]))
+    for phrases, counts in {(): [1, 1, 0], ("Only here",): [0, 1, 0]}.items():
+        scanned = scan_licenses(docs, [Template("own", "share Été", phrases)], [])
+        assert [len(matches) for _, matches in tuples(scanned, "doc_id", "matches")] == counts
+
+
 def test_no_documents(spark):
     assert records(scan_licenses(documents(spark, []))) == []
