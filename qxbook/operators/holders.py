unclaimed_benefits: find the dead lives first, and shuffle only those

Symptom: The job wrote and read 318 MB of shuffle for 0.06 GB of input.
Evidence: The whole book was shuffled with its names three times (98, 96 and 68 MB) and the whole status log twice (21 and 23 MB), though only policies of dead holders matter.
Fix: Start from the reports, derive the dead lives, and count policies and look up status changes for those alone. The library's size-capped Bloom filter drops most other rows at the scan; joins stay exact and hot keys salted.
Effect: at 1 GB of input CPU 510 -> 414 s, shuffle 3.29 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 1.41 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 310 -> 255 MB; at 6 GB of input CPU 1915 -> 1278 s, shuffle 19.96 -> 5.57 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 8.40 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 475 -> 420 s, shuffle 3.29 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 1.41 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 310 -> 255 MB.

@@ -18,9 +18,9 @@ from qxbook.operators.constraints import valid_rows
 from qxbook.operators.lifecycle import CHANGE
 from qxbook.operators.rating import active, with_age_cohort
 from qxbook.scaleout.components import connected_components
-from qxbook.scaleout.joins import hot_keys, lookup, salted_join
+from qxbook.scaleout.joins import hot_keys, lookup, sparse_lookup
 from qxbook.scaleout.parallel import shuffle_width
-from qxbook.scaleout.scratch import checkpointed, discard, written, written_and_counted
+from qxbook.scaleout.scratch import discard, written, written_and_counted
 from qxbook.schemas import ACTIVE, STATUS_CHANGES
 
 IDENTITY = ("name_key", "holder_age", "holder_gender")
@@ -117,40 +117,32 @@ def unclaimed_benefits(
 ) -> DataFrame:
     """The policies without a claim whose holder is reported dead under any policy on that life.
 
-    A policy with a blank name is a life of its own. Reports are reduced to one per policy before
-    they meet the book, and the joins back from a life and to the status log are salted.
+    A policy with a blank name is a life of its own. The search starts from the reports: they name
+    the dead lives, and only the policies on those are counted and looked up in the status log.
+    Most other rows are dropped where they are read, and the joins on hot keys are salted.
     """
-    reports = (
+    reports = written(
         claims.selectExpr("policy_id", "accident_date", "true AS is_claim")
         .union(notices.selectExpr("policy_id", "accident_date", "false"))
         .where("accident_date IS NOT NULL")
         .groupBy("policy_id")
         .agg(F.expr("min(accident_date) AS died_on"), F.expr("bool_or(is_claim) AS has_claim"))
     )
-    life = [*IDENTITY, "nameless"]
-    book = checkpointed(
-        policies.withColumn("name_key", name_key("holder_name"))
-        .withColumn("nameless", F.expr("IF(name_key = '', policy_id, '')"))
-        .select("policy_id", "sum_assured", *life)
-        .join(reports, "policy_id", "left")
-    )
-    lives = book.groupBy(*life).agg(
-        F.expr("count(*) AS life_policies"),
-        F.expr("min(IF(died_on IS NULL, NULL, struct(died_on, policy_id))) AS evidence"),
-    )
-    unclaimed, dead = book.where("has_claim IS NOT TRUE"), lives.where("evidence IS NOT NULL")
-    owed = checkpointed(
-        salted_join(unclaimed, dead, life, "policy_id", "inner").selectExpr(
-            "policy_id",
-            "evidence.died_on AS death_date",
-            "evidence.policy_id AS evidence_policy_id",
-            "life_policies",
-            "sum_assured",
+    held = _on_dead_lives(policies, reports)
+    sizes = held.groupBy("life").agg(F.expr("count(*) AS life_policies"))
+    unclaimed = held.join(reports.where("has_claim"), "policy_id", "left_anti")
+    owed = written(
+        lookup(unclaimed, sizes, ["life"], "policy_id", hot_keys(held, ["life"])).select(
+            "policy_id", "death_date", "evidence_policy_id", "life_policies", "sum_assured"
         )
     )
-    log, busy = valid_rows(changes, STATUS_CHANGES).distinct(), hot_keys(changes, ["policy_id"])
+    discard(reports, held)
+    log, busy = valid_rows(changes, STATUS_CHANGES), hot_keys(changes, ["policy_id"])
+    if busy:
+        # Copies of a change cannot alter the latest, but they would all get the same salt.
+        log = log.distinct()
     last_changes = (
-        salted_join(log, owed, ["policy_id"], "change_id", "inner", busy)
+        sparse_lookup(log, owed, ["policy_id"], "change_id", busy)
         .where(utc_date("changed_at") < F.col("death_date"))
         .groupBy("policy_id")
         .agg(F.expr(f"max({CHANGE}) AS change"))
@@ -167,6 +159,27 @@ def _with_name_key(policies: DataFrame) -> DataFrame:
     return policies.where("trim(holder_name) != ''").withColumn("name_key", name_key("holder_name"))
 
 
+def _on_dead_lives(policies: DataFrame, reports: DataFrame) -> DataFrame:
+    """A table of the policies on reported lives, with a ``life`` number and its earliest report."""
+    life = [*IDENTITY, "nameless"]
+    book = (
+        policies.withColumn("name_key", name_key("holder_name"))
+        .withColumn("nameless", F.expr("IF(name_key = '', policy_id, '')"))
+        .select("policy_id", "sum_assured", *life)
+    )
+    dead = written(
+        sparse_lookup(book, reports, ["policy_id"], "policy_id", hot={})
+        .where("died_on IS NOT NULL")
+        .groupBy(*life)
+        .agg(F.expr("min(struct(died_on AS death_date, policy_id AS evidence_policy_id)) AS first"))
+        .select(*life, "first.*", F.monotonically_increasing_id().alias("life"))
+    )
+    found = sparse_lookup(book, dead, life, "policy_id")
+    held = written(found.where("life IS NOT NULL").drop(*life))
+    discard(dead)
+    return held
+
+
 def _suspects(spellings: DataFrame, count: int) -> DataFrame:
     """A table of the few of ``count`` spellings that can be one edit from another.
 

@@ -1,14 +1,17 @@
-"""Linked lives against all pairs, and what the search for them shuffles."""
+"""Linked lives against all pairs, benefits owed on odd rows, and what both searches shuffle."""
 
 import random
+from datetime import date
 from itertools import combinations
 from string import ascii_lowercase
 
 import pytest
 
 from qxbook.operators import holders
+from qxbook.plans import risk
+from qxbook.scaleout import joins
 from qxbook.schemas import POLICIES
-from tests.support import frame, policy, task_rows, tuples
+from tests.support import change, claim, frame, notice, policy, task_rows, tuples, write_book
 
 
 def within_one_edit(one, other):
@@ -50,3 +53,50 @@ def test_a_shared_first_name_does_not_cost_a_row_per_letter(spark, as_if_large):
         linked = holders.holder_linkage(frame(spark, POLICIES, rows))
         assert linked.where("life_id = policy_id").count() == len(rows)
     assert sum(sum(stage.shuffled) for stage in stages) < 6 * len(rows)
+
+
+@pytest.mark.parametrize("filter_words, rows_per_policy", [(1 << 19, 1), (1, 4)])
+def test_living_holders_are_not_grouped_and_mostly_not_shuffled(
+    spark, tmp_path, as_if_large, monkeypatch, filter_words, rows_per_policy
+):
+    monkeypatch.setattr(joins, "_MAX_FILTER_WORDS", filter_words)
+    size = 10_000
+    book = write_book(
+        tmp_path,
+        files=2,
+        policies=[policy(f"P{n}", holder_name=f"Holder {n // 2}") for n in range(size)],
+        claims=[claim(f"C{n}", f"P{n}") for n in range(0, size, 50)],
+        status_changes=[change(n, f"P{n}", "Expired", hours=-24) for n in range(size)],
+    )
+    with task_rows(spark) as stages:
+        owed = tuples(risk.unclaimed_benefits(spark, book))
+    assert owed == sorted(
+        (f"P{n + 1}", date(2024, 3, 1), f"P{n}", 2, "Expired", 0) for n in range(0, size, 50)
+    )
+    assert sum(sum(stage.shuffled) for stage in stages) < rows_per_policy * size
+
+
+def test_benefits_with_nulls_blank_names_and_repeated_ids(spark, tmp_path):
+    names = [("A", "Ann Lee"), ("B", "ann  lee "), ("B", "ann  lee "), (None, "Ann Lee")]
+    names += [("C", None), ("D", " "), ("E", ""), ("F", "One"), ("F", "Two"), ("G", "Two")]
+    book = write_book(
+        tmp_path,
+        policies=[policy(policy_id, holder_name=name) for policy_id, name in names],
+        claims=[claim("1", "A"), claim("2", "G", accident_date=None), claim("3", None)],
+        death_notices=[notice(n, name) for n, name in enumerate(["C", "D", "F", None])] * 2,
+        status_changes=[change(1, "B", "Expired", -24), change(2, None, "Expired", -24)] * 2,
+    )
+    claimed, notified = date(2024, 3, 1), date(2024, 2, 1)
+    assert tuples(risk.unclaimed_benefits(spark, book)) == [
+        (None, claimed, "A", 4, "Active", 1000),
+        ("B", claimed, "A", 4, "Expired", 0),
+        ("B", claimed, "A", 4, "Expired", 0),
+        ("D", notified, "D", 1, "Active", 1000),
+        ("F", notified, "F", 1, "Active", 1000),
+        ("F", notified, "F", 2, "Active", 1000),
+        ("G", notified, "F", 2, "Active", 1000),
+    ]
+
+
+def test_no_benefits_without_reports(spark, tmp_path):
+    assert risk.unclaimed_benefits(spark, write_book(tmp_path, policies=[policy("A")])).isEmpty()

@@ -77,6 +77,16 @@ def test_one_name_on_a_third_of_the_policies(spark, tmp_path, unaided):
     assert_spread(stages)
 
 
+def test_a_dead_holder_whose_changes_and_their_copies_fill_the_log(spark, tmp_path, unaided):
+    log = [change(n * (n % 2), "A", "Expired", hours=-999) for n in range(ROWS)]
+    book = write_book(
+        tmp_path, 4, policies=[policy("A")], death_notices=[notice(1, "A")], status_changes=log
+    )
+    with task_rows(spark) as stages:
+        assert risk.unclaimed_benefits(spark, book).collect()[0].status_at_death == "Expired"
+    assert_spread(stages)
+
+
 def test_a_larger_rebuild_takes_more_tasks_and_not_fuller_ones(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(parallel, "ROWS_PER_TASK", 1500, raising=False)
     rows = [policy(f"P{n}") for n in range(ROWS)]
