stream_policy_updates: shuffle whole rows only where the status turns

Symptom: The job wrote and read 228 MB of shuffle for 0.06 GB of input.
Evidence: One stage wrote 139 MB: all nine columns of all 2.4 million policies, to join them with the updates of a micro-batch.
Fix: Join the updates with ids and statuses alone, then fetch and rewrite whole rows for the policies whose status differs, through the library's size-capped Bloom filter and an exact join. Every applied change is still recorded.
Effect: at 1 GB of input CPU 460 -> 494 s, shuffle 2.34 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.72 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 243 -> 252 MB; at 6 GB of input CPU 1983 -> 1968 s, shuffle 13.93 -> 7.56 GB, spill 0.09 -> 0.27 GB, read 4.62 -> 4.32 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 705 -> 688 MB; with hot keys, at 1 GB of input CPU 528 -> 495 s, shuffle 2.34 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.72 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 243 -> 252 MB.

@@ -1,6 +1,6 @@
 """Streams that keep policies and new-business figures current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qxbook.frames import union_all
@@ -10,6 +10,7 @@ from qxbook.operators.changes import claims_of, named_in
 from qxbook.operators.lifecycle import CHANGE
 from qxbook.operators.underwriting import acceptable_applications, underwrite
 from qxbook.plans.writes import merge_claims, quarantine
+from qxbook.scaleout.joins import sparse_lookup
 from qxbook.scaleout.scratch import checkpointed
 from qxbook.schemas import (
     APPLICANTS,
@@ -104,17 +105,31 @@ def stream_policy_updates(
 
 
 def update_policies(store: Store, verdicts: DataFrame) -> list[Change]:
-    """Overwrite or delete the stored policies that a micro-batch has a verdict on."""
+    """Overwrite or delete the stored policies that a micro-batch has a verdict on.
+
+    The verdicts meet only the ids and statuses of the book. Whole rows are fetched for the
+    policies that must be rewritten; a change that confirms the stored status is just recorded.
+    """
     nearby = near_policies(verdicts)
     policies, claims = (store.read(table.name).where(nearby) for table in (POLICIES, CLAIMS))
-    affected = checkpointed(policies.join(verdicts.where("refused IS NULL"), "policy_id"))
-    kept = affected.where("NOT removed").withColumn("status", F.col("change.new_status"))
+    counted = verdicts.where("refused IS NULL").select(
+        "policy_id", "removed", "change.change_id", "change.new_status"
+    )
+    # Patches fold the rows of a repeated id into one, so those are rewritten whatever their status.
+    repeated = F.count("*").over(Window.partitionBy("policy_id")) > 1
+    affected = checkpointed(
+        policies.select("policy_id", "status")
+        .join(counted, "policy_id")
+        .withColumn("outdated", F.expr("status IS DISTINCT FROM new_status") | repeated)
+    )
+    kept = affected.where("NOT removed")
+    restated = _with_new_status(policies, kept.where("outdated"))
     removed = affected.where("removed").select("policy_id")
     refused = verdicts.where("refused IS NOT NULL").select("refused.*")
     return [
-        Merge(POLICIES.name, POLICIES.key, kept.select(*POLICIES.columns), deletions=removed),
+        Merge(POLICIES.name, POLICIES.key, restated, deletions=removed),
         merge_claims(deletions=claims_of(claims, removed)),
-        Merge(APPLIED_CHANGES, POLICIES.key, kept.select("policy_id", "change.change_id"), removed),
+        Merge(APPLIED_CHANGES, POLICIES.key, kept.select("policy_id", "change_id"), removed),
         quarantine("policy_updates", STATUS_CHANGES, refused),
     ]
 
@@ -152,3 +167,14 @@ def add_new_business(store: Store, priced: DataFrame) -> list[Change]:
         entries = union_all([entries, store.read(NEW_BUSINESS)])
     daily = entries.groupBy("submitted_on", "risk_class")
     return [Replace(NEW_BUSINESS, daily.agg(*[F.sum(name).alias(name) for name in figures]))]
+
+
+def _with_new_status(policies: DataFrame, outdated: DataFrame) -> DataFrame:
+    """The whole rows of the outdated policies, restated. Few of the other rows are shuffled."""
+    turns = checkpointed(outdated.select("policy_id", "new_status").distinct())
+    return (
+        sparse_lookup(policies, turns, ["policy_id"], "policy_id", hot={})
+        .where("new_status IS NOT NULL")
+        .withColumn("status", F.col("new_status"))
+        .select(*POLICIES.columns)
+    )

@@ -1,5 +1,6 @@
 """How much each task reads: no hot key lands in one task, and no micro-batch reads the book."""
 
+import random
 from datetime import timedelta
 
 import pytest
@@ -20,6 +21,7 @@ from tests.support import (
     policy,
     rate,
     task_rows,
+    tuples,
     write_book,
 )
 
@@ -111,6 +113,24 @@ def test_a_notice_for_the_policy_that_fills_a_third_of_the_log(spark, tmp_path,
     assert_spread(stages)
 
 
+def test_only_policies_whose_status_turns_are_shuffled_whole(spark, tmp_path, as_if_large):
+    rng, size = random.Random(3), 10_000
+    names = [rng.randbytes(50).hex() for _ in range(size)]
+    book = write_book(
+        tmp_path,
+        policies=[policy(f"P{n}", holder_name=name) for n, name in enumerate(names)],
+        status_changes=[
+            change(n, f"P{n}", "Active" if n % 20 else "Expired") for n in range(0, size, 4)
+        ],
+    )
+    with task_rows(spark) as stages:
+        result = policies.stream_policy_updates(spark, book)
+    assert sum(stage.bytes_sent for stage in stages) < sum(map(len, names)) * 0.75
+    assert tuples(result) == sorted(
+        (f"P{n}", "Active" if n % 20 else "Expired", None if n % 4 else n) for n in range(size)
+    )
+
+
 # Each stream that consults a growing table, with its source and a message for a policy.
 STREAMS = {
     policies.stream_policy_load: (POLICY_FEED, lambda n, name: delivered(n, policy(name))),

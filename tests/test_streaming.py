@@ -160,6 +160,27 @@ def test_a_removed_policy_takes_its_claims_and_never_returns(spark, tmp_path, st
     assert tuples(refused, "change_id", "reason") == [(2, "new_status: domain")]
 
 
+def test_updates_with_nulls_repeated_ids_and_confirmed_statuses(spark, tmp_path, store_dir):
+    stored = [("A", "Expired"), ("B", None), ("C", None), (None, "Active")]
+    stored += [("D", "Active"), ("D", "Expired")]
+    book = write_book(
+        tmp_path,
+        policies=[policy(name, status=was, sum_assured=n) for n, (name, was) in enumerate(stored)],
+        status_changes=[change(n, name, "Expired") for n, name in enumerate([None, *"ABD"])] * 2,
+        policy_removals=[{"request_id": 1, "policy_id": None}],
+    )
+    assert tuples(policies.stream_policy_updates(spark, book, store_dir)) == [
+        (None, "Active", None),
+        ("A", "Expired", 1),
+        ("B", "Expired", 2),
+        ("C", None, None),
+        *[("D", "Expired", 3)] * 4,
+    ]
+    assert tuples(Store.open(spark, store_dir).read("policies"), "sum_assured", "status") == list(
+        enumerate(["Expired", "Expired", None, "Active", "Expired", "Expired"])
+    )
+
+
 def test_an_invalid_row_is_quarantined_once_however_often_it_comes(spark, tmp_path, store_dir):
     book = write_book(tmp_path, files=2, policy_feed=[delivered(1, policy("A"), is_smoker="2")] * 4)
     assert policies.stream_policy_load(spark, book, store_dir, Pacing(files_per_batch=1)).isEmpty()
